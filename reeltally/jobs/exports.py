@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.reports import listing_order
 from reeltally.operators.running import sorted_with_position
+from reeltally.session import shuffle_partitions
 from reeltally.sources.schemas import SILVER
 from reeltally.sources.tables import store
 
@@ -18,7 +19,7 @@ def export_listing(silver: DataFrame, path: str, files: int | None = None) -> Da
     The files, taken in name order, give the rows in order. By default there are as many as the
     session has shuffle partitions.
     """
-    files = files or int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = files or shuffle_partitions(silver.sparkSession)
     rows = silver.select("year", "movie_name", "rating_avg", "movie_id")
     ordered = sorted_with_position(rows, listing_order("year"), min(files, _MAX_ORDERED_FILES))
     return store(ordered.drop("movie_id"), path)

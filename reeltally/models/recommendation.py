@@ -94,10 +94,11 @@ def recommend(
         lambda: _popularity_charts(movies, pairs),
         lambda: _tastes(movies, pairs, min_movies, genres),
     )
-    candidates = materialize(first_unseen(tastes, charts, pairs, "genre", length))
+    candidates = materialize(first_unseen(tastes, charts, pairs, length).drop("rank", "max_seen"))
     mean_lift = F.expr("1 + sum((lift - 1) / labels)")
+    # A user has a fixed number of candidates, so one shuffle serves both scoring and ranking.
     scored = (
-        candidates.join(tastes, ["user_id", "genre"])
+        candidates.repartition("user_id")
         .groupBy("user_id", "movie_id")
         .agg((F.max("raters") * F.pow(mean_lift, taste_weight)).alias("score"))
     )

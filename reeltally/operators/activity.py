@@ -1,11 +1,12 @@
 """How a movie's valid ratings spread over the scale and over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.cells import HALF_STARS
 from reeltally.functions.times import day_number, utc_year
 from reeltally.operators.ratings import rating_totals
+from reeltally.sources.workspace import materialize
 
 
 def yearly_totals(valid: DataFrame) -> DataFrame:
@@ -44,22 +45,36 @@ def rating_distribution(valid: DataFrame) -> DataFrame:
     )
 
 
+def days_around(picked: DataFrame, daily: DataFrame, first: int, last: int) -> DataFrame:
+    """Each picked (movie_id, day) with its movie's ``daily`` rows ``first`` to ``last`` days on.
+
+    The rows carry the picked ``day`` and their ``distance`` from it. Few days are ever picked, so
+    looking up their neighbours is much cheaper than a window over every day of every movie.
+    """
+    distance = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("distance")
+    return (
+        picked.select("movie_id", "day", distance)
+        .withColumn("day", F.expr("day + distance"))
+        .join(daily, ["movie_id", "day"])
+        .withColumn("day", F.expr("day - distance"))
+    )
+
+
 def rating_bursts(
     valid: DataFrame, min_ratings: int = 10, factor: int = 10, prior_days: int = 30
 ) -> DataFrame:
     """The UTC days on which a movie got at least ``factor`` times its prior daily ratings."""
-    daily = rating_totals(valid, "movie_id", day_number("rated_ts").alias("day"))
-    # A movie has one row per day here, however many ratings it has.
-    prior = Window.partitionBy("movie_id").orderBy("day").rangeBetween(-prior_days, -1)
-    prior_count = F.sum("rating_count").over(prior)
-    days = daily.select(
-        "movie_id",
-        F.date_from_unix_date("day").alias("rated_on"),
-        F.col("rating_count").alias("day_count"),
-        F.expr("rating_sum / rating_count AS day_avg"),
-        F.zeroifnull(prior_count).alias("prior_count"),
-        (F.sum("rating_sum").over(prior) / prior_count).alias("prior_avg"),
+    daily = materialize(rating_totals(valid, "movie_id", day_number("rated_ts").alias("day")))
+    busy = daily.where(F.col("rating_count") >= min_ratings)
+
+    def count_and_mean(name: str, days: str) -> list[Column]:
+        count = f"sum(if({days}, rating_count, 0))"
+        mean = f"try_divide(sum(if({days}, rating_sum, 0)), {count})"
+        return [F.expr(f"{count} AS {name}_count"), F.expr(f"{mean} AS {name}_avg")]
+
+    return (
+        days_around(materialize(busy), daily, -prior_days, 0)
+        .groupBy("movie_id", F.date_from_unix_date("day").alias("rated_on"))
+        .agg(*count_and_mean("day", "distance = 0"), *count_and_mean("prior", "distance < 0"))
+        .where(F.col("day_count") * prior_days >= F.col("prior_count") * factor)
     )
-    day_count = F.col("day_count")
-    sudden = day_count * prior_days >= F.col("prior_count") * factor
-    return days.where((day_count >= min_ratings) & sudden)

@@ -7,6 +7,7 @@ from reeltally.operators.ratings import rated_pairs
 from reeltally.sources.workspace import materialize
 
 _USERS_PER_BAND = 3
+_USERS_PER_SLICE = 50_000
 
 
 def _band_key(band: int) -> str:
@@ -30,13 +31,15 @@ def shared_audiences(
     by default 96 to 99% at 0.5 and over 99.8% from 0.6 on. Raise ``bands`` for a lower overlap.
     """
     audience = materialize(rated_pairs(valid))
+    sizes = audience.groupBy("movie_id").agg(F.count("*").alias("size"))
+    # A signature is far larger than a row, so rows are gathered before signatures are begun. A
+    # large audience is gathered in slices, whose signatures are then merged.
+    slice_no = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("size") / _USERS_PER_SLICE))
     signatures = materialize(
-        audience.groupBy("movie_id")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr(f"array({', '.join(map(_band_key, range(bands)))}) AS buckets"),
-        )
-        .where(F.col("size") >= min_users)
+        audience.join(materialize(sizes.where(F.col("size") >= min_users)), "movie_id")
+        .repartition("movie_id", slice_no)
+        .groupBy("movie_id", "size")
+        .agg(F.expr(f"array({', '.join(map(_band_key, range(bands)))}) AS buckets"))
     )
     buckets = signatures.select(F.explode("buckets").alias("bucket"), "movie_id", "size")
     candidates = materialize(

@@ -2,16 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.times import day_number
+from reeltally.operators.activity import days_around
 from reeltally.operators.catalogue import typed_catalogue
 from reeltally.operators.charts import with_weighted_score
 from reeltally.operators.components import connected_components, link_by_shared_key
 from reeltally.operators.running import with_row_number
 from reeltally.sources.workspace import materialize
 
+_SURGE_DAYS = 3
+
 
 @dataclass(frozen=True)
 class CampaignRules:
@@ -22,7 +25,7 @@ class CampaignRules:
     are ``factor`` times as frequent as in the ``context_days`` on either side, and make up
     ``one_sidedness`` of all its unusual traffic. A premiere draws mixed ratings and is no surge.
 
-    An account is *suspect* if ``devotion`` of its ratings are pushes within surges, which spares
+    An account is *suspect* if it pushed ``devotion`` of its movies within surges, which spares
     a regular user who happened to agree. Suspects who met in a surge belong together, and
     ``min_accounts`` of them are a campaign.
     """
@@ -38,32 +41,36 @@ class CampaignRules:
 
 def _surges(ratings: DataFrame, rules: CampaignRules) -> DataFrame:
     """(movie_id, day, direction) of every surge."""
-    daily = ratings.groupBy("movie_id", "day").agg(
-        F.expr("count(*) AS total"),
-        F.expr("count_if(direction = 1) AS up"),
-        F.expr("count_if(direction = -1) AS down"),
+    daily = materialize(
+        ratings.groupBy("movie_id", "day").agg(
+            F.expr("count(*) AS total"),
+            F.expr("count_if(direction = 1) AS up"),
+            F.expr("count_if(direction = -1) AS down"),
+        )
+    )
+    busy = materialize(daily.where(F.greatest("up", "down") * _SURGE_DAYS >= rules.min_accounts))
+    reach = rules.context_days + 1
+    is_near = F.abs("distance") <= 1
+
+    def near(count: str) -> Column:
+        return F.sum(F.when(is_near, F.col(count)))
+
+    def usual(count: str) -> Column:
+        context = F.sum(F.when(is_near, 0).otherwise(F.col(count)))
+        return context * _SURGE_DAYS / (2 * rules.context_days)
+
+    is_surge = (
+        (near("pushes") >= rules.min_accounts)
+        & (near("pushes") >= usual("pushes") * rules.factor)
+        & (near("pushes") - usual("pushes") >= (near("total") - usual("total")) * rules.one_sidedness)
     )
-    days = Window.partitionBy("movie_id").orderBy("day")
-    near = days.rangeBetween(-1, 1)
-    around = days.rangeBetween(-1 - rules.context_days, 1 + rules.context_days)
-    figures = {}
-    for name in ("total", "up", "down"):
-        context = F.sum(name).over(around) - F.sum(name).over(near)
-        figures[f"near_{name}"] = F.sum(name).over(near)
-        figures[f"usual_{name}"] = context * 3 / (2 * rules.context_days)
-    pushes, usual = F.col("pushes"), F.col("usual")
     return (
-        daily.withColumns(figures)
-        .selectExpr(
-            "movie_id",
-            "day",
-            "near_total - usual_total AS unusual",
-            "stack(2, 1, near_up, usual_up, -1, near_down, usual_down) AS (direction, pushes, usual)",
-        )
-        .where(pushes >= rules.min_accounts)
-        .where(pushes >= usual * rules.factor)
-        .where(pushes - usual >= F.col("unusual") * rules.one_sidedness)
-        .select("movie_id", "day", "direction")
+        days_around(busy, daily, -reach, reach)
+        .selectExpr("*", "stack(2, 1, up, -1, down) AS (direction, pushes)")
+        .groupBy("movie_id", "day", "direction")
+        .agg(is_surge.alias("is_surge"))
+        .where("is_surge")
+        .drop("is_surge")
     )
 
 
@@ -75,21 +82,18 @@ def campaign_accounts(valid: DataFrame, rules: CampaignRules = CampaignRules())
     rating = F.col("rating")
     direction = F.when(rating >= rules.high, 1).when(rating <= rules.low, -1).otherwise(0)
     ratings = valid.withColumns({"day": day_number("rated_ts"), "direction": direction})
-    surges = materialize(_surges(ratings, rules))
-    pushes = materialize(ratings.join(surges, surges.columns))
-    suspects = (
-        pushes.selectExpr("user_id", "true AS pushed")
-        .unionByName(valid.selectExpr("user_id", "false AS pushed"))
-        .groupBy("user_id")
-        .agg(F.expr("count_if(pushed) / count_if(NOT pushed) AS devotion"))
-        .where(F.col("devotion") >= rules.devotion)
+    surge_days = _surges(ratings, rules).selectExpr(
+        "struct(*) AS surge", "movie_id", "direction", "explode(sequence(day - 1, day + 1)) AS day"
     )
-    # Each push also attends the next day, which joins a surge that runs past midnight.
-    meetings = (
-        pushes.join(materialize(suspects), "user_id")
-        .withColumn("day", F.expr("explode(array(day, day + 1))"))
-        .select("user_id", F.struct(*surges.columns).alias("surge"))
+    pushes = materialize(ratings.join(materialize(surge_days), ["movie_id", "day", "direction"]))
+    pushed = pushes.groupBy("user_id").agg(F.count_distinct("movie_id").alias("pushed"))
+    suspects = (
+        valid.join(materialize(pushed), "user_id")
+        .groupBy("user_id", "pushed")
+        .agg(F.count_distinct("movie_id").alias("rated"))
+        .where(F.col("pushed") >= F.col("rated") * rules.devotion)
     )
+    meetings = pushes.join(materialize(suspects), "user_id")
     groups = connected_components(link_by_shared_key(meetings, "user_id", "surge"))
     large = groups.groupBy("component").count().where(F.col("count") >= rules.min_accounts)
     return groups.join(materialize(large), "component").selectExpr(

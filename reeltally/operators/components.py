@@ -1,40 +1,64 @@
 """Connected components of a graph of any size and shape."""
 
+import itertools
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.sources.workspace import materialize
 
+_ARROW_BATCHES_AT_ONCE = 100
+
 
-def _proper(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+def _local_components(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, root): what each task can connect by itself, a bounded number of edges at a time.
+
+    The root is the node with the lowest hash. A node has one root for every chunk that holds it.
+    """
+
+    # Defined in here so that it travels by value and executors need not install this package.
+    def connect(batches):
+        for chunk in itertools.batched(batches, _ARROW_BATCHES_AT_ONCE):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+            nodes, first, ends = np.unique([a, b], return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first])
+            nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends.reshape(2, -1)]
+            root = np.arange(len(nodes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
+    return materialize(hashed.mapInArrow(connect, "node bigint, root bigint"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes that the edges (a, b) link to another; ids are bigint.
 
     A component is named after its lowest node. In each pass every node merges into the one with
-    the lowest hash among itself and its neighbours. A fresh hash per pass removes a constant
+    the lowest hash that any task could reach from it. A fresh hash per pass removes a constant
     share of the nodes whatever the shape, so even a long chain takes logarithmically many passes
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = _proper(edges)
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        target = materialize(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
-            .groupBy("node")
-            .agg(F.min_by("near", F.xxhash64(F.lit(len(merges)), "near")).alias("label"))
-        )
+    while not (stars := _local_components(edges.where("a <> b"), len(merges))).isEmpty():
+        lowest_root = F.expr(f"min_by(root, xxhash64({len(merges)}, root)) AS label")
+        target = materialize(stars.groupBy("node").agg(lowest_root))
         merges.append(target)
-        edges = _proper(
-            edges.join(target.toDF("a", "new_a"), "a")
-            .join(target.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
+        edges = (
+            stars.join(target.toDF("node", "a"), "node")
+            .join(target.toDF("root", "b"), "root")
+            .select("a", "b")
+            .distinct()
         )
     if not merges:
-        return edges.toDF("node", "component")
+        return stars.toDF("node", "component")
     labels = merges.pop()
     for target in reversed(merges):
         labels = target.join(labels.toDF("label", "final"), "label", "left").selectExpr(

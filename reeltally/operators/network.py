@@ -9,19 +9,20 @@ from reeltally.operators.ratings import liked_pairs
 from reeltally.sources.workspace import materialize
 
 # Iterations between written copies: fewer cost writes, more make the plan slow to optimize.
-_ITERATIONS_PER_COPY = 2
+_ITERATIONS_PER_COPY = 4
 
 
 def movie_centrality(valid: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank of the liked movies for a walk from a movie to a fan and on to a movie they like."""
     likes = materialize(liked_pairs(valid)).withColumn("weight", F.lit(1))
     movies = likes.groupBy("movie_id").agg(F.count("*").alias("degree"))
-    even_share = 1 / max(movies.count(), 1)
+    movie_count = movies.count()
+    even_share = 1 / max(movie_count, 1)
     scores = movies.withColumn("score", F.lit(even_share))
-    with RatingGraph(likes) as graph:
+    with RatingGraph(likes, movie_count) as graph:
         for done in range(1, iterations + 1):
-            fans = graph.to_users(scores, F.expr("score / degree"))
-            scores = graph.to_movies(fans, F.expr("received / degree")).select(
+            walked = graph.echo(scores, F.expr("score / degree"), F.expr("received / degree"))
+            scores = walked.select(
                 "movie_id",
                 "degree",
                 (F.col("received") * damping + (1 - damping) * even_share).alias("score"),

@@ -1,11 +1,11 @@
 """What the valid ratings say about each user, and what to offer them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalogue import per_genre
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.ratings import rating_totals, summed_totals, with_mean
+from reeltally.operators.ratings import rating_totals, with_mean
 from reeltally.operators.reports import MEAN_THEN_COUNT
 from reeltally.operators.running import with_row_number
 from reeltally.session import side_by_side
@@ -27,15 +27,10 @@ def genre_counts(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataF
     )
 
 
-def favourite_genres(pairs: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each user's most rated ``genre`` (the lowest label among equals) and its ``rating_count``.
-
-    ``pairs`` holds the ``rating_count`` per user and movie.
-    """
+def favourite_genres(valid: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each user's most rated ``genre`` (the lowest label among equals) and its ``rating_count``."""
     counts = (
-        per_genre(pairs, movies)
-        .groupBy("user_id", "genre")
-        .agg(F.sum("rating_count").alias("rating_count"))
+        per_genre(valid, movies).groupBy("user_id", "genre").agg(F.count("*").alias("rating_count"))
     )
     return top_per_group(counts, ["user_id"], [F.desc("rating_count"), "genre"]).drop("position")
 
@@ -49,57 +44,67 @@ def rater_profiles(movies: DataFrame, valid: DataFrame) -> DataFrame:
         F.expr("timestamp_seconds(min(rated_ts)) AS first_rated_at"),
         F.expr("timestamp_seconds(max(rated_ts)) AS last_rated_at"),
     )
-    favourites = favourite_genres(valid.withColumn("rating_count", F.lit(1)), movies)
-    return activity.join(
-        favourites.selectExpr("user_id", "genre AS favourite_genre"), "user_id", "left"
-    )
+    favourites = favourite_genres(valid, movies).selectExpr("user_id", "genre AS favourite_genre")
+    return activity.join(favourites, "user_id", "left")
 
 
-def first_unseen(
-    requests: DataFrame, charts: DataFrame, seen: DataFrame, chart: str, length: int
-) -> DataFrame:
-    """For each request, the first ``length`` movies of its chart that the user has not seen.
+def first_unseen(requests: DataFrame, charts: DataFrame, seen: DataFrame, length: int) -> DataFrame:
+    """Each request with the first ``length`` movies of its chart that the user has not seen.
 
-    ``charts`` holds (chart, rank, movie_id, ...) with gapless ranks from 1, and ``seen`` holds
-    (user_id, movie_id). ``requests`` holds (user_id, chart, max_seen), where ``max_seen`` is at
-    least the number of the chart's movies that the user has seen. All three are read repeatedly.
+    ``charts`` holds (genre, rank, movie_id, ...) with gapless ranks from 1, and ``seen`` holds
+    (user_id, movie_id). ``requests`` holds (user_id, genre, max_seen, ...), where ``max_seen`` is
+    at least the number of the chart's movies that the user has seen. The result has the columns
+    of ``requests`` and ``charts``, and a ``position``.
 
-    Users are never paired with whole charts. One of the first n unseen ranks lies at most n
-    after a seen rank or the start, so only those ranks are looked at: the work is linear in
-    ``seen``, and exact even for a user who has seen nearly everything.
+    Users are never paired with whole charts. Only the ranks at which a run of seen movies begins
+    or ends are worked out, and the answer lies in the first gaps between those runs. The work is
+    linear in ``seen``, and exact even for a user who has seen nearly everything.
     """
-    key = ["user_id", chart]
+    request = requests.columns
     in_the_way = (
         seen.select("user_id", "movie_id")
-        .join(charts.select(chart, "rank", "movie_id"), "movie_id")
-        .join(requests, key)
-        .where(F.col("rank") < F.col("max_seen") + length)
-        .select(*key, "rank")
+        .join(charts.select("genre", "rank", "movie_id"), "movie_id")
+        .join(requests, ["user_id", "genre"])
+        .where(f"rank < max_seen + {length:d}")
+        .select(*request, "rank")
     )
-    free = (
-        in_the_way.unionByName(requests.select(*key, F.lit(0).alias("rank")))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(length))))
-        .groupBy(*key, F.expr("rank + step AS rank"))
-        .agg(F.min("step").alias("step"))
-        .where("step > 0")
-        .drop("step")
+    # Everyone has seen rank 0, so every gap follows a run.
+    turns = (
+        in_the_way.unionByName(requests.withColumn("rank", F.lit(0)))
+        .selectExpr(*request, "stack(2, rank, true, rank + 1, false) AS (rank, itself)")
+        .groupBy(*request, "rank")
+        .agg(F.expr("bool_or(itself) AS is_seen"), F.expr("bool_or(NOT itself) AS follows_seen"))
+        .where("is_seen <> follows_seen")
+    )
+    in_order = Window.partitionBy(*request).orderBy("rank")
+    gaps = (
+        top_per_group(turns, request, ["rank"], 2 * length + 1)
+        .withColumn("size", F.least(F.lead("rank").over(in_order) - F.col("rank"), F.lit(length)))
+        .where("NOT is_seen")
+        .withColumn("earlier", F.sum("size").over(in_order) - F.col("size"))
+        .where(f"earlier < {length:d}")
+    )
+    positions = f"sequence(int(earlier + 1), int(least(earlier + size, {length:d})))"
+    return (
+        gaps.withColumn("position", F.explode(F.expr(positions)))
+        .selectExpr(*request, "position", "rank + position - earlier - 1 AS rank")
+        .join(charts, ["genre", "rank"])
     )
-    return top_per_group(free, key, ["rank"], length).join(charts, [chart, "rank"])
 
 
 def unseen_picks(
     movies: DataFrame, valid: DataFrame, length: int = 3, min_ratings: int = 10
 ) -> DataFrame:
     """For every user, the best movies of their favourite genre that they have not rated."""
-    pairs = materialize(rating_totals(valid, "user_id", "movie_id"))
-    stats = with_mean(pairs.groupBy("movie_id").agg(*summed_totals()))
+    valid = materialize(valid.select("user_id", "movie_id", "rating"))
+    stats = with_mean(rating_totals(valid, "movie_id"))
     entries = per_genre(stats.where(F.col("rating_count") >= min_ratings), movies)
-    favourites = favourite_genres(pairs, movies).withColumnRenamed("rating_count", "max_seen")
+    favourites = favourite_genres(valid, movies).withColumnRenamed("rating_count", "max_seen")
     requests, charts = side_by_side(
         valid.sparkSession,
         lambda: materialize(favourites),
         lambda: materialize(with_row_number(entries, "rank", ["genre"], MEAN_THEN_COUNT.order())),
     )
-    return first_unseen(requests, charts, pairs, "genre", length).select(
+    return first_unseen(requests, charts, valid, length).select(
         "user_id", "position", "genre", "movie_id", "rating_avg"
     )

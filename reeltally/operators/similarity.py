@@ -8,11 +8,14 @@ No row is made per user and pair of movies. Shared fans are counted in two parts
   mask per movie, and the hubs that two movies share are the bits set in both masks.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.ranking import top_per_group, top_rows
 from reeltally.operators.ratings import liked_pairs
+from reeltally.session import shuffle_partitions
 from reeltally.sources.workspace import materialize, measure
 
 _MASK_BITS = 63
@@ -30,9 +33,6 @@ def _basket_counts(deliveries: DataFrame) -> DataFrame:
 
     # Defined in here so that it travels by value and executors need not install this package.
     def count(batches):
-        import numpy as np
-        import pyarrow as pa
-
         for batch in batches:
             movie_ids, first_rows, movie_of_row = np.unique(
                 batch["movie_id"].to_numpy(), return_index=True, return_inverse=True
@@ -70,9 +70,7 @@ def _ordinary_counts(
     basket_no = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("likes") / _BASKET_SIZE))
     baskets = entries.groupBy("user_id", basket_no).agg(F.collect_list("movie_id").alias("basket"))
     work = measure(entries, entries=F.sum("likes"))["entries"] or 0
-    tasks = max(
-        int(likes.sparkSession.conf.get("spark.sql.shuffle.partitions")), work // _ENTRIES_PER_TASK
-    )
+    tasks = max(shuffle_partitions(likes.sparkSession), work // _ENTRIES_PER_TASK)
     return _basket_counts(
         entries.join(baskets.hint("merge"), "user_id")
         .repartition(tasks, "movie_id", F.pmod(F.xxhash64("user_id"), "slices"))

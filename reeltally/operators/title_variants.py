@@ -12,6 +12,7 @@ from reeltally.functions.genres import genre_set
 from reeltally.operators.catalogue import typed_catalogue
 from reeltally.operators.components import connected_components, link_by_shared_key
 from reeltally.operators.ratings import rating_totals
+from reeltally.session import shuffle_partitions
 from reeltally.sources.workspace import materialize
 
 # An article at the start, or moved behind a comma as in "Harvest, The (1971)".
@@ -60,8 +61,10 @@ def _typo_links(entries: DataFrame, min_length: int) -> DataFrame:
     whole = long_names.groupBy(F.xxhash64("edition", "name").alias("key")).agg(
         F.min("movie_id").alias("a")
     )
-    shortened = long_names.withColumn("at", F.expr("explode(sequence(1, length(name)))")).selectExpr(
-        "movie_id", "genres", "xxhash64(edition, overlay(name, '', at, 1)) AS key"
+    shortened = (
+        long_names.repartition(shuffle_partitions(entries.sparkSession), "movie_id")
+        .withColumn("at", F.expr("explode(sequence(1, length(name)))"))
+        .selectExpr("movie_id", "genres", "xxhash64(edition, overlay(name, '', at, 1)) AS key")
     )
     dropped = shortened.join(materialize(whole), "key").selectExpr("a", "movie_id AS b")
     alike = shortened.selectExpr("movie_id", "xxhash64(key, genres) AS key")

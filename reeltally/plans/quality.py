@@ -64,8 +64,9 @@ CATALOGUE_AUDIT_SQL = statement(r"""
     UNION ALL SELECT movie_id, 'no_year' FROM parts WHERE years = 0
     UNION ALL SELECT movie_id, 'several_years' FROM parts WHERE years > 1
     UNION ALL SELECT movie_id, 'no_genres' FROM parts WHERE genres IS NULL
-    UNION ALL SELECT movie_id, 'unclassified' FROM parts WHERE '(unclassified)' IN pieces
-    UNION ALL SELECT movie_id, 'empty_genre' FROM parts WHERE '' IN pieces
+    UNION ALL SELECT movie_id, 'unclassified' FROM parts
+              WHERE list_contains(pieces, '(unclassified)')
+    UNION ALL SELECT movie_id, 'empty_genre' FROM parts WHERE list_contains(pieces, '')
     UNION ALL SELECT movie_id, 'repeated_genre' FROM parts WHERE list_unique(pieces) < len(pieces)
     UNION ALL SELECT movie_id, 'padded_genre' FROM parts
               WHERE regexp_matches(genres, '(^|\|) | (\||$)')

@@ -26,6 +26,11 @@ def open_session(name: str = "reeltally") -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is tuned to spread work over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at the same time, wait for all, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
