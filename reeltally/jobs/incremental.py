@@ -121,6 +121,10 @@ class IncrementalSilver:
         )
         self._silver.create(_EXPORT, _silver_rows(self._catalogue.read(), self._totals.read()))
 
+    def is_loaded(self) -> bool:
+        """Whether :meth:`load` has finished, so that the export is no longer needed."""
+        return self._silver.has(_EXPORT)
+
     def refresh(
         self, batch: str, feed: DataFrame | None = None, changes: DataFrame | None = None
     ) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.genres import genre_set
+from reeltally.functions.titles import YEAR_PATTERN
 from reeltally.operators.catalogue import typed_catalogue
 from reeltally.operators.components import connected_components, link_by_shared_key
 from reeltally.operators.ratings import rating_totals
@@ -38,7 +39,8 @@ def _dissected(movies: DataFrame) -> DataFrame:
     )
     return (
         typed_catalogue(movies)
-        .where("movie_id IS NOT NULL AND title IS NOT NULL")
+        .where("movie_id IS NOT NULL")
+        .where(F.regexp_replace("title", YEAR_PATTERN, "").rlike(_TOKEN))
         .withColumn("words", F.array_join(tokens, " "))
         .select(
             "movie_id",
@@ -77,7 +79,7 @@ def title_variants(movies: DataFrame, valid: DataFrame, min_length: int = 8) ->
     The canonical entry is the group's most rated, then its lowest id. Names shorter than
     ``min_length`` letters must match exactly, since one letter makes another title there.
     """
-    entries = materialize(_dissected(movies)).where("name <> ''")
+    entries = materialize(_dissected(movies))
     spellings = entries.select("movie_id", F.struct("edition", "name").alias("spelling"))
     links = link_by_shared_key(spellings, "movie_id", "spelling")
     members = materialize(

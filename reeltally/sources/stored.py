@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.sources.batches import BatchFolder, Commit
+from reeltally.sources.files import list_names
 
 _COMPACTION = "_compaction"
 
@@ -103,10 +104,13 @@ class KeyedTable:
         return self.merge(batch, amounts, lambda rows: rows.groupBy(*self._key).agg(*sums))
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that new readers no longer use, for a retention policy to expire."""
+        """Data folders that new readers no longer use, for a retention policy to expire.
+
+        The batch just before a compaction is kept, since its job may not have finished with it.
+        """
         current = self._current_commits()
         history = self._folder.commits()[: current[0].number] if current else []
-        return [commit.folder for commit in history]
+        return [commit.folder for commit in history[:-1]]
 
     def _update(
         self, batch: str, rows: Callable[[Commit], DataFrame], removed: DataFrame | None = None
@@ -118,7 +122,8 @@ class KeyedTable:
         if len(current) > self._max_updates:
             name = f"{_COMPACTION}.{current[-1].number}"
             self._folder.write_once(name, lambda new: self._write(new, self.read(), None))
-        return _visible(self._folder.scan(self._schema, [commit]))
+        expired = commit not in current and not list_names(self._folder.spark, commit.folder)
+        return _visible(self._folder.scan(self._schema, [] if expired else [commit]))
 
     def _write(self, commit: Commit, rows: DataFrame, removed: DataFrame | None) -> None:
         rows = rows.withColumn("_removed", F.lit(False))

@@ -1,12 +1,16 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from reeltally.sources.schemas import MOVIES
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "bigint[]": "array<bigint>"}
 
@@ -66,3 +70,28 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = duckdb_result(sql, data_dir)
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_same_rows(actual, rows)
+
+
+def valid_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Valid ratings from (user, movie), optionally followed by stars and then a time."""
+    filled = [(*row, *(5.0, 1)[len(row) - 2 :]) for row in rows]
+    return spark.createDataFrame(
+        filled, "user_id bigint, movie_id bigint, rating double, rated_ts bigint"
+    )
+
+
+def movie_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A raw catalogue from (id, title, genres)."""
+    return spark.createDataFrame([(str(key), *rest) for key, *rest in rows], MOVIES)
+
+
+def final_plan(table: DataFrame) -> str:
+    """Run the DataFrame and return the physical plan that Spark ended up with."""
+    table.collect()
+    with redirect_stdout(StringIO()) as text:
+        table.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
