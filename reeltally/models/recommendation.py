@@ -52,7 +52,7 @@ def _popularity_charts(movies: DataFrame, pairs: DataFrame) -> DataFrame:
             F.greatest(F.array_size(labels), F.lit(1)).alias("labels"),
         )
     )
-    return materialize(with_row_number(entries, "rank", ["genre"], [F.desc("raters"), "movie_id"]))
+    return with_row_number(entries, "rank", ["genre"], [F.desc("raters"), "movie_id"])
 
 
 def _tastes(movies: DataFrame, pairs: DataFrame, min_movies: int, genres: int) -> DataFrame:

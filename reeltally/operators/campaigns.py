@@ -14,6 +14,7 @@ from reeltally.operators.running import with_row_number
 from reeltally.sources.workspace import materialize
 
 _SURGE_DAYS = 3
+_SURGE_KEY = ["movie_id", "day", "direction"]
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class CampaignRules:
     are ``factor`` times as frequent as in the ``context_days`` on either side, and make up
     ``one_sidedness`` of all its unusual traffic. A premiere draws mixed ratings and is no surge.
 
-    An account is *suspect* if it pushed ``devotion`` of its movies within surges, which spares
+    An account is *suspect* if ``devotion`` of its ratings are pushes within surges, which spares
     a regular user who happened to agree. Suspects who met in a surge belong together, and
     ``min_accounts`` of them are a campaign.
     """
@@ -67,7 +68,7 @@ def _surges(ratings: DataFrame, rules: CampaignRules) -> DataFrame:
     return (
         days_around(busy, daily, -reach, reach)
         .selectExpr("*", "stack(2, 1, up, -1, down) AS (direction, pushes)")
-        .groupBy("movie_id", "day", "direction")
+        .groupBy(*_SURGE_KEY)
         .agg(is_surge.alias("is_surge"))
         .where("is_surge")
         .drop("is_surge")
@@ -82,18 +83,20 @@ def campaign_accounts(valid: DataFrame, rules: CampaignRules = CampaignRules())
     rating = F.col("rating")
     direction = F.when(rating >= rules.high, 1).when(rating <= rules.low, -1).otherwise(0)
     ratings = valid.withColumns({"day": day_number("rated_ts"), "direction": direction})
-    surge_days = _surges(ratings, rules).selectExpr(
-        "struct(*) AS surge", "movie_id", "direction", "explode(sequence(day - 1, day + 1)) AS day"
+    surge_days = materialize(
+        _surges(ratings, rules)
+        .withColumn("surge", F.struct(*_SURGE_KEY))
+        .withColumn("day", F.expr("explode(sequence(day - 1, day + 1))"))
     )
-    pushes = materialize(ratings.join(materialize(surge_days), ["movie_id", "day", "direction"]))
-    pushed = pushes.groupBy("user_id").agg(F.count_distinct("movie_id").alias("pushed"))
+    pushes = materialize(ratings.join(surge_days, _SURGE_KEY, "left_semi"))
     suspects = (
-        valid.join(materialize(pushed), "user_id")
-        .groupBy("user_id", "pushed")
-        .agg(F.count_distinct("movie_id").alias("rated"))
-        .where(F.col("pushed") >= F.col("rated") * rules.devotion)
+        pushes.selectExpr("user_id", "true AS pushed")
+        .unionByName(valid.selectExpr("user_id", "false AS pushed"))
+        .groupBy("user_id")
+        .agg(F.expr("count_if(pushed) / count_if(NOT pushed) AS devotion"))
+        .where(F.col("devotion") >= rules.devotion)
     )
-    meetings = pushes.join(materialize(suspects), "user_id")
+    meetings = pushes.join(materialize(suspects), "user_id").join(surge_days, _SURGE_KEY)
     groups = connected_components(link_by_shared_key(meetings, "user_id", "surge"))
     large = groups.groupBy("component").count().where(F.col("count") >= rules.min_accounts)
     return groups.join(materialize(large), "component").selectExpr(

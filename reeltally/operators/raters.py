@@ -61,6 +61,9 @@ def first_unseen(requests: DataFrame, charts: DataFrame, seen: DataFrame, length
     linear in ``seen``, and exact even for a user who has seen nearly everything.
     """
     request = requests.columns
+    # What no request can reach is cut off first; the rest is usually small enough to broadcast.
+    reach = requests.select(F.max("max_seen") + length).scalar()
+    charts = materialize(charts.where(F.col("rank") <= reach))
     in_the_way = (
         seen.select("user_id", "movie_id")
         .join(charts.select("genre", "rank", "movie_id"), "movie_id")
@@ -103,7 +106,7 @@ def unseen_picks(
     requests, charts = side_by_side(
         valid.sparkSession,
         lambda: materialize(favourites),
-        lambda: materialize(with_row_number(entries, "rank", ["genre"], MEAN_THEN_COUNT.order())),
+        lambda: with_row_number(entries, "rank", ["genre"], MEAN_THEN_COUNT.order()),
     )
     return first_unseen(requests, charts, valid, length).select(
         "user_id", "position", "genre", "movie_id", "rating_avg"

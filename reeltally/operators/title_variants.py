@@ -19,7 +19,7 @@ from reeltally.sources.workspace import materialize
 # An article at the start, or moved behind a comma as in "Harvest, The (1971)".
 _ARTICLE = r"(?:^|,)\s*(?:the|an?)(?=[\s(:]|$)"
 _APOSTROPHE = "['\N{RIGHT SINGLE QUOTATION MARK}]"
-_TOKEN = r"[\p{L}\p{M}]+|\p{N}+"
+_LETTER = r"\p{L}\p{M}"
 
 # Sequel numbers as words and as Roman numerals, in order of value.
 _NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
@@ -28,26 +28,28 @@ _NUMBERS = {
     **{word: value for value, word in enumerate(_NUMBER_WORDS, start=1)},
     **{"x" * (value // 10) + _ROMAN_UNITS[value % 10]: value for value in range(1, 40)},
 }
+_NUMBER = rf"\p{{N}}+|(?<![{_LETTER}])(?:{'|'.join(_NUMBERS)})(?![{_LETTER}])"
 
 
 def _dissected(movies: DataFrame) -> DataFrame:
+    """Every entry whose title is more than a year, with its ``edition`` and its ``name``."""
     text = F.regexp_replace(F.regexp_replace(F.lower("title"), _APOSTROPHE, ""), _ARTICLE, " ")
-    numbers = ", ".join(f"'{spelling}', '{value}'" for spelling, value in _NUMBERS.items())
-    tokens = F.transform(
-        F.regexp_extract_all(text, F.lit(_TOKEN), 0),
-        lambda token: F.coalesce(F.try_element_at(F.expr(f"map({numbers})"), token), token),
+    digits = F.expr(f"map({', '.join(f"'{word}', '{value}'" for word, value in _NUMBERS.items())})")
+    numbers = F.transform(
+        F.regexp_extract_all("text", F.lit(_NUMBER), 0),
+        lambda number: F.coalesce(F.try_element_at(digits, number), number),
     )
     return (
         typed_catalogue(movies)
         .where("movie_id IS NOT NULL")
-        .where(F.regexp_replace("title", YEAR_PATTERN, "").rlike(_TOKEN))
-        .withColumn("words", F.array_join(tokens, " "))
+        .where(F.regexp_replace("title", YEAR_PATTERN, "").rlike(rf"[{_LETTER}\p{{N}}]"))
+        .withColumns({"text": text, "genres": F.lower(F.replace("genres", F.lit(" ")))})
         .select(
             "movie_id",
             "title",
-            F.xxhash64(F.sort_array(genre_set("lower(replace(genres, ' '))"))).alias("genres"),
-            F.trim(F.regexp_replace("words", r"\P{N}+", " ")).alias("edition"),
-            F.regexp_replace("words", r"[\p{N} ]+", "").alias("name"),
+            F.xxhash64(F.sort_array(genre_set("genres"))).alias("genres"),
+            F.array_join(numbers, " ").alias("edition"),
+            F.regexp_replace("text", f"{_NUMBER}|[^{_LETTER}]", "").alias("name"),
         )
     )
 
@@ -63,10 +65,9 @@ def _typo_links(entries: DataFrame, min_length: int) -> DataFrame:
     whole = long_names.groupBy(F.xxhash64("edition", "name").alias("key")).agg(
         F.min("movie_id").alias("a")
     )
-    shortened = (
-        long_names.repartition(shuffle_partitions(entries.sparkSession), "movie_id")
-        .withColumn("at", F.expr("explode(sequence(1, length(name)))"))
-        .selectExpr("movie_id", "genres", "xxhash64(edition, overlay(name, '', at, 1)) AS key")
+    letters = long_names.withColumn("at", F.expr("explode(sequence(1, length(name)))"))
+    shortened = letters.selectExpr(
+        "movie_id", "genres", "xxhash64(edition, overlay(name, '', at, 1)) AS key"
     )
     dropped = shortened.join(materialize(whole), "key").selectExpr("a", "movie_id AS b")
     alike = shortened.selectExpr("movie_id", "xxhash64(key, genres) AS key")
@@ -79,7 +80,8 @@ def title_variants(movies: DataFrame, valid: DataFrame, min_length: int = 8) ->
     The canonical entry is the group's most rated, then its lowest id. Names shorter than
     ``min_length`` letters must match exactly, since one letter makes another title there.
     """
-    entries = materialize(_dissected(movies))
+    # Titles take far more work than their bytes suggest, so they are spread over all tasks.
+    entries = materialize(_dissected(movies.repartition(shuffle_partitions(movies.sparkSession))))
     spellings = entries.select("movie_id", F.struct("edition", "name").alias("spelling"))
     links = link_by_shared_key(spellings, "movie_id", "spelling")
     members = materialize(

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.sources.files import create_marker, list_names
 
@@ -30,11 +31,12 @@ def in_batches(backlog: DataFrame, sequence: str, count: int) -> list[DataFrame]
 
 @dataclass(frozen=True)
 class Commit:
-    """A batch whose files are complete."""
+    """A batch whose files are complete; ``high_mark`` is a number that its writer left with it."""
 
     number: int
     batch: str
     folder: str
+    high_mark: int | None
 
 
 class BatchFolder:
@@ -53,8 +55,8 @@ class BatchFolder:
         """The committed batches, oldest first."""
         return [self._commit(name) for name in list_names(self.spark, f"{self.path}/_commits")]
 
-    def write_once(self, batch: str, write: Callable[[Commit], object]) -> Commit:
-        """Have ``write`` fill the batch's folder, unless the batch is committed already."""
+    def write_once(self, batch: str, write: Callable[[Commit], int | None]) -> Commit:
+        """Unless the batch is committed, have ``write`` fill its folder and name its high mark."""
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name holds only letters, digits and '_.-': {batch!r}")
         commits = self.commits()
@@ -62,17 +64,21 @@ class BatchFolder:
             if commit.batch == batch:
                 return commit
         name = f"{len(commits):09d}-{uuid4().hex[:8]}-{batch}"
-        commit = self._commit(name)
-        write(commit)
-        create_marker(self.spark, f"{self.path}/_commits/{name}")
-        return commit
-
-    def scan(self, schema: str, commits: Sequence[Commit], table: str = "") -> DataFrame:
+        high_mark = write(self._commit(name))
+        marker = name if high_mark is None else f"{name}@{high_mark}"
+        create_marker(self.spark, f"{self.path}/_commits/{marker}")
+        return self._commit(marker)
+
+    def scan(
+        self, schema: StructType | str, commits: Sequence[Commit], table: str = ""
+    ) -> DataFrame:
         """The Parquet rows of some batches; ``table`` names a subfolder if batches have several."""
         folders = [f"{commit.folder}/{table}" for commit in commits]
         rows = self.spark.read.schema(schema).parquet(*folders)
         return rows if folders else rows.where(F.lit(False))
 
-    def _commit(self, name: str) -> Commit:
+    def _commit(self, marker: str) -> Commit:
+        name, _, high_mark = marker.partition("@")
         number, _, batch = name.split("-", 2)
-        return Commit(int(number), batch, f"{self.path}/{name}")
+        folder = f"{self.path}/{name}"
+        return Commit(int(number), batch, folder, int(high_mark) if high_mark else None)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.sources.batches import BatchFolder, Commit
 from reeltally.sources.files import list_names
@@ -16,11 +17,15 @@ _COMPACTION = "_compaction"
 
 
 class EventTable:
-    """An append-only table that holds each ``event_id`` once, however late a copy comes."""
+    """An append-only table that holds each ``event_id`` once, however late a copy comes.
+
+    Ids are given on receipt, so a batch spans a narrow range of them. It is checked only against
+    the earlier batches that reach into that range, not against the whole history.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._folder = BatchFolder(spark, path)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
 
     def read(self) -> DataFrame:
         """All events so far."""
@@ -28,21 +33,22 @@ class EventTable:
 
     def add(self, batch: str, events: DataFrame) -> DataFrame:
         """Append the events not seen before, and return them. Copies must be equal throughout."""
-        commit = self._folder.write_once(
-            batch, lambda commit: self._unseen(events, commit).write.parquet(commit.folder)
-        )
+        commit = self._folder.write_once(batch, lambda new: self._write(new, events))
         return self._folder.scan(self._schema, [commit])
 
-    def _unseen(self, events: DataFrame, commit: Commit) -> DataFrame:
-        stored = self.read()
-        incoming = events.to(stored.schema).distinct()
-        if commit.number == 0:
-            return incoming
-        # Ids are given on receipt, so a batch spans a narrow range of them, and Parquet
-        # statistics let the scan skip the history outside it.
-        lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
-        seen = stored.where(F.col("event_id").between(lowest, highest))
-        return incoming.join(seen, "event_id", "left_anti")
+    def _write(self, commit: Commit, events: DataFrame) -> int | None:
+        lowest, highest = events.selectExpr("min(event_id)", "max(event_id)").first()
+        unseen = events.to(self._schema).distinct()
+        if lowest is not None and (overlapping := self._reaching(lowest)):
+            seen = self._folder.scan(self._schema, overlapping)
+            in_range = F.col("event_id").between(lowest, highest)
+            unseen = unseen.join(seen.where(in_range), "event_id", "left_anti")
+        unseen.write.parquet(commit.folder)
+        return highest
+
+    def _reaching(self, event_id: int) -> list[Commit]:
+        filled = (commit for commit in self._folder.commits() if commit.high_mark is not None)
+        return [commit for commit in filled if commit.high_mark >= event_id]
 
 
 class KeyedTable:
@@ -56,7 +62,7 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_updates: int = 16
     ):
         self._folder = BatchFolder(spark, path)
-        self._schema = f"{schema}, _removed boolean, _commit bigint"
+        self._schema = StructType.fromDDL(f"{schema}, _removed boolean, _commit bigint")
         self._key = list(key)
         self._max_updates = max_updates
 
@@ -130,8 +136,8 @@ class KeyedTable:
         if removed is not None:
             markers = removed.select(*self._key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        schema = self._folder.scan(self._schema, []).schema
-        rows.withColumn("_commit", F.lit(commit.number)).to(schema).write.parquet(commit.folder)
+        numbered = rows.withColumn("_commit", F.lit(commit.number))
+        numbered.to(self._schema).write.parquet(commit.folder)
 
     def _current_commits(self) -> list[Commit]:
         commits = self._folder.commits()

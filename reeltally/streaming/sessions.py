@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.ratings import valid_ratings
 from reeltally.sources.stored import EventTable, KeyedTable
+from reeltally.sources.workspace import measure
 from reeltally.streaming.job import VALID_EVENTS, StreamJob
 
 _SESSIONS = (
@@ -28,9 +29,29 @@ class RatingSessions(StreamJob):
         self._sessions = KeyedTable(spark, f"{path}/sessions", _SESSIONS, ["user_id", "first_slot"])
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        slots = self._changed_slots(self._events.add(batch, valid_ratings(rows, "event_id")))
+        fresh = self._events.add(batch, valid_ratings(rows, "event_id"))
+        slots = self._changed_slots(fresh).persist()
+        try:
+            self._rewrite(batch, slots)
+        finally:
+            slots.unpersist()
+
+    def read(self) -> DataFrame:
+        return self._sessions.read().selectExpr(
+            "user_id",
+            "timestamp_seconds(first_ts) AS session_start",
+            "timestamp_seconds(last_ts) AS session_end",
+            "rating_count",
+            "movie_count",
+            "rating_avg",
+        )
+
+    def _rewrite(self, batch: str, slots: DataFrame) -> None:
+        # The filter lets the scan skip the files of events older than every changed session.
+        earliest = measure(slots, time=F.min("slot") * self.max_pause)["time"]
         sessions = (
             self._events.read()
+            .where(F.col("rated_ts") >= earliest)
             .withColumn("slot", self._slot("rated_ts"))
             .join(slots, ["user_id", "slot"])
             .groupBy("user_id", "first_slot")
@@ -45,16 +66,6 @@ class RatingSessions(StreamJob):
         absorbed = slots.where("slot > first_slot").selectExpr("user_id", "slot AS first_slot")
         self._sessions.replace(batch, sessions, removed=absorbed)
 
-    def read(self) -> DataFrame:
-        return self._sessions.read().selectExpr(
-            "user_id",
-            "timestamp_seconds(first_ts) AS session_start",
-            "timestamp_seconds(last_ts) AS session_end",
-            "rating_count",
-            "movie_count",
-            "rating_avg",
-        )
-
     def _slot(self, seconds: str) -> Column:
         return F.expr(f"{seconds} div {self.max_pause:d}")
 
