@@ -112,7 +112,7 @@ class IncrementalSilver:
         self._silver = KeyedTable(spark, f"{path}/silver", SILVER, ["movie_id"])
 
     def load(self, movies: DataFrame, ratings: DataFrame) -> None:
-        """Build silver from the export. This must precede the first :meth:`refresh`."""
+        """Build silver from the export."""
         totals = rating_totals(typed_ratings(ratings), "movie_id").where("movie_id IS NOT NULL")
         side_by_side(
             self._spark,
@@ -132,6 +132,8 @@ class IncrementalSilver:
 
         Readers see the earlier silver until the whole batch is in.
         """
+        if not self.is_loaded():
+            raise RuntimeError("silver must be loaded from the export before it is refreshed")
         steps = []
         if feed is not None:
             steps.append(lambda: self._count(batch, feed))

@@ -22,7 +22,10 @@ class Validation:
 
 
 def validate_ratings(movies: DataFrame, ratings: DataFrame, output: str) -> Validation:
-    """Put every row into ``<output>/accepted`` or ``<output>/quarantine``; a rerun replaces both."""
+    """Put every row into ``<output>/accepted`` or ``<output>/quarantine``.
+
+    ``<output>/counts`` says how many went where, and why. A rerun replaces all three.
+    """
     judged = judge_ratings(movies, ratings)
     good = judged.where("reason IS NULL").selectExpr(
         "user_id", "movie_id", "float(rating) AS rating", "timestamp_seconds(rated_ts) AS rated_at"
@@ -34,6 +37,6 @@ def validate_ratings(movies: DataFrame, ratings: DataFrame, output: str) -> Vali
         lambda: store(bad, f"{output}/quarantine"),
     )
     outcomes = accepted.selectExpr("'accepted' AS reason").unionByName(rejected.select("reason"))
-    counts = dict(outcomes.groupBy("reason").count().collect())
+    counts = dict(store(outcomes.groupBy("reason").count(), f"{output}/counts").collect())
     log.info("ratings by outcome: %s", counts)
     return Validation(accepted, rejected, counts)

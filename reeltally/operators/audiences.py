@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.co_occurrence import partial_co_occurrences
 from reeltally.operators.ratings import rated_pairs
 from reeltally.sources.workspace import materialize
 
@@ -21,6 +22,30 @@ def _band_key(band: int) -> str:
     return f"xxhash64({band}, {', '.join(lowest)})"
 
 
+def _signatures(audience: DataFrame, sizes: DataFrame, bands: int) -> DataFrame:
+    """The ``buckets`` of each movie in ``sizes``, one per band."""
+    # A signature is far larger than a row, so rows are gathered before signatures are begun. A
+    # large audience is gathered in slices, whose signatures are then merged.
+    slice_no = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("size") / _USERS_PER_SLICE))
+    return (
+        audience.join(sizes, "movie_id")
+        .repartition("movie_id", slice_no)
+        .groupBy("movie_id")
+        .agg(F.expr(f"array({', '.join(map(_band_key, range(bands)))}) AS buckets"))
+    )
+
+
+def _bucket_mates(signatures: DataFrame, bands: int) -> DataFrame:
+    """(movie_a, movie_b) of the movies that meet in any bucket, once and in ascending order."""
+    entries = signatures.select(F.explode("buckets").alias("group_id"), "movie_id")
+    shared = entries.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    members = entries.join(materialize(shared), "group_id").withColumns(
+        {"group_count": F.lit(bands), "needed": F.lit(1)}
+    )
+    pairs = partial_co_occurrences(members).where("movie_id < other_movie_id")
+    return pairs.selectExpr("movie_id AS movie_a", "other_movie_id AS movie_b").distinct()
+
+
 def shared_audiences(
     valid: DataFrame, min_overlap: float = 0.5, min_users: int = 10, bands: int = 32
 ) -> DataFrame:
@@ -32,31 +57,23 @@ def shared_audiences(
     """
     audience = materialize(rated_pairs(valid))
     sizes = audience.groupBy("movie_id").agg(F.count("*").alias("size"))
-    # A signature is far larger than a row, so rows are gathered before signatures are begun. A
-    # large audience is gathered in slices, whose signatures are then merged.
-    slice_no = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("size") / _USERS_PER_SLICE))
-    signatures = materialize(
-        audience.join(materialize(sizes.where(F.col("size") >= min_users)), "movie_id")
-        .repartition("movie_id", slice_no)
-        .groupBy("movie_id", "size")
-        .agg(F.expr(f"array({', '.join(map(_band_key, range(bands)))}) AS buckets"))
-    )
-    buckets = signatures.select(F.explode("buckets").alias("bucket"), "movie_id", "size")
+    sizes = materialize(sizes.where(F.col("size") >= min_users))
     candidates = materialize(
-        buckets.toDF("bucket", "movie_a", "size_a")
-        .join(buckets.toDF("bucket", "movie_b", "size_b"), "bucket")
-        .where("movie_a < movie_b")
+        _bucket_mates(materialize(_signatures(audience, sizes, bands)), bands)
+        .join(sizes.toDF("movie_a", "size_a"), "movie_a")
+        .join(sizes.toDF("movie_b", "size_b"), "movie_b")
         .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * min_overlap)
-        .drop("bucket")
-        .distinct()
     )
+    # Every user of either movie is listed under the pair; the shared ones are listed twice.
     return (
-        audience.toDF("user_id", "movie_a")
-        .join(candidates, "movie_a")
-        .join(audience.toDF("user_id", "movie_b"), ["user_id", "movie_b"])
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared_users"))
-        .withColumn("overlap", F.expr("shared_users / (size_a + size_b - shared_users)"))
+        candidates.withColumn("movie_id", F.explode(F.array("movie_a", "movie_b")))
+        .join(audience, "movie_id")
+        .groupBy("movie_a", "movie_b", "user_id")
+        .agg((F.count("*") == 2).alias("is_shared"))
+        .groupBy("movie_a", "movie_b")
+        .agg(
+            F.expr("count_if(is_shared) AS shared_users"),
+            F.expr("count_if(is_shared) / count(*) AS overlap"),
+        )
         .where(F.col("overlap") >= min_overlap)
-        .select("movie_a", "movie_b", "shared_users", "overlap")
     )

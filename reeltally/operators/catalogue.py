@@ -7,7 +7,7 @@ from reeltally.functions.cells import read_id, read_text
 from reeltally.functions.genres import genre_pieces, genre_set
 from reeltally.functions.titles import release_year, year_text
 from reeltally.operators.ranking import latest_per_key, top_per_group
-from reeltally.operators.running import with_running_max
+from reeltally.operators.running import with_earlier_max
 
 
 def typed_catalogue(movies: DataFrame, *keep: str) -> DataFrame:
@@ -81,14 +81,42 @@ def new_movies(movies: DataFrame, changes: DataFrame) -> DataFrame:
     return unknown.select("movie_id", "title", "genres")
 
 
+def _all_versions(movies: DataFrame, changes: DataFrame) -> DataFrame:
+    return exported_versions(movies).unionByName(changed_versions(changes).distinct())
+
+
+def catalogue_history(movies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of a movie that was ever in force, from ``valid_from`` until ``valid_to``.
+
+    The export has no ``valid_from`` and a current version no ``valid_to``. A deletion only ends
+    the version before it, and an edit that was overruled in the same instant never took effect.
+    """
+    # Going back in time, the last moment passed is the next change. Negated, it is the highest.
+    ended = with_earlier_max(
+        _all_versions(movies, changes),
+        "next_change",
+        -F.unix_micros("changed_at"),
+        ["movie_id"],
+        [F.desc_nulls_last("changed_at"), F.desc("change_id")],
+    )
+    spans = ended.where("listed").selectExpr(
+        "movie_id",
+        "change_id",
+        "title",
+        "genres",
+        "changed_at AS valid_from",
+        "timestamp_micros(-next_change) AS valid_to",
+    )
+    return spans.where("(valid_from = valid_to) IS NOT TRUE")
+
+
 def catalogue_as_of(feed: DataFrame, movies: DataFrame, changes: DataFrame) -> DataFrame:
     """Each event with the title and genres its movie had at the moment of receipt.
 
     Versions and events are laid on one timeline per movie, and the latest version is carried
     forward. Events are never paired with versions, so a movie may have any number of both.
     """
-    versions = exported_versions(movies).unionByName(changed_versions(changes).distinct())
-    version_marks = versions.select(
+    version_marks = _all_versions(movies, changes).select(
         "movie_id",
         F.unix_micros("changed_at").alias("moment"),
         F.struct("changed_at", "change_id", "listed", "title", "genres").alias("version"),
@@ -101,7 +129,7 @@ def catalogue_as_of(feed: DataFrame, movies: DataFrame, changes: DataFrame) -> D
     timeline = version_marks.unionByName(event_marks, allowMissingColumns=True)
     # Nulls sort first: the export precedes everything, and a change precedes the events of its
     # own instant.
-    carried = with_running_max(timeline, "seen", "version", ["movie_id"], ["moment", "event_id"])
+    carried = with_earlier_max(timeline, "seen", "version", ["movie_id"], ["moment", "event_id"])
     return carried.where("event_id IS NOT NULL").selectExpr(
         "event_id",
         "movie_id",

@@ -11,7 +11,7 @@ from reeltally.operators.catalogue import per_genre, typed_catalogue
 from reeltally.operators.ranking import top_per_group, top_rows
 from reeltally.operators.ratings import rating_totals, typed_events, typed_ratings, with_mean
 from reeltally.operators.reports import MEAN_THEN_COUNT, WINNER_COLUMNS
-from reeltally.operators.running import with_running_sum
+from reeltally.operators.running import with_earlier_sum
 from reeltally.operators.silver import attach_stats, expand_genres
 from reeltally.sources.workspace import materialize
 
@@ -106,8 +106,8 @@ def movie_standings(rated: DataFrame) -> DataFrame:
     ties = entries.withColumn("year", contests).groupBy("genre", "year", *_MERITS).count()
     tie = F.struct("genre", "year", *_MERITS)
     places = materialize(
-        with_running_sum(ties, "through", "count", ["genre", "year"], _best_first()).select(
-            tie.alias("tie"), F.expr("through - count + 1 AS place")
+        with_earlier_sum(ties, "ahead", "count", ["genre", "year"], _best_first()).select(
+            tie.alias("tie"), F.expr("ahead + 1 AS place")
         )
     )
     sizes = materialize(entries.groupBy("genre").agg(F.count("*").alias("genre_size")))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.cells import is_half_star, read_id, read_rating, read_text
 from reeltally.functions.genres import UNCLASSIFIED, genre_pieces
+from reeltally.functions.times import DAY
 from reeltally.functions.titles import comparable_title, year_count
 from reeltally.operators.catalogue import typed_catalogue
-from reeltally.operators.ratings import parsed_ratings, rating_totals
+from reeltally.operators.ratings import delay_seconds, event_status, parsed_ratings, rating_totals
 from reeltally.sources.schemas import RATING_HEADER
 from reeltally.sources.workspace import materialize
 
@@ -136,3 +137,22 @@ def duplicate_titles(movies: DataFrame, valid: DataFrame) -> DataFrame:
         .where("group_size > 1")
     )
     return titled.join(materialize(groups), "name").drop("name")
+
+
+def feed_health(feed: DataFrame, max_delay: int = DAY) -> DataFrame:
+    """Per UTC day of receipt: the feed's events, repeated deliveries, and events by status."""
+    events = feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries"))
+    judged = parsed_ratings(events, "received_at", "deliveries").select(
+        F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / DAY)).alias("received_on"),
+        "deliveries",
+        event_status(max_delay).alias("status"),
+        delay_seconds().alias("delay"),
+    )
+    return judged.groupBy("received_on").agg(
+        F.expr("count(*) AS event_count"),
+        F.expr("sum(deliveries - 1) AS repeat_count"),
+        F.expr("count_if(status = 'invalid') AS invalid_count"),
+        F.expr("count_if(status = 'ahead') AS ahead_count"),
+        F.expr("count_if(status = 'late') AS late_count"),
+        F.expr("max(delay) FILTER (WHERE status <> 'invalid') AS longest_delay_seconds"),
+    )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.times import utc_year
 from reeltally.operators.catalogue import per_genre
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.ratings import rating_totals, with_mean
+from reeltally.operators.ratings import rating_totals, summed_totals, with_mean
 from reeltally.operators.reports import MEAN_THEN_COUNT
 from reeltally.operators.running import with_row_number
 from reeltally.session import side_by_side
@@ -48,6 +49,19 @@ def rater_profiles(movies: DataFrame, valid: DataFrame) -> DataFrame:
     return activity.join(favourites, "user_id", "left")
 
 
+def rater_retention(valid: DataFrame) -> DataFrame:
+    """For the users who first rated in each UTC year: how many rated in each year since, and how."""
+    yearly = rating_totals(valid, "user_id", utc_year("rated_ts").alias("rated_year"))
+    # Both windows hold one row per calendar year.
+    cohorts = (
+        yearly.withColumn("cohort_year", F.min("rated_year").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_year", "rated_year")
+        .agg(F.count("*").alias("user_count"), *summed_totals())
+    )
+    cohort_size = F.max("user_count").over(Window.partitionBy("cohort_year"))
+    return with_mean(cohorts).withColumn("retained_share", F.col("user_count") / cohort_size)
+
+
 def first_unseen(requests: DataFrame, charts: DataFrame, seen: DataFrame, length: int) -> DataFrame:
     """Each request with the first ``length`` movies of its chart that the user has not seen.
 

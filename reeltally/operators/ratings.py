@@ -45,6 +45,21 @@ def is_valid() -> Column:
     return complete & is_half_star("rating")
 
 
+def delay_seconds() -> Column:
+    """Whole seconds from a parsed event's rating to its receipt; negative if a clock is ahead."""
+    return F.unix_seconds("received_at") - F.col("rated_ts")
+
+
+def event_status(max_delay: int) -> Column:
+    """Whether a parsed event is 'invalid', 'ahead', over ``max_delay`` seconds 'late' or 'on_time'."""
+    return (
+        F.when(~is_valid(), "invalid")
+        .when(delay_seconds() < 0, "ahead")
+        .when(delay_seconds() > max_delay, "late")
+        .otherwise("on_time")
+    )
+
+
 def valid_ratings(raw: DataFrame, *keep: str | Column) -> DataFrame:
     """The valid rows of :func:`parsed_ratings`, repeats included."""
     return parsed_ratings(raw, *keep).where(is_valid())

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from reeltally.operators.ranking import Order
 from reeltally.sources.workspace import freeze_partitions, materialize
 
+_ALL_EARLIER = (Window.unboundedPreceding, -1)
 
-def _with_running(
+
+def _with_earlier(
     rows: DataFrame,
     name: str,
     value: str | Column,
@@ -28,46 +30,42 @@ def _with_running(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     part = F.struct("_slice", *keys)
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_ALL_EARLIER)
     # Only the first group of a slice can have begun earlier: at most one row per slice.
     carried = (
         sliced.groupBy("_slice", *keys)
         .agg(aggregate(value).alias("_whole"))
-        .select(part.alias("_part"), aggregate("_whole").over(earlier).alias("_carried"))
+        .select(part.alias("_part"), aggregate("_whole").over(earlier_slices).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    so_far = (
-        Window.partitionBy("_slice", *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    earlier_rows = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(*_ALL_EARLIER)
     return (
-        sliced.withColumn("_within", aggregate(value).over(so_far))
+        sliced.withColumn("_within", aggregate(value).over(earlier_rows))
         .join(F.broadcast(carried), part == F.col("_part"), "left")
         .withColumn(name, combine(F.col("_within"), F.col("_carried")))
         .drop("_slice", "_part", "_within", "_carried")
     )
 
 
-def with_running_sum(
+def with_earlier_sum(
     rows: DataFrame, name: str, value: str | Column, keys: Sequence[str], order: Order
 ) -> DataFrame:
-    """Add the sum of a non-null ``value`` over the group's rows up to and including each row."""
-    return _with_running(
-        rows, name, value, keys, order, F.sum, lambda own, carried: own + F.zeroifnull(carried)
+    """Add the sum of ``value`` over the earlier rows of each row's group; 0 for the first."""
+    return _with_earlier(
+        rows, name, value, keys, order, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
     )
 
 
-def with_running_max(
+def with_earlier_max(
     rows: DataFrame, name: str, value: str | Column, keys: Sequence[str], order: Order
 ) -> DataFrame:
-    """Add the highest non-null ``value`` among the group's rows up to and including each row."""
-    return _with_running(rows, name, value, keys, order, F.max, F.greatest)
+    """Add the highest ``value`` among the earlier rows of each row's group; null if none has one."""
+    return _with_earlier(rows, name, value, keys, order, F.max, F.greatest)
 
 
 def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Order) -> DataFrame:
     """Number each group's rows from 1."""
-    return with_running_sum(rows, name, F.lit(1), keys, order)
+    return with_earlier_sum(rows, name, F.lit(1), keys, order).withColumn(name, F.col(name) + 1)
 
 
 def sorted_with_position(rows: DataFrame, order: Order, partitions: int) -> DataFrame:

@@ -1,81 +1,20 @@
 """Each movie's nearest neighbours by shared fans, exact and with every user counted.
 
-No row is made per user and pair of movies. Shared fans are counted in two parts instead:
-
-* Ordinary users. Their likes are packed into baskets of bounded size. Each movie receives its
-  fans' baskets and counts them inside the task, and only counts that can matter leave the task.
-* Hubs, the few users who like so much that even this would be too costly. Each is one bit in a
-  mask per movie, and the hubs that two movies share are the bits set in both masks.
+Shared fans are counted in two parts. Ordinary users go through
+:mod:`reeltally.operators.co_occurrence`. Hubs are the few users who like so much that even that
+would be too costly: each is one bit in a mask per movie, and the hubs that two movies share are
+the bits set in both masks.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.ranking import top_per_group, top_rows
+from reeltally.operators.co_occurrence import partial_co_occurrences
+from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import liked_pairs
-from reeltally.session import shuffle_partitions
-from reeltally.sources.workspace import materialize, measure
+from reeltally.sources.workspace import materialize
 
 _MASK_BITS = 63
-_BASKET_SIZE = 1_024
-_FANS_PER_SLICE = 50_000
-_ENTRIES_PER_TASK = 20_000_000
-
-
-def _basket_counts(deliveries: DataFrame) -> DataFrame:
-    """Per ``movie_id``, how many of its baskets hold each other movie, where that is ``needed``.
-
-    Rows must be sorted by movie. The first and last movie of an Arrow batch may go on in another
-    batch, so all their counts are passed on, to be added up by the caller.
-    """
-
-    # Defined in here so that it travels by value and executors need not install this package.
-    def count(batches):
-        for batch in batches:
-            movie_ids, first_rows, movie_of_row = np.unique(
-                batch["movie_id"].to_numpy(), return_index=True, return_inverse=True
-            )
-            needed = batch["needed"].to_numpy()[first_rows]
-            needed[[0, -1]] = 1
-            others = batch["basket"].flatten().dictionary_encode()
-            width = len(others.dictionary)
-            cells = np.repeat(movie_of_row * width, batch["basket"].value_lengths().to_numpy())
-            cells, counts = np.unique(cells + others.indices.to_numpy(), return_counts=True)
-            kept = counts >= needed[cells // width]
-            movie, other = np.divmod(cells[kept], width)
-            yield pa.record_batch(
-                [movie_ids[movie], others.dictionary.take(other), counts[kept]],
-                names=["movie_id", "other_movie_id", "ordinary"],
-            )
-
-    return deliveries.select("movie_id", "needed", "basket").mapInArrow(
-        count, "movie_id bigint, other_movie_id bigint, ordinary bigint"
-    )
-
-
-def _ordinary_counts(
-    likes: DataFrame, users: DataFrame, movies: DataFrame, min_shared: int
-) -> DataFrame:
-    """Partial counts of the ``users`` who like both movies, for every pair that may qualify."""
-    # A movie with very many fans is counted in slices, none of which can judge a count alone.
-    slices = F.ceil(F.col("fans") / _FANS_PER_SLICE)
-    needed = F.when(slices > 1, 1).otherwise(min_shared - F.bit_count("hubs"))
-    entries = materialize(
-        likes.join(users, "user_id").join(
-            movies.select("movie_id", slices.alias("slices"), needed.alias("needed")), "movie_id"
-        )
-    )
-    basket_no = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("likes") / _BASKET_SIZE))
-    baskets = entries.groupBy("user_id", basket_no).agg(F.collect_list("movie_id").alias("basket"))
-    work = measure(entries, entries=F.sum("likes"))["entries"] or 0
-    tasks = max(shuffle_partitions(likes.sparkSession), work // _ENTRIES_PER_TASK)
-    return _basket_counts(
-        entries.join(baskets.hint("merge"), "user_id")
-        .repartition(tasks, "movie_id", F.pmod(F.xxhash64("user_id"), "slices"))
-        .sortWithinPartitions("movie_id")
-    )
 
 
 def _closest_first(shared: str | Column) -> list[Column]:
@@ -109,7 +48,7 @@ def _hub_candidates(movies: DataFrame, length: int, min_shared: int) -> DataFram
         .where(common >= min_shared)
     )
     best = materialize(top_per_group(matches, ["hubs"], _closest_first(common), length + 1))
-    return eligible.join(best, "hubs").selectExpr("movie_id", "other_movie_id", "0L AS ordinary")
+    return eligible.join(best, "hubs").selectExpr("movie_id", "other_movie_id", "0L AS together")
 
 
 def similar_movies(
@@ -121,11 +60,10 @@ def similar_movies(
     have more than ``hub_likes`` likes; that changes the cost but never the result.
     """
     likes = materialize(liked_pairs(valid))
-    users = materialize(likes.groupBy("user_id").agg(F.count("*").alias("likes")).where("likes > 1"))
-    hubs = top_rows(
-        users.where(F.col("likes") > hub_likes), [F.desc("likes"), "user_id"], _MASK_BITS
-    )
-    hub_ids = [hub.user_id for hub in hubs.collect()]
+    activity = likes.groupBy("user_id").agg(F.count("*").alias("likes"))
+    users = materialize(activity.where("likes > 1"))
+    most_active = users.where(F.col("likes") > hub_likes).orderBy(F.desc("likes"), "user_id")
+    hub_ids = [hub.user_id for hub in most_active.take(_MASK_BITS)]
     hub_no = F.array_position(F.lit(hub_ids).cast("array<bigint>"), F.col("user_id"))
     movies = materialize(
         likes.withColumn("hub_no", hub_no.cast("int"))
@@ -136,13 +74,24 @@ def similar_movies(
         )
         .where(F.col("fans") >= min_shared)
     )
-    counts = _ordinary_counts(likes, users.where(hub_no == 0), movies, min_shared)
+    counts = partial_co_occurrences(
+        likes.where(hub_no == 0)
+        .join(users, "user_id")
+        .join(movies, "movie_id")
+        .selectExpr(
+            "user_id AS group_id",
+            "likes AS group_size",
+            "movie_id",
+            "fans AS group_count",
+            f"{min_shared:d} - bit_count(hubs) AS needed",
+        )
+    )
     if len(hub_ids) >= min_shared:
         counts = counts.unionByName(_hub_candidates(movies, length, min_shared))
     pairs = (
         counts.where("movie_id <> other_movie_id")
         .groupBy("movie_id", "other_movie_id")
-        .agg(F.sum("ordinary").alias("ordinary"))
+        .agg(F.sum("together").alias("ordinary"))
         .join(movies.toDF("other_movie_id", "other_fans", "other_hubs"), "other_movie_id")
         .join(movies, "movie_id")
         .withColumn("shared_fans", F.expr("ordinary + bit_count(hubs & other_hubs)"))

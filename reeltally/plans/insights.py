@@ -111,6 +111,22 @@ RATER_PROFILES_SQL = statement(f"""
     FROM valid_ratings LEFT JOIN ({_FAVOURITES}) USING (user_id) GROUP BY user_id, genre""")
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's new raters come back in later years, and how they rate then."""
+    return raters.rater_retention(valid_ratings(Tables(spark, data_dir).ratings))
+
+
+RATER_RETENTION_SQL = statement(f"""
+    WITH dated AS (SELECT *, year({moment("ts")})::INT AS rated_year FROM valid_ratings)
+    SELECT cohort_year, rated_year, count(DISTINCT user_id) AS user_count,
+           count(*) AS rating_count, avg(stars) AS rating_avg, user_count / size AS retained_share
+    FROM dated JOIN (
+        SELECT *, count(*) OVER (PARTITION BY cohort_year) AS size
+        FROM (SELECT user_id, min(rated_year) AS cohort_year FROM dated GROUP BY user_id)
+    ) USING (user_id)
+    GROUP BY cohort_year, rated_year, size""")
+
+
 def unseen_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the three best movies of their favourite genre that they have not rated."""
     tables = Tables(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.jobs.quarantine import validate_ratings
 from reeltally.operators import quality
 from reeltally.operators.campaigns import campaign_accounts, ranking_without
+from reeltally.operators.genres import repaired_genres
 from reeltally.operators.ratings import valid_ratings
 from reeltally.operators.title_variants import title_variants
 from reeltally.plans.definitions import statement
@@ -74,6 +75,45 @@ CATALOGUE_AUDIT_SQL = statement(r"""
               WHERE regexp_matches(genres, '(^|\|)[a-z]')""")
 
 
+def repair_genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected genre list of every movie whose labels would split or pad the rankings."""
+    return repaired_genres(Tables(spark, data_dir).movies)
+
+
+REPAIRED_GENRES_SQL = statement("""
+    WITH usual AS (
+        SELECT lower(trim(genre, ' ')) AS plain, trim(genre, ' ') AS spelling
+        FROM movie_genres WHERE plain NOT IN ('', '(unclassified)') GROUP BY genre
+        QUALIFY row_number() OVER (PARTITION BY plain ORDER BY count(*) DESC, genre) = 1
+    ), pieces AS (
+        SELECT movie_id, lower(trim(unnest(string_split(genres, '|')), ' ')) AS plain,
+               generate_subscripts(string_split(genres, '|'), 1) AS place
+        FROM catalogue
+    )
+    SELECT movie_id, genres, string_agg(spelling, '|' ORDER BY place) AS repaired
+    FROM catalogue LEFT JOIN (
+        SELECT movie_id, spelling, min(place) AS place FROM pieces JOIN usual USING (plain)
+        GROUP BY movie_id, spelling
+    ) USING (movie_id)
+    GROUP BY movie_id, genres HAVING repaired IS DISTINCT FROM genres""")
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of the feed: how many events were repeated, invalid, early or late."""
+    return quality.feed_health(Tables(spark, data_dir).rating_feed)
+
+
+FEED_HEALTH_SQL = statement("""
+    SELECT make_timestamp(epoch_us(received_at))::DATE AS received_on, count(*) AS event_count,
+           sum(copies - 1)::BIGINT AS repeat_count, count(*) FILTER (NOT is_valid) AS invalid_count,
+           count(*) FILTER (delay < 0) AS ahead_count, count(*) FILTER (delay > 86400) AS late_count,
+           max(delay) AS longest_delay_seconds
+    FROM (SELECT *, if(is_valid, floor(epoch(received_at))::BIGINT - ts, NULL) AS delay
+          FROM event_values)
+    JOIN (SELECT event_id, count(*) AS copies FROM rating_feed GROUP BY 1) USING (event_id)
+    GROUP BY received_on""")
+
+
 def variant_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies on which typed and text silver disagree."""
     tables = Tables(spark, data_dir)

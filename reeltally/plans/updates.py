@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.jobs.incremental import CurrentRatings, IncrementalSilver, StoredCatalogue
-from reeltally.operators import charts
-from reeltally.operators.catalogue import catalogue_as_of
+from reeltally.operators import catalogue, charts
 from reeltally.plans.definitions import BEST_FIRST, moment, silver, statement
 from reeltally.sources.batches import in_batches
 from reeltally.sources.tables import Tables
 from reeltally.sources.workspace import scratch_path
 
 
-def catalogue_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def catalogue_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
     """The stored catalogue after all inserts, edits and deletes were merged into it."""
     tables = Tables(spark, data_dir)
-    catalogue = StoredCatalogue(spark, scratch_path(spark))
-    catalogue.load(tables.movies)
-    for number, changes in enumerate(in_batches(tables.movie_changes, "change_id", batches)):
-        catalogue.apply(f"backlog.{number}", changes)
-    return catalogue.read()
+    stored = StoredCatalogue(spark, f"{output or scratch_path(spark)}/catalogue")
+    stored.load(tables.movies)
+    for name, changes in in_batches(tables.movie_changes, "change_id", batches):
+        stored.apply(name, changes)
+    return stored.read()
 
 
 _CURRENT_CATALOGUE = """
@@ -28,13 +29,15 @@ _CURRENT_CATALOGUE = """
 CURRENT_CATALOGUE_SQL = statement(_CURRENT_CATALOGUE)
 
 
-def ratings_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def ratings_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
     """Each user's current rating of each movie after the feed was merged into the export."""
     tables = Tables(spark, data_dir)
-    current = CurrentRatings(spark, scratch_path(spark))
+    current = CurrentRatings(spark, f"{output or scratch_path(spark)}/current_ratings")
     current.load(tables.ratings)
-    for number, feed in enumerate(in_batches(tables.rating_feed, "event_id", batches)):
-        current.apply(f"backlog.{number}", feed)
+    for name, feed in in_batches(tables.rating_feed, "event_id", batches):
+        current.apply(name, feed)
     return current.read()
 
 
@@ -46,17 +49,19 @@ CURRENT_RATINGS_SQL = statement(f"""
     ) = 1""")
 
 
-def silver_incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def silver_incremental_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
     """Stored silver after it was refreshed with the feed and the catalogue changes."""
     tables = Tables(spark, data_dir)
-    stored = IncrementalSilver(spark, scratch_path(spark))
+    stored = IncrementalSilver(spark, output or scratch_path(spark))
     stored.load(tables.movies, tables.ratings)
     backlog = zip(
         in_batches(tables.rating_feed, "event_id", batches),
         in_batches(tables.movie_changes, "change_id", batches),
     )
-    for number, (feed, changes) in enumerate(backlog):
-        stored.refresh(f"backlog.{number}", feed, changes)
+    for (feed_name, feed), (changes_name, changes) in backlog:
+        stored.refresh(f"{feed_name}_{changes_name}", feed, changes)
     return stored.read()
 
 
@@ -83,10 +88,25 @@ WINNER_CHANGES_SQL = statement(f"""
     WHERE was.movie_id IS DISTINCT FROM now.movie_id""")
 
 
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every movie, with the span of time in which it was in force."""
+    tables = Tables(spark, data_dir)
+    return catalogue.catalogue_history(tables.movies, tables.movie_changes)
+
+
+CATALOGUE_HISTORY_SQL = statement("""
+    SELECT movie_id, change_id, title, genres, valid_from,
+           lead(valid_from) OVER (
+               PARTITION BY movie_id ORDER BY changed_at NULLS FIRST, change_id) AS valid_to
+    FROM (SELECT DISTINCT *, make_timestamp(epoch_us(changed_at)) AS valid_from FROM versions)
+    WHERE movie_id IS NOT NULL
+    QUALIFY listed AND coalesce(valid_from < valid_to, true)""")
+
+
 def feed_catalogue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed event with the title and genres its movie had when it was received."""
     tables = Tables(spark, data_dir)
-    return catalogue_as_of(tables.rating_feed, tables.movies, tables.movie_changes)
+    return catalogue.catalogue_as_of(tables.rating_feed, tables.movies, tables.movie_changes)
 
 
 FEED_CATALOGUE_AS_OF_SQL = statement("""

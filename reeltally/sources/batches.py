@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +13,23 @@ from pyspark.sql.types import StructType
 from reeltally.sources.files import create_marker, list_names
 
 
-def in_batches(backlog: DataFrame, sequence: str, count: int) -> list[DataFrame]:
-    """Cut a log into ``count`` consecutive batches of similar size that hold every row once.
+def in_batches(backlog: DataFrame, sequence: str, count: int) -> list[tuple[str, DataFrame]]:
+    """Cut a log into ``count`` named, consecutive batches of similar size that hold every row once.
 
-    ``sequence`` is an integer column that is never null and grows with the log.
+    ``sequence`` is an integer column that is never null and grows with the log. The cuts are
+    estimates and may move between runs, so a batch's name includes its range.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
-    shares = [index / count for index in range(1, count)]
-    cuts = backlog.approxQuantile(sequence, shares, 0.01) if shares else []
-    batches, rest = [], backlog
-    for cut in cuts or [0] * len(shares):
+    shares = [index / count for index in range(count + 1)]
+    cuts = backlog.approxQuantile(sequence, shares, 0.01) or [0.0] * len(shares)
+    parts, rest = [], backlog
+    for cut in cuts[1:-1]:
         before = F.col(sequence) < F.lit(cut).try_cast("bigint")
-        batches.append(rest.where(before))
+        parts.append(rest.where(before))
         rest = rest.where(~before)
-    return [*batches, rest]
+    names = (f"{index}.{low:.0f}.{high:.0f}" for index, (low, high) in enumerate(pairwise(cuts)))
+    return list(zip(names, [*parts, rest]))
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,11 @@
 """Landing the rating feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.cells import read_rating
 from reeltally.functions.times import DAY
-from reeltally.operators.ratings import is_valid, parsed_ratings
+from reeltally.operators.ratings import delay_seconds, event_status, parsed_ratings
 from reeltally.session import side_by_side
 from reeltally.sources.schemas import RATING_HEADER, RATINGS
 from reeltally.sources.stored import EventTable
@@ -17,11 +17,6 @@ _TYPED = (
 )
 
 
-def delay_seconds() -> Column:
-    """Whole seconds from a parsed event's rating to its receipt; negative if the clock is ahead."""
-    return F.unix_seconds("received_at") - F.col("rated_ts")
-
-
 class FeedIngest(StreamJob):
     """Lands each event once: in ``events`` if valid, else with its raw cells in ``quarantine``.
 
@@ -35,20 +30,13 @@ class FeedIngest(StreamJob):
         self.quarantine = EventTable(spark, f"{path}/quarantine", f"{_TYPED}, raw struct<{RATINGS}>")
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        delay = delay_seconds()
-        status = (
-            F.when(~is_valid(), "invalid")
-            .when(delay < 0, "ahead")
-            .when(delay > self.max_delay, "late")
-            .otherwise("on_time")
-        )
         raw = F.struct(*RATING_HEADER).alias("raw")
         typed = parsed_ratings(rows, "event_id", "received_at", raw).withColumns(
             {
                 "rating": read_rating("raw.rating"),
                 "rated_at": F.timestamp_seconds("rated_ts"),
-                "delay_seconds": delay,
-                "status": status,
+                "delay_seconds": delay_seconds(),
+                "status": event_status(self.max_delay),
             }
         )
         side_by_side(

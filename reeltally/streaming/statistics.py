@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from reeltally.functions.times import DAY, utc_date
 from reeltally.operators.catalogue import per_genre
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.ratings import rating_totals, summed_totals, valid_ratings, with_mean
+from reeltally.operators.ratings import (
+    delay_seconds,
+    rating_totals,
+    summed_totals,
+    valid_ratings,
+    with_mean,
+)
 from reeltally.session import side_by_side
 from reeltally.sources.stored import EventTable, KeyedTable
-from reeltally.streaming.ingest import delay_seconds
 from reeltally.streaming.job import VALID_EVENTS, StreamJob
 
 _RECEIVED_EVENTS = f"{VALID_EVENTS}, received_at timestamp"

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from reeltally import cli
+from reeltally.session import SETTINGS
 from reeltally.sources import batches
 from tests.awkward import awkward_rows, write_tables
 from tests.support import Stopped
@@ -46,6 +48,13 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def main(spark, settings):
+    """The command line, whose session settings are taken back when the test ends."""
+    settings(SETTINGS)
+    return cli.main
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """A function that makes the next commit to a table fail after its files were written."""

@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 
-from reeltally.cli import main
 from reeltally.jobs.etl import run_text_job, run_typed_job
 from reeltally.jobs.views import run_views_job
 from tests.support import assert_same_rows, rows_of
@@ -122,7 +121,7 @@ def test_views_job_counts_filled_cells_and_can_be_rerun(spark, inputs):
     assert spark.table("raw_rating_stats").count() == 11
 
 
-def test_jobs_from_the_command_line(spark, inputs, tmp_path, capsys):
+def test_jobs_from_the_command_line(main, inputs, tmp_path, capsys):
     paths = ["--movies", inputs[0], "--ratings", inputs[1]]
     for command in ("typed-etl", "text-etl", "delivery"):
         main([command, *paths, "--output", str(tmp_path / command)])

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 import pytest
 
-from reeltally.cli import main
 from reeltally.jobs.incremental import CurrentRatings, IncrementalSilver, StoredCatalogue
 from reeltally.plans.updates import REFRESHED_SILVER_SQL
 from reeltally.sources.schemas import MOVIE_CHANGES, RATING_FEED, RATINGS
@@ -61,7 +60,7 @@ def test_refresh_survives_stops_and_needs_no_export(spark, awkward_dir, tmp_path
         assert_matches_sql(silver.read(), REFRESHED_SILVER_SQL, awkward_dir)
 
 
-def test_refresh_from_the_command_line(spark, awkward_dir, tmp_path):
+def test_refresh_from_the_command_line(spark, main, awkward_dir, tmp_path):
     common = ["refresh", "--data", awkward_dir, "--output", str(tmp_path)]
     main([*common, "--batch", "a", "--feed", f"{awkward_dir}/rating_feed.parquet"])
     main([*common, "--batch", "b", "--changes", f"{awkward_dir}/movie_changes.parquet"])

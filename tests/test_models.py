@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reeltally.cli import main
 from reeltally.models.content_score import ContentScoreModel
 from reeltally.models.genre_suggestion import GenreSuggester
 from reeltally.models.offsets import fit_offsets
@@ -92,7 +91,7 @@ def test_genre_comes_from_the_surest_word(spark):
     assert_same_rows(suggestions.select("title", "suggested_genre"), expected)
 
 
-def test_suggested_genres_are_mostly_right(spark, tmp_path):
+def test_suggested_genres_are_mostly_right(main, tmp_path):
     main(["query", "suggest_genres", "--data", shared_tables("sf0.01"), "--output", str(tmp_path)])
     rows, reported = pd.read_parquet(tmp_path / "result"), _evaluation(tmp_path).iloc[0]
     assert rows.movie_id.is_unique and rows.suggested_genre.notna().all()

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from reeltally.operators import bipartite, components, similarity
+from reeltally.operators import bipartite, co_occurrence, components, similarity
 from reeltally.operators.components import connected_components
 from reeltally.operators.network import rating_islands
 from reeltally.plans.network import MOVIE_CENTRALITY_SQL, movie_centrality
@@ -73,8 +73,8 @@ def _neighbours_by_hand(likes, length):
 @pytest.mark.parametrize("hub_likes", [1_000, 119, 40, 1], ids=["none", "two", "six", "too many"])
 def test_neighbours_do_not_depend_on_who_is_a_hub(spark, settings, monkeypatch, hub_likes):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "150"})
-    monkeypatch.setattr(similarity, "_BASKET_SIZE", 32)
-    monkeypatch.setattr(similarity, "_FANS_PER_SLICE", 25)
+    monkeypatch.setattr(co_occurrence, "BASKET_SIZE", 32)
+    monkeypatch.setattr(co_occurrence, "GROUPS_PER_SLICE", 25)
     rng = random.Random(8)
     heavy = {-1: 120, -2: 120, -3: 100, -4: 70, -5: 50, -6: 45}
     likes = [(user, movie) for user, size in heavy.items() for movie in rng.sample(range(120), size)]

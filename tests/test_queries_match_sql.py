@@ -36,12 +36,15 @@ STATED = {
     quality.silver_coverage: quality.SILVER_COVERAGE_SQL,
     quality.ratings_quarantine: quality.REJECTED_RATINGS_SQL,
     quality.catalogue_audit: quality.CATALOGUE_AUDIT_SQL,
+    quality.repair_genre_lists: quality.REPAIRED_GENRES_SQL,
+    quality.feed_health: quality.FEED_HEALTH_SQL,
     quality.variant_reconciliation: quality.SILVER_DIFFERENCES_SQL,
     quality.duplicate_titles: quality.DUPLICATE_TITLES_SQL,
     updates.catalogue_upsert: updates.CURRENT_CATALOGUE_SQL,
     updates.ratings_upsert: updates.CURRENT_RATINGS_SQL,
     updates.silver_incremental_refresh: updates.REFRESHED_SILVER_SQL,
     updates.winner_changes: updates.WINNER_CHANGES_SQL,
+    updates.catalogue_history: updates.CATALOGUE_HISTORY_SQL,
     updates.feed_catalogue_as_of: updates.FEED_CATALOGUE_AS_OF_SQL,
     charts.tied_winners: charts.TIED_WINNERS_SQL,
     charts.top_ten_per_genre: charts.TOP_TEN_PER_GENRE_SQL,
@@ -54,6 +57,7 @@ STATED = {
     insights.rating_distribution: insights.RATING_DISTRIBUTION_SQL,
     insights.rating_bursts: insights.RATING_BURSTS_SQL,
     insights.rater_profiles: insights.RATER_PROFILES_SQL,
+    insights.rater_retention: insights.RATER_RETENTION_SQL,
     insights.unseen_picks: insights.UNSEEN_PICKS_SQL,
     network.similar_movies: network.SIMILAR_MOVIES_SQL,
     network.movie_centrality: network.MOVIE_CENTRALITY_SQL,

@@ -1,6 +1,7 @@
 """Top lists and running values against plain Python."""
 
 import itertools
+import operator
 import random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.charts import top_per_genre
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.running import sorted_with_position, with_running_max, with_running_sum
+from reeltally.operators.running import sorted_with_position, with_earlier_max, with_earlier_sum
 from tests.support import assert_same_rows, rows_of
 
 
@@ -37,14 +38,15 @@ def test_top_per_group(table, groups, length):
     assert_same_rows(top_per_group(table, ["key"], [F.desc("step")], length), expected)
 
 
-@pytest.mark.parametrize("running, combine", [(with_running_sum, None), (with_running_max, max)])
-def test_running_values_carry_across_slices(table, groups, running, combine):
-    expected = [
-        (*row, value)
-        for group in groups.values()
-        for row, value in zip(group, itertools.accumulate((row[2] for row in group), combine))
-    ]
-    assert_same_rows(running(table, "so_far", "value", ["key"], ["step"]), expected)
+@pytest.mark.parametrize(
+    "running, combine, first", [(with_earlier_sum, operator.add, 0), (with_earlier_max, max, None)]
+)
+def test_running_values_carry_across_slices(table, groups, running, combine, first):
+    expected = []
+    for group in groups.values():
+        so_far = itertools.accumulate((row[2] for row in group), combine)
+        expected += [(*row, value) for row, value in zip(group, [first, *so_far])]
+    assert_same_rows(running(table, "earlier", "value", ["key"], ["step"]), expected)
 
 
 def test_positions_have_no_gaps(table):

@@ -80,8 +80,8 @@ def test_events_are_stored_once(spark, tmp_path):
 @pytest.mark.parametrize("ids", [[], [7] * 9, [-(2**63), 0, 2**63 - 1] * 2, list(range(90))])
 def test_batches_hold_every_row_once(spark, ids):
     batches = in_batches(spark.createDataFrame([(key,) for key in ids], "id bigint"), "id", 4)
-    assert len(batches) == 4
-    assert sorted(row.id for batch in batches for row in batch.collect()) == sorted(ids)
+    assert len(dict(batches)) == 4
+    assert sorted(row.id for _, batch in batches for row in batch.collect()) == sorted(ids)
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -7,7 +7,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reeltally.cli import main
 from reeltally.functions.times import utc_date
 from reeltally.operators.catalogue import per_genre
 from reeltally.operators.ratings import valid_ratings
@@ -159,7 +158,10 @@ def test_a_late_event_joins_two_sessions(spark, state, deliver):
     assert_same_rows(sessions.select("rating_count", "movie_count"), [(3, 1), (1, 1)])
 
 
-def test_stream_from_the_command_line(spark, state, tmp_path, capsys):
-    write_rows(tmp_path / "inbox" / "0.parquet", RATING_FEED, [(1, NEW_YEAR, "1", "7", "4", "9")])
-    main(["stream", "ingest", "--arrivals", str(tmp_path / "inbox"), "--output", state])
-    assert "|late" in capsys.readouterr().out
+def test_streams_from_the_command_line(main, awkward_dir, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    write_rows(inbox / "0.parquet", RATING_FEED, awkward_rows()["rating_feed"])
+    for job, expected in {"ingest": "|on_time", "silver": "|Film "}.items():
+        output = str(tmp_path / job)
+        main(["stream", job, "--arrivals", str(inbox), "--data", awkward_dir, "--output", output])
+        assert expected in capsys.readouterr().out
