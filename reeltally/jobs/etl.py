@@ -19,7 +19,7 @@ from reeltally.operators.reports import (
     listing,
 )
 from reeltally.operators.silver import text_silver, typed_silver
-from reeltally.sources.csv_files import read_movies_csv, read_ratings_csv
+from reeltally.sources.csv_files import read_export_csv
 from reeltally.sources.tables import store
 
 TYPED_VIEW = "silver"
@@ -44,8 +44,7 @@ def build_silver(
     **csv_options,
 ) -> DataFrame:
     """Store silver in the given ``form`` and return the rows read back."""
-    movies = read_movies_csv(spark, movies_path, **csv_options)
-    ratings = read_ratings_csv(spark, ratings_path, **csv_options)
+    movies, ratings = read_export_csv(spark, movies_path, ratings_path, **csv_options)
     return store(form(movies, ratings), f"{output}/silver")
 
 
@@ -75,7 +74,7 @@ def run_text_job(
     genres: Sequence[str] = FEATURED_GENRES,
     **csv_options,
 ) -> EtlResult:
-    """Store text silver as the view ``text_silver``, rank by mean alone, and list its first rows."""
+    """Store text silver as the view ``text_silver``, rank by mean alone, and make the listings."""
     silver = build_silver(spark, movies_path, ratings_path, output, text_silver, **csv_options)
     silver.createOrReplaceTempView(TEXT_VIEW)
     listings = {key: listing(silver, key) for key in ("year", "genre")}

@@ -11,7 +11,7 @@ from reeltally.functions.genres import genre_pieces_sql
 from reeltally.functions.titles import release_year_sql
 from reeltally.operators.inspection import describe
 from reeltally.operators.reports import FEATURED_GENRES, MEAN_THEN_COUNT, Ranking
-from reeltally.sources.csv_files import read_movies_csv, read_ratings_csv
+from reeltally.sources.csv_files import read_export_csv
 
 RAW_MOVIES = "raw_movies"
 RAW_RATINGS = "raw_ratings"
@@ -123,9 +123,6 @@ def run_views_job(
     """From two CSV inputs to raw, statistics, silver and report views in this session."""
     for name in (LIVE_SILVER, RATING_STATS, RAW_RATINGS, RAW_MOVIES):
         spark.catalog.dropTempView(name)
-    register_silver(
-        read_movies_csv(spark, movies_path, **csv_options),
-        read_ratings_csv(spark, ratings_path, **csv_options),
-    )
+    register_silver(*read_export_csv(spark, movies_path, ratings_path, **csv_options))
     columns = describe({name: spark.table(name) for name in (RAW_MOVIES, RAW_RATINGS, LIVE_SILVER)})
     return ViewsResult(columns, register_reports(spark, LIVE_SILVER, genres=genres))

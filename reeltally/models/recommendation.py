@@ -34,7 +34,9 @@ class Recommendations:
         return (
             listed.join(later, ["user_id", "movie_id"], "left")
             .groupBy("method")
-            .agg(F.count("hit").alias("hits"), F.count_distinct("movie_id").alias("distinct_movies"))
+            .agg(
+                F.count("hit").alias("hits"), F.count_distinct("movie_id").alias("distinct_movies")
+            )
         )
 
 
@@ -56,7 +58,7 @@ def _popularity_charts(movies: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _tastes(movies: DataFrame, pairs: DataFrame, min_movies: int, genres: int) -> DataFrame:
-    """The charts to draw from for each regular user, and how much more than others they use each."""
+    """The charts to draw from for each regular user, and the user's lift over others for each."""
     users = materialize(regular_users(pairs, min_movies))
     counts = materialize(genre_counts(pairs, users, movies))
     all_movies = users.select(F.sum("movie_count")).scalar()
@@ -69,7 +71,8 @@ def _tastes(movies: DataFrame, pairs: DataFrame, min_movies: int, genres: int) -
         F.col("genre_count").alias("max_seen"),
         ((F.col("genre_count") + 1) / (expected + 1)).alias("lift"),
     )
-    favoured = top_per_group(lifts.where("lift > 1"), ["user_id"], [F.desc("lift"), "genre"], genres)
+    strongest = [F.desc("lift"), "genre"]
+    favoured = top_per_group(lifts.where("lift > 1"), ["user_id"], strongest, genres)
     overall = users.select("user_id", F.lit(_OVERALL), "movie_count", F.lit(1.0))
     return materialize(favoured.drop("position").union(overall))
 

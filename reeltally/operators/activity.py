@@ -21,10 +21,11 @@ def rating_distribution(valid: DataFrame) -> DataFrame:
     ratings are ever sorted or gathered.
     """
     bins = [f"stars_{step}" for step in range(len(HALF_STARS))]
+    scale = list(zip(HALF_STARS, bins))
     counters = valid.groupBy("movie_id").agg(
         F.expr("count(*) AS rating_count"),
         F.expr("avg(rating) AS mean"),
-        *(F.expr(f"count_if(rating = {stars}D) AS {name}") for stars, name in zip(HALF_STARS, bins)),
+        *(F.expr(f"count_if(rating = {stars}D) AS {name}") for stars, name in scale),
     )
 
     def nth_lowest(nth: str) -> str:
@@ -35,7 +36,7 @@ def rating_distribution(valid: DataFrame) -> DataFrame:
         return f"CASE {' '.join(reached)} END"
 
     middle = f"{nth_lowest('(rating_count + 1) div 2')} + {nth_lowest('rating_count div 2 + 1')}"
-    squares = " + ".join(f"{name} * pow({stars}D - mean, 2)" for stars, name in zip(HALF_STARS, bins))
+    squares = " + ".join(f"{name} * pow({stars}D - mean, 2)" for stars, name in scale)
     return counters.selectExpr(
         "movie_id",
         "rating_count",

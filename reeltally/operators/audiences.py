@@ -38,7 +38,8 @@ def _signatures(audience: DataFrame, sizes: DataFrame, bands: int) -> DataFrame:
 def _bucket_mates(signatures: DataFrame, bands: int) -> DataFrame:
     """(movie_a, movie_b) of the movies that meet in any bucket, once and in ascending order."""
     entries = signatures.select(F.explode("buckets").alias("group_id"), "movie_id")
-    shared = entries.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    buckets = entries.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    shared = buckets.where("group_size > 1")
     members = entries.join(materialize(shared), "group_id").withColumns(
         {"group_count": F.lit(bands), "needed": F.lit(1)}
     )

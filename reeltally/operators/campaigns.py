@@ -60,10 +60,13 @@ def _surges(ratings: DataFrame, rules: CampaignRules) -> DataFrame:
         context = F.sum(F.when(is_near, 0).otherwise(F.col(count)))
         return context * _SURGE_DAYS / (2 * rules.context_days)
 
+    def excess(count: str) -> Column:
+        return near(count) - usual(count)
+
     is_surge = (
         (near("pushes") >= rules.min_accounts)
         & (near("pushes") >= usual("pushes") * rules.factor)
-        & (near("pushes") - usual("pushes") >= (near("total") - usual("total")) * rules.one_sidedness)
+        & (excess("pushes") >= excess("total") * rules.one_sidedness)
     )
     return (
         days_around(busy, daily, -reach, reach)

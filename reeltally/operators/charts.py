@@ -43,7 +43,7 @@ def top_per_genre(rated: DataFrame, length: int = 10, min_ratings: int = 10) ->
 
 
 def with_weighted_score(totals: DataFrame, prior_weight: float = 25) -> DataFrame:
-    """Add a ``score``: the mean with ``prior_weight`` more ratings at the mean of all ``totals``."""
+    """Add a ``score``: the mean with ``prior_weight`` more ratings at the overall mean."""
     overall = totals.selectExpr("sum(rating_sum) / sum(rating_count)").scalar()
     score = (F.col("rating_sum") + overall * prior_weight) / (F.col("rating_count") + prior_weight)
     return totals.withColumn("score", score)

@@ -107,7 +107,8 @@ def genre_spellings(movies: DataFrame) -> DataFrame:
         .withColumn("plain", F.lower(F.trim("label")))
         .where(~F.col("plain").isin("", UNCLASSIFIED))
     )
-    usual = labels.groupBy("plain").agg(F.expr("trim(min_by(label, struct(-uses, label))) AS genre"))
+    most_used = F.expr("trim(min_by(label, struct(-uses, label))) AS genre")
+    usual = labels.groupBy("plain").agg(most_used)
     return labels.join(usual, "plain").select("label", "genre")
 
 

@@ -20,7 +20,9 @@ def silver_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     rated = ratings.groupBy(read_id("movieid").alias("movie_id")).agg(F.count("*").alias("rows"))
     listed = typed_catalogue(movies).select(
-        "movie_id", F.lit(True).alias("listed"), F.array_size(genre_pieces("genres")).alias("pieces")
+        "movie_id",
+        F.lit(True).alias("listed"),
+        F.array_size(genre_pieces("genres")).alias("pieces"),
     )
     status = (
         F.when(F.isnull("movie_id"), "bad_id")

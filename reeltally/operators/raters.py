@@ -50,7 +50,7 @@ def rater_profiles(movies: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def rater_retention(valid: DataFrame) -> DataFrame:
-    """For the users who first rated in each UTC year: how many rated in each year since, and how."""
+    """For the users who first rated in each UTC year: their ratings in each year since."""
     yearly = rating_totals(valid, "user_id", utc_year("rated_ts").alias("rated_year"))
     # Both windows hold one row per calendar year.
     cohorts = (

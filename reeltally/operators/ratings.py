@@ -51,7 +51,7 @@ def delay_seconds() -> Column:
 
 
 def event_status(max_delay: int) -> Column:
-    """Whether a parsed event is 'invalid', 'ahead', over ``max_delay`` seconds 'late' or 'on_time'."""
+    """A parsed event is 'invalid', 'ahead', 'late' (over ``max_delay`` seconds) or 'on_time'."""
     return (
         F.when(~is_valid(), "invalid")
         .when(delay_seconds() < 0, "ahead")

@@ -59,7 +59,7 @@ def with_earlier_sum(
 def with_earlier_max(
     rows: DataFrame, name: str, value: str | Column, keys: Sequence[str], order: Order
 ) -> DataFrame:
-    """Add the highest ``value`` among the earlier rows of each row's group; null if none has one."""
+    """Add the highest ``value`` among the earlier rows of each row's group, if there is one."""
     return _with_earlier(rows, name, value, keys, order, F.max, F.greatest)
 
 

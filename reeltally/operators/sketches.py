@@ -51,7 +51,7 @@ def mean_quantiles(
     percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
     accuracy: int = 2_000,
 ) -> DataFrame:
-    """Percentiles of the movies' mean ratings per genre, off by ``1 / accuracy`` in rank at most."""
+    """Percentiles of the movies' means per genre, off by at most ``1 / accuracy`` in rank."""
     means = per_genre(with_mean(rating_totals(valid, "movie_id")), movies)
     shares = [percent / 100 for percent in percents]
     summaries = means.groupBy("genre").agg(

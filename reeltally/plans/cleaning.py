@@ -66,7 +66,8 @@ def _split_lines_sql(table: str, width: int) -> str:
         SELECT line_id,
                if(regexp_full_match(line_text || ',', '({field},)+'),
                   regexp_extract_all(line_text || ',', '{field},', 1), NULL) AS fields,
-               [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '') FOR f IN fields] AS cells,
+               [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '') FOR f IN fields]
+                   AS cells,
                CASE WHEN fields IS NULL THEN 'bad_quotes' WHEN len(fields) < {width} THEN 'short'
                     WHEN len(fields) > {width} THEN 'long' ELSE 'ok' END AS status
         FROM {table} WHERE line_no <> 1 AND line_text <> ''"""

@@ -58,7 +58,8 @@ _DEFINITIONS = {
         SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM catalogue""",
     "versions": f"""
         SELECT {integer("movieid")} AS movie_id, nullif(title, '') AS title,
-               nullif(genres, '') AS genres, changed_at, change_id, change_type <> 'delete' AS listed
+               nullif(genres, '') AS genres, changed_at, change_id,
+               change_type <> 'delete' AS listed
         FROM movie_changes
         UNION ALL SELECT movie_id, title, genres, NULL, NULL, true FROM catalogue""",
     "rating_values": _with_values("ratings"),

@@ -9,7 +9,9 @@ from reeltally.sources.tables import Tables, store
 from reeltally.sources.workspace import scratch_path
 
 
-def approx_audience_size(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_audience_size(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The estimated number of users per genre, by year and overall, from stored sketches."""
     tables = Tables(spark, data_dir)
     summaries = sketches.audience_sketches(tables.movies, valid_ratings(tables.ratings))

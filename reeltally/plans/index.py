@@ -18,7 +18,18 @@ from reeltally.plans import (
     updates,
 )
 
-_TOPICS = (cleaning, silver, reports, charts, quality, updates, insights, estimates, network, learning)
+_TOPICS = (
+    cleaning,
+    silver,
+    reports,
+    charts,
+    quality,
+    updates,
+    insights,
+    estimates,
+    network,
+    learning,
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

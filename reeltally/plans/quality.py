@@ -106,7 +106,8 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_HEALTH_SQL = statement("""
     SELECT make_timestamp(epoch_us(received_at))::DATE AS received_on, count(*) AS event_count,
            sum(copies - 1)::BIGINT AS repeat_count, count(*) FILTER (NOT is_valid) AS invalid_count,
-           count(*) FILTER (delay < 0) AS ahead_count, count(*) FILTER (delay > 86400) AS late_count,
+           count(*) FILTER (delay < 0) AS ahead_count,
+           count(*) FILTER (delay > 86400) AS late_count,
            max(delay) AS longest_delay_seconds
     FROM (SELECT *, if(is_valid, floor(epoch(received_at))::BIGINT - ts, NULL) AS delay
           FROM event_values)

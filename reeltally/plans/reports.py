@@ -18,7 +18,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def winners_sql(silver: str, keys: str, where: str = "true", order: str = BEST_FIRST) -> str:
-    """DuckDB SQL for the best movie per ``keys`` among the rows of ``silver`` that pass ``where``."""
+    """DuckDB SQL for the best movie per ``keys`` among some rows of ``silver``."""
     return statement(f"""
         SELECT {keys}, movie_name, rating_avg, rating_count FROM {silver} WHERE {where}
         QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}, movie_id::BIGINT) = 1""")

@@ -20,7 +20,9 @@ def silver_views_build(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_VIEW_SQL = statement("SELECT * FROM view_silver")
 
 
-def silver_sorted_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def silver_sorted_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """All of text silver by year and mean as ordered files, with each row's position."""
     tables = Tables(spark, data_dir)
     path = f"{output or scratch_path(spark)}/listing"
@@ -44,7 +46,9 @@ def silver_genre_slice(
     return exports.read_genre(spark, path, genre).where("year IS NOT NULL")
 
 
-ACTION_SLICE_SQL = statement("SELECT * FROM typed_silver WHERE genre = 'Action' AND year IS NOT NULL")
+ACTION_SLICE_SQL = statement(
+    "SELECT * FROM typed_silver WHERE genre = 'Action' AND year IS NOT NULL"
+)
 
 
 def _registered_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

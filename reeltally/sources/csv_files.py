@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltally.session import side_by_side
 from reeltally.sources.schemas import MOVIE_HEADER, RATING_HEADER
 from reeltally.sources.workspace import materialize
 
@@ -47,6 +48,17 @@ def read_ratings_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return _read_columns(spark, path, RATING_HEADER, ("userid", "rated_ts"), options)
 
 
+def read_export_csv(
+    spark: SparkSession, movies_path: str, ratings_path: str, **options
+) -> list[DataFrame]:
+    """The catalogue and the ratings, whose files and headers are looked up at the same time."""
+    return side_by_side(
+        spark,
+        lambda: read_movies_csv(spark, movies_path, **options),
+        lambda: read_ratings_csv(spark, ratings_path, **options),
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under ``path`` as (line_id, file_name, line_no, line_text).
 

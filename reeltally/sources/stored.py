@@ -88,7 +88,7 @@ class KeyedTable:
         self.replace(batch, rows)
 
     def replace(self, batch: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Give the keys of ``rows`` these rows, empty the other ``removed`` keys, return ``rows``."""
+        """Store and return new rows for their keys; any other ``removed`` key is left empty."""
         return self._update(batch, lambda commit: rows, removed)
 
     def merge(

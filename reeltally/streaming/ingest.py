@@ -27,7 +27,8 @@ class FeedIngest(StreamJob):
         super().__init__(spark, path)
         self.max_delay = max_delay
         self.events = EventTable(spark, f"{path}/events", _TYPED)
-        self.quarantine = EventTable(spark, f"{path}/quarantine", f"{_TYPED}, raw struct<{RATINGS}>")
+        with_cells = f"{_TYPED}, raw struct<{RATINGS}>"
+        self.quarantine = EventTable(spark, f"{path}/quarantine", with_cells)
 
     def process(self, batch: str, rows: DataFrame) -> None:
         raw = F.struct(*RATING_HEADER).alias("raw")

@@ -35,7 +35,9 @@ class CurrentStats(StreamJob):
         self._current = KeyedTable(
             spark, f"{path}/current", f"{VALID_EVENTS}, {amounts}", ["user_id", "movie_id"]
         )
-        self._totals = KeyedTable(spark, f"{path}/totals", f"movie_id bigint, {amounts}", ["movie_id"])
+        self._totals = KeyedTable(
+            spark, f"{path}/totals", f"movie_id bigint, {amounts}", ["movie_id"]
+        )
 
     def process(self, batch: str, rows: DataFrame) -> None:
         fresh = self._events.add(batch, valid_ratings(rows, "event_id"))
@@ -123,7 +125,9 @@ class TrendingMovies(StreamJob):
         counts = f"window_start timestamp, movie_id bigint, {_TOTALS}"
         self._events = EventTable(spark, f"{path}/events", _RECEIVED_EVENTS)
         self._counts = KeyedTable(spark, f"{path}/counts", counts, ["window_start", "movie_id"])
-        self._lists = KeyedTable(spark, f"{path}/lists", f"{counts}, position int", ["window_start"])
+        self._lists = KeyedTable(
+            spark, f"{path}/lists", f"{counts}, position int", ["window_start"]
+        )
 
     def process(self, batch: str, rows: DataFrame) -> None:
         fresh = self._events.add(batch, valid_ratings(rows, "event_id", "received_at"))

@@ -30,11 +30,13 @@ _GENRES = [
     *(None, "", "|", "(unclassified)", "Action|", "Action|Action", "action| Action", "Drama "),
     *("Action", "Romance", "Action|Romance", "Drama|Romance|Action", "Drama", "𝔸|ｚ|Drama"),
 ]
-_JUNK_IDS = [None, "", " ", "x", "7x", "\t7", "7\n", "7.0", "٧", "-3", "99", str(2**63), str(-(2**63))]
+_JUNK_IDS = [None, "", " ", "x", "7x", "\t7", "7\n", "7.0", "٧", "-3", "99"]
+_JUNK_IDS += [str(2**63), str(-(2**63))]
 _JUNK_STARS = [None, "", "good", "3,5", "4f", "inf", "nan", "3.75", "0", "10", "-1", " 4e0 ", ".5"]
 _JUNK_TIMES = [None, "", "0", "-1", "1", "4102444799", "4102444800", "2020-01-01T00:00:00"]
 _MOVIE_LINES = [
-    *('1,"Cats, ""Great"" (1998)",Action|Drama', '"2","Plain (1999)","Drama"', "2,Again (2000),War"),
+    '1,"Cats, ""Great"" (1998)",Action|Drama',
+    *('"2","Plain (1999)","Drama"', "2,Again (2000),War"),
     *('3,"Open (2001),Drama', '4,Stray " (2002),Drama', '5,"Tail"x,Drama', "6,Short (2003)", ""),
     *("07,Long\\ (2004),Drama,extra", '8,"",""', ",,", " ", "x,Bad Id (2005),Drama", '9,"""",A|'),
 ]
@@ -100,9 +102,9 @@ def _lines(header: str, records: list[str]) -> list[tuple]:
 def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of all six tables."""
     rng = random.Random(seed)
-    titles = _TITLES + [f"Film {movie} ({1994 + movie % 3})" for movie in _MOVIE_IDS[len(_TITLES) :]]
+    titles = _TITLES + [f"Film {key} ({1994 + key % 3})" for key in _MOVIE_IDS[len(_TITLES) :]]
     return {
-        "movies": [(str(key), title, rng.choice(_GENRES)) for key, title in zip(_MOVIE_IDS, titles)],
+        "movies": [(str(key), name, rng.choice(_GENRES)) for key, name in zip(_MOVIE_IDS, titles)],
         "ratings": _ratings(rng),
         "rating_feed": _feed(rng),
         "movie_changes": _changes(rng),

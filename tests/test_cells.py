@@ -33,7 +33,8 @@ def _number(cell):
 
 
 def _read(spark, cells, *readers):
-    return spark.createDataFrame([(cell,) for cell in cells], "cell string").select("cell", *readers)
+    table = spark.createDataFrame([(cell,) for cell in cells], "cell string")
+    return table.select("cell", *readers)
 
 
 def test_ids_and_times(spark):

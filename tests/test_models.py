@@ -67,7 +67,8 @@ def test_predicted_ratings_beat_the_constant(spark, tmp_path):
 
 
 def test_new_movie_scores_beat_the_constant(spark, tmp_path):
-    rows = learning.predict_new_movie_scores(spark, shared_tables("sf0.1"), str(tmp_path)).toPandas()
+    data_dir = shared_tables("sf0.1")
+    rows = learning.predict_new_movie_scores(spark, data_dir, str(tmp_path)).toPandas()
     reported = _evaluation(tmp_path).iloc[0]
     assert rows.movie_id.is_unique and rows.predicted_avg.between(0.5, 5).all()
     assert reported.judged > 100 and reported.rmse <= 0.9 * reported.constant_rmse
@@ -76,7 +77,8 @@ def test_new_movie_scores_beat_the_constant(spark, tmp_path):
 @pytest.mark.parametrize("stars", [(4.0, 4.0), (3.0, 5.0)])
 def test_content_score_with_nothing_to_go_by(spark, stars):
     movies = movie_rows(spark, [(0, None, None), (1, None, None)])
-    model = ContentScoreModel.fit(movies, valid_rows(spark, [(1, *pair) for pair in enumerate(stars)]))
+    ratings = valid_rows(spark, [(1, *pair) for pair in enumerate(stars)])
+    model = ContentScoreModel.fit(movies, ratings)
     listings = spark.createDataFrame([(7, None, None), (8, "New (2025)", "Drama")], LISTINGS)
     assert_same_rows(model.predict(listings), [(7, 4.0), (8, 4.0)])
 
@@ -139,7 +141,8 @@ def test_segments_explain_much_of_the_profiles(spark, tmp_path):
     for user, genre, share in duckdb_result(statement(query), data_dir)[1]:
         shares[genre][user] = share
     profiles = pd.DataFrame(shares).fillna(0.0)
-    members = learning.taste_segments(spark, data_dir, str(tmp_path)).toPandas().set_index("user_id")
+    found = learning.taste_segments(spark, data_dir, str(tmp_path))
+    members = found.toPandas().set_index("user_id")
     assert sorted(members.index) == sorted(profiles.index)
     assert set(members.segment) == set(range(8))
     segments = profiles.groupby(members.segment)

@@ -77,7 +77,7 @@ def test_neighbours_do_not_depend_on_who_is_a_hub(spark, settings, monkeypatch,
     monkeypatch.setattr(co_occurrence, "GROUPS_PER_SLICE", 25)
     rng = random.Random(8)
     heavy = {-1: 120, -2: 120, -3: 100, -4: 70, -5: 50, -6: 45}
-    likes = [(user, movie) for user, size in heavy.items() for movie in rng.sample(range(120), size)]
+    likes = [(user, movie) for user in heavy for movie in rng.sample(range(120), heavy[user])]
     likes += [(user, int(80 * rng.random() ** 3)) for user in range(100) for _ in range(5)]
     dislikes = [(user, 119, 3.5) for user in range(100)]
     actual = similarity.similar_movies(valid_rows(spark, likes + dislikes), 4, hub_likes=hub_likes)

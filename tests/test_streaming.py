@@ -1,4 +1,4 @@
-"""Each streaming job, fed out of order and stopped at every table, against one batch computation."""
+"""Each streaming job, fed out of order and stopped midway, against one batch computation."""
 
 import random
 
@@ -94,7 +94,7 @@ def test_feed_ingest(spark, state, tables, events, rough_ride):
     job = FeedIngest(spark, state)
     landed = rough_ride(job, ["events"])
     assert_same_rows(landed.select("event_id"), tables.rating_feed.select("event_id").distinct())
-    status = f"CASE WHEN {DELAY} < 0 THEN 'ahead' WHEN {DELAY} > 86400 THEN 'late' ELSE 'on_time' END"
+    status = f"if({DELAY} < 0, 'ahead', if({DELAY} > 86400, 'late', 'on_time'))"
     assert_same_rows(
         job.events.read().select("event_id", "rating", "delay_seconds", "status"),
         events.selectExpr("event_id", "rating", DELAY, status),
