@@ -1,5 +1,7 @@
 """What a title says: its release year, its words and its comparable form."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,8 +10,6 @@ from reeltally.functions.cells import text_sql
 # A release year: exactly four ASCII digits directly enclosed in parentheses.
 YEAR_PATTERN = r"\(([0-9]{4})\)"
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def year_text_sql(title: str) -> str:
     """SQL for :func:`year_text`."""
@@ -38,7 +38,10 @@ def year_count(title: str) -> Column:
 
 def comparable_title(title: str) -> Column:
     """The title with A to Z in lower case and surplus spaces removed; null if nothing is left."""
-    lowered = F.translate(title, _UPPER_CASE, _UPPER_CASE.lower())
+    # Translating is slow, and only needed where lower() would also change letters beyond ASCII.
+    lowered = F.when(F.octet_length(title) == F.length(title), F.lower(title)).otherwise(
+        F.translate(title, ascii_uppercase, ascii_lowercase)
+    )
     return F.nullif(F.trim(F.regexp_replace(lowered, " {2,}", " ")), F.lit(""))
 
 

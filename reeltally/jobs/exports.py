@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.reports import listing_order
 from reeltally.operators.running import sorted_with_position
-from reeltally.session import shuffle_partitions
 from reeltally.sources.schemas import SILVER
 from reeltally.sources.tables import store
 
@@ -16,12 +15,14 @@ _MAX_ORDERED_FILES = 100_000
 def export_listing(silver: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Write all of silver by year and mean, with each row's position, and return the rows.
 
-    The files, taken in name order, give the rows in order. By default there are as many as the
-    session has shuffle partitions.
+    The files, taken in name order, give the rows in order. Spark chooses their number from the
+    size of the data, unless ``files`` is given.
     """
-    files = files or shuffle_partitions(silver.sparkSession)
+    at_most = files or int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if at_most > _MAX_ORDERED_FILES:
+        files = _MAX_ORDERED_FILES
     rows = silver.select("year", "movie_name", "rating_avg", "movie_id")
-    ordered = sorted_with_position(rows, listing_order("year"), min(files, _MAX_ORDERED_FILES))
+    ordered = sorted_with_position(rows, listing_order("year"), files)
     return store(ordered.drop("movie_id"), path)
 
 

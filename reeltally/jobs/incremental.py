@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalogue import changed_versions, deciding_versions, exported_versions
-from reeltally.operators.ranking import latest_per_key
 from reeltally.operators.ratings import (
     rating_totals,
     typed_events,
@@ -21,7 +20,7 @@ from reeltally.operators.ratings import (
 from reeltally.operators.silver import attach_stats, expand_genres
 from reeltally.session import side_by_side
 from reeltally.sources.schemas import SILVER
-from reeltally.sources.stored import EventTable, KeyedTable
+from reeltally.sources.stored import EventTable, KeyedTable, LatestRowTable
 
 MOVIE_TOTALS = "movie_id bigint, rating_count bigint, rating_sum double"
 
@@ -69,24 +68,24 @@ class CurrentRatings:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "user_id bigint, movie_id bigint, rating double, rated_ts bigint, event_id bigint"
-        self._ratings = KeyedTable(spark, path, schema, self._KEY)
+        self._ratings = LatestRowTable(spark, path, schema, self._KEY, ["rated_ts", "event_id"])
 
     def load(self, ratings: DataFrame) -> None:
         """Store the current ratings of the export. This must precede the first :meth:`apply`."""
         # With time and stars packed into one number, the export needs no sort.
-        latest = valid_ratings(ratings).groupBy(*self._KEY).agg(
-            F.expr("max_by(rating, 10 * rated_ts + rating) AS rating"),
-            F.expr("max(rated_ts) AS rated_ts"),
+        latest = (
+            valid_ratings(ratings)
+            .groupBy(*self._KEY)
+            .agg(
+                F.expr("max_by(rating, 10 * rated_ts + rating) AS rating"),
+                F.expr("max(rated_ts) AS rated_ts"),
+            )
         )
         self._ratings.create(_EXPORT, latest.withColumn("event_id", F.lit(None)))
 
     def apply(self, batch: str, feed: DataFrame) -> None:
-        """Merge rows of the feed."""
-        self._ratings.merge(
-            batch,
-            valid_ratings(feed, "event_id"),
-            lambda rows: latest_per_key(rows, self._KEY, ["rated_ts", "event_id"]),
-        )
+        """Merge rows of the feed, without reading the stored ratings."""
+        self._ratings.offer(batch, valid_ratings(feed, "event_id"))
 
     def read(self) -> DataFrame:
         """One row per user and movie; ``event_id`` is null where the export still holds."""

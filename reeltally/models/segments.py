@@ -56,8 +56,10 @@ def taste_segments(
     if users.isEmpty():
         members = users.withColumn("segment", F.lit(0))
     else:
-        clustering = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points)
-        members = materialize(clustering.transform(points).select(*users.columns, "segment"))
+        # The default block solver fails when there are fewer different profiles than segments.
+        k_means = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment")
+        assigned = k_means.fit(points).transform(points)
+        members = materialize(assigned.select(*users.columns, "segment"))
     sizes = members.groupBy("segment").agg(F.count("*").alias("user_count"))
     mix = (
         shares.join(members.drop("movie_count"), "user_id")

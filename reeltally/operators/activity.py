@@ -49,8 +49,8 @@ def rating_distribution(valid: DataFrame) -> DataFrame:
 def days_around(picked: DataFrame, daily: DataFrame, first: int, last: int) -> DataFrame:
     """Each picked (movie_id, day) with its movie's ``daily`` rows ``first`` to ``last`` days on.
 
-    The rows carry the picked ``day`` and their ``distance`` from it. Few days are ever picked, so
-    looking up their neighbours is much cheaper than a window over every day of every movie.
+    The rows carry the picked ``day`` and their ``distance`` from it. The work grows with the picked
+    days only, which is usually far less than a window over every day of every movie.
     """
     distance = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("distance")
     return (

@@ -1,12 +1,12 @@
 """Typed forms of the catalogue and of its change log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.cells import read_id, read_text
 from reeltally.functions.genres import genre_pieces, genre_set
 from reeltally.functions.titles import release_year, year_text
-from reeltally.operators.ranking import latest_per_key, top_per_group
+from reeltally.operators.ranking import top_per_group
 from reeltally.operators.running import with_earlier_max
 
 
@@ -50,12 +50,10 @@ def per_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
 
 def exported_versions(movies: DataFrame) -> DataFrame:
     """The exported catalogue as versions that are older than every change."""
-    return typed_catalogue(movies).selectExpr(
-        "*",
-        "CAST(NULL AS TIMESTAMP) AS changed_at",
-        "CAST(NULL AS BIGINT) AS change_id",
-        "true AS listed",
-    ).where("movie_id IS NOT NULL")
+    identified = typed_catalogue(movies).where("movie_id IS NOT NULL")
+    return identified.selectExpr(
+        "*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "true AS listed"
+    )
 
 
 def changed_versions(changes: DataFrame) -> DataFrame:
@@ -68,9 +66,13 @@ def changed_versions(changes: DataFrame) -> DataFrame:
     )
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last("changed_at"), F.desc("change_id")]
+
+
 def deciding_versions(versions: DataFrame) -> DataFrame:
     """Each movie's version that took effect last; the later log entry among simultaneous ones."""
-    return latest_per_key(versions, ["movie_id"], ["changed_at", "change_id"])
+    return top_per_group(versions, ["movie_id"], _newest_first()).drop("position")
 
 
 def new_movies(movies: DataFrame, changes: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def catalogue_history(movies: DataFrame, changes: DataFrame) -> DataFrame:
         "next_change",
         -F.unix_micros("changed_at"),
         ["movie_id"],
-        [F.desc_nulls_last("changed_at"), F.desc("change_id")],
+        _newest_first(),
     )
     spans = ended.where("listed").selectExpr(
         "movie_id",

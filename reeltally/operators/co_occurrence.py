@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.session import shuffle_partitions
+from reeltally.session import task_count
 from reeltally.sources.workspace import materialize, measure
 
 BASKET_SIZE = 1_024
@@ -69,7 +69,7 @@ def partial_co_occurrences(members: DataFrame) -> DataFrame:
         "group_id", F.pmod(F.xxhash64("movie_id"), basket_count).alias("basket_no")
     ).agg(F.collect_list("movie_id").alias("basket"))
     work = measure(members, entries=F.sum("group_size"))["entries"] or 0
-    tasks = max(shuffle_partitions(members.sparkSession), work // _BASKET_ENTRIES_PER_TASK)
+    tasks = task_count(members.sparkSession, work, _BASKET_ENTRIES_PER_TASK)
     deliveries = (
         members.withColumn("basket_no", F.explode(F.sequence(F.lit(0), basket_count - 1)))
         .join(baskets.hint("merge"), ["group_id", "basket_no"])

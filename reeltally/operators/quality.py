@@ -125,7 +125,9 @@ def silver_differences(movies: DataFrame, ratings: DataFrame, tolerance: float =
 
 def duplicate_titles(movies: DataFrame, valid: DataFrame) -> DataFrame:
     """Movies whose title, apart from case and spacing, another one has too, with pooled ratings."""
-    titled = typed_catalogue(movies).select("movie_id", comparable_title("title").alias("name"))
+    titled = materialize(
+        typed_catalogue(movies).select("movie_id", comparable_title("title").alias("name"))
+    )
     groups = (
         titled.where("name IS NOT NULL")
         .join(rating_totals(valid, "movie_id"), "movie_id", "left")

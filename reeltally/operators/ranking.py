@@ -28,10 +28,5 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, length: in
 def top_rows(rows: DataFrame, order: Order, length: int) -> DataFrame:
     """The first ``length`` rows of the table, with their ``position`` from 1."""
     first = rows.orderBy(*order).limit(length)
+    # The window has no partition, but sees only the rows that the limit let through.
     return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Each key's row with the highest ``version`` columns, where null is lowest."""
-    newest_first = [F.desc_nulls_last(column) for column in version]
-    return top_per_group(rows, keys, newest_first).drop("position")

@@ -68,10 +68,11 @@ def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Orde
     return with_earlier_sum(rows, name, F.lit(1), keys, order).withColumn(name, F.col(name) + 1)
 
 
-def sorted_with_position(rows: DataFrame, order: Order, partitions: int) -> DataFrame:
-    """The whole table sorted across ``partitions``, with a gapless ``position`` from 1 in front."""
+def sorted_with_position(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
+    """The whole table sorted across its partitions, with a gapless ``position`` from 1 in front."""
+    ranges = (partitions, *order) if partitions else order
     ordered = freeze_partitions(
-        rows.repartitionByRange(partitions, *order)
+        rows.repartitionByRange(*ranges)
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )

@@ -13,9 +13,12 @@ from reeltally.functions.titles import YEAR_PATTERN
 from reeltally.operators.catalogue import typed_catalogue
 from reeltally.operators.components import connected_components, link_by_shared_key
 from reeltally.operators.ratings import rating_totals
-from reeltally.session import shuffle_partitions
+from reeltally.session import task_count
 from reeltally.sources.workspace import materialize
 
+# Titles take far more work than their bytes suggest, so tasks are sized by their number.
+_TITLES_PER_TASK = 250_000
+
 # An article at the start, or moved behind a comma as in "Harvest, The (1971)".
 _ARTICLE = r"(?:^|,)\s*(?:the|an?)(?=[\s(:]|$)"
 _APOSTROPHE = "['\N{RIGHT SINGLE QUOTATION MARK}]"
@@ -80,8 +83,8 @@ def title_variants(movies: DataFrame, valid: DataFrame, min_length: int = 8) ->
     The canonical entry is the group's most rated, then its lowest id. Names shorter than
     ``min_length`` letters must match exactly, since one letter makes another title there.
     """
-    # Titles take far more work than their bytes suggest, so they are spread over all tasks.
-    entries = materialize(_dissected(movies.repartition(shuffle_partitions(movies.sparkSession))))
+    tasks = task_count(movies.sparkSession, movies.count(), _TITLES_PER_TASK)
+    entries = materialize(_dissected(movies.repartition(tasks)))
     spellings = entries.select("movie_id", F.struct("edition", "name").alias("spelling"))
     links = link_by_shared_key(spellings, "movie_id", "spelling")
     members = materialize(

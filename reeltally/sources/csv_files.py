@@ -66,11 +66,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     first number follows from the sizes of the splits before it.
     """
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_name", metadata={}),
             F.col("_metadata.file_block_start").alias("split_start", metadata={}),
-            F.col("value").alias("line_text"),
+            F.rtrim("value", F.lit("\r")).alias("line_text"),
         )
     )
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))

@@ -4,6 +4,7 @@ Every update carries a batch name. Repeating a name writes nothing and returns t
 the first time, so a job that updates several tables can simply run a stopped batch again.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,11 @@ class EventTable:
         return [commit for commit in filled if commit.high_mark >= event_id]
 
 
-class KeyedTable:
-    """A table in which a batch replaces all rows of the keys it names. Keys are never null.
+class _CompactingTable(ABC):
+    """A first batch of rows followed by small updates, which a subclass lays over it by key.
 
-    An update writes only the changed keys, and reading hides the rows they supersede. After
-    ``max_updates`` updates the current rows are rewritten as one batch to keep reading cheap.
+    After ``max_updates`` updates the current rows are rewritten as one batch, to keep reading
+    cheap. Keys are never null.
     """
 
     def __init__(
@@ -66,15 +67,9 @@ class KeyedTable:
         self._key = list(key)
         self._max_updates = max_updates
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows. The DataFrame is unaffected by later updates."""
-        commits = self._current_commits()
-        rows = self._folder.scan(self._schema, commits)
-        if updates := commits[1:]:
-            later = self._folder.scan(self._schema, updates).select(*self._key, "_commit")
-            same_key = [rows[column] == later[column] for column in self._key]
-            rows = rows.join(later, [*same_key, rows["_commit"] < later["_commit"]], "left_anti")
-        return _visible(rows)
 
     def has(self, batch: str) -> bool:
         """Whether the batch is in the table."""
@@ -85,29 +80,7 @@ class KeyedTable:
         commits = self._folder.commits()
         if commits and commits[0].batch != batch:
             raise ValueError(f"{self._folder.path} was already started by {commits[0].batch}")
-        self.replace(batch, rows)
-
-    def replace(self, batch: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Store and return new rows for their keys; any other ``removed`` key is left empty."""
-        return self._update(batch, lambda commit: rows, removed)
-
-    def merge(
-        self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Store and return ``combine`` of the new rows together with the old rows of their keys."""
-
-        def combined(commit: Commit) -> DataFrame:
-            if commit.number == 0:
-                return combine(rows)
-            old = self.read().join(rows.select(*self._key).distinct(), self._key, "left_semi")
-            return combine(old.unionByName(rows, allowMissingColumns=True))
-
-        return self._update(batch, combined)
-
-    def accumulate(self, batch: str, amounts: DataFrame) -> DataFrame:
-        """Add ``amounts`` to the totals of their keys, and return the new totals."""
-        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self._key]
-        return self.merge(batch, amounts, lambda rows: rows.groupBy(*self._key).agg(*sums))
+        self._update(batch, lambda commit: rows)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that new readers no longer use, for a retention policy to expire.
@@ -145,5 +118,81 @@ class KeyedTable:
         return commits[max(compactions, default=0) :]
 
 
+class KeyedTable(_CompactingTable):
+    """A table in which a batch replaces all rows of the keys it names.
+
+    An update writes only the changed keys, and reading hides the rows they supersede.
+    """
+
+    def read(self) -> DataFrame:
+        commits = self._current_commits()
+        rows = self._folder.scan(self._schema, commits)
+        if updates := commits[1:]:
+            later = self._folder.scan(self._schema, updates).select(*self._key, "_commit")
+            same_key = [rows[column] == later[column] for column in self._key]
+            rows = rows.join(later, [*same_key, rows["_commit"] < later["_commit"]], "left_anti")
+        return _visible(rows)
+
+    def replace(self, batch: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """Store and return new rows for their keys; any other ``removed`` key is left empty."""
+        return self._update(batch, lambda commit: rows, removed)
+
+    def merge(
+        self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Store and return ``combine`` of the new rows together with the old rows of their keys."""
+
+        def combined(commit: Commit) -> DataFrame:
+            if commit.number == 0:
+                return combine(rows)
+            old = self.read().join(rows.select(*self._key).distinct(), self._key, "left_semi")
+            return combine(old.unionByName(rows, allowMissingColumns=True))
+
+        return self._update(batch, combined)
+
+    def accumulate(self, batch: str, amounts: DataFrame) -> DataFrame:
+        """Add ``amounts`` to the totals of their keys, and return the new totals."""
+        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self._key]
+        return self.merge(batch, amounts, lambda rows: rows.groupBy(*self._key).agg(*sums))
+
+
+class LatestRowTable(_CompactingTable):
+    """A table of one row per key, in which the highest ``version`` wins; null is lowest.
+
+    A batch therefore goes in without a look at the stored rows, and costs no more than its own
+    size. Its keys are settled against the others when the table is read or compacted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        version: Sequence[str],
+        max_updates: int = 16,
+    ):
+        super().__init__(spark, path, schema, key, max_updates)
+        self._version = list(version)
+
+    def read(self) -> DataFrame:
+        commits = self._current_commits()
+        base = _visible(self._folder.scan(self._schema, commits[:1]))
+        if len(commits) < 2:
+            return base
+        updates = _visible(self._folder.scan(self._schema, commits[1:]))
+        contested = base.join(updates, self._key, "left_semi").unionByName(updates)
+        return base.join(updates, self._key, "left_anti").unionByName(self._latest(contested))
+
+    def offer(self, batch: str, rows: DataFrame) -> None:
+        """Add rows, which count wherever no higher version of their key is known."""
+        self._update(batch, lambda commit: self._latest(rows))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in (*self._key, *self._version)]
+        highest = F.max(F.struct(*self._version, *others)).alias("row")
+        return rows.groupBy(*self._key).agg(highest).select(*self._key, "row.*")
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("NOT _removed").drop("_removed", "_commit")

@@ -80,6 +80,7 @@ class RatingSessions(StreamJob):
         spans = new_spans.selectExpr(*span, "true AS fresh").unionByName(
             old_spans.selectExpr(*span, "false AS fresh")
         )
+        # At most two rows per slot, so the calendar bounds this window for any user.
         timeline = Window.partitionBy("user_id").orderBy("first_ts", "fresh")
         reached = F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         return (

@@ -59,6 +59,11 @@ def test_titles_survive_a_csv_file(spark, tmp_path):
     assert_same_rows(read_movies_csv(spark, str(tmp_path), multiLine=True), rows)
 
 
+def test_another_dialect_can_be_asked_for(spark, tmp_path):
+    path = _write(tmp_path, a=["movieId;title;genres", '1;"Say \\"Hi\\"";A'])
+    assert rows_of(read_movies_csv(spark, path, sep=";", escape="\\")) == [("1", 'Say "Hi"', "A")]
+
+
 def test_columns_are_found_by_header(spark, tmp_path):
     path = _write(tmp_path, a=["RATING,note,movieId", "4.5,seen twice,7"])
     assert rows_of(read_ratings_csv(spark, path)) == [(None, "7", "4.5", None)]
@@ -84,6 +89,12 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, settings):
     )
 
 
+def test_windows_line_ends_and_byte_order_marks_are_not_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("\ufeffhead\r\none\rtwo\r\n\r\nlast".encode())
+    lines = read_lines(spark, str(tmp_path)).select("line_no", "line_text")
+    assert_same_rows(lines, [(1, "head"), (2, "one\rtwo"), (3, ""), (4, "last")])
+
+
 def test_each_file_is_loaded_once_also_after_a_stop(spark, tmp_path, stop_before):
     inbox = _write(tmp_path / "inbox", a=[HEADER, "1,2,4.0,9", "1,2,4.0,9", '3,"4,5,6'])
     loader = RatingFileLoader(spark, str(tmp_path / "table"))

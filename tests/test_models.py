@@ -154,7 +154,8 @@ def test_segments_explain_much_of_the_profiles(spark, tmp_path):
         assert row.mean_share == pytest.approx(means.loc[row.segment, row.genre])
 
 
-def test_users_of_unknown_movies_share_a_segment(spark):
+@pytest.mark.parametrize("catalogue", [[], [(movie, None, "A|B") for movie in range(10)]])
+def test_fewer_profiles_than_segments(spark, catalogue):
     pairs = [(user, movie) for user in (1, 2) for movie in range(10)]
-    found = taste_segments(movie_rows(spark, []), valid_rows(spark, pairs))
+    found = taste_segments(movie_rows(spark, catalogue), valid_rows(spark, pairs))
     assert_same_rows(found.members, [(1, 10, 0), (2, 10, 0)])

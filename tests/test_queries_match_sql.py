@@ -4,7 +4,7 @@ import pytest
 
 from reeltally.plans import charts, cleaning, insights, network, quality, reports, silver, updates
 from reeltally.plans.index import named_queries
-from tests.support import assert_matches_sql, shared_tables
+from tests.support import assert_matches_sql, duckdb_result, shared_tables
 
 STATED = {
     cleaning.typed_ratings: cleaning.TYPED_RATINGS_SQL,
@@ -66,6 +66,7 @@ STATED = {
 
 @pytest.mark.parametrize("query", STATED)
 def test_on_awkward_tables(spark, awkward_dir, query):
+    assert duckdb_result(STATED[query], awkward_dir)[1], "the tables do not exercise this query"
     assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
 
 

@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from reeltally.sources.batches import in_batches
-from reeltally.sources.stored import EventTable, KeyedTable
+from reeltally.sources.stored import EventTable, KeyedTable, LatestRowTable
 from reeltally.sources.workspace import materialize
 from tests.support import Stopped, assert_same_rows, rows_of
 
@@ -62,6 +62,17 @@ def test_misuse_is_refused(table, rows):
         table.replace("../up", rows((1, 1)))
 
 
+def test_the_highest_version_wins_before_and_after_compaction(spark, tmp_path, rows):
+    table = LatestRowTable(spark, str(tmp_path), SCHEMA, ["key"], ["value"], max_updates=2)
+    table.create("a", rows((1, 5), (2, None), (3, 3)))
+    table.offer("b", rows((1, 4), (2, -1), (4, 1), (4, 2)))
+    assert_same_rows(table.read(), [(1, 5), (2, -1), (3, 3), (4, 2)])
+    table.offer("c", rows((1, 6), (4, 0)))
+    table.offer("d", rows((1, 5), (3, 9)))
+    assert table.superseded_folders()
+    assert_same_rows(table.read(), [(1, 6), (2, -1), (3, 9), (4, 2)])
+
+
 def test_events_are_stored_once(spark, tmp_path):
     schema = "event_id bigint, note string"
     events = EventTable(spark, str(tmp_path), schema)
