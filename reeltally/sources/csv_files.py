@@ -70,7 +70,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_name", metadata={}),
             F.col("_metadata.file_block_start").alias("split_start", metadata={}),
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
+            F.expr(r"trim(TRAILING '\r' FROM value) AS line_text"),
         )
     )
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))

@@ -9,6 +9,8 @@ from reeltally.sources import batches
 from tests.awkward import awkward_rows, write_tables
 from tests.support import Stopped
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +22,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that anything that depends on the session's time zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        # These two only shorten the start of each of the many tiny jobs.
+        # The rest only shortens the start of each of the many tiny jobs.
+        .config("spark.default.parallelism", "3")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
