@@ -44,8 +44,8 @@ class StoredCatalogue:
         )
 
     def load(self, movies: DataFrame) -> None:
-        """Store the exported catalogue."""
-        self._versions.merge(_EXPORT, exported_versions(movies), deciding_versions)
+        """Store the exported catalogue. This must precede the first :meth:`apply`."""
+        self._versions.create(_EXPORT, exported_versions(movies))
 
     def apply(self, batch: str, changes: DataFrame) -> DataFrame:
         """Merge rows of the change log, and return the ``movie_id`` of every movie they name."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.cells import id_sql, rating_sql, text_sql
 from reeltally.functions.genres import genre_pieces_sql
+from reeltally.functions.sql_text import identifier, literal
 from reeltally.functions.titles import release_year_sql
 from reeltally.operators.inspection import describe
 from reeltally.operators.reports import FEATURED_GENRES, MEAN_THEN_COUNT, Ranking
@@ -45,17 +46,9 @@ class ViewsResult:
     reports: dict[str, DataFrame]
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _define_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {query}")
-    return spark.table(_quoted(name))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {identifier(name)} AS {query}")
+    return spark.table(identifier(name))
 
 
 def report_query(
@@ -65,14 +58,14 @@ def report_query(
     delivery = {"year": "year DESC", "genre": "genre"}[key]
     conditions = []
     if genre is not None:
-        conditions.append(f"genre = {_literal(genre)}")
+        conditions.append(f"genre = {literal(genre)}")
     if key == "year" and not ranking.ranks_unknown_year:
         conditions.append("year IS NOT NULL")
     merits = ", ".join(f"{merit} DESC" for merit in ranking.merits)
     return f"""
         WITH contest AS (
             SELECT *, row_number() OVER best_first AS position
-            FROM {_quoted(silver_view)}
+            FROM {identifier(silver_view)}
             WHERE {" AND ".join(conditions) or "true"}
             WINDOW best_first AS (
                 PARTITION BY {key} ORDER BY {merits}, try_cast(movie_id AS BIGINT)

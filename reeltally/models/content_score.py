@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,9 +60,9 @@ class ContentScoreModel:
         )
         if not seen["spread"]:
             return cls(seen["mean"] or MID_SCALE, None)
-        traits = CountVectorizer(
-            inputCol="traits", outputCol="features", vocabSize=vocabulary, binary=True
-        )
+        uses = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+        common = [row.trait for row in uses.orderBy(F.desc("count"), "trait").take(vocabulary)]
+        traits = CountVectorizerModel.from_vocabulary(common, "traits", "features", binary=True)
         regression = LinearRegression(
             weightCol="weight",
             regParam=penalty / seen["weight"],

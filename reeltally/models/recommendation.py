@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.genres import genre_set
 from reeltally.operators.catalogue import typed_catalogue
+from reeltally.operators.picks import first_unseen
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.raters import first_unseen, genre_counts, regular_users
+from reeltally.operators.raters import genre_counts, regular_users
 from reeltally.operators.ratings import rated_pairs
 from reeltally.operators.running import with_row_number
 from reeltally.session import side_by_side
@@ -99,11 +100,13 @@ def recommend(
     )
     candidates = materialize(first_unseen(tastes, charts, pairs, length).drop("rank", "max_seen"))
     mean_lift = F.expr("1 + sum((lift - 1) / labels)")
+    # Rounded, so that the order in which the lifts were added cannot break a tie.
+    score = F.round(F.max("raters") * F.pow(mean_lift, taste_weight), 6)
     # A user has a fixed number of candidates, so one shuffle serves both scoring and ranking.
     scored = (
         candidates.repartition("user_id")
         .groupBy("user_id", "movie_id")
-        .agg((F.max("raters") * F.pow(mean_lift, taste_weight)).alias("score"))
+        .agg(score.alias("score"))
     )
     columns = ("user_id", "position", "movie_id")
     return Recommendations(

@@ -1,4 +1,4 @@
-"""What the valid ratings say about each user, and what to offer them."""
+"""What the valid ratings say about each user."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,10 +7,6 @@ from reeltally.functions.times import utc_year
 from reeltally.operators.catalogue import per_genre
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import rating_totals, summed_totals, with_mean
-from reeltally.operators.reports import MEAN_THEN_COUNT
-from reeltally.operators.running import with_row_number
-from reeltally.session import side_by_side
-from reeltally.sources.workspace import materialize
 
 
 def regular_users(pairs: DataFrame, min_movies: int) -> DataFrame:
@@ -60,68 +56,3 @@ def rater_retention(valid: DataFrame) -> DataFrame:
     )
     cohort_size = F.max("user_count").over(Window.partitionBy("cohort_year"))
     return with_mean(cohorts).withColumn("retained_share", F.col("user_count") / cohort_size)
-
-
-def first_unseen(requests: DataFrame, charts: DataFrame, seen: DataFrame, length: int) -> DataFrame:
-    """Each request with the first ``length`` movies of its chart that the user has not seen.
-
-    ``charts`` holds (genre, rank, movie_id, ...) with gapless ranks from 1, and ``seen`` holds
-    (user_id, movie_id). ``requests`` holds (user_id, genre, max_seen, ...), where ``max_seen`` is
-    at least the number of the chart's movies that the user has seen. The result has the columns
-    of ``requests`` and ``charts``, and a ``position``.
-
-    Users are never paired with whole charts. Only the ranks at which a run of seen movies begins
-    or ends are worked out, and the answer lies in the first gaps between those runs. The work is
-    linear in ``seen``, and exact even for a user who has seen nearly everything.
-    """
-    request = requests.columns
-    # What no request can reach is cut off first; the rest is usually small enough to broadcast.
-    reach = requests.select(F.max("max_seen") + length).scalar()
-    charts = materialize(charts.where(F.col("rank") <= reach))
-    in_the_way = (
-        seen.select("user_id", "movie_id")
-        .join(charts.select("genre", "rank", "movie_id"), "movie_id")
-        .join(requests, ["user_id", "genre"])
-        .where(f"rank < max_seen + {length:d}")
-        .select(*request, "rank")
-    )
-    # Everyone has seen rank 0, so every gap follows a run.
-    turns = (
-        in_the_way.unionByName(requests.withColumn("rank", F.lit(0)))
-        .selectExpr(*request, "stack(2, rank, true, rank + 1, false) AS (rank, itself)")
-        .groupBy(*request, "rank")
-        .agg(F.expr("bool_or(itself) AS is_seen"), F.expr("bool_or(NOT itself) AS follows_seen"))
-        .where("is_seen <> follows_seen")
-    )
-    in_order = Window.partitionBy(*request).orderBy("rank")
-    gaps = (
-        top_per_group(turns, request, ["rank"], 2 * length + 1)
-        .withColumn("size", F.least(F.lead("rank").over(in_order) - F.col("rank"), F.lit(length)))
-        .where("NOT is_seen")
-        .withColumn("earlier", F.sum("size").over(in_order) - F.col("size"))
-        .where(f"earlier < {length:d}")
-    )
-    positions = f"sequence(int(earlier + 1), int(least(earlier + size, {length:d})))"
-    return (
-        gaps.withColumn("position", F.explode(F.expr(positions)))
-        .selectExpr(*request, "position", "rank + position - earlier - 1 AS rank")
-        .join(charts, ["genre", "rank"])
-    )
-
-
-def unseen_picks(
-    movies: DataFrame, valid: DataFrame, length: int = 3, min_ratings: int = 10
-) -> DataFrame:
-    """For every user, the best movies of their favourite genre that they have not rated."""
-    valid = materialize(valid.select("user_id", "movie_id", "rating"))
-    stats = with_mean(rating_totals(valid, "movie_id"))
-    entries = per_genre(stats.where(F.col("rating_count") >= min_ratings), movies)
-    favourites = favourite_genres(valid, movies).withColumnRenamed("rating_count", "max_seen")
-    requests, charts = side_by_side(
-        valid.sparkSession,
-        lambda: materialize(favourites),
-        lambda: with_row_number(entries, "rank", ["genre"], MEAN_THEN_COUNT.order()),
-    )
-    return first_unseen(requests, charts, valid, length).select(
-        "user_id", "position", "genre", "movie_id", "rating_avg"
-    )

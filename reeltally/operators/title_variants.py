@@ -37,7 +37,8 @@ _NUMBER = rf"\p{{N}}+|(?<![{_LETTER}])(?:{'|'.join(_NUMBERS)})(?![{_LETTER}])"
 def _dissected(movies: DataFrame) -> DataFrame:
     """Every entry whose title is more than a year, with its ``edition`` and its ``name``."""
     text = F.regexp_replace(F.regexp_replace(F.lower("title"), _APOSTROPHE, ""), _ARTICLE, " ")
-    digits = F.expr(f"map({', '.join(f"'{word}', '{value}'" for word, value in _NUMBERS.items())})")
+    spelled = ", ".join(f"'{word}', '{value}'" for word, value in _NUMBERS.items())
+    digits = F.expr(f"map({spelled})")
     numbers = F.transform(
         F.regexp_extract_all("text", F.lit(_NUMBER), 0),
         lambda number: F.coalesce(F.try_element_at(digits, number), number),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.jobs.quarantine import validate_ratings
 from reeltally.operators import quality
 from reeltally.operators.campaigns import campaign_accounts, ranking_without
-from reeltally.operators.genres import repaired_genres
+from reeltally.operators.genre_repair import repaired_genres
 from reeltally.operators.ratings import valid_ratings
 from reeltally.operators.title_variants import title_variants
 from reeltally.plans.definitions import statement

@@ -34,12 +34,12 @@ def in_batches(backlog: DataFrame, sequence: str, count: int) -> list[tuple[str,
 
 @dataclass(frozen=True)
 class Commit:
-    """A batch whose files are complete; ``high_mark`` is a number that its writer left with it."""
+    """A batch whose files are complete; ``mark`` is a number that its writer left with it."""
 
     number: int
     batch: str
     folder: str
-    high_mark: int | None
+    mark: int | None
 
 
 class BatchFolder:
@@ -59,7 +59,7 @@ class BatchFolder:
         return [self._commit(name) for name in list_names(self.spark, f"{self.path}/_commits")]
 
     def write_once(self, batch: str, write: Callable[[Commit], int | None]) -> Commit:
-        """Unless the batch is committed, have ``write`` fill its folder and name its high mark."""
+        """Unless the batch is committed, have ``write`` fill its folder and return its mark."""
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name holds only letters, digits and '_.-': {batch!r}")
         commits = self.commits()
@@ -67,8 +67,8 @@ class BatchFolder:
             if commit.batch == batch:
                 return commit
         name = f"{len(commits):09d}-{uuid4().hex[:8]}-{batch}"
-        high_mark = write(self._commit(name))
-        marker = name if high_mark is None else f"{name}@{high_mark}"
+        mark = write(self._commit(name))
+        marker = name if mark is None else f"{name}@{mark}"
         create_marker(self.spark, f"{self.path}/_commits/{marker}")
         return self._commit(marker)
 
@@ -81,7 +81,7 @@ class BatchFolder:
         return rows if folders else rows.where(F.lit(False))
 
     def _commit(self, marker: str) -> Commit:
-        name, _, high_mark = marker.partition("@")
+        name, _, mark = marker.partition("@")
         number, _, batch = name.split("-", 2)
         folder = f"{self.path}/{name}"
-        return Commit(int(number), batch, folder, int(high_mark) if high_mark else None)
+        return Commit(int(number), batch, folder, int(mark) if mark else None)

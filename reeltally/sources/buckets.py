@@ -1,0 +1,51 @@
+"""Parquet folders that are bucketed by key, so that joining on the key does not shuffle them.
+
+Spark knows buckets only through its catalog. A folder is therefore registered as an external
+table just long enough to write it or to get hold of its rows; forgetting the name keeps the files.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reeltally.functions.sql_text import literal
+from reeltally.sources.files import qualified
+
+BUCKETS_SETTING = "spark.reeltally.buckets"
+
+
+def configured_buckets(spark: SparkSession) -> int | None:
+    """The number of buckets that the session asks for, if any."""
+    return int(spark.conf.get(BUCKETS_SETTING, "0")) or None
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    name = f"reeltally_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
+    """Write a new folder with one file per bucket."""
+    with _passing_name(rows.sparkSession) as name:
+        writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+        writer.saveAsTable(name, format="parquet", path=qualified(rows.sparkSession, path))
+
+
+def read_bucketed(
+    spark: SparkSession, path: str, schema: StructType, key: Sequence[str], buckets: int
+) -> DataFrame:
+    """The rows that :func:`write_bucketed` wrote with the same key and number of buckets."""
+    with _passing_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({', '.join(key)}) INTO {buckets:d} BUCKETS"
+            f" LOCATION {literal(qualified(spark, path))}"
+        )
+        return spark.table(name).select("*")

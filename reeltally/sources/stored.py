@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.sources.batches import BatchFolder, Commit
+from reeltally.sources.buckets import configured_buckets, read_bucketed, write_bucketed
 from reeltally.sources.files import list_names
 
 _COMPACTION = "_compaction"
@@ -20,8 +21,8 @@ _COMPACTION = "_compaction"
 class EventTable:
     """An append-only table that holds each ``event_id`` once, however late a copy comes.
 
-    Ids are given on receipt, so a batch spans a narrow range of them. It is checked only against
-    the earlier batches that reach into that range, not against the whole history.
+    Ids are given on receipt, so a batch spans a narrow range of them. Each batch is marked with its
+    highest id, and a new one is checked only against those that reach into its range.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -48,8 +49,8 @@ class EventTable:
         return highest
 
     def _reaching(self, event_id: int) -> list[Commit]:
-        filled = (commit for commit in self._folder.commits() if commit.high_mark is not None)
-        return [commit for commit in filled if commit.high_mark >= event_id]
+        filled = (commit for commit in self._folder.commits() if commit.mark is not None)
+        return [commit for commit in filled if commit.mark >= event_id]
 
 
 class _CompactingTable(ABC):
@@ -57,11 +58,15 @@ class _CompactingTable(ABC):
 
     After ``max_updates`` updates the current rows are rewritten as one batch, to keep reading
     cheap. Keys are never null.
+
+    If the session sets ``spark.reeltally.buckets``, created and compacted batches are bucketed by
+    key and marked with that number. Reads and merges then shuffle only the updates.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_updates: int = 16
     ):
+        self._spark = spark
         self._folder = BatchFolder(spark, path)
         self._schema = StructType.fromDDL(f"{schema}, _removed boolean, _commit bigint")
         self._key = list(key)
@@ -80,7 +85,7 @@ class _CompactingTable(ABC):
         commits = self._folder.commits()
         if commits and commits[0].batch != batch:
             raise ValueError(f"{self._folder.path} was already started by {commits[0].batch}")
-        self._update(batch, lambda commit: rows)
+        self._folder.write_once(batch, lambda new: self._write_base(new, rows))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that new readers no longer use, for a retention policy to expire.
@@ -96,21 +101,35 @@ class _CompactingTable(ABC):
     ) -> DataFrame:
         if batch.startswith(_COMPACTION):
             raise ValueError(f"batch names that start with {_COMPACTION} are reserved")
-        commit = self._folder.write_once(batch, lambda new: self._write(new, rows(new), removed))
+        commit = self._folder.write_once(
+            batch, lambda new: self._records(new, rows(new), removed).write.parquet(new.folder)
+        )
         current = self._current_commits()
         if len(current) > self._max_updates:
             name = f"{_COMPACTION}.{current[-1].number}"
-            self._folder.write_once(name, lambda new: self._write(new, self.read(), None))
-        expired = commit not in current and not list_names(self._folder.spark, commit.folder)
+            self._folder.write_once(name, lambda new: self._write_base(new, self.read()))
+        expired = commit not in current and not list_names(self._spark, commit.folder)
         return _visible(self._folder.scan(self._schema, [] if expired else [commit]))
 
-    def _write(self, commit: Commit, rows: DataFrame, removed: DataFrame | None) -> None:
+    def _records(self, commit: Commit, rows: DataFrame, removed: DataFrame | None) -> DataFrame:
         rows = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             markers = removed.select(*self._key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        numbered = rows.withColumn("_commit", F.lit(commit.number))
-        numbered.to(self._schema).write.parquet(commit.folder)
+        return rows.withColumn("_commit", F.lit(commit.number)).to(self._schema)
+
+    def _write_base(self, commit: Commit, rows: DataFrame) -> int | None:
+        records = self._records(commit, rows, None)
+        if buckets := configured_buckets(self._spark):
+            write_bucketed(records, commit.folder, self._key, buckets)
+        else:
+            records.write.parquet(commit.folder)
+        return buckets
+
+    def _scan_base(self, commits: Sequence[Commit]) -> DataFrame:
+        if commits and (base := commits[0]).mark:
+            return read_bucketed(self._spark, base.folder, self._schema, self._key, base.mark)
+        return self._folder.scan(self._schema, commits[:1])
 
     def _current_commits(self) -> list[Commit]:
         commits = self._folder.commits()
@@ -126,12 +145,14 @@ class KeyedTable(_CompactingTable):
 
     def read(self) -> DataFrame:
         commits = self._current_commits()
-        rows = self._folder.scan(self._schema, commits)
-        if updates := commits[1:]:
-            later = self._folder.scan(self._schema, updates).select(*self._key, "_commit")
-            same_key = [rows[column] == later[column] for column in self._key]
-            rows = rows.join(later, [*same_key, rows["_commit"] < later["_commit"]], "left_anti")
-        return _visible(rows)
+        base = self._scan_base(commits)
+        if len(commits) < 2:
+            return _visible(base)
+        updates = self._folder.scan(self._schema, commits[1:])
+        same_key = " AND ".join(f"row.{column} = later.{column}" for column in self._key)
+        superseded = F.expr(f"{same_key} AND row._commit < later._commit")
+        rows = base.unionByName(updates).alias("row")
+        return _visible(rows.join(updates.alias("later"), superseded, "left_anti"))
 
     def replace(self, batch: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Store and return new rows for their keys; any other ``removed`` key is left empty."""
@@ -177,7 +198,7 @@ class LatestRowTable(_CompactingTable):
 
     def read(self) -> DataFrame:
         commits = self._current_commits()
-        base = _visible(self._folder.scan(self._schema, commits[:1]))
+        base = _visible(self._scan_base(commits))
         if len(commits) < 2:
             return base
         updates = _visible(self._folder.scan(self._schema, commits[1:]))

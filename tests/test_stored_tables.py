@@ -5,9 +5,10 @@ import shutil
 import pytest
 
 from reeltally.sources.batches import in_batches
+from reeltally.sources.buckets import BUCKETS_SETTING
 from reeltally.sources.stored import EventTable, KeyedTable, LatestRowTable
 from reeltally.sources.workspace import materialize
-from tests.support import Stopped, assert_same_rows, rows_of
+from tests.support import Stopped, assert_same_rows, final_plan, rows_of
 
 SCHEMA = "key int, value bigint"
 
@@ -73,6 +74,25 @@ def test_the_highest_version_wins_before_and_after_compaction(spark, tmp_path, r
     assert_same_rows(table.read(), [(1, 6), (2, -1), (3, 9), (4, 2)])
 
 
+@pytest.mark.parametrize("kind", ["keyed", "latest"])
+def test_a_bucketed_table_is_joined_without_a_shuffle(spark, tmp_path, rows, settings, kind):
+    settings({BUCKETS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    path = str(tmp_path / "it's here")
+    if kind == "keyed":
+        table = KeyedTable(spark, path, SCHEMA, ["key"], max_updates=2)
+        update, expected = table.accumulate, 7
+    else:
+        table = LatestRowTable(spark, path, SCHEMA, ["key"], ["value"], max_updates=2)
+        update, expected = table.offer, 3
+    table.create("a", rows(*((key, 1) for key in range(30))))
+    for value in (1, 2, 3):
+        update(f"b{value}", rows((0, value)))
+    # Spark drops the buckets from a scan whose rows it goes on to shuffle.
+    assert "Bucketed: true" in final_plan(table.read().join(rows((0, 0)), "key", "left_semi"))
+    assert_same_rows(table.read(), [(0, expected), *((key, 1) for key in range(1, 30))])
+    assert all(listed.isTemporary for listed in spark.catalog.listTables())
+
+
 def test_events_are_stored_once(spark, tmp_path):
     schema = "event_id bigint, note string"
     events = EventTable(spark, str(tmp_path), schema)
