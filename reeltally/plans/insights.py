@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators import activity, genres, raters
+from reeltally.operators import activity, genres, picks, raters
 from reeltally.operators.ratings import valid_ratings
 from reeltally.plans.definitions import YEAR, moment, statement
 from reeltally.sources.tables import Tables
@@ -130,7 +130,7 @@ RATER_RETENTION_SQL = statement(f"""
 def unseen_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the three best movies of their favourite genre that they have not rated."""
     tables = Tables(spark, data_dir)
-    return raters.unseen_picks(tables.movies, valid_ratings(tables.ratings))
+    return picks.unseen_picks(tables.movies, valid_ratings(tables.ratings))
 
 
 UNSEEN_PICKS_SQL = statement(f"""
