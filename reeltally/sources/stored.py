@@ -202,6 +202,8 @@ class LatestRowTable(_CompactingTable):
         if len(commits) < 2:
             return base
         updates = _visible(self._folder.scan(self._schema, commits[1:]))
+        # Spark would add this filter to the semi join alone. With it on both, they share a shuffle.
+        base = base.where(" AND ".join(f"{column} IS NOT NULL" for column in self._key))
         contested = base.join(updates, self._key, "left_semi").unionByName(updates)
         return base.join(updates, self._key, "left_anti").unionByName(self._latest(contested))
 

@@ -74,6 +74,15 @@ def test_the_highest_version_wins_before_and_after_compaction(spark, tmp_path, r
     assert_same_rows(table.read(), [(1, 6), (2, -1), (3, 9), (4, 2)])
 
 
+def test_settling_versions_shuffles_the_stored_rows_once(spark, tmp_path, rows, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    table = LatestRowTable(spark, str(tmp_path), SCHEMA, ["key"], ["value"])
+    table.create("a", rows((1, 5), (2, 2)))
+    table.offer("b", rows((1, 6)))
+    # One scan of the stored rows and one of the updates; any other reads keys only.
+    assert final_plan(table.read()).count("ReadSchema: struct<key:int,value:bigint") == 2
+
+
 @pytest.mark.parametrize("kind", ["keyed", "latest"])
 def test_a_bucketed_table_is_joined_without_a_shuffle(spark, tmp_path, rows, settings, kind):
     settings({BUCKETS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"})
