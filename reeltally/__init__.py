@@ -1,3 +1,10 @@
 """Batch and streaming analytics for a movie catalogue and its ratings, on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The NumPy kernels travel with their tasks, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

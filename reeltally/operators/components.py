@@ -1,72 +1,84 @@
 """Connected components of a graph of any size and shape."""
 
-import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.sources.workspace import materialize
+from reeltally.sources.workspace import materialize, replace
 
-_ARROW_BATCHES_AT_ONCE = 100
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, once the edges (a, b) are added to those of ``root``."""
+    ends, root = root[np.stack([a, b])], root.copy()
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
 
-def _local_components(edges: DataFrame, seed: int) -> DataFrame:
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + len(batch)) >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _local_components(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """(node, root): what each task can connect by itself, a bounded number of edges at a time.
 
     The root is the node with the lowest hash. A node has one root for every chunk that holds it.
     """
 
-    # Defined in here so that it travels by value and executors need not install this package.
     def connect(batches):
-        for chunk in itertools.batched(batches, _ARROW_BATCHES_AT_ONCE):
-            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+        for chunk in _gathered(batches, edges_at_once):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in chunk)
             nodes, first, ends = np.unique([a, b], return_index=True, return_inverse=True)
             by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first])
             nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends.reshape(2, -1)]
-            root = np.arange(len(nodes))
-            while ends.size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-                ends = root[ends]
-                ends = ends[:, ends[0] != ends[1]]
+            root = unite(np.arange(len(nodes)), *ends)
             yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
 
     hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
-    return materialize(hashed.mapInArrow(connect, "node bigint, root bigint"))
+    return hashed.mapInArrow(connect, "node bigint, root bigint")
+
+
+def _proper(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").select("a", "b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 500_000) -> DataFrame:
     """(node, component) for the nodes that the edges (a, b) link to another; ids are bigint.
 
     A component is named after its lowest node. In each pass every node merges into the one with
     the lowest hash that any task could reach from it. A fresh hash per pass removes a constant
     share of the nodes whatever the shape, so even a long chain takes logarithmically many passes
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). A task holds
+    ``edges_at_once`` edges at a time, and as the graph shrinks it is given to fewer tasks.
     """
     merges: list[DataFrame] = []
-    while not (stars := _local_components(edges.where("a <> b"), len(merges))).isEmpty():
-        lowest_root = F.expr(f"min_by(root, xxhash64({len(merges)}, root)) AS label")
+    edges = materialize(_proper(edges))
+    while (tasks := edges.count() // edges_at_once + 1) > 1:
+        stars = replace(_local_components(edges.coalesce(tasks), len(merges), edges_at_once), edges)
+        lowest_root = F.expr(f"min_by(root, xxhash64({len(merges)}, root)) AS root")
         target = materialize(stars.groupBy("node").agg(lowest_root))
         merges.append(target)
-        edges = (
-            stars.join(target.toDF("node", "a"), "node")
-            .join(target.toDF("root", "b"), "root")
-            .select("a", "b")
-            .distinct()
-        )
-    if not merges:
-        return stars.toDF("node", "component")
-    labels = merges.pop()
+        merged = stars.join(target.toDF("node", "a"), "node").join(target.toDF("root", "b"), "root")
+        edges = replace(_proper(merged), stars)
+    stars = replace(_local_components(edges.coalesce(1), len(merges), edges_at_once), edges)
     for target in reversed(merges):
-        labels = target.join(labels.toDF("label", "final"), "label", "left").selectExpr(
-            "node", "coalesce(final, label) AS label"
-        )
-    labels = materialize(labels) if merges else labels
-    names = materialize(labels.groupBy("label").agg(F.min("node").alias("component")))
-    return labels.join(names, "label").select("node", "component")
+        followed = target.join(stars.toDF("root", "final"), "root", "left")
+        stars = replace(followed.selectExpr("node", "coalesce(final, root) AS root"), stars, target)
+    names = materialize(stars.groupBy("root").agg(F.min("node").alias("component")))
+    return stars.join(names, "root").select("node", "component")
 
 
 def link_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:

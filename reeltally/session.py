@@ -31,6 +31,11 @@ def open_session(name: str = "reeltally") -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
     """Enough tasks to use every core and to give none much more than ``work_per_task``."""
     return max(spark.sparkContext.defaultParallelism, work // work_per_task)

@@ -35,3 +35,9 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, with all that it holds."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)

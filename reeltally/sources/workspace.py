@@ -2,23 +2,26 @@
 
 import tempfile
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from reeltally.sources.files import create_temporary_folder
+from reeltally.sources.files import create_temporary_folder, remove_folder
 from reeltally.sources.tables import store
 
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None):
+        return folder
+    if folder := spark.sparkContext.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @cache
@@ -28,9 +31,14 @@ def _run_folder(spark: SparkSession, shared_folder: str) -> str:
     return folder
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The folder of this run's intermediate results, which goes when the application ends."""
+    return _run_folder(spark, _shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str = "step") -> str:
     """An unused path on shared storage that lasts until the application ends."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    return f"{run_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,7 +48,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     only if they are small. If they are not, both sides of a join on them get a shuffle of their
     own, which is the shape in which adaptive execution can split a hot key over many tasks.
     """
-    return store(rows, scratch_path(rows.sparkSession))
+    path = scratch_path(rows.sparkSession)
+    copy = store(rows, path)
+    _copies[copy] = path
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for copy in copies:
+        remove_folder(copy.sparkSession, _copies.pop(copy))
+
+
+def replace(rows: DataFrame, *spent: DataFrame) -> DataFrame:
+    """Materialize the rows, then release the copies that they were computed from."""
+    copy = materialize(rows)
+    release(*spent)
+    return copy
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> dict:
@@ -51,7 +75,6 @@ def measure(rows: DataFrame, **aggregates: Column) -> dict:
 def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but keeps the partitions and the order of their rows."""
     context = rows.sparkSession.sparkContext
-    folder = _shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()

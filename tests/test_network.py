@@ -22,9 +22,8 @@ def _components_by_hand(links):
     return groups
 
 
-def test_components_when_no_task_sees_much(spark, settings, monkeypatch):
+def test_components_when_no_task_sees_much(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
-    monkeypatch.setattr(components, "_ARROW_BATCHES_AT_ONCE", 1)
     rng = random.Random(6)
     chain = rng.sample(range(1_000, 2_000), 400)
     edges = [
@@ -38,7 +37,7 @@ def test_components_when_no_task_sees_much(spark, settings, monkeypatch):
     groups = _components_by_hand(edges)
     expected = [(node, min(group)) for group in groups if len(group) > 1 for node in group]
     table = spark.createDataFrame([*edges, (None, 1)], "a bigint, b bigint")
-    assert_same_rows(connected_components(table), expected)
+    assert_same_rows(connected_components(table, edges_at_once=50), expected)
 
 
 def test_islands(spark):
