@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.bipartite import RatingGraph
 from reeltally.operators.components import connected_components
 from reeltally.operators.ratings import liked_pairs
-from reeltally.sources.workspace import materialize
+from reeltally.sources.workspace import leaves_one_copy, materialize, replace
 
 # Iterations between written copies: fewer cost writes, more make the plan slow to optimize.
 _ITERATIONS_PER_COPY = 2
@@ -18,7 +18,7 @@ def movie_centrality(valid: DataFrame, iterations: int = 10, damping: float = 0.
     movies = likes.groupBy("movie_id").agg(F.count("*").alias("degree"))
     movie_count = movies.count()
     even_share = 1 / max(movie_count, 1)
-    scores = movies.withColumn("score", F.lit(even_share))
+    scores, spent = movies.withColumn("score", F.lit(even_share)), []
     with RatingGraph(likes, movie_count) as graph:
         for done in range(1, iterations + 1):
             walked = graph.echo(scores, F.expr("score / degree"), F.expr("received / degree"))
@@ -28,10 +28,12 @@ def movie_centrality(valid: DataFrame, iterations: int = 10, damping: float = 0.
                 (F.col("received") * damping + (1 - damping) * even_share).alias("score"),
             )
             if done % _ITERATIONS_PER_COPY == 0 or done == iterations:
-                scores = materialize(scores)
+                scores = replace(scores, *spent)
+                spent = [scores]
     return scores.withColumnRenamed("degree", "fan_count")
 
 
+@leaves_one_copy
 def rating_islands(valid: DataFrame) -> DataFrame:
     """Each rated movie's component, where a shared rater links two movies, and its size.
 

@@ -10,7 +10,7 @@ from reeltally.operators.ratings import rating_totals, with_mean
 from reeltally.operators.reports import MEAN_THEN_COUNT
 from reeltally.operators.running import with_row_number
 from reeltally.session import side_by_side
-from reeltally.sources.workspace import materialize
+from reeltally.sources.workspace import leaves_one_copy, materialize
 
 
 def first_unseen(requests: DataFrame, charts: DataFrame, seen: DataFrame, length: int) -> DataFrame:
@@ -60,6 +60,7 @@ def first_unseen(requests: DataFrame, charts: DataFrame, seen: DataFrame, length
     )
 
 
+@leaves_one_copy
 def unseen_picks(
     movies: DataFrame, valid: DataFrame, length: int = 3, min_ratings: int = 10
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from reeltally.operators.ratings import valid_ratings
 from reeltally.operators.title_variants import title_variants
 from reeltally.plans.definitions import statement
 from reeltally.sources.tables import Tables, store
-from reeltally.sources.workspace import materialize, scratch_path
+from reeltally.sources.workspace import leaves_one_copy, materialize, scratch_path
 
 
 def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +162,7 @@ def match_variant_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_variants(tables.movies, valid_ratings(tables.ratings))
 
 
+@leaves_one_copy
 def detect_rating_campaigns(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reeltally.sources import schemas
 
@@ -50,7 +51,7 @@ class Tables:
         return self.read("rating_csv_lines", schemas.CSV_LINES)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
     """Write a Parquet folder in place of any earlier output, and return the rows read from it."""
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)

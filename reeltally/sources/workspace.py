@@ -1,17 +1,21 @@
 """Intermediate results, kept where they outlive any executor: under ``spark.checkpoint.dir``."""
 
 import tempfile
-from functools import cache
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reeltally.sources.files import create_temporary_folder, remove_folder
 from reeltally.sources.tables import store
 
 _copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_call: ContextVar[list[str]] = ContextVar("made_in_call")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -41,15 +45,16 @@ def scratch_path(spark: SparkSession, label: str = "step") -> str:
     return f"{run_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a written copy.
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute the rows once and continue from a written copy, read with ``schema`` if given.
 
     Besides cutting lineage, this tells Spark the real size of the rows, so it broadcasts them
     only if they are small. If they are not, both sides of a join on them get a shuffle of their
     own, which is the shape in which adaptive execution can split a hot key over many tasks.
     """
     path = scratch_path(rows.sparkSession)
-    copy = store(rows, path)
+    _made_in_call.get([]).append(path)
+    copy = store(rows, path, schema)
     _copies[copy] = path
     return copy
 
@@ -67,6 +72,25 @@ def replace(rows: DataFrame, *spent: DataFrame) -> DataFrame:
     return copy
 
 
+def leaves_one_copy[**P](function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Materialize a function's result, and release every other copy that it made."""
+
+    @wraps(function)
+    def tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        made: list[str] = []
+        outer = _made_in_call.set(made)
+        try:
+            result = function(*args, **kwargs)
+        finally:
+            _made_in_call.reset(outer)
+        copy = materialize(result)
+        for path in made:
+            remove_folder(copy.sparkSession, path)
+        return copy
+
+    return tidy
+
+
 def measure(rows: DataFrame, **aggregates: Column) -> dict:
     """Single figures over all rows, by name."""
     return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()

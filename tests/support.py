@@ -2,7 +2,8 @@
 
 import math
 import os
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
@@ -10,13 +11,18 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.plans.definitions import statement
+from reeltally.sources.files import list_names
 from reeltally.sources.schemas import MOVIES
+from reeltally.sources.workspace import run_folder
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "bigint[]": "array<bigint>"}
 
 
 def shared_tables(name: str) -> str:
     """The folder of one size of the shared tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -31,6 +37,11 @@ def duckdb_result(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
         return columns, connection.execute(sql).fetchall()
 
 
+def exact_rows(query: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the shared definitions, such as ``valid_ratings``."""
+    return duckdb_result(statement(query), data_dir)[1]
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -93,5 +104,22 @@ def final_plan(table: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def copies(spark: SparkSession) -> set[str]:
+    """The folders that this run holds in the scratch space."""
+    return set(list_names(spark, run_folder(spark)))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Damage some files for a while, so that any read of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_text("unreadable on purpose")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""

@@ -6,8 +6,16 @@ import pytest
 
 from reeltally.functions.times import DAY
 from reeltally.operators.campaigns import campaign_accounts, ranking_without
+from reeltally.plans.quality import detect_rating_campaigns
 from reeltally.sources.workspace import materialize
-from tests.support import assert_same_rows, movie_rows, valid_rows
+from tests.support import (
+    assert_same_rows,
+    copies,
+    exact_rows,
+    movie_rows,
+    shared_tables,
+    valid_rows,
+)
 
 BOOSTED, BURIED, SECOND_TARGET, PREMIERE, CLASSIC, FAKED = range(6)
 BOOSTERS, BURIERS = range(1_000, 1_060), range(2_000, 2_040)
@@ -51,3 +59,22 @@ def test_ranking_is_restored(spark, valid, accounts):
     assert (buried.campaign_id, buried.clean_count, buried.clean_avg) == (2_000, 40, 4.0)
     assert ranking[CLASSIC].campaign_id is None and ranking[CLASSIC].clean_place == 1
     assert ranking[FAKED].clean_count == 0 and ranking[FAKED].clean_place is None
+
+
+def test_campaigns_in_the_shared_tables(spark, tmp_path):
+    data_dir, before = shared_tables("sf0.01"), copies(spark)
+    found = detect_rating_campaigns(spark, data_dir, str(tmp_path))
+    assert len(copies(spark) - before) == 1
+    assert found.schema.simpleString() == (
+        "struct<movie_id:bigint,movie_name:string,campaign_id:bigint,rating_count:bigint,"
+        "rating_avg:double,place:bigint,clean_count:bigint,clean_avg:double,clean_place:bigint>"
+    )
+    without_accounts = f"""
+        SELECT movie_id, title, min(campaign_id), count(*), avg(stars),
+               count(*) FILTER (campaign_id IS NULL), avg(stars) FILTER (campaign_id IS NULL)
+        FROM valid_ratings JOIN catalogue USING (movie_id)
+        LEFT JOIN '{tmp_path}/accounts/*.parquet' USING (user_id) GROUP BY movie_id, title"""
+    assert_same_rows(found.drop("place", "clean_place"), exact_rows(without_accounts, data_dir))
+    rows = found.collect()
+    assert sorted(row.place for row in rows) == list(range(1, len(rows) + 1))
+    assert 0 < sum(row.campaign_id is not None for row in rows) < len(rows) / 10
