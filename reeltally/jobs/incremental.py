@@ -1,11 +1,10 @@
 """Stored tables that start from the export and then follow the feed and the change log.
 
-Every step takes a batch name. Giving a name again changes nothing, and finishes the batch if it
-was stopped halfway. The order of the batches and the split into them never affect the result.
+Every step takes a batch name, and giving a name again changes nothing. After a stop the rows may
+be offered again under any name. The order of the batches and the split into them never affect the
+result.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ class StoredCatalogue:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = KeyedTable(
+        self.versions = KeyedTable(
             spark,
             path,
             "movie_id bigint, title string, genres string, "
@@ -45,16 +44,15 @@ class StoredCatalogue:
 
     def load(self, movies: DataFrame) -> None:
         """Store the exported catalogue. This must precede the first :meth:`apply`."""
-        self._versions.create(_EXPORT, exported_versions(movies))
+        self.versions.create(_EXPORT, exported_versions(movies))
 
-    def apply(self, batch: str, changes: DataFrame) -> DataFrame:
-        """Merge rows of the change log, and return the ``movie_id`` of every movie they name."""
-        merged = self._versions.merge(batch, changed_versions(changes), deciding_versions)
-        return merged.select("movie_id")
+    def apply(self, batch: str, changes: DataFrame) -> None:
+        """Merge rows of the change log."""
+        self.versions.merge(batch, changed_versions(changes), deciding_versions)
 
     def read(self) -> DataFrame:
         """The listed movies, each with the ``change_id`` that decided it (null if untouched)."""
-        return self._versions.read().where("listed").drop("changed_at", "listed")
+        return self.versions.read().where("listed").drop("changed_at", "listed")
 
 
 class CurrentRatings:
@@ -99,6 +97,10 @@ class IncrementalSilver:
 
     Beside silver it keeps the catalogue, the ids of the events it has counted, and a count and
     sum per movie id, listed or not: ratings that precede their movie count once it is listed.
+
+    Only the catalogue and the events know the caller's batch names. Totals and silver name each of
+    their batches after the versions of the tables that it reflects, and go on from there, so
+    whatever a stopped run took in is carried through by the next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -135,25 +137,41 @@ class IncrementalSilver:
             raise RuntimeError("silver must be loaded from the export before it is refreshed")
         steps = []
         if feed is not None:
-            steps.append(lambda: self._count(batch, feed))
+            steps.append(lambda: self._events.add(batch, typed_events(feed, "received_at")))
         if changes is not None:
             steps.append(lambda: self._catalogue.apply(batch, changes))
         if not steps:
             raise ValueError("a refresh needs feed rows or catalogue changes")
-        touched = reduce(DataFrame.unionByName, side_by_side(self._spark, *steps))
-        rows = _silver_rows(
-            self._catalogue.read().join(touched, "movie_id", "left_semi"),
-            self._totals.read().join(touched, "movie_id", "left_semi"),
-        )
-        self._silver.replace(batch, rows, removed=touched)
+        side_by_side(self._spark, *steps)
+        self._update_totals()
+        self._update_silver()
 
     def read(self) -> DataFrame:
         """Silver as of the last finished batch."""
         return self._silver.read()
 
-    def _count(self, batch: str, feed: DataFrame) -> DataFrame:
-        fresh = self._events.add(batch, typed_events(feed)).where("movie_id IS NOT NULL")
-        return self._totals.accumulate(batch, rating_totals(fresh, "movie_id")).select("movie_id")
+    def _update_totals(self) -> None:
+        (counted,) = _versions_reflected(self._totals, 0)
+        if (version := self._events.version()) > counted:
+            fresh = self._events.written_since(counted).where("movie_id IS NOT NULL")
+            self._totals.accumulate(str(version), rating_totals(fresh, "movie_id"))
+
+    def _update_silver(self) -> None:
+        sources = self._catalogue.versions, self._totals
+        # Version 1 of both is the export.
+        reflected = _versions_reflected(self._silver, 1, 1)
+        if (versions := [table.version() for table in sources]) == reflected:
+            return
+        edited, rated = map(KeyedTable.written_since, sources, reflected)
+        touched = edited.select("movie_id").union(rated.select("movie_id"))
+        catalogue, totals = (table.lookup(touched) for table in sources)
+        rows = _silver_rows(catalogue.where("listed"), totals)
+        self._silver.replace(".".join(map(str, versions)), rows, removed=touched)
+
+
+def _versions_reflected(table: KeyedTable, *after_export: int) -> list[int]:
+    batch = table.last_batch()
+    return list(after_export if batch == _EXPORT else map(int, batch.split(".")))
 
 
 def _silver_rows(catalogue: DataFrame, totals: DataFrame) -> DataFrame:

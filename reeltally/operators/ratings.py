@@ -70,11 +70,10 @@ def valid_events(feed: DataFrame) -> DataFrame:
     return valid_ratings(feed, "event_id").distinct()
 
 
-def typed_events(feed: DataFrame) -> DataFrame:
-    """Every feed row as (event_id, movie_id, rating), typed like :func:`typed_ratings`."""
-    return feed.select(
-        "event_id", read_id("movieid").alias("movie_id"), read_rating("rating").alias("rating")
-    )
+def typed_events(feed: DataFrame, *keep: str) -> DataFrame:
+    """Every feed row as (event_id, movie_id, rating) plus ``keep``, typed like the export."""
+    typed = read_id("movieid").alias("movie_id"), read_rating("rating").alias("rating")
+    return feed.select("event_id", *typed, *keep)
 
 
 def rated_pairs(valid: DataFrame) -> DataFrame:

@@ -1,87 +1,125 @@
 """Batches: cutting a backlog into them, and writing each to a folder exactly once."""
 
+import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.sources.files import create_marker, list_names
+from reeltally.sources.files import create_marker, exists, read_text, write_text
 
 
 def in_batches(backlog: DataFrame, sequence: str, count: int) -> list[tuple[str, DataFrame]]:
     """Cut a log into ``count`` named, consecutive batches of similar size that hold every row once.
 
-    ``sequence`` is an integer column that is never null and grows with the log. The cuts are
-    estimates and may move between runs, so a batch's name includes its range.
+    ``sequence`` is an integer column that is never null and grows with the log. The cuts may move
+    between runs and the log may have grown, so a batch's name includes a digest of its rows.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
-    shares = [index / count for index in range(count + 1)]
+    shares = [index / count for index in range(count)]
     cuts = backlog.approxQuantile(sequence, shares, 0.01) or [0.0] * len(shares)
-    parts, rest = [], backlog
-    for cut in cuts[1:-1]:
+    ranges, rest = [], F.lit(True)
+    for cut in cuts[1:]:
         before = F.col(sequence) < F.lit(cut).try_cast("bigint")
-        parts.append(rest.where(before))
-        rest = rest.where(~before)
-    names = (f"{index}.{low:.0f}.{high:.0f}" for index, (low, high) in enumerate(pairwise(cuts)))
-    return list(zip(names, [*parts, rest]))
+        ranges.append(rest & before)
+        rest = ~before
+    ranges.append(rest)
+    row_hash = F.xxhash64(sequence).cast("decimal(20)")
+    digests = backlog.agg(*(F.sum(F.when(inside, row_hash)) for inside in ranges)).first()
+    return [
+        (f"{index}.{digest or 0}", backlog.where(inside))
+        for index, (digest, inside) in enumerate(zip(digests, ranges))
+    ]
+
+
+def scan_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """The Parquet rows of some folders, which may be none."""
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if paths else rows.where(F.lit(False))
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A batch whose files are complete; ``mark`` is a number that its writer left with it."""
+    """A batch whose files are complete; ``summary`` is what its writer left with it."""
 
     number: int
     batch: str
     folder: str
-    mark: int | None
+    summary: Any = None
 
 
 class BatchFolder:
     """A folder that takes each named batch once, and shows it whole or not at all.
 
-    Every attempt writes to a new subfolder and then creates a marker file. Readers follow the
-    markers, so a stopped attempt stays invisible and nothing is ever overwritten. There may be
-    any number of readers but only one writer at a time.
+    Every attempt writes to a new subfolder and then creates the next numbered marker file. Readers
+    follow the markers, so a stopped attempt stays invisible. Markers are looked up and never
+    listed, so a long history slows nothing. There may be any number of readers but only one writer
+    at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._known_count = 0
+
+    def count(self) -> int:
+        """The number of committed batches."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._marker(number))
 
-    def commits(self) -> list[Commit]:
-        """The committed batches, oldest first."""
-        return [self._commit(name) for name in list_names(self.spark, f"{self.path}/_commits")]
+        low, step = self._known_count, 0
+        while not is_free(low + step):
+            low, step = low + step + 1, 2 * step + 1
+        self._known_count = low + bisect_left(range(low, low + step), True, key=is_free)
+        return self._known_count
 
-    def write_once(self, batch: str, write: Callable[[Commit], int | None]) -> Commit:
-        """Unless the batch is committed, have ``write`` fill its folder and return its mark."""
+    def commits(self, start: int = 0) -> list[Commit]:
+        """The committed batches from the number ``start`` on; if negative, the last so many."""
+        return [self._commit(number) for number in range(self.count())[start:]]
+
+    def find(self, batch: str) -> Commit | None:
+        """The commit of a batch, if it has one."""
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name holds only letters, digits and '_.-': {batch!r}")
-        commits = self.commits()
-        for commit in commits:
-            if commit.batch == batch:
-                return commit
-        name = f"{len(commits):09d}-{uuid4().hex[:8]}-{batch}"
-        mark = write(self._commit(name))
-        marker = name if mark is None else f"{name}@{mark}"
-        create_marker(self.spark, f"{self.path}/_commits/{marker}")
-        return self._commit(marker)
+        if not exists(self.spark, self._claim(batch)):
+            return None
+        number = int(read_text(self.spark, self._claim(batch)) or 0)
+        # A stopped attempt leaves its claim, and another batch may have got the number since.
+        commit = self._commit(number) if number < self.count() else None
+        return commit if commit and commit.batch == batch else None
+
+    def write_once(self, batch: str, write: Callable[[Commit], Any]) -> Commit:
+        """Unless the batch is committed, have ``write`` fill its folder and return a summary."""
+        if commit := self.find(batch):
+            return commit
+        number = self.count()
+        name = f"{number:09d}-{uuid4().hex[:8]}"
+        commit = Commit(number, batch, f"{self.path}/{name}")
+        summary = write(commit)
+        write_text(self.spark, self._claim(batch), str(number))
+        create_marker(self.spark, self._marker(number), json.dumps([batch, name, summary]))
+        return replace(commit, summary=summary)
 
     def scan(
         self, schema: StructType | str, commits: Sequence[Commit], table: str = ""
     ) -> DataFrame:
         """The Parquet rows of some batches; ``table`` names a subfolder if batches have several."""
-        folders = [f"{commit.folder}/{table}" for commit in commits]
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows if folders else rows.where(F.lit(False))
-
-    def _commit(self, marker: str) -> Commit:
-        name, _, mark = marker.partition("@")
-        number, _, batch = name.split("-", 2)
-        folder = f"{self.path}/{name}"
-        return Commit(int(number), batch, folder, int(mark) if mark else None)
+        return scan_folders(self.spark, schema, [f"{commit.folder}/{table}" for commit in commits])
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:09d}.json"
+
+    def _claim(self, batch: str) -> str:
+        return f"{self.path}/_batches/{batch}.txt"
+
+    def _commit(self, number: int) -> Commit:
+        batch, name, summary = json.loads(read_text(self.spark, self._marker(number)))
+        return Commit(number, batch, f"{self.path}/{name}", summary)

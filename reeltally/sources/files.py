@@ -1,17 +1,20 @@
 """The few folder operations Spark has no DataFrame call for, on any file system it can reach."""
 
+from contextlib import closing
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its file system."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -22,10 +25,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, in place of any earlier one."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Let a small file appear whole or not at all; fail if it exists."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:

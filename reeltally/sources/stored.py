@@ -1,183 +1,284 @@
-"""Parquet tables that are updated batch by batch.
+"""Partitioned Parquet tables that are updated batch by batch.
 
 Every update carries a batch name. Repeating a name writes nothing and returns the rows written
-the first time, so a job that updates several tables can simply run a stopped batch again.
+the first time, so a job that updates several tables can simply run a stopped batch again. An update
+reads, writes and compacts only the partitions that its rows fall in.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.sources.batches import BatchFolder, Commit
-from reeltally.sources.buckets import configured_buckets, read_bucketed, write_bucketed
+from reeltally.functions.times import DAY
+from reeltally.sources.batches import BatchFolder, Commit, scan_folders
 from reeltally.sources.files import list_names
+from reeltally.sources.workspace import measure
+
+BUCKETS_SETTING = "spark.reeltally.buckets"
 
 _COMPACTION = "_compaction"
+_DEFAULT_BUCKETS = 8
+_MAX_BROADCAST_KEYS = 2_000_000
 
 
-class EventTable:
-    """An append-only table that holds each ``event_id`` once, however late a copy comes.
+class Layout(NamedTuple):
+    """A row's partition: its calendar ``period`` (SQL for a number) and a hash of some columns.
 
-    Ids are given on receipt, so a batch spans a narrow range of them. Each batch is marked with its
-    highest id, and a new one is checked only against those that reach into its range.
+    The number of hash buckets is fixed when a table is started, by :data:`BUCKETS_SETTING`.
+    Without it a table has eight, or one per period.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._folder = BatchFolder(spark, path)
-        self._schema = StructType.fromDDL(schema)
-
-    def read(self) -> DataFrame:
-        """All events so far."""
-        return self._folder.scan(self._schema, self._folder.commits())
-
-    def add(self, batch: str, events: DataFrame) -> DataFrame:
-        """Append the events not seen before, and return them. Copies must be equal throughout."""
-        commit = self._folder.write_once(batch, lambda new: self._write(new, events))
-        return self._folder.scan(self._schema, [commit])
+    period: str | None = None
+    hashed: Sequence[str] = ()
 
-    def _write(self, commit: Commit, events: DataFrame) -> int | None:
-        lowest, highest = events.selectExpr("min(event_id)", "max(event_id)").first()
-        unseen = events.to(self._schema).distinct()
-        if lowest is not None and (overlapping := self._reaching(lowest)):
-            seen = self._folder.scan(self._schema, overlapping)
-            in_range = F.col("event_id").between(lowest, highest)
-            unseen = unseen.join(seen.where(in_range), "event_id", "left_anti")
-        unseen.write.parquet(commit.folder)
-        return highest
+    def partition(self, buckets: int) -> Column:
+        """The partition's name."""
+        bucket = F.pmod(F.xxhash64(F.lit(0), *self.hashed), buckets)
+        return F.concat_ws("_", F.expr(self.period or "NULL"), bucket)
 
-    def _reaching(self, event_id: int) -> list[Commit]:
-        filled = (commit for commit in self._folder.commits() if commit.mark is not None)
-        return [commit for commit in filled if commit.mark >= event_id]
 
+BY_DAY_OF_RECEIPT = Layout(f"unix_seconds(received_at) div {DAY}")
 
-class _CompactingTable(ABC):
-    """A first batch of rows followed by small updates, which a subclass lays over it by key.
 
-    After ``max_updates`` updates the current rows are rewritten as one batch, to keep reading
-    cheap. Keys are never null.
+class _PartitionedTable:
+    """Each commit lists the batch folders that make up every partition from then on.
 
-    If the session sets ``spark.reeltally.buckets``, created and compacted batches are bucketed by
-    key and marked with that number. Reads and merges then shuffle only the updates.
+    A partition that has had ``max_updates`` updates is rewritten as one, to keep reading cheap.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_updates: int = 16
+        self, spark: SparkSession, path: str, schema: str, layout: Layout, max_updates: int = 16
     ):
         self._spark = spark
         self._folder = BatchFolder(spark, path)
-        self._schema = StructType.fromDDL(f"{schema}, _removed boolean, _commit bigint")
-        self._key = list(key)
+        self._columns = StructType.fromDDL(schema)
+        self._schema = StructType.fromDDL(f"{schema}, _removed boolean, _commit int, _part string")
+        self._layout = layout
         self._max_updates = max_updates
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows. The DataFrame is unaffected by later updates."""
+        return self._visible(self._current())
+
+    def read_near(self, probes: DataFrame) -> DataFrame:
+        """The current rows of only those partitions in which the ``probes`` would lie."""
+        return self._visible(self._current(self._survey(probes)["parts"]))
 
     def has(self, batch: str) -> bool:
         """Whether the batch is in the table."""
-        return any(commit.batch == batch for commit in self._folder.commits())
+        return self._folder.find(batch) is not None
+
+    def version(self) -> int:
+        """A number that grows with every change."""
+        return self._folder.count()
+
+    def last_batch(self) -> str | None:
+        """The name of the latest batch."""
+        return self._summary()["last_batch"]
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows of the batches that came after a :meth:`version`."""
+        commits = self._folder.commits(version)
+        return self._written([each for each in commits if not each.batch.startswith(_COMPACTION)])
 
     def create(self, batch: str, rows: DataFrame) -> None:
         """Store the table's first rows; fail if another batch came before."""
-        commits = self._folder.commits()
-        if commits and commits[0].batch != batch:
-            raise ValueError(f"{self._folder.path} was already started by {commits[0].batch}")
-        self._folder.write_once(batch, lambda new: self._write_base(new, rows))
+        if self.version() and not self.has(batch):
+            raise ValueError(f"{self._folder.path} was already started by another batch")
+        self._append(batch, lambda: rows)
+
+    def compact(self, min_updates: int = 1) -> None:
+        """Rewrite each partition with at least so many updates as one; leave the others alone."""
+        parts = self._summary()["parts"]
+        if due := [part for part, folders in parts.items() if len(folders) > min_updates]:
+            records = self._current(due).where("NOT _removed")
+            name = f"{_COMPACTION}.{self.version()}"
+            self._folder.write_once(name, lambda commit: self._write(commit, records, due))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that new readers no longer use, for a retention policy to expire.
 
-        The batch just before a compaction is kept, since its job may not have finished with it.
+        Ask after a run that finished: a stopped job may still need rows that it took in. Those of
+        the latest batch are always left out.
         """
-        current = self._current_commits()
-        history = self._folder.commits()[: current[0].number] if current else []
-        return [commit.folder for commit in history[:-1]]
+        if not (batch := self.last_batch()):
+            return []
+        earlier = self._folder.commits()[: self._folder.find(batch).number]
+        return sorted(set(self._paths_of(earlier)) - set().union(*self._live_paths()))
+
+    def _settled(self, base: DataFrame, updates: DataFrame) -> DataFrame:
+        """The records that no other supersedes; ``base`` has each partition's first batch."""
+        return base.unionByName(updates)
 
-    def _update(
-        self, batch: str, rows: Callable[[Commit], DataFrame], removed: DataFrame | None = None
+    def _current(
+        self, parts: Collection[str] | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
+        def scan(paths: Sequence[str]) -> DataFrame:
+            records = scan_folders(self._spark, self._schema, paths)
+            return records if keys is None else records.join(keys, keys.columns, "semi")
+
+        live = self._live_paths(parts)
+        base = scan([paths[0] for paths in live])
+        updates = [path for paths in live for path in paths[1:]]
+        return self._settled(base, scan(updates)) if updates else base
+
+    def _summary(self) -> dict:
+        if latest := self._folder.commits(-1):
+            return latest[0].summary
+        default = 1 if self._layout.period else _DEFAULT_BUCKETS
+        buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(default)))
+        return {"buckets": buckets, "parts": {}, "last_batch": None}
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        # Hashes depend on the type, so they are taken of the stored one.
+        typed = {key: F.col(key).cast(self._columns[key].dataType) for key in self._layout.hashed}
+        partition = self._layout.partition(self._summary()["buckets"])
+        return rows.withColumns(typed).withColumn("_part", partition)
+
+    def _survey(self, rows: DataFrame, **more: Column) -> dict:
+        return measure(self._located(rows), parts=F.collect_set("_part"), size=F.count("*"), **more)
+
+    def _live_paths(self, parts: Collection[str] | None = None) -> list[list[str]]:
+        live = self._summary()["parts"]
+        return [
+            [f"{self._folder.path}/{name}/part={part}" for name in live[part]]
+            for part in sorted(live if parts is None else live.keys() & parts)
+        ]
+
+    def _paths_of(self, commits: Sequence[Commit]) -> list[str]:
+        return [
+            f"{commit.folder}/{name}"
+            for commit in commits
+            for name in list_names(self._spark, commit.folder)
+            if name.startswith("part=")
+        ]
+
+    def _written(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._visible(scan_folders(self._spark, self._schema, self._paths_of(commits)))
+
+    def _visible(self, records: DataFrame) -> DataFrame:
+        return records.where("NOT _removed").select(self._columns.names)
+
+    def _append(
+        self, batch: str, rows: Callable[[], DataFrame], removed: DataFrame | None = None
+    ) -> Commit:
         if batch.startswith(_COMPACTION):
             raise ValueError(f"batch names that start with {_COMPACTION} are reserved")
-        commit = self._folder.write_once(
-            batch, lambda new: self._records(new, rows(new), removed).write.parquet(new.folder)
+
+        def write(commit: Commit) -> dict:
+            records = rows().withColumn("_removed", F.lit(False))
+            if removed is not None:
+                markers = removed.withColumn("_removed", F.lit(True))
+                records = records.unionByName(markers, allowMissingColumns=True)
+            return self._write(commit, self._located(records)) | {"last_batch": batch}
+
+        commit = self._folder.write_once(batch, write)
+        self.compact(self._max_updates)
+        return commit
+
+    def _write(self, commit: Commit, records: DataFrame, replaced: Collection[str] = ()) -> dict:
+        (
+            records.withColumn("_commit", F.lit(commit.number))
+            .to(self._schema)
+            .withColumn("part", F.col("_part"))
+            # Rebalancing gathers a small partition in one file and splits a large one over tasks.
+            .hint("rebalance", "part")
+            .write.parquet(commit.folder, partitionBy="part")
         )
-        current = self._current_commits()
-        if len(current) > self._max_updates:
-            name = f"{_COMPACTION}.{current[-1].number}"
-            self._folder.write_once(name, lambda new: self._write_base(new, self.read()))
-        expired = commit not in current and not list_names(self._spark, commit.folder)
-        return _visible(self._folder.scan(self._schema, [] if expired else [commit]))
-
-    def _records(self, commit: Commit, rows: DataFrame, removed: DataFrame | None) -> DataFrame:
-        rows = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            markers = removed.select(*self._key, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        return rows.withColumn("_commit", F.lit(commit.number)).to(self._schema)
-
-    def _write_base(self, commit: Commit, rows: DataFrame) -> int | None:
-        records = self._records(commit, rows, None)
-        if buckets := configured_buckets(self._spark):
-            write_bucketed(records, commit.folder, self._key, buckets)
-        else:
-            records.write.parquet(commit.folder)
-        return buckets
-
-    def _scan_base(self, commits: Sequence[Commit]) -> DataFrame:
-        if commits and (base := commits[0]).mark:
-            return read_bucketed(self._spark, base.folder, self._schema, self._key, base.mark)
-        return self._folder.scan(self._schema, commits[:1])
-
-    def _current_commits(self) -> list[Commit]:
-        commits = self._folder.commits()
-        compactions = [commit.number for commit in commits if commit.batch.startswith(_COMPACTION)]
-        return commits[max(compactions, default=0) :]
-
-
-class KeyedTable(_CompactingTable):
-    """A table in which a batch replaces all rows of the keys it names.
-
-    An update writes only the changed keys, and reading hides the rows they supersede.
+        summary = self._summary()
+        for part in replaced:
+            del summary["parts"][part]
+        for path in self._paths_of([commit]):
+            _, name, part = path.rsplit("/", 2)
+            summary["parts"].setdefault(part.removeprefix("part="), []).append(name)
+        return summary
+
+
+class EventTable(_PartitionedTable):
+    """An append-only table that holds each ``event_id`` once, however late a copy comes.
+
+    Copies must be equal throughout. They then lie in one partition, and no other is searched.
     """
 
-    def read(self) -> DataFrame:
-        commits = self._current_commits()
-        base = self._scan_base(commits)
-        if len(commits) < 2:
-            return _visible(base)
-        updates = self._folder.scan(self._schema, commits[1:])
-        same_key = " AND ".join(f"row.{column} = later.{column}" for column in self._key)
-        superseded = F.expr(f"{same_key} AND row._commit < later._commit")
-        rows = base.unionByName(updates).alias("row")
-        return _visible(rows.join(updates.alias("later"), superseded, "left_anti"))
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, layout: Layout = BY_DAY_OF_RECEIPT
+    ):
+        super().__init__(spark, path, schema, layout)
+
+    def add(self, batch: str, events: DataFrame) -> DataFrame:
+        """Append the events not seen before, and return them."""
+
+        def unseen() -> DataFrame:
+            different = events.distinct()
+            if not self.version():
+                return different
+            found = self._survey(events, low=F.min("event_id"), high=F.max("event_id"))
+            in_range = F.col("event_id").between(found["low"], found["high"])
+            return different.join(self._current(found["parts"]).where(in_range), "event_id", "anti")
+
+        return self._written([self._append(batch, unseen)])
+
+
+class KeyedTable(_PartitionedTable):
+    """A table in which a batch replaces all rows of the keys it names. Keys are never null.
+
+    An update writes only the changed keys, and reading hides the rows they supersede. The layout
+    must follow from the key; by default it is a hash of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        layout: Layout | None = None,
+        max_updates: int = 16,
+    ):
+        super().__init__(spark, path, schema, layout or Layout(hashed=key), max_updates)
+        self._key = list(key)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. If those are few enough, no other row is shuffled."""
+        keys = keys.select(self._key).distinct()
+        found = self._survey(keys)
+        if found["size"] <= _MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        return self._visible(self._current(found["parts"], keys))
 
     def replace(self, batch: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Store and return new rows for their keys; any other ``removed`` key is left empty."""
-        return self._update(batch, lambda commit: rows, removed)
+        markers = None if removed is None else removed.select(self._key)
+        return self._written([self._append(batch, lambda: rows, markers)])
 
     def merge(
         self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Store and return ``combine`` of the new rows together with the old rows of their keys."""
 
-        def combined(commit: Commit) -> DataFrame:
-            if commit.number == 0:
+        def combined() -> DataFrame:
+            if not self.version():
                 return combine(rows)
-            old = self.read().join(rows.select(*self._key).distinct(), self._key, "left_semi")
-            return combine(old.unionByName(rows, allowMissingColumns=True))
+            return combine(self.lookup(rows).unionByName(rows, allowMissingColumns=True))
 
-        return self._update(batch, combined)
+        return self._written([self._append(batch, combined)])
 
     def accumulate(self, batch: str, amounts: DataFrame) -> DataFrame:
         """Add ``amounts`` to the totals of their keys, and return the new totals."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self._key]
         return self.merge(batch, amounts, lambda rows: rows.groupBy(*self._key).agg(*sums))
 
+    def _settled(self, base: DataFrame, updates: DataFrame) -> DataFrame:
+        same_key = " AND ".join(f"row.{column} = later.{column}" for column in self._key)
+        superseded = F.expr(f"{same_key} AND row._commit < later._commit")
+        rows = base.unionByName(updates).alias("row")
+        return rows.join(updates.alias("later"), superseded, "anti")
 
-class LatestRowTable(_CompactingTable):
+
+class LatestRowTable(_PartitionedTable):
     """A table of one row per key, in which the highest ``version`` wins; null is lowest.
 
     A batch therefore goes in without a look at the stored rows, and costs no more than its own
@@ -193,29 +294,22 @@ class LatestRowTable(_CompactingTable):
         version: Sequence[str],
         max_updates: int = 16,
     ):
-        super().__init__(spark, path, schema, key, max_updates)
-        self._version = list(version)
-
-    def read(self) -> DataFrame:
-        commits = self._current_commits()
-        base = _visible(self._scan_base(commits))
-        if len(commits) < 2:
-            return base
-        updates = _visible(self._folder.scan(self._schema, commits[1:]))
-        # Spark would add this filter to the semi join alone. With it on both, they share a shuffle.
-        base = base.where(" AND ".join(f"{column} IS NOT NULL" for column in self._key))
-        contested = base.join(updates, self._key, "left_semi").unionByName(updates)
-        return base.join(updates, self._key, "left_anti").unionByName(self._latest(contested))
+        super().__init__(spark, path, schema, Layout(hashed=key), max_updates)
+        self._key, self._version = list(key), list(version)
 
     def offer(self, batch: str, rows: DataFrame) -> None:
         """Add rows, which count wherever no higher version of their key is known."""
-        self._update(batch, lambda commit: self._latest(rows))
+        self._append(batch, lambda: self._latest(rows))
+
+    def _settled(self, base: DataFrame, updates: DataFrame) -> DataFrame:
+        # Spark would add this filter to the semi join alone. With it on both, they share a shuffle.
+        base = base.where(" AND ".join(f"{column} IS NOT NULL" for column in self._key))
+        base, updates = self._visible(base), self._visible(updates)
+        contested = base.join(updates, self._key, "semi").unionByName(updates)
+        rows = base.join(updates, self._key, "anti").unionByName(self._latest(contested))
+        return self._located(rows).withColumn("_removed", F.lit(False))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in (*self._key, *self._version)]
         highest = F.max(F.struct(*self._version, *others)).alias("row")
         return rows.groupBy(*self._key).agg(highest).select(*self._key, "row.*")
-
-
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT _removed").drop("_removed", "_commit")

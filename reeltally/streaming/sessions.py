@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.times import DAY
 from reeltally.operators.ratings import valid_ratings
-from reeltally.sources.stored import EventTable, KeyedTable
-from reeltally.sources.workspace import measure
+from reeltally.sources.stored import EventTable, KeyedTable, Layout
 from reeltally.streaming.job import VALID_EVENTS, StreamJob
 
 _SESSIONS = (
-    "user_id bigint, first_slot bigint, first_ts bigint, last_ts bigint, "
+    "user_id bigint, slot bigint, first_ts bigint, last_ts bigint, "
     "rating_count bigint, movie_count bigint, rating_avg double"
 )
 
@@ -20,13 +20,21 @@ class RatingSessions(StreamJob):
     Time is cut into slots as long as the pause, so a user's events in one slot always share a
     session. Sessions are found from one row per user and slot, never from a user's single
     events, and a batch rewrites only the sessions that its events start, extend or join.
+
+    Events and sessions are stored by day and user, a session at its first slot and again on every
+    further day that it reaches. A batch thus reads only the days around its own events.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_pause: int = 1_800):
         super().__init__(spark, path)
         self.max_pause = max_pause
-        self._events = EventTable(spark, f"{path}/events", VALID_EVENTS)
-        self._sessions = KeyedTable(spark, f"{path}/sessions", _SESSIONS, ["user_id", "first_slot"])
+        self._day_slots = day_slots = max(DAY // max_pause, 1)
+        by_time = Layout(f"rated_ts div {max_pause * day_slots:d}", ["user_id"])
+        by_slot = Layout(f"slot div {day_slots:d}", ["user_id"])
+        self._events = EventTable(spark, f"{path}/events", VALID_EVENTS, by_time)
+        self._sessions = KeyedTable(
+            spark, f"{path}/sessions", _SESSIONS, ["user_id", "slot"], by_slot
+        )
 
     def process(self, batch: str, rows: DataFrame) -> None:
         fresh = self._events.add(batch, valid_ratings(rows, "event_id"))
@@ -37,7 +45,8 @@ class RatingSessions(StreamJob):
             slots.unpersist()
 
     def read(self) -> DataFrame:
-        return self._sessions.read().selectExpr(
+        once = self._sessions.read().where(F.col("slot") == self._slot("first_ts"))
+        return once.selectExpr(
             "user_id",
             "timestamp_seconds(first_ts) AS session_start",
             "timestamp_seconds(last_ts) AS session_end",
@@ -47,11 +56,11 @@ class RatingSessions(StreamJob):
         )
 
     def _rewrite(self, batch: str, slots: DataFrame) -> None:
-        # The filter lets the scan skip the files of events older than every changed session.
-        earliest = measure(slots, time=F.min("slot") * self.max_pause)["time"]
+        day = self._day_slots
+        days = f"sequence(first_slot div {day}, last_ts div {self.max_pause * day:d})"
+        stored_at = F.expr(f"explode(transform({days}, n -> greatest(n * {day}, first_slot)))")
         sessions = (
-            self._events.read()
-            .where(F.col("rated_ts") >= earliest)
+            self._events.read_near(slots.withColumn("rated_ts", F.col("slot") * self.max_pause))
             .withColumn("slot", self._slot("rated_ts"))
             .join(slots, ["user_id", "slot"])
             .groupBy("user_id", "first_slot")
@@ -62,9 +71,9 @@ class RatingSessions(StreamJob):
                 F.expr("count(DISTINCT movie_id) AS movie_count"),
                 F.expr("avg(rating) AS rating_avg"),
             )
+            .withColumn("slot", stored_at)
         )
-        absorbed = slots.where("slot > first_slot").selectExpr("user_id", "slot AS first_slot")
-        self._sessions.replace(batch, sessions, removed=absorbed)
+        self._sessions.replace(batch, sessions, removed=slots.where("slot > first_slot"))
 
     def _slot(self, seconds: str) -> Column:
         return F.expr(f"{seconds} div {self.max_pause:d}")
@@ -75,7 +84,9 @@ class RatingSessions(StreamJob):
             F.min("rated_ts").alias("first_ts"), F.max("rated_ts").alias("last_ts")
         )
         users = fresh.select("user_id").distinct()
-        old_spans = self._sessions.read().join(users, "user_id", "left_semi")
+        slot = self._slot("rated_ts")
+        around = fresh.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        old_spans = self._sessions.read_near(around).join(users, "user_id", "left_semi")
         span = ("user_id", "first_ts", "last_ts")
         spans = new_spans.selectExpr(*span, "true AS fresh").unionByName(
             old_spans.selectExpr(*span, "false AS fresh")

@@ -14,7 +14,7 @@ from reeltally.operators.ratings import (
     with_mean,
 )
 from reeltally.session import side_by_side
-from reeltally.sources.stored import EventTable, KeyedTable
+from reeltally.sources.stored import EventTable, KeyedTable, Layout
 from reeltally.streaming.job import VALID_EVENTS, StreamJob
 
 _RECEIVED_EVENTS = f"{VALID_EVENTS}, received_at timestamp"
@@ -33,14 +33,18 @@ class CurrentStats(StreamJob):
         amounts = "raters bigint, stars double, events bigint"
         self._events = EventTable(spark, f"{path}/events", VALID_EVENTS)
         self._current = KeyedTable(
-            spark, f"{path}/current", f"{VALID_EVENTS}, {amounts}", ["user_id", "movie_id"]
+            spark,
+            f"{path}/current",
+            f"{VALID_EVENTS}, {amounts}",
+            ["user_id", "movie_id"],
+            Layout(hashed=["user_id"]),
         )
         self._totals = KeyedTable(
             spark, f"{path}/totals", f"movie_id bigint, {amounts}", ["movie_id"]
         )
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        fresh = self._events.add(batch, valid_ratings(rows, "event_id"))
+        fresh = self._events.add(batch, valid_ratings(rows, "event_id", "received_at"))
         revised = self._current.merge(batch, fresh.withColumn("fresh", F.lit(True)), _revise)
         self._totals.accumulate(batch, revised.select("movie_id", "raters", "stars", "events"))
 
@@ -83,7 +87,11 @@ class DailyGenreStats(StreamJob):
         self._movies = movies
         self._counted = EventTable(spark, f"{path}/events", VALID_EVENTS)
         self._days = KeyedTable(
-            spark, f"{path}/days", f"rated_on date, genre string, {_TOTALS}", ["rated_on", "genre"]
+            spark,
+            f"{path}/days",
+            f"rated_on date, genre string, {_TOTALS}",
+            ["rated_on", "genre"],
+            Layout("year(rated_on)"),
         )
 
     def process(self, batch: str, rows: DataFrame) -> None:
@@ -124,9 +132,12 @@ class TrendingMovies(StreamJob):
         self.length, self.window, self.slide = length, window, slide
         counts = f"window_start timestamp, movie_id bigint, {_TOTALS}"
         self._events = EventTable(spark, f"{path}/events", _RECEIVED_EVENTS)
-        self._counts = KeyedTable(spark, f"{path}/counts", counts, ["window_start", "movie_id"])
+        by_day = Layout(f"unix_seconds(window_start) div {DAY}")
+        self._counts = KeyedTable(
+            spark, f"{path}/counts", counts, ["window_start", "movie_id"], by_day
+        )
         self._lists = KeyedTable(
-            spark, f"{path}/lists", f"{counts}, position int", ["window_start"]
+            spark, f"{path}/lists", f"{counts}, position int", ["window_start"], by_day
         )
 
     def process(self, batch: str, rows: DataFrame) -> None:

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that anything that depends on the session's time zone fails.
@@ -67,10 +68,10 @@ def stop_before(monkeypatch):
     create_marker = batches.create_marker
     armed = []
 
-    def failing(spark, path):
+    def failing(spark, path, text):
         if armed and f"/{armed[0]}/_commits/" in path:
             raise Stopped(armed.pop())
-        create_marker(spark, path)
+        create_marker(spark, path, text)
 
     monkeypatch.setattr(batches, "create_marker", failing)
     return armed.append

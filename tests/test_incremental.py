@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from reeltally.jobs.incremental import CurrentRatings, IncrementalSilver, StoredCatalogue
-from reeltally.plans.updates import REFRESHED_SILVER_SQL
+from reeltally.plans.updates import REFRESHED_SILVER_SQL, silver_incremental_refresh
 from reeltally.sources.schemas import MOVIE_CHANGES, RATING_FEED, RATINGS
 from reeltally.sources.tables import Tables
 from tests.awkward import NEW_YEAR, awkward_rows, write_tables
@@ -60,6 +60,21 @@ def test_refresh_survives_stops_and_needs_no_export(spark, awkward_dir, tmp_path
         assert_matches_sql(silver.read(), REFRESHED_SILVER_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("table", ["events", "catalogue", "totals", "silver"])
+def test_a_stopped_refresh_resumes_under_other_names_with_a_longer_backlog(
+    spark, awkward_dir, tmp_path, stop_before, table
+):
+    rows, state = awkward_rows(), str(tmp_path / "state")
+    shorter = rows | {name: rows[name][::2] for name in ("rating_feed", "movie_changes")}
+    earlier = Tables(spark, write_tables(tmp_path / "earlier", shorter))
+    IncrementalSilver(spark, state).load(earlier.movies, earlier.ratings)
+    stop_before(table)
+    with pytest.raises(Stopped):
+        silver_incremental_refresh(spark, earlier.data_dir, state, batches=2)
+    resumed = silver_incremental_refresh(spark, awkward_dir, state, batches=1)
+    assert_matches_sql(resumed, REFRESHED_SILVER_SQL, awkward_dir)
+
+
 def test_refresh_from_the_command_line(spark, main, awkward_dir, tmp_path):
     common = ["refresh", "--data", awkward_dir, "--output", str(tmp_path)]
     main([*common, "--batch", "a", "--feed", f"{awkward_dir}/rating_feed.parquet"])

@@ -1,14 +1,18 @@
 """Tables that are updated batch by batch, and the scratch space."""
 
+import json
 import shutil
+from datetime import timedelta
 
 import pytest
 
+from reeltally.session import side_by_side
+from reeltally.sources import files
 from reeltally.sources.batches import in_batches
-from reeltally.sources.buckets import BUCKETS_SETTING
-from reeltally.sources.stored import EventTable, KeyedTable, LatestRowTable
-from reeltally.sources.workspace import materialize
-from tests.support import Stopped, assert_same_rows, final_plan, rows_of
+from reeltally.sources.stored import BUCKETS_SETTING, EventTable, KeyedTable, LatestRowTable
+from reeltally.sources.workspace import leaves_one_copy, materialize
+from tests.awkward import NEW_YEAR
+from tests.support import Stopped, assert_same_rows, copies, final_plan, rows_of, unreadable
 
 SCHEMA = "key int, value bigint"
 
@@ -83,38 +87,75 @@ def test_settling_versions_shuffles_the_stored_rows_once(spark, tmp_path, rows,
     assert final_plan(table.read()).count("ReadSchema: struct<key:int,value:bigint") == 2
 
 
-@pytest.mark.parametrize("kind", ["keyed", "latest"])
-def test_a_bucketed_table_is_joined_without_a_shuffle(spark, tmp_path, rows, settings, kind):
-    settings({BUCKETS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    path = str(tmp_path / "it's here")
-    if kind == "keyed":
-        table = KeyedTable(spark, path, SCHEMA, ["key"], max_updates=2)
-        update, expected = table.accumulate, 7
-    else:
-        table = LatestRowTable(spark, path, SCHEMA, ["key"], ["value"], max_updates=2)
-        update, expected = table.offer, 3
+def test_a_small_batch_leaves_other_buckets_unread(spark, table, tmp_path, rows, settings):
+    settings({BUCKETS_SETTING: "5"})
     table.create("a", rows(*((key, 1) for key in range(30))))
-    for value in (1, 2, 3):
-        update(f"b{value}", rows((0, value)))
-    # Spark drops the buckets from a scan whose rows it goes on to shuffle.
-    assert "Bucketed: true" in final_plan(table.read().join(rows((0, 0)), "key", "left_semi"))
-    assert_same_rows(table.read(), [(0, expected), *((key, 1) for key in range(1, 30))])
-    assert all(listed.isTemporary for listed in spark.catalog.listTables())
+    settings({BUCKETS_SETTING: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    wanted = table.lookup(spark.range(1).toDF("key"))
+    assert rows_of(wanted) == [(0, 1)] and "SortMergeJoin" not in final_plan(wanted)
+    (own,) = wanted.inputFiles()
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name not in own]
+    assert len(others) == 4
+    with unreadable(others):
+        for value in (1, 2, 3):
+            table.accumulate(f"b{value}", rows((0, value)))
+    assert table.superseded_folders()
+    assert_same_rows(table.read(), [(0, 7), *((key, 1) for key in range(1, 30))])
+
+
+def test_a_long_history_costs_a_batch_nothing(spark, table, tmp_path, rows, monkeypatch):
+    touched, resolve = [], files._resolve
+    monkeypatch.setattr(files, "_resolve", lambda *call: touched.append(call[1]) or resolve(*call))
+
+    def accesses(batch):
+        touched.clear()
+        KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"]).accumulate(batch, rows((1, 1)))
+        assert not any(path.endswith(("/table", "/_commits", "/_batches")) for path in touched)
+        return len(touched)
+
+    table.create("a", rows((1, 1)))
+    when_young = accesses("b")
+    markers = tmp_path / "table" / "_commits"
+    _, name, summary = json.loads((markers / "000000001.json").read_text())
+    for number in range(2, 10_000):
+        (markers / f"{number:09d}.json").write_text(json.dumps([f"empty.{number}", name, summary]))
+    assert accesses("c") <= when_young + 30
+    assert rows_of(table.read()) == [(1, 3)]
+
+
+def test_a_stopped_batch_may_be_overtaken(table, rows, stop_before):
+    stop_before("table")
+    with pytest.raises(Stopped):
+        table.accumulate("a", rows((1, 1)))
+    table.accumulate("b", rows((1, 2)))
+    assert not table.has("a")
+    assert rows_of(table.accumulate("a", rows((1, 1)))) == [(1, 3)]
 
 
 def test_events_are_stored_once(spark, tmp_path):
-    schema = "event_id bigint, note string"
+    schema = "event_id bigint, received_at timestamp"
     events = EventTable(spark, str(tmp_path), schema)
 
     def add(batch, *ids):
-        fresh = events.add(batch, spark.createDataFrame([(key, None) for key in ids], schema))
+        given = [(key, NEW_YEAR + timedelta(days=key // 4)) for key in ids]
+        fresh = events.add(batch, spark.createDataFrame(given, schema))
         return sorted(row.event_id for row in fresh.collect())
 
-    assert add("a", 1, 1, 5) == [1, 5]
-    assert add("b") == []
-    assert add("c", 1, 3, 9, 9) == [3, 9]
-    assert add("c", 1, 3, 9, 9) == [3, 9]
-    assert events.read().count() == 4
+    assert add("a", 5) == [5]
+    with unreadable(tmp_path.rglob("*.parquet")):
+        assert add("b", 1, 1) == [1]
+        assert add("empty") == []
+        assert add("c", 1, 3, 9, 9) == [3, 9]
+        events.compact()
+        assert add("c", 1, 3, 9, 9) == [3, 9]
+        assert add("d", 3) == []
+    assert (events.read().count(), len(events.read().inputFiles())) == (4, 3)
+
+
+def test_a_batch_with_other_rows_gets_another_name(spark):
+    logs = (spark.createDataFrame(ids, "bigint") for ids in ([1, 9], [1, 5, 9], [9, 1]))
+    first, grown, same = (in_batches(log, "value", 1)[0][0] for log in logs)
+    assert first == same != grown
 
 
 @pytest.mark.parametrize("ids", [[], [7] * 9, [-(2**63), 0, 2**63 - 1] * 2, list(range(90))])
@@ -128,3 +169,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(folder.removeprefix("file:") in file for file in files)
+
+
+def test_only_the_result_outlives_a_tidy_function(spark):
+    @leaves_one_copy
+    def doubled(rows):
+        first, second = side_by_side(spark, lambda: materialize(rows), lambda: materialize(rows))
+        return first.union(second)
+
+    given = materialize(spark.range(3))
+    before = copies(spark)
+    assert (doubled(given).count(), given.count()) == (6, 3)
+    assert len(copies(spark) - before) == 1

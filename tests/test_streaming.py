@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.times import utc_date
+from reeltally.functions.times import DAY, utc_date
 from reeltally.operators.catalogue import per_genre
 from reeltally.operators.ratings import valid_ratings
 from reeltally.operators.reports import best_per_genre
@@ -19,7 +19,7 @@ from reeltally.streaming.sessions import RatingSessions
 from reeltally.streaming.silver import GenreBoard, LiveSilver
 from reeltally.streaming.statistics import CurrentStats, DailyGenreStats, TrendingMovies
 from tests.awkward import NEW_YEAR, awkward_rows, write_rows
-from tests.support import assert_same_rows, movie_rows, rows_of
+from tests.support import assert_same_rows, movie_rows, rows_of, unreadable
 
 DELAY = "unix_seconds(received_at) - rated_ts"
 
@@ -147,10 +147,19 @@ def test_rating_sessions(spark, state, events, rough_ride):
     assert_same_rows(rough_ride(RatingSessions(spark, state), ["events", "sessions"]), expected)
 
 
-def test_a_late_event_joins_two_sessions(spark, state, deliver):
-    def at(*times):
-        return [(time, NEW_YEAR, "1", "7", "4", str(time)) for time in times]
+def at(*times):
+    return [(time, NEW_YEAR, "1", "7", "4", str(time)) for time in times]
+
+
+def test_a_late_event_leaves_other_days_unread(spark, state, deliver, tmp_path):
+    job = RatingSessions(spark, state)
+    deliver(job, at(*range(DAY, 4 * DAY, 1_700), 10 * DAY, 11 * DAY))
+    with unreadable(tmp_path.glob("state/*/*/part=1?_0/*.parquet")):
+        job.process("late", spark.createDataFrame(at(4 * DAY + 5, 20 * DAY), RATING_FEED))
+    assert_same_rows(job.read().select("rating_count"), [(154,), (1,), (1,), (1,)])
+
 
+def test_a_late_event_joins_two_sessions(spark, state, deliver):
     job = RatingSessions(spark, state)
     assert deliver(job, at(1_000, 4_600, 6_401)).count() == 3
     assert deliver(job, []).count() == 3
