@@ -1,12 +1,16 @@
 """Pairs of movies that were rated by largely the same people."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.co_occurrence import partial_co_occurrences
+from reeltally.operators.co_occurrence import Pairs, co_occurrences
 from reeltally.operators.ratings import rated_pairs
-from reeltally.sources.workspace import materialize
+from reeltally.sources.workspace import leaves_one_copy, materialize
 
+_AGREEING_BANDS = 2
 _USERS_PER_BAND = 3
 _USERS_PER_SLICE = 50_000
 
@@ -30,51 +34,55 @@ def _signatures(audience: DataFrame, sizes: DataFrame, bands: int) -> DataFrame:
     return (
         audience.join(sizes, "movie_id")
         .repartition("movie_id", slice_no)
-        .groupBy("movie_id")
+        .groupBy("movie_id", "size")
         .agg(F.expr(f"array({', '.join(map(_band_key, range(bands)))}) AS buckets"))
     )
 
 
-def _bucket_mates(signatures: DataFrame, bands: int) -> DataFrame:
-    """(movie_a, movie_b) of the movies that meet in any bucket, once and in ascending order."""
-    entries = signatures.select(F.explode("buckets").alias("group_id"), "movie_id")
-    buckets = entries.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    shared = buckets.where("group_size > 1")
-    members = entries.join(materialize(shared), "group_id").withColumns(
-        {"group_count": F.lit(bands), "needed": F.lit(1)}
-    )
-    pairs = partial_co_occurrences(members).where("movie_id < other_movie_id")
-    return pairs.selectExpr("movie_id AS movie_a", "other_movie_id AS movie_b").distinct()
+def _can_overlap(pairs: Pairs | DataFrame, min_overlap: float) -> np.ndarray | Column:
+    """Whether the first movie has the smaller audience, and yet one large enough."""
+    size, other = pairs.weight, pairs.other_weight
+    is_smaller = (size < other) | ((size == other) & (pairs.movie_id < pairs.other_movie_id))
+    return is_smaller & (size >= other * min_overlap)
+
 
+def _candidates(signatures: DataFrame, bands: int, min_overlap: float) -> DataFrame:
+    """The pairs of fitting sizes that meet in several buckets; no other leaves its task."""
+    entries = signatures.selectExpr("explode(buckets) AS group_id", "movie_id", "size AS weight")
+    shared = materialize(entries.groupBy("group_id").count().where("count > 1"))
+    members = entries.join(shared, "group_id").withColumn("group_count", F.lit(bands))
+    fits = partial(_can_overlap, min_overlap=min_overlap)
+    pairs = co_occurrences(members, _AGREEING_BANDS, fits)
+    return pairs.where(fits(pairs)).drop("together")
 
+
+@leaves_one_copy
 def shared_audiences(
-    valid: DataFrame, min_overlap: float = 0.5, min_users: int = 10, bands: int = 32
+    valid: DataFrame, min_overlap: float = 0.5, min_users: int = 10, bands: int = 48
 ) -> DataFrame:
     """Movie pairs whose shared users are at least ``min_overlap`` of the users of either.
 
     MinHash bands propose the pairs and an exact count confirms them, so no reported pair is
-    wrong. A pair with overlap j is found with a probability of about ``1 - (1 - j**3) ** bands``:
-    by default 96 to 99% at 0.5 and over 99.8% from 0.6 on. Raise ``bands`` for a lower overlap.
+    wrong. At an overlap of j a band agrees with a probability of about ``j**3``, and two must: by
+    default that finds 96 to 99% of the pairs at 0.5 and over 99.8% from 0.6 on. Raise ``bands``
+    for a lower overlap.
     """
     audience = materialize(rated_pairs(valid))
     sizes = audience.groupBy("movie_id").agg(F.count("*").alias("size"))
     sizes = materialize(sizes.where(F.col("size") >= min_users))
-    candidates = materialize(
-        _bucket_mates(materialize(_signatures(audience, sizes, bands)), bands)
-        .join(sizes.toDF("movie_a", "size_a"), "movie_a")
-        .join(sizes.toDF("movie_b", "size_b"), "movie_b")
-        .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * min_overlap)
-    )
-    # Every user of either movie is listed under the pair; the shared ones are listed twice.
+    signatures = materialize(_signatures(audience, sizes, bands))
+    candidates = materialize(_candidates(signatures, bands, min_overlap))
+    # Only the smaller audience is listed under a pair; its users are looked up in the larger.
     return (
-        candidates.withColumn("movie_id", F.explode(F.array("movie_a", "movie_b")))
-        .join(audience, "movie_id")
-        .groupBy("movie_a", "movie_b", "user_id")
-        .agg((F.count("*") == 2).alias("is_shared"))
-        .groupBy("movie_a", "movie_b")
-        .agg(
-            F.expr("count_if(is_shared) AS shared_users"),
-            F.expr("count_if(is_shared) / count(*) AS overlap"),
+        candidates.join(audience, "movie_id")
+        .join(audience.toDF("user_id", "other_movie_id"), ["user_id", "other_movie_id"])
+        .groupBy(candidates.columns)
+        .agg(F.count("*").alias("shared_users"))
+        .selectExpr(
+            "least(movie_id, other_movie_id) AS movie_a",
+            "greatest(movie_id, other_movie_id) AS movie_b",
+            "shared_users",
+            "shared_users / (weight + other_weight - shared_users) AS overlap",
         )
         .where(F.col("overlap") >= min_overlap)
     )

@@ -1,10 +1,14 @@
 """Counting the groups that two movies share, without a row per group and pair.
 
-A group's movies are packed into baskets of bounded size. Each movie receives the baskets of its
-groups and counts them inside the task, and only counts that can matter leave it. The work is
-divided by movie, not by group, so a large group is spread over all tasks.
+This is a sparse matrix product in tiles. The movies are dealt into blocks, their possible partners
+into stripes, and a tile gets each group's movies in its stripe once, however many of the block's
+movies are in that group. Counting happens inside the task, and only pairs that matter leave it.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple, Self
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,67 +17,126 @@ from pyspark.sql import functions as F
 from reeltally.session import task_count
 from reeltally.sources.workspace import materialize, measure
 
-BASKET_SIZE = 1_024
-
-# A movie in more groups than this is counted in several slices.
+# A movie in more groups than this is counted in several slices, which are then added up.
 GROUPS_PER_SLICE = 50_000
 
-_BASKET_ENTRIES_PER_TASK = 20_000_000
+# About the most movies of one group in a block or stripe.
+BASKET_SIZE = 50_000
+
+_ENTRIES_PER_TILE = 10_000_000
+_ENTRIES_AT_ONCE = 1 << 18
+
+
+class Pairs(NamedTuple):
+    """Two movies, their weights, and how many groups they share; sorted by both movies."""
+
+    movie_id: np.ndarray
+    other_movie_id: np.ndarray
+    weight: np.ndarray
+    other_weight: np.ndarray
+    together: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Self:
+        """Some of the pairs."""
+        return self._make(column[chosen] for column in self)
+
+
+# From complete counts to the indices of the pairs that are still of interest.
+Sieve = Callable[[Pairs], np.ndarray]
+
 
+class _Side:
+    """The memberships on one side of a tile, with its groups and its movies numbered from 0."""
 
-def _count_baskets(deliveries: DataFrame) -> DataFrame:
-    """Per ``movie_id``, how many of its baskets hold each other movie, where that is ``needed``.
+    def __init__(self, baskets: pa.ListArray):
+        ids, weights, counts = (field.to_numpy() for field in baskets.flatten().flatten())
+        self.ids, first, self.movie = np.unique(ids, return_index=True, return_inverse=True)
+        self.weights, self.is_sliced = weights[first], counts[first] > 1
+        self.sizes = baskets.value_lengths().to_numpy().astype(np.int64)
+        self.group = np.repeat(np.arange(len(baskets)), self.sizes)
+        self._ends = self.sizes.cumsum()
 
-    Rows must be sorted by movie. The first and last movie of an Arrow batch may go on in another
-    batch, so all their counts are passed on.
+    def movies_of(self, groups: np.ndarray) -> np.ndarray:
+        """The movies of all these groups, end to end."""
+        sizes = self.sizes[groups]
+        shifts = np.repeat(self._ends[groups] - sizes.cumsum(), sizes)
+        return self.movie[np.arange(len(shifts)) + shifts]
+
+
+def _count_tile(tile: pa.Table, min_shared: int, sieve: Sieve) -> Iterator[Pairs]:
+    """The pairs of a tile with one row (own, others) per group.
+
+    A pair with enough shared groups shares one besides the movie's ``min_shared - 1`` largest. So
+    only its smaller groups are read through, and the partners met there are looked up in the rest.
     """
+    own, others = (_Side(tile[name].combine_chunks()) for name in ("own", "others"))
+    width = len(others.ids)
+    memberships = np.sort(others.group * width + others.movie)
+    order = np.lexsort((-others.sizes[own.group], own.movie))
+    movie, group = own.movie[order], own.group[order]
+    rank = np.arange(len(movie)) - movie.searchsorted(movie)
+    is_spared = (rank < min_shared - 1) & ~own.is_sliced[movie]
+    spared = np.full((min_shared - 1, len(own.ids)), -1)
+    spared[rank[is_spared], movie[is_spared]] = group[is_spared]
+    movie, group = movie[~is_spared], group[~is_spared]
+
+    sizes = others.sizes[group]
+    chunk = (sizes.cumsum() - sizes)[movie.searchsorted(movie)] // _ENTRIES_AT_ONCE
+    for start, end in pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)), len(movie)]):
+        rows = np.repeat(movie[start:end] * width, sizes[start:end])
+        cells, together = np.unique(rows + others.movies_of(group[start:end]), return_counts=True)
+        a, b = np.divmod(cells, width)
+        for large_group in spared:
+            wanted = large_group[a] * width + b
+            together += memberships.take(memberships.searchsorted(wanted), mode="clip") == wanted
+        pairs = Pairs(own.ids[a], others.ids[b], own.weights[a], others.weights[b], together)
+        differ = pairs.movie_id != pairs.other_movie_id
+        yield pairs.take(differ & own.is_sliced[a])
+        complete = pairs.take(differ & ~own.is_sliced[a] & (together >= min_shared))
+        yield complete.take(sieve(complete))
 
-    # Defined in here so that it travels by value and executors need not install this package.
-    def count(batches):
-        for batch in batches:
-            movie_ids, first_rows, movie_of_row = np.unique(
-                batch["movie_id"].to_numpy(), return_index=True, return_inverse=True
-            )
-            needed = batch["needed"].to_numpy()[first_rows]
-            needed[[0, -1]] = 1
-            others = batch["basket"].flatten().dictionary_encode()
-            width = len(others.dictionary)
-            cells = np.repeat(movie_of_row * width, batch["basket"].value_lengths().to_numpy())
-            cells, counts = np.unique(cells + others.indices.to_numpy(), return_counts=True)
-            kept = counts >= needed[cells // width]
-            movie, other = np.divmod(cells[kept], width)
-            yield pa.record_batch(
-                [movie_ids[movie], others.dictionary.take(other), counts[kept]],
-                names=["movie_id", "other_movie_id", "together"],
-            )
-
-    return deliveries.select("movie_id", "needed", "basket").mapInArrow(
-        count, "movie_id bigint, other_movie_id bigint, together bigint"
-    )
 
+def _grid(sizes: DataFrame, spared: int) -> tuple[int, int]:
+    """How many blocks and stripes keep both the baskets and the work of a tile bounded."""
+    largest = [row.size for row in sizes.orderBy(F.desc("size")).take(spared + 1)] or [0]
+    entries = F.sum(F.col("size").cast("double") * F.least("size", F.lit(largest[-1])))
+    work = int(measure(sizes, entries=entries)["entries"] or 0)
+    stripes = largest[0] // BASKET_SIZE + 1
+    return max(task_count(sizes.sparkSession, work, _ENTRIES_PER_TILE) // stripes, stripes), stripes
 
-def partial_co_occurrences(members: DataFrame) -> DataFrame:
-    """(movie_id, other_movie_id, together); a pair's rows add up to the groups that it shares.
 
-    ``members`` holds each (group_id, movie_id) once. It also gives an upper bound on the
-    ``group_size``, the movie's ``group_count``, and how many shared groups are ``needed`` for a
-    partner to be of interest to the movie. Pairs with fewer may be left out.
+def co_occurrences(members: DataFrame, min_shared: int, sieve: Sieve) -> DataFrame:
+    """The :class:`Pairs` of different movies that share at least ``min_shared`` groups.
+
+    ``members`` holds each (group_id, movie_id) once, with the movie's ``group_count`` and a whole
+    ``weight`` for the sieve. The sieve sees some of a movie's pairs at a time, and what it rejects
+    may be left out.
     """
-    slices = F.ceil(F.col("group_count") / GROUPS_PER_SLICE)
-    # A slice sees only part of a count, so it cannot rule any out.
-    members = materialize(members).withColumn(
-        "needed", F.when(slices > 1, 1).otherwise(F.col("needed"))
-    )
-    basket_count = F.ceil(F.col("group_size") / BASKET_SIZE)
-    baskets = members.groupBy(
-        "group_id", F.pmod(F.xxhash64("movie_id"), basket_count).alias("basket_no")
-    ).agg(F.collect_list("movie_id").alias("basket"))
-    work = measure(members, entries=F.sum("group_size"))["entries"] or 0
-    tasks = task_count(members.sparkSession, work, _BASKET_ENTRIES_PER_TASK)
-    deliveries = (
-        members.withColumn("basket_no", F.explode(F.sequence(F.lit(0), basket_count - 1)))
-        .join(baskets.hint("merge"), ["group_id", "basket_no"])
-        .repartition(tasks, "movie_id", F.pmod(F.xxhash64("group_id"), slices))
-        .sortWithinPartitions("movie_id")
+    slices = F.ceil(F.col("group_count") / GROUPS_PER_SLICE).alias("slices")
+    members = materialize(members.select("group_id", "movie_id", "weight", slices))
+    sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("size")))
+    blocks, stripes = _grid(sizes, min_shared - 1)
+
+    basket = F.collect_list(F.struct("movie_id", "weight", "slices"))
+    block = F.pmod(F.xxhash64("movie_id", F.pmod(F.xxhash64("group_id"), "slices")), blocks)
+    stripe = F.pmod(F.xxhash64("movie_id"), stripes)
+    own = members.groupBy("group_id", block.alias("block")).agg(basket.alias("own"))
+    others = members.groupBy("group_id", stripe.alias("stripe")).agg(basket.alias("others"))
+    # Baskets meet through the list of a group's tiles, so that no task copies a whole large group.
+    own, others = materialize(own), materialize(others)
+    tiles = own.drop("own").join(others.drop("others"), "group_id")
+    deliveries = tiles.join(own, ["group_id", "block"]).join(others, ["group_id", "stripe"])
+
+    def count(tile: pa.Table) -> pa.Table:
+        nothing = np.zeros((len(Pairs._fields), 0), np.int64)
+        columns = np.hstack([nothing, *_count_tile(tile, min_shared, sieve)])
+        return pa.table(list(columns), names=Pairs._fields)
+
+    return (
+        deliveries.repartition(blocks * stripes, "block", "stripe")
+        .groupBy("block", "stripe")
+        .applyInArrow(count, ", ".join(f"{name} bigint" for name in Pairs._fields))
+        .groupBy(*Pairs._fields[:-1])
+        .agg(F.sum("together").alias("together"))
+        .where(F.col("together") >= min_shared)
     )
-    return _count_baskets(deliveries).where("movie_id <> other_movie_id")

@@ -1,106 +1,73 @@
 """Each movie's nearest neighbours by shared fans, exact and with every user counted.
 
-Shared fans are counted in two parts. Ordinary users go through
-:mod:`reeltally.operators.co_occurrence`. Hubs are the few users who like so much that even that
-would be too costly: each is one bit in a mask per movie, and the hubs that two movies share are
-the bits set in both masks.
+Movies with the very same fans are *twins*, and only the first of them is searched. The long tail
+that just a few heavy users like thus shrinks to a handful of movies.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.co_occurrence import partial_co_occurrences
+from reeltally.operators.co_occurrence import Pairs, co_occurrences
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import liked_pairs
-from reeltally.sources.workspace import materialize
-
-_MASK_BITS = 63
+from reeltally.operators.skew import salted_lookup
+from reeltally.sources.workspace import leaves_one_copy, materialize
 
 
-def _closest_first(shared: str | Column) -> list[Column]:
-    # For one movie this orders like the similarity. It is a single division of whole numbers, so
-    # mathematically equal similarities come out exactly equal.
-    return [(F.pow(shared, 2) / F.col("other_fans")).desc(), F.col("other_movie_id")]
-
+def _closest(pairs: Pairs, length: int) -> np.ndarray:
+    order = np.lexsort((-(pairs.together**2.0) / pairs.other_weight, pairs.movie_id))
+    return order[np.arange(len(order)) - pairs.movie_id.searchsorted(pairs.movie_id) < length]
 
-def _hub_candidates(movies: DataFrame, length: int, min_shared: int) -> DataFrame:
-    """The pairs that could make a list through hubs alone.
 
-    Movies with the same mask have the same best partners, and among partners with the same mask
-    only those with the fewest fans can win. So masks are compared, not movies. Every list has
-    one spare place, since a movie may find itself.
-    """
-    eligible = movies.where(F.bit_count("hubs") >= min_shared)
-    hub = F.explode(F.expr(f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(hubs, bit) = 1)"))
-    partners = (
-        top_per_group(eligible, ["hubs"], ["fans", "movie_id"], length + 1)
-        .select(hub, "movie_id", "fans", "hubs")
-        .toDF("hub", "other_movie_id", "other_fans", "other_hubs")
-    )
-    common = F.bit_count(F.expr("hubs & other_hubs"))
-    matches = (
-        eligible.select("hubs")
-        .distinct()
-        .withColumn("hub", hub)
-        .join(partners, "hub")
-        # Two masks meet under every hub they share; only the first one counts.
-        .where("(hubs & other_hubs & (shiftleft(1L, hub) - 1)) = 0")
-        .where(common >= min_shared)
-    )
-    best = materialize(top_per_group(matches, ["hubs"], _closest_first(common), length + 1))
-    return eligible.join(best, "hubs").selectExpr("movie_id", "other_movie_id", "0L AS together")
-
-
-def similar_movies(
-    valid: DataFrame, length: int = 10, min_shared: int = 3, hub_likes: int = 8_192
-) -> DataFrame:
+@leaves_one_copy
+def similar_movies(valid: DataFrame, length: int = 10, min_shared: int = 3) -> DataFrame:
     """Each movie's ``length`` closest others by the cosine of their sets of fans.
 
-    A pair needs ``min_shared`` shared fans. The 63 most active users are treated as hubs if they
-    have more than ``hub_likes`` likes; that changes the cost but never the result.
+    A pair needs ``min_shared`` shared fans. Equal similarities go to the lower id.
     """
     likes = materialize(liked_pairs(valid))
-    activity = likes.groupBy("user_id").agg(F.count("*").alias("likes"))
-    users = materialize(activity.where("likes > 1"))
-    most_active = users.where(F.col("likes") > hub_likes).orderBy(F.desc("likes"), "user_id")
-    hub_ids = [hub.user_id for hub in most_active.take(_MASK_BITS)]
-    hub_no = F.array_position(F.lit(hub_ids).cast("array<bigint>"), F.col("user_id"))
+    # A 128-bit digest of the set of fans.
+    fan_set = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "user_id")) for half in (0, 1)))
     movies = materialize(
-        likes.withColumn("hub_no", hub_no.cast("int"))
-        .groupBy("movie_id")
-        .agg(
-            F.expr("count(*) AS fans"),
-            F.expr("bit_or(if(hub_no > 0, shiftleft(1L, hub_no - 1), 0)) AS hubs"),
-        )
+        likes.groupBy("movie_id")
+        .agg(F.count("*").alias("fans"), fan_set.alias("fan_set"))
         .where(F.col("fans") >= min_shared)
     )
-    counts = partial_co_occurrences(
-        likes.where(hub_no == 0)
-        .join(users, "user_id")
-        .join(movies, "movie_id")
-        .selectExpr(
-            "user_id AS group_id",
-            "likes AS group_size",
-            "movie_id",
-            "fans AS group_count",
-            f"{min_shared:d} - bit_count(hubs) AS needed",
-        )
+    # Later twins lose every tie. There is one spare, since a movie cannot list itself.
+    listable = materialize(top_per_group(movies, ["fan_set"], ["movie_id"], length + 1))
+    searched = listable.where("position = 1").drop("position")
+    members = (
+        salted_lookup(likes, searched.drop("fan_set"), "movie_id", "fans", "user_id")
+        .where("fans IS NOT NULL")
+        .selectExpr("user_id AS group_id", "movie_id", "fans AS group_count", "fans AS weight")
+    )
+    pairs = materialize(co_occurrences(members, min_shared, partial(_closest, length=length)))
+
+    # For one movie this orders like the similarity. It is a single division of whole numbers, so
+    # mathematically equal similarities come out exactly equal.
+    closest_first = [F.expr("pow(together, 2) / other_weight").desc(), F.col("other_movie_id")]
+    itself = searched.select("movie_id", "movie_id", "fans", "fans", "fans")
+    close = materialize(
+        top_per_group(pairs, ["movie_id"], closest_first, length).drop("position").union(itself)
+    )
+    twins = listable.groupBy("fan_set").agg(
+        F.min("movie_id").alias("other_movie_id"), F.collect_list("movie_id").alias("twins")
     )
-    if len(hub_ids) >= min_shared:
-        counts = counts.unionByName(_hub_candidates(movies, length, min_shared))
-    pairs = (
-        counts.where("movie_id <> other_movie_id")
-        .groupBy("movie_id", "other_movie_id")
-        .agg(F.sum("together").alias("ordinary"))
-        .join(movies.toDF("other_movie_id", "other_fans", "other_hubs"), "other_movie_id")
-        .join(movies, "movie_id")
-        .withColumn("shared_fans", F.expr("ordinary + bit_count(hubs & other_hubs)"))
-        .where(F.col("shared_fans") >= min_shared)
+    candidates = (
+        close.join(twins.drop("fan_set"), "other_movie_id")
+        .withColumn("other_movie_id", F.explode("twins"))
+        .join(searched, "movie_id")
     )
-    return top_per_group(pairs, ["movie_id"], _closest_first("shared_fans"), length).selectExpr(
+    lists = top_per_group(candidates, ["fan_set"], closest_first, length + 1)
+    lists = materialize(lists.select("fan_set", "other_movie_id", "other_weight", "together"))
+    others = movies.join(lists, "fan_set").where("movie_id <> other_movie_id")
+    return top_per_group(others, ["movie_id"], closest_first, length).selectExpr(
         "movie_id",
         "position",
         "other_movie_id",
-        "shared_fans",
-        "shared_fans / sqrt(double(fans) * other_fans) AS similarity",
+        "together AS shared_fans",
+        "together / sqrt(double(fans) * other_weight) AS similarity",
     )

@@ -8,8 +8,8 @@ import pytest
 from reeltally.operators import audiences
 from reeltally.operators.sketches import audience_between
 from reeltally.plans import estimates
-from reeltally.plans.definitions import moment, statement
-from tests.support import duckdb_result, rows_of, shared_tables, valid_rows
+from reeltally.plans.definitions import moment
+from tests.support import exact_rows, rows_of, shared_tables, valid_rows
 
 RATED_YEAR = f"year({moment('ts')})"
 
@@ -19,10 +19,6 @@ def data_dir(request, awkward_dir):
     return awkward_dir if request.param == "awkward" else shared_tables(request.param)
 
 
-def _exact(query, data_dir):
-    return duckdb_result(statement(query), data_dir)[1]
-
-
 def test_audience_sizes(spark, data_dir, tmp_path):
     rated = f"(SELECT *, {RATED_YEAR} AS y FROM valid_ratings JOIN movie_genres USING (movie_id))"
     counts = "count(*), count(DISTINCT user_id)"
@@ -32,7 +28,7 @@ def test_audience_sizes(spark, data_dir, tmp_path):
         (yearly, f"SELECT genre, y, {counts} FROM {rated} GROUP BY genre, ROLLUP (y)"),
         (span, f"SELECT genre, {counts} FROM {rated} WHERE y BETWEEN 2018 AND 2020 GROUP BY genre"),
     ):
-        exact = {row[:-1]: row[-1] for row in _exact(query, data_dir)}
+        exact = {row[:-1]: row[-1] for row in exact_rows(query, data_dir)}
         assert {row[:-1]: row[-1] for row in rows_of(table)} == pytest.approx(exact, rel=0.04)
 
 
@@ -41,7 +37,7 @@ def test_mean_quantiles(spark, data_dir):
         SELECT genre, list(mean) FROM movie_genres
         JOIN (SELECT movie_id, avg(stars) AS mean FROM valid_ratings GROUP BY 1) USING (movie_id)
         GROUP BY genre"""
-    means = dict(_exact(query, data_dir))
+    means = dict(exact_rows(query, data_dir))
     rows = rows_of(estimates.approx_mean_quantiles(spark, data_dir))
     assert len(rows) == 6 * len(means)
     for genre, pct, count, estimate in rows:
@@ -57,7 +53,7 @@ def test_most_rated(spark, size):
         FROM valid_ratings GROUP BY y, movie_id"""
     reported = rows_of(estimates.approx_most_rated(spark, shared_tables(size)))
     found = {row[:2]: row[2:] for row in reported}
-    for year, movie, count, total in _exact(query, shared_tables(size)):
+    for year, movie, count, total in exact_rows(query, shared_tables(size)):
         if (year, movie) in found:
             estimate, year_total = found.pop((year, movie))
             assert year_total == total
@@ -86,3 +82,20 @@ def test_shared_audiences_are_exact_and_nearly_complete(spark, monkeypatch):
     assert len(exact) > 80
     assert set(found) <= exact and len(found) == len(set(found))
     assert len(found) >= 0.9 * len(exact)
+
+
+def test_shared_audiences_of_the_shared_tables(spark):
+    query = """
+        WITH pairs AS (
+            SELECT *, count(*) OVER (PARTITION BY movie_id) AS n
+            FROM (SELECT DISTINCT user_id, movie_id FROM valid_ratings) QUALIFY n >= 10)
+        SELECT a.movie_id, b.movie_id, count(*), count(*) / (a.n + b.n - count(*)) AS share
+        FROM pairs a JOIN pairs b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+        GROUP BY a.movie_id, b.movie_id, a.n, b.n HAVING share >= 0.5"""
+    exact = set(exact_rows(query, shared_tables("sf0.1")))
+    result = estimates.approx_shared_audiences(spark, shared_tables("sf0.1"))
+    assert result.schema.simpleString() == (
+        "struct<movie_a:bigint,movie_b:bigint,shared_users:bigint,overlap:double>"
+    )
+    found = rows_of(result)
+    assert len(found) == len(exact.intersection(found)) >= 0.9 * len(exact) > 100

@@ -10,8 +10,14 @@ import pytest
 from reeltally.operators import bipartite, co_occurrence, components, similarity
 from reeltally.operators.components import connected_components
 from reeltally.operators.network import rating_islands
-from reeltally.plans.network import MOVIE_CENTRALITY_SQL, movie_centrality
-from tests.support import assert_matches_sql, assert_same_rows, valid_rows
+from reeltally.plans.network import MOVIE_CENTRALITY_SQL, movie_centrality, rating_graph_components
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    exact_rows,
+    shared_tables,
+    valid_rows,
+)
 
 
 def _components_by_hand(links):
@@ -40,18 +46,28 @@ def test_components_when_no_task_sees_much(spark, settings):
     assert_same_rows(connected_components(table, edges_at_once=50), expected)
 
 
-def test_islands(spark):
-    rng = random.Random(7)
-    pairs = [(rng.randrange(150), rng.randrange(-20, 130)) for _ in range(190)] * 2
+def _islands_by_hand(pairs):
     rated = defaultdict(set)
     for user, movie in pairs:
         rated[user].add(movie)
-    expected = [
-        (movie, min(group), len(group), sum(movies <= group for movies in rated.values()))
-        for group in _components_by_hand(rated.values())
-        for movie in group
-    ]
-    assert_same_rows(rating_islands(valid_rows(spark, pairs)), expected)
+    for group in _components_by_hand(rated.values()):
+        users = sum(movies <= group for movies in rated.values())
+        yield from ((movie, min(group), len(group), users) for movie in group)
+
+
+def test_islands(spark):
+    rng = random.Random(7)
+    pairs = [(rng.randrange(150), rng.randrange(-20, 130)) for _ in range(190)] * 2
+    assert_same_rows(rating_islands(valid_rows(spark, pairs)), list(_islands_by_hand(pairs)))
+
+
+def test_islands_of_the_shared_tables(spark):
+    data_dir = shared_tables("sf0.001")
+    found = rating_graph_components(spark, data_dir)
+    names = ("movie_id", "component_id", "movie_count", "user_count")
+    assert found.dtypes == [(name, "bigint") for name in names]
+    pairs = exact_rows("SELECT user_id, movie_id FROM valid_ratings", data_dir)
+    assert_same_rows(found, list(_islands_by_hand(pairs)))
 
 
 def _neighbours_by_hand(likes, length):
@@ -69,17 +85,21 @@ def _neighbours_by_hand(likes, length):
             yield movie, position, other, count, count / math.sqrt(len(own) * len(fans[other]))
 
 
-@pytest.mark.parametrize("hub_likes", [1_000, 119, 40, 1], ids=["none", "two", "six", "too many"])
-def test_neighbours_do_not_depend_on_who_is_a_hub(spark, settings, monkeypatch, hub_likes):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "150"})
-    monkeypatch.setattr(co_occurrence, "BASKET_SIZE", 32)
-    monkeypatch.setattr(co_occurrence, "GROUPS_PER_SLICE", 25)
+@pytest.mark.parametrize(
+    ("heavy", "basket_size", "groups_per_slice"),
+    [([], 32, 25), ([120] * 4, 999, 999), ([120, 120, 99, 70, 50, 45], 32, 25), ([60] * 70, 32, 40)],
+    ids=["none", "twins", "six", "seventy"],
+)
+def test_neighbours_with_heavy_users(spark, monkeypatch, heavy, basket_size, groups_per_slice):
+    monkeypatch.setattr(co_occurrence, "BASKET_SIZE", basket_size)
+    monkeypatch.setattr(co_occurrence, "GROUPS_PER_SLICE", groups_per_slice)
+    monkeypatch.setattr(co_occurrence, "_ENTRIES_AT_ONCE", 300)
     rng = random.Random(8)
-    heavy = {-1: 120, -2: 120, -3: 100, -4: 70, -5: 50, -6: 45}
-    likes = [(user, movie) for user in heavy for movie in rng.sample(range(120), heavy[user])]
+    samples = [rng.sample(range(120), size) for size in heavy]
+    likes = [(~user, movie) for user, movies in enumerate(samples) for movie in movies]
     likes += [(user, int(80 * rng.random() ** 3)) for user in range(100) for _ in range(5)]
     dislikes = [(user, 119, 3.5) for user in range(100)]
-    actual = similarity.similar_movies(valid_rows(spark, likes + dislikes), 4, hub_likes=hub_likes)
+    actual = similarity.similar_movies(valid_rows(spark, likes + dislikes), 4)
     assert_same_rows(actual, list(_neighbours_by_hand(likes, 4)))
 
 
