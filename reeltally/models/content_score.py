@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +40,9 @@ class ContentScoreModel:
 
     @classmethod
     def fit(
-        cls, movies: DataFrame, valid: DataFrame, vocabulary: int = 512, penalty: float = 10.0
+        cls, movies: DataFrame, valid: DataFrame, buckets: int = 1 << 18, penalty: float = 10.0
     ) -> "ContentScoreModel":
-        """Learn one weight for each of the ``vocabulary`` most common traits."""
+        """Learn from every trait, however rare; traits are hashed to ``buckets`` weights."""
         examples = materialize(
             with_mean(rating_totals(valid, "movie_id"))
             .join(typed_catalogue(movies), "movie_id")
@@ -60,14 +60,15 @@ class ContentScoreModel:
         )
         if not seen["spread"]:
             return cls(seen["mean"] or MID_SCALE, None)
-        uses = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-        common = [row.trait for row in uses.orderBy(F.desc("count"), "trait").take(vocabulary)]
-        traits = CountVectorizerModel.from_vocabulary(common, "traits", "features", binary=True)
+        traits = HashingTF(
+            numFeatures=buckets, binary=True, inputCol="traits", outputCol="features"
+        )
         regression = LinearRegression(
             weightCol="weight",
             regParam=penalty / seen["weight"],
             standardization=False,
-            solver="normal",
+            solver="l-bfgs",
+            tol=1e-5,
         )
         return cls(seen["mean"], Pipeline(stages=[traits, regression]).fit(examples))
 

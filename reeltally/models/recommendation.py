@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.genres import genre_set
@@ -52,30 +52,43 @@ def _popularity_charts(movies: DataFrame, pairs: DataFrame) -> DataFrame:
             F.explode(F.array_append(labels, _OVERALL)).alias("genre"),
             "movie_id",
             F.zeroifnull("count").alias("raters"),
-            F.greatest(F.array_size(labels), F.lit(1)).alias("labels"),
+            labels.alias("labels"),
         )
     )
     return with_row_number(entries, "rank", ["genre"], [F.desc("raters"), "movie_id"])
 
 
-def _tastes(movies: DataFrame, pairs: DataFrame, min_movies: int, genres: int) -> DataFrame:
-    """The charts to draw from for each regular user, and the user's lift over others for each."""
-    users = materialize(regular_users(pairs, min_movies))
-    counts = materialize(genre_counts(pairs, users, movies))
-    all_movies = users.select(F.sum("movie_count")).scalar()
-    usual = counts.groupBy("genre").agg(F.sum("genre_count").alias("usual"))
-    expected = F.col("movie_count") * (F.col("usual") / all_movies)
-    # One more on both sides keeps a single movie with a rare label from looking like a passion.
-    lifts = counts.join(materialize(usual), "genre").select(
-        "user_id",
-        "genre",
-        F.col("genre_count").alias("max_seen"),
-        ((F.col("genre_count") + 1) / (expected + 1)).alias("lift"),
-    )
-    strongest = [F.desc("lift"), "genre"]
-    favoured = top_per_group(lifts.where("lift > 1"), ["user_id"], strongest, genres)
-    overall = users.select("user_id", F.lit(_OVERALL), "movie_count", F.lit(1.0))
-    return materialize(favoured.drop("position").union(overall))
+class _Tastes:
+    """How many times more often than usual each regular user rates each genre: their *lift*."""
+
+    def __init__(self, movies: DataFrame, pairs: DataFrame, min_movies: int):
+        self._users = materialize(regular_users(pairs, min_movies))
+        self._counts = materialize(genre_counts(pairs, self._users, movies))
+        all_movies = self._users.select(F.sum("movie_count")).scalar()
+        totals = self._counts.groupBy("genre").agg(F.sum("genre_count").alias("usual"))
+        self._usual = materialize(totals.withColumn("usual", F.col("usual") / all_movies))
+
+    def charts_to_draw_from(self) -> DataFrame:
+        """(user_id, genre, movie_count, max_seen): the overall chart and each favoured genre's."""
+        favoured = self._counts.join(self._usual, "genre").where(self._lift() > 1)
+        overall = self._users.select("user_id", F.lit(_OVERALL), "movie_count", "movie_count")
+        columns = "user_id", "genre", "movie_count", "genre_count AS max_seen"
+        return materialize(favoured.selectExpr(*columns).union(overall))
+
+    def with_mean_lift(self, candidates: DataFrame) -> DataFrame:
+        """Each (user_id, movie_id, raters) once, with the ``mean_lift`` of the movie's labels."""
+        return (
+            candidates.withColumn("genre", F.explode_outer("labels"))
+            .join(self._usual, "genre", "left")
+            .join(self._counts.drop("movie_count"), ["user_id", "genre"], "left")
+            .groupBy("user_id", "movie_id", "raters")
+            .agg(F.avg(self._lift()).alias("mean_lift"))
+        )
+
+    @staticmethod
+    def _lift() -> Column:
+        # One more on both sides keeps a single movie with a rare label from looking like a passion.
+        return F.expr("(zeroifnull(genre_count) + 1) / (movie_count * zeroifnull(usual) + 1)")
 
 
 def recommend(
@@ -83,33 +96,27 @@ def recommend(
     valid: DataFrame,
     length: int = 10,
     min_movies: int = 10,
-    genres: int = 3,
     taste_weight: float = 2.0,
 ) -> Recommendations:
     """Lists of unrated catalogue movies for each user with at least ``min_movies`` movies.
 
-    Candidates are the most rated unseen movies overall and in each of the ``genres`` that the
-    user favours most. A candidate's score is its number of raters times the user's mean lift for
-    its genres, raised to ``taste_weight``. A list is short only if the catalogue runs out.
+    Candidates are the most rated unseen movies overall and in every genre that the user rates more
+    often than others do. A candidate's score is its number of raters times the user's mean lift for
+    all its genres, raised to ``taste_weight``. A list is short only if the catalogue runs out.
     """
     pairs = materialize(rated_pairs(valid))
     charts, tastes = side_by_side(
         valid.sparkSession,
         lambda: _popularity_charts(movies, pairs),
-        lambda: _tastes(movies, pairs, min_movies, genres),
+        lambda: _Tastes(movies, pairs, min_movies),
     )
-    candidates = materialize(first_unseen(tastes, charts, pairs, length).drop("rank", "max_seen"))
-    mean_lift = F.expr("1 + sum((lift - 1) / labels)")
+    unseen = first_unseen(tastes.charts_to_draw_from(), charts, pairs, length)
+    candidates = materialize(unseen.drop("rank", "max_seen"))
     # Rounded, so that the order in which the lifts were added cannot break a tie.
-    score = F.round(F.max("raters") * F.pow(mean_lift, taste_weight), 6)
-    # A user has a fixed number of candidates, so one shuffle serves both scoring and ranking.
-    scored = (
-        candidates.repartition("user_id")
-        .groupBy("user_id", "movie_id")
-        .agg(score.alias("score"))
-    )
+    score = F.round(F.col("raters") * F.pow("mean_lift", taste_weight), 6)
+    scored = tastes.with_mean_lift(candidates)
     columns = ("user_id", "position", "movie_id")
     return Recommendations(
-        top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], length).select(*columns),
+        top_per_group(scored, ["user_id"], [score.desc(), "movie_id"], length).select(*columns),
         candidates.where(F.col("genre") == _OVERALL).select(*columns),
     )

@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from reeltally.operators.raters import genre_counts, regular_users
 from reeltally.operators.ratings import rated_pairs
+from reeltally.operators.running import with_row_number
 from reeltally.sources.workspace import materialize
 
 
@@ -22,20 +24,25 @@ class Segmentation:
     profiles: DataFrame
 
 
-def _profile_vectors(users: DataFrame, shares: DataFrame, width: int) -> DataFrame:
-    """The ``width`` weightiest genres get an axis each; all rarer labels share a last one."""
-    weights = shares.groupBy("genre").agg(F.sum("genre_count").alias("weight"))
-    axes = [row.genre for row in weights.orderBy(F.desc("weight"), "genre").take(width)]
-    axis = F.array_position(F.lit(axes).cast("array<string>"), F.col("genre"))
-    coordinates = ", ".join(
-        f"sum(if(axis = {number}, genre_count, 0)) / movie_count" for number in range(len(axes) + 1)
-    )
-    return (
-        shares.withColumn("axis", axis)
+def _profile_vectors(users: DataFrame, shares: DataFrame) -> DataFrame:
+    """The users with their ``features``: a sparse vector with one axis for every label."""
+    labels = shares.select("genre").distinct()
+    axes = materialize(with_row_number(labels, "axis", [], ["genre"]))
+    coordinate = F.expr("struct(int(axis - 1) AS index, genre_count / movie_count AS value)")
+    sparse = f"""named_struct(
+        'type', 0Y, 'size', {max(axes.count(), 1)}, 'indices', filled.index, 'values', filled.value
+    )"""
+    profiles = (
+        shares.join(axes, "genre")
+        .withColumn("coordinate", coordinate)
         .unionByName(users, allowMissingColumns=True)
-        .groupBy("user_id", "movie_count")
-        .agg(F.expr(f"array({coordinates}) AS profile"))
+        .groupBy(users.columns)
+        .agg(F.sort_array(F.collect_list("coordinate")).alias("filled"))
+        .selectExpr(*users.columns, f"{sparse} AS features")
     )
+    # Spark SQL cannot build a sparse vector, but it reads the stored form of one as such.
+    schema = StructType([*users.schema, StructField("features", VectorUDT())])
+    return materialize(profiles, schema)
 
 
 def taste_segments(
@@ -43,16 +50,13 @@ def taste_segments(
     valid: DataFrame,
     segments: int = 8,
     min_movies: int = 10,
-    width: int = 31,
     seed: int = 7,
 ) -> Segmentation:
     """Divide the users with at least ``min_movies`` movies by k-means on their genre shares."""
     pairs = materialize(rated_pairs(valid))
     users = materialize(regular_users(pairs, min_movies))
     shares = materialize(genre_counts(pairs, users, movies))
-    points = materialize(_profile_vectors(users, shares, width)).withColumn(
-        "features", array_to_vector("profile")
-    )
+    points = _profile_vectors(users, shares)
     if users.isEmpty():
         members = users.withColumn("segment", F.lit(0))
     else:

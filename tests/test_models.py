@@ -1,7 +1,8 @@
 """The models against a direct solution or against data they have not seen."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -14,10 +15,10 @@ from reeltally.models.rating_model import RatingModel
 from reeltally.models.recommendation import recommend
 from reeltally.models.segments import taste_segments
 from reeltally.plans import learning
-from reeltally.plans.definitions import statement
 from tests.support import (
     assert_same_rows,
-    duckdb_result,
+    copies,
+    exact_rows,
     movie_rows,
     rows_of,
     shared_tables,
@@ -31,6 +32,10 @@ def _evaluation(folder):
     return pd.read_parquet(folder / "evaluation")
 
 
+def _rmse(truth, guess):
+    return ((truth - guess) ** 2).mean() ** 0.5
+
+
 def test_offsets_equal_the_direct_solution(spark):
     rng = random.Random(10)
     rows = [
@@ -42,13 +47,28 @@ def test_offsets_equal_the_direct_solution(spark):
         design[index, [user, 31 + movie]] = 1
     stars = np.array([row[2] for row in rows])
     best = np.linalg.solve(design.T @ design + 5 * np.eye(52), design.T @ (stars - stars.mean()))
+    before = copies(spark)
     offsets = fit_offsets(valid_rows(spark, rows))
+    assert len(copies(spark) - before) == 3, "iterations must not pile up copies"
     movies = dict(rows_of(offsets.movies.drop("rating_count")))
     assert offsets.mean == pytest.approx(stars.mean())
     assert movies == pytest.approx(dict(enumerate(best[31:])), abs=1e-6)
     assert dict(rows_of(offsets.users)) == pytest.approx(dict(enumerate(best[:31])), abs=1e-6)
 
 
+def test_debiased_scores_are_the_overall_mean_plus_the_best_offsets(spark):
+    data_dir = shared_tables("sf0.001")
+    users, movies, stars = zip(*exact_rows("SELECT * EXCLUDE ts FROM valid_ratings", data_dir))
+    of_movie = pd.get_dummies(movies, dtype=float)
+    design, mean = np.hstack([of_movie, pd.get_dummies(users, dtype=float)]), np.mean(stars)
+    best = np.linalg.solve(design.T @ design + 5 * np.eye(len(design.T)), design.T @ (stars - mean))
+    found = learning.debiased_movie_scores(spark, data_dir)
+    assert found.dtypes == [("movie_id", "bigint"), ("rating_count", "bigint"), ("score", "double")]
+    rows = sorted(rows_of(found))
+    assert [row[:2] for row in rows] == sorted(Counter(movies).items())
+    assert [row[2] for row in rows] == pytest.approx(mean + best[: len(rows)], abs=1e-6)
+
+
 def test_rating_model_covers_unseen_users_and_movies(spark):
     movies = movie_rows(spark, [(1, "a", "Good"), (2, "b", "Bad"), (3, "c", "Good")])
     ratings = [(user, movie, stars) for user in range(20) for movie, stars in ((1, 5.0), (2, 1.0))]
@@ -59,19 +79,43 @@ def test_rating_model_covers_unseen_users_and_movies(spark):
 
 
 def test_predicted_ratings_beat_the_constant(spark, tmp_path):
-    rows = learning.predict_ratings(spark, shared_tables("sf0.01"), str(tmp_path)).toPandas()
-    reported = _evaluation(tmp_path).iloc[0]
-    assert rows.event_id.is_unique and rows.prediction.between(0.5, 5).all()
-    assert reported.rmse == pytest.approx(((rows.rating - rows.prediction) ** 2).mean() ** 0.5)
-    assert reported.judged > 1_000 and reported.rmse <= 0.85 * reported.constant_rmse
+    data_dir = shared_tables("sf0.01")
+    rows = learning.predict_ratings(spark, data_dir, str(tmp_path)).toPandas()
+    truth = pd.Series(dict(exact_rows("SELECT event_id, stars FROM valid_events", data_dir)))
+    ((constant,),) = exact_rows("SELECT avg(stars) FROM valid_ratings", data_dir)
+    assert sorted(rows.event_id) == sorted(truth.index) and rows.prediction.between(0.5, 5).all()
+    errors = _rmse(truth, rows.set_index("event_id").prediction), _rmse(truth, constant)
+    assert len(truth) > 1_000 and errors[0] <= 0.85 * errors[1]
+    assert list(_evaluation(tmp_path).iloc[0]) == pytest.approx([len(truth), *errors])
 
 
 def test_new_movie_scores_beat_the_constant(spark, tmp_path):
     data_dir = shared_tables("sf0.1")
+    later_means = """
+        SELECT movie_id, avg(stars) FROM valid_events ANTI JOIN catalogue USING (movie_id)
+        WHERE movie_id IN (SELECT movie_id FROM versions WHERE listed)
+        GROUP BY movie_id HAVING count(*) >= 3"""
+    usual_mean = """
+        SELECT avg(mean) FROM catalogue
+        JOIN (SELECT movie_id, avg(stars) AS mean FROM valid_ratings GROUP BY 1) USING (movie_id)"""
+    truth = pd.Series(dict(exact_rows(later_means, data_dir)))
+    ((constant,),) = exact_rows(usual_mean, data_dir)
     rows = learning.predict_new_movie_scores(spark, data_dir, str(tmp_path)).toPandas()
-    reported = _evaluation(tmp_path).iloc[0]
     assert rows.movie_id.is_unique and rows.predicted_avg.between(0.5, 5).all()
-    assert reported.judged > 100 and reported.rmse <= 0.9 * reported.constant_rmse
+    guesses = rows.set_index("movie_id").predicted_avg[truth.index]
+    errors = _rmse(truth, guesses), _rmse(truth, constant)
+    assert len(truth) > 100 and errors[0] <= 0.9 * errors[1]
+    assert list(_evaluation(tmp_path).iloc[0]) == pytest.approx([len(truth), *errors])
+
+
+def test_a_rare_word_moves_a_prediction(spark):
+    common = " ".join(f"w{chr(0x4E00 + number)}" for number in range(600))
+    movies = [(key, common, None) for key in range(5)] + [(5, "Gem", None), (6, "Dud", None)]
+    ratings = [(1, key, {5: 5.0, 6: 1.0}.get(key, 3.0)) for key in range(7)]
+    model = ContentScoreModel.fit(movie_rows(spark, movies), valid_rows(spark, ratings * 9))
+    listings = spark.createDataFrame([(7, "Gem", None), (8, "Dud", None)], LISTINGS)
+    predicted = dict(rows_of(model.predict(listings)))
+    assert predicted[7] > 3.1 > 2.9 > predicted[8]
 
 
 @pytest.mark.parametrize("stars", [(4.0, 4.0), (3.0, 5.0)])
@@ -94,11 +138,19 @@ def test_genre_comes_from_the_surest_word(spark):
 
 
 def test_suggested_genres_are_mostly_right(main, tmp_path):
-    main(["query", "suggest_genres", "--data", shared_tables("sf0.01"), "--output", str(tmp_path)])
+    data_dir = shared_tables("sf0.01")
+    main(["query", "suggest_genres", "--data", data_dir, "--output", str(tmp_path)])
     rows, reported = pd.read_parquet(tmp_path / "result"), _evaluation(tmp_path).iloc[0]
     assert rows.movie_id.is_unique and rows.suggested_genre.notna().all()
     assert set(rows.origin) == {"catalogue", "new"}
-    assert reported.judged > 50 and reported.share_correct >= 0.55
+    first_labels = """
+        SELECT movie_id, first(genres ORDER BY change_id) AS labels
+        FROM versions ANTI JOIN catalogue USING (movie_id) WHERE listed
+        GROUP BY movie_id HAVING labels <> '(unclassified)'"""
+    guesses = rows.set_index("movie_id").suggested_genre
+    hits = [guesses[key] in labels.split("|") for key, labels in exact_rows(first_labels, data_dir)]
+    assert len(hits) > 50 and np.mean(hits) >= 0.55
+    assert reported.share_correct == pytest.approx(np.mean(hits), abs=0.02)
 
 
 def test_recommendations_are_unseen_and_as_long_as_the_catalogue_allows(spark):
@@ -123,11 +175,49 @@ def test_recommendations_are_unseen_and_as_long_as_the_catalogue_allows(spark):
     assert all(movie < 60 and movie not in seen[user] for user, _, movie in personal)
 
 
+def test_every_favoured_genre_gives_picks_and_all_genres_of_a_pick_count(spark):
+    catalogue = [(movie, None, "ABCDE"[movie // 10]) for movie in range(50)]
+    catalogue += [(movie, None, "Z") for movie in range(100, 130)]
+    catalogue += [(200, None, "A|Z"), (201, None, "A|B")]
+    crowd = [(user, movie) for user in range(1, 4) for movie in range(100, 130)]
+    favoured = [(0, movie) for movie in range(50) if movie % 10 < 8]
+    passers_by = [(1_000 + movie, movie) for movie in (9, 19, 29, 39, 49, 200, 201)]
+    valid = valid_rows(spark, crowd + favoured + passers_by)
+    picks = recommend(movie_rows(spark, catalogue), valid, length=6).personal.where("user_id = 0")
+    assert {row.movie_id for row in picks.collect()} == {9, 19, 29, 39, 49, 201}
+
+
 def test_recommendations_keep_up_with_popularity_and_vary_more(spark, tmp_path):
-    learning.recommend_movies(spark, shared_tables("sf0.01"), str(tmp_path))
-    reported = _evaluation(tmp_path).set_index("method")
-    assert reported.hits["personal"] >= 0.8 * reported.hits["baseline"] > 100
-    assert reported.distinct_movies["personal"] >= 2 * reported.distinct_movies["baseline"]
+    data_dir = shared_tables("sf0.01")
+    by_raters = """
+        SELECT movie_id FROM catalogue LEFT JOIN valid_ratings USING (movie_id)
+        GROUP BY movie_id ORDER BY count(DISTINCT user_id) DESC, movie_id"""
+    regulars = """
+        SELECT user_id, list(DISTINCT movie_id) AS seen FROM valid_ratings
+        GROUP BY user_id HAVING len(seen) >= 10"""
+    popular = [movie for (movie,) in exact_rows(by_raters, data_dir)]
+    later = set(exact_rows("SELECT user_id, movie_id FROM valid_events", data_dir))
+    baseline = [
+        (user, movie)
+        for user, seen in exact_rows(regulars, data_dir)
+        for movie in islice((movie for movie in popular if movie not in seen), 10)
+    ]
+    personal = rows_of(learning.recommend_movies(spark, data_dir, str(tmp_path)).drop("position"))
+    usual, own = (
+        [len(later.intersection(listed)), len({movie for _, movie in listed})]
+        for listed in (baseline, personal)
+    )
+    assert own[0] >= 0.8 * usual[0] > 100 and own[1] >= 2 * usual[1]
+    assert _evaluation(tmp_path).set_index("method").sort_index().values.tolist() == [usual, own]
+
+
+def test_users_who_differ_only_in_rare_labels_are_separated(spark):
+    common = "|".join(f"G{number}" for number in range(40))
+    catalogue = [(movie, None, f"{common}|Rare{movie // 10}") for movie in range(20)]
+    pairs = [(user, 10 * (user % 2) + movie) for user in range(4) for movie in range(10)]
+    found = taste_segments(movie_rows(spark, catalogue), valid_rows(spark, pairs), segments=2)
+    segment = dict(rows_of(found.members.drop("movie_count")))
+    assert segment[0] == segment[2] != segment[1] == segment[3]
 
 
 def test_segments_explain_much_of_the_profiles(spark, tmp_path):
@@ -138,7 +228,7 @@ def test_segments_explain_much_of_the_profiles(spark, tmp_path):
               FROM (SELECT DISTINCT user_id, movie_id FROM valid_ratings))
         JOIN movie_genres USING (movie_id) WHERE n >= 10 GROUP BY user_id, genre, n"""
     shares = defaultdict(dict)
-    for user, genre, share in duckdb_result(statement(query), data_dir)[1]:
+    for user, genre, share in exact_rows(query, data_dir):
         shares[genre][user] = share
     profiles = pd.DataFrame(shares).fillna(0.0)
     found = learning.taste_segments(spark, data_dir, str(tmp_path))
