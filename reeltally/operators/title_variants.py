@@ -1,26 +1,30 @@
 """Catalogue entries that are one movie under different spellings.
 
-A title is taken apart into its *edition* (years and sequel numbers), which must agree exactly,
-and its *name* (the other letters, without case, punctuation, spaces or articles), which may
+A title is taken apart into its *edition* (digits and sequel marks), which must agree exactly, and
+its *name* (the other letters, without case, accents, punctuation, spaces or articles), which may
 differ by a typo. Matches come from shared keys, so titles are never compared pair by pair.
 """
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.genres import genre_set
+from reeltally.functions.genres import UNCLASSIFIED, genre_set
 from reeltally.functions.titles import YEAR_PATTERN
 from reeltally.operators.catalogue import typed_catalogue
 from reeltally.operators.components import connected_components, link_by_shared_key
 from reeltally.operators.ratings import rating_totals
 from reeltally.session import task_count
-from reeltally.sources.workspace import materialize
+from reeltally.sources.workspace import leaves_one_copy, materialize
 
 # Titles take far more work than their bytes suggest, so tasks are sized by their number.
 _TITLES_PER_TASK = 250_000
 
+# English, French, German, Italian and Spanish articles.
+_ARTICLES = "the|an?|l[aeo]|l[aeo]s|un[ae]?|der|die|das|eine?|il|gli|el"
 # An article at the start, or moved behind a comma as in "Harvest, The (1971)".
-_ARTICLE = r"(?:^|,)\s*(?:the|an?)(?=[\s(:]|$)"
+_ARTICLE = rf"(?:^|,)\s*(?:(?:{_ARTICLES})(?=[\s(:]|$)|l')"
 _APOSTROPHE = "['\N{RIGHT SINGLE QUOTATION MARK}]"
 _LETTER = r"\p{L}\p{M}"
 
@@ -31,65 +35,109 @@ _NUMBERS = {
     **{word: value for value, word in enumerate(_NUMBER_WORDS, start=1)},
     **{"x" * (value // 10) + _ROMAN_UNITS[value % 10]: value for value in range(1, 40)},
 }
-_NUMBER = rf"\p{{N}}+|(?<![{_LETTER}])(?:{'|'.join(_NUMBERS)})(?![{_LETTER}])"
+_MARK = rf"(?<![{_LETTER}])(?:{'|'.join(_NUMBERS)}|[a-z])(?![{_LETTER}])"
+# Digits anywhere; a numeral or letter only after "Part" and the like, or where the name ends.
+_EDITION = (
+    rf"\p{{N}}+|(?<=(?:part|chapter|episode|vol|volume)[.\s]{{1,3}}){_MARK}"
+    rf"|{_MARK}(?=\s*(?:[(:]|-\s)|[^{_LETTER}]*+$)"
+)
+
+# Accented Latin letters and their plain forms.
+_PLAIN = {
+    letter: plain
+    for letter in map(chr, range(0xE0, 0x250))
+    if (plain := unicodedata.normalize("NFD", letter)[0]) != letter
+}
+
+# A typo is believed if enough else agrees. A letter counts one, a year or a shared genre two.
+_ENOUGH_EVIDENCE = 7
+_FACT_EVIDENCE = 2
+# Stand-ins for a genre, which no label can equal since they hold the separator.
+_ANY_GENRE, _NO_GENRE = "|any", "|none"
+
+
+def _folded(title: str) -> Column:
+    """The title without case, accents, articles and apostrophes."""
+    lowered = F.lower(title)
+    unaccented = F.translate(lowered, "".join(_PLAIN), "".join(_PLAIN.values()))
+    plain = F.when(F.octet_length(title) == F.length(title), lowered).otherwise(
+        F.regexp_replace(F.regexp_replace(unaccented, "[\u0300-\u036f]", ""), _APOSTROPHE, "'")
+    )
+    return F.replace(F.regexp_replace(plain, _ARTICLE, " "), F.lit("'"))
 
 
 def _dissected(movies: DataFrame) -> DataFrame:
     """Every entry whose title is more than a year, with its ``edition`` and its ``name``."""
-    text = F.regexp_replace(F.regexp_replace(F.lower("title"), _APOSTROPHE, ""), _ARTICLE, " ")
     spelled = ", ".join(f"'{word}', '{value}'" for word, value in _NUMBERS.items())
     digits = F.expr(f"map({spelled})")
-    numbers = F.transform(
-        F.regexp_extract_all("text", F.lit(_NUMBER), 0),
-        lambda number: F.coalesce(F.try_element_at(digits, number), number),
+    marks = F.transform(
+        F.regexp_extract_all("text", F.lit(_EDITION), 0),
+        lambda mark: F.coalesce(F.try_element_at(digits, mark), mark),
     )
+    labels = F.array_except(F.coalesce(genre_set("genres"), F.array()), F.lit(["", UNCLASSIFIED]))
     return (
         typed_catalogue(movies)
         .where("movie_id IS NOT NULL")
         .where(F.regexp_replace("title", YEAR_PATTERN, "").rlike(rf"[{_LETTER}\p{{N}}]"))
-        .withColumns({"text": text, "genres": F.lower(F.replace("genres", F.lit(" ")))})
+        .withColumns({"text": _folded("title"), "genres": F.lower(F.replace("genres", F.lit(" ")))})
         .select(
             "movie_id",
             "title",
-            F.xxhash64(F.sort_array(genre_set("genres"))).alias("genres"),
-            F.array_join(numbers, " ").alias("edition"),
-            F.regexp_replace("text", f"{_NUMBER}|[^{_LETTER}]", "").alias("name"),
+            F.sort_array(labels).alias("genres"),
+            F.array_join(marks, " ").alias("edition"),
+            F.regexp_replace("text", f"{_EDITION}|[^{_LETTER}]", "").alias("name"),
         )
     )
 
 
-def _typo_links(entries: DataFrame, min_length: int) -> DataFrame:
+def _typo_links(entries: DataFrame) -> DataFrame:
     """Edges between entries whose names are one typo apart.
 
     Each name is hashed once per letter, with that letter left out. Meeting a whole name means a
-    dropped letter. Meeting another shortened name means a wrong or misplaced letter; that is
-    weaker evidence, and counts only between entries with the same genres.
+    dropped letter, and counts if the entries share a genre or one has none. Meeting another
+    shortened name means a wrong or misplaced letter; that is weaker, and needs the same genres.
     """
-    long_names = entries.where(F.length("name") >= min_length)
-    whole = long_names.groupBy(F.xxhash64("edition", "name").alias("key")).agg(
-        F.min("movie_id").alias("a")
+
+    def is_evident(shared_genres: Column) -> Column:
+        facts = F.col("title").rlike(YEAR_PATTERN).cast("int") + shared_genres
+        return F.length("name") - 1 + facts * _FACT_EVIDENCE >= _ENOUGH_EVIDENCE
+
+    has_genres, named = F.size("genres") > 0, entries.where("name <> ''")
+    offered = F.when(has_genres, F.col("genres")).otherwise(F.lit([_NO_GENRE]))
+    whole = (
+        named.withColumn("genre", F.explode(F.array_append(offered, _ANY_GENRE)))
+        .groupBy(F.xxhash64("edition", "name").alias("key"), "genre")
+        .agg(F.min("movie_id").alias("a"))
+    )
+    shortened = named.withColumn("at", F.expr("explode(sequence(1, length(name)))")).withColumn(
+        "key", F.expr("xxhash64(edition, overlay(name, '', at, 1))")
+    )
+    sought = F.when(has_genres, F.array_append("genres", _NO_GENRE)).otherwise(F.lit([_ANY_GENRE]))
+    dropped = (
+        shortened.withColumn("genre", F.explode(sought))
+        .where(is_evident(F.array_contains("genres", F.col("genre")).cast("int")))
+        .join(materialize(whole), ["key", "genre"])
+        .selectExpr("a", "movie_id AS b")
     )
-    letters = long_names.withColumn("at", F.expr("explode(sequence(1, length(name)))"))
-    shortened = letters.selectExpr(
-        "movie_id", "genres", "xxhash64(edition, overlay(name, '', at, 1)) AS key"
+    alike = shortened.where(is_evident(F.size("genres"))).selectExpr(
+        "movie_id", "xxhash64(key, genres) AS key"
     )
-    dropped = shortened.join(materialize(whole), "key").selectExpr("a", "movie_id AS b")
-    alike = shortened.selectExpr("movie_id", "xxhash64(key, genres) AS key")
     return dropped.unionByName(link_by_shared_key(alike, "movie_id", "key"))
 
 
-def title_variants(movies: DataFrame, valid: DataFrame, min_length: int = 8) -> DataFrame:
+@leaves_one_copy
+def title_variants(movies: DataFrame, valid: DataFrame) -> DataFrame:
     """Every entry that has a variant, with the entry to merge it into and the pooled ratings.
 
-    The canonical entry is the group's most rated, then its lowest id. Names shorter than
-    ``min_length`` letters must match exactly, since one letter makes another title there.
+    The canonical entry is the group's most rated, then its lowest id. A name of any length may
+    have a typo, but the shorter it is, the more must its year and genres vouch for the match.
     """
     tasks = task_count(movies.sparkSession, movies.count(), _TITLES_PER_TASK)
     entries = materialize(_dissected(movies.repartition(tasks)))
     spellings = entries.select("movie_id", F.struct("edition", "name").alias("spelling"))
     links = link_by_shared_key(spellings, "movie_id", "spelling")
     members = materialize(
-        connected_components(links.unionByName(_typo_links(entries, min_length)))
+        connected_components(links.unionByName(_typo_links(entries)))
         .toDF("movie_id", "component")
         .join(entries.select("movie_id", "title"), "movie_id")
         .join(rating_totals(valid, "movie_id"), "movie_id", "left")

@@ -1,7 +1,11 @@
-"""Variant spellings. All titles and their typos are made up for the test."""
+"""Variant spellings. All entries and their typos are made up for the test."""
+
+from collections import defaultdict
+from difflib import SequenceMatcher
 
 from reeltally.operators.title_variants import title_variants
-from tests.support import assert_same_rows, movie_rows, valid_rows
+from reeltally.plans.quality import match_variant_titles
+from tests.support import assert_same_rows, exact_rows, movie_rows, shared_tables, valid_rows
 
 LONG = "Voyage " + "beyond the silver marsh " * 120
 GROUPS = [
@@ -18,6 +22,16 @@ GROUPS = [
     ["Quiet Harvest, The (1999)"],
     ["Mara's Lantern", "Maras Lantern", "Mara\N{RIGHT SINGLE QUOTATION MARK}s  lantern"],
     ["Тихая Гавань (2001)", "ТИХАЯ ГАВАН (2001)"],
+    ["Night Watch Part A (2004)", "Night Wach, Part A (2004)"],
+    ["Night Watch Part B (2004)"],
+    ["Iron Tide II: The Return", "Iron Tide 2 - The Return"],
+    ["Iron Tide III: The Return"],
+    ["Seven Samurai", "Sevn Samurai"],
+    ["La Dolce Vita", "Dolce Vita, La"],
+    ["L'Ombra (1961)", "Ombra, L' (1961)"],
+    ["Amélie", "Amelie", "Ame\u0301lie"],
+    ["Vertigo (1958)", "Vertgio (1958)"],
+    ["Moth (1988)", "Mtoh (1988)"],
     ["Cat (2000)"],
     ["Car (2000)"],
     [f"{LONG}at dawn (1980)", f"{LONG}at dwn (1980)"],
@@ -47,10 +61,42 @@ def test_variants_merge_and_sequels_stay_apart(spark):
 
 def test_a_wrong_letter_needs_equal_genres_and_the_most_rated_entry_stays(spark):
     movies = [
-        (1, "Winter Gardn (1990)", "War"),
+        (1, "Winter Gardn (1990)", "War|Drama"),
         (2, "Winter Garden (1990)", "Drama"),
         (3, "Winter Warden (1990)", "Horror"),
     ]
     ratings = valid_rows(spark, [(1, 1, 2.0), (1, 2, 5.0), (2, 2, 5.0), (1, 3, 1.0)])
     found = title_variants(movie_rows(spark, movies), ratings).drop("title")
     assert_same_rows(found, [(key, 2, "Winter Garden (1990)", 2, 3, 4.0) for key in (1, 2)])
+
+
+def test_a_dropped_letter_needs_a_shared_genre_where_both_have_any(spark):
+    movies = [
+        (1, "Predator", "Action"),
+        (2, "Predators", "Documentary"),
+        (3, "The Stranger (1990)", "Drama|"),
+        (4, "The Strangler (1990)", "Horror|"),
+        (5, "Glass Harbour (1990)", "Drama"),
+        (6, "Glass Harbor (1990)", None),
+        (7, "Glass Harrbour (1990)", "(unclassified)"),
+    ]
+    found = title_variants(movie_rows(spark, movies), valid_rows(spark, []))
+    assert_same_rows(found.select("movie_id", "canonical_movie_id"), [(5, 5), (6, 5), (7, 5)])
+
+
+def test_variants_in_the_shared_tables(spark):
+    data_dir, groups = shared_tables("sf0.01"), defaultdict(list)
+    found = match_variant_titles(spark, data_dir)
+    assert found.schema.simpleString() == (
+        "struct<movie_id:bigint,title:string,canonical_movie_id:bigint,canonical_title:string,"
+        "group_size:bigint,pooled_count:bigint,pooled_avg:double>"
+    )
+    for row in (rows := found.collect()):
+        groups[row.canonical_movie_id].append(row.movie_id)
+    assert len({row.movie_id for row in rows}) == len(rows) > 30
+    stars = dict(exact_rows("SELECT movie_id, list(stars) FROM valid_ratings GROUP BY 1", data_dir))
+    for row in rows:
+        members = groups[row.canonical_movie_id]
+        pooled = [value for member in members for value in stars.get(member, [])]
+        assert row[4:] == (len(members), len(pooled), sum(pooled) / len(pooled) if pooled else None)
+        assert SequenceMatcher(None, row.title.lower(), row.canonical_title.lower()).ratio() > 0.7
