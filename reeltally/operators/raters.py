@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.genres import genre_set
 from reeltally.functions.times import utc_year
-from reeltally.operators.catalogue import per_genre
+from reeltally.operators.catalogue import per_genre, typed_catalogue
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import rating_totals, summed_totals, with_mean
 
@@ -33,16 +34,33 @@ def favourite_genres(valid: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def rater_profiles(movies: DataFrame, valid: DataFrame) -> DataFrame:
-    """Every user's activity, mean rating, active period and favourite genre."""
-    activity = valid.groupBy("user_id").agg(
-        F.expr("count(*) AS rating_count"),
-        F.expr("count(DISTINCT movie_id) AS movie_count"),
-        F.expr("avg(rating) AS rating_avg"),
-        F.expr("timestamp_seconds(min(rated_ts)) AS first_rated_at"),
-        F.expr("timestamp_seconds(max(rated_ts)) AS last_rated_at"),
+    """Every user's activity, mean rating, active period and favourite genre.
+
+    Ratings are read once and summed per user and movie. Each sum then counts under the movie's
+    genres and once more under a null genre, which gives the user's totals.
+    """
+    period = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    labels = typed_catalogue(movies).select("movie_id", genre_set("genres").alias("labels"))
+    return (
+        valid.selectExpr("*", "rated_ts AS first_ts", "rated_ts AS last_ts")
+        .groupBy("user_id", "movie_id")
+        .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"), *period)
+        .join(labels, "movie_id", "left")
+        .withColumn("genre", F.expr("explode(coalesce(labels, array()) || array(NULL))"))
+        .groupBy("user_id", "genre")
+        .agg(F.count("*").alias("movie_count"), *summed_totals(), *period)
+        .groupBy("user_id")
+        .agg(
+            F.expr("max(rating_count) AS rating_count"),
+            F.expr("max(movie_count) AS movie_count"),
+            F.expr("max(rating_sum) / max(rating_count) AS rating_avg"),
+            F.expr("timestamp_seconds(min(first_ts)) AS first_rated_at"),
+            F.expr("timestamp_seconds(max(last_ts)) AS last_rated_at"),
+            F.expr(
+                "min_by(genre, struct(-rating_count, genre)) FILTER (WHERE genre IS NOT NULL)"
+            ).alias("favourite_genre"),
+        )
     )
-    favourites = favourite_genres(valid, movies).selectExpr("user_id", "genre AS favourite_genre")
-    return activity.join(favourites, "user_id", "left")
 
 
 def rater_retention(valid: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalogue import per_genre
+from reeltally.operators.picks import first_unseen
 from reeltally.operators.quality import duplicate_titles
+from reeltally.operators.raters import genre_counts, rater_profiles, regular_users
 from reeltally.operators.reports import best_per_year
 from reeltally.operators.silver import typed_silver
+from reeltally.operators.skew import salted_lookup
 from reeltally.plans import charts, insights, quality, reports, updates
 from reeltally.sources.tables import Tables
 from reeltally.sources.workspace import materialize
@@ -44,13 +47,23 @@ def test_ratings_are_scanned_once_and_only_two_columns_wide(spark, awkward_dir,
     assert ratings == ["struct<movieid:string,rating:string>"]
 
 
-@pytest.mark.parametrize(
-    "query", [reports.best_per_genre, reports.view_best_per_genre, insights.unseen_picks]
-)
+@pytest.mark.parametrize("query", [reports.best_per_genre, reports.view_best_per_genre])
 def test_groups_are_cut_before_the_shuffle(spark, awkward_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, awkward_dir)))
 
 
+def test_seen_movies_are_cut_before_the_shuffle(spark):
+    requests = spark.range(9).selectExpr("id AS user_id", "'A' AS genre", "3 AS max_seen")
+    chart = spark.range(9).selectExpr("'A' AS genre", "id + 1 AS rank", "id AS movie_id")
+    picks = first_unseen(requests, chart, valid_rows(spark, [(1, 1), (2, 0)]), 3)
+    assert re.search(r"WindowGroupLimit .* Partial", final_plan(picks))
+
+
+def test_profiles_scan_the_ratings_once(spark, awkward_dir):
+    plan = final_plan(insights.rater_profiles(spark, awkward_dir))
+    assert plan.count("ReadSchema: struct<userid") == 1
+
+
 def test_a_listing_does_not_sort_the_table(spark, awkward_dir):
     plan = final_plan(reports.list_by_year(spark, awkward_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
@@ -75,3 +88,26 @@ def test_a_hot_title_is_split_in_the_join(spark, nothing_is_small):
         "string(id) AS movieid", "string(if(xxhash64(id) > 3e18, 1, id)) AS title", "'' AS genres"
     )
     assert "skew=true" in final_plan(duplicate_titles(movies, valid_rows(spark, [(1, 1)])))
+
+
+def test_hot_users_and_movies_are_split_without_any_special_setting(spark, nothing_is_small):
+    rows = spark.range(0, 400_000, numPartitions=8)
+    movies = rows.selectExpr("string(id) AS movieid", "'' AS title", "'A|B' AS genres")
+    valid = rows.selectExpr(
+        "if(xxhash64(id) < -3e18, 1, id) AS user_id",
+        "if(xxhash64(id) > 3e18, 1, id) AS movie_id",
+        "4D AS rating",
+        "id AS rated_ts",
+    )
+    counts = genre_counts(valid, materialize(regular_users(valid, 1)), movies)
+    assert final_plan(counts.where("genre_count > 9")).count("skew=true") == 2
+    assert "skew=true" in final_plan(rater_profiles(movies, valid).where("rating_count > 9"))
+
+
+def test_a_salted_lookup_spreads_a_hot_key_by_itself(spark, nothing_is_small, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, 1, id) AS key")
+    facts = materialize(rows.groupBy("key").count().where("key <> 2"))
+    joined = salted_lookup(rows, facts, "key", "count", "id")
+    assert sorted(joined.collect()) == sorted(rows.join(facts, "key", "left").collect())
+    assert max(task[1] for task in joined.groupBy(F.spark_partition_id()).count().collect()) < 900
