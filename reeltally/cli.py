@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.jobs.deliveries import RatingFileLoader, silver_from_delivery
-from reeltally.jobs.etl import run_text_job, run_typed_job
+from reeltally.jobs.etl import EtlResult, run_text_job, run_typed_job
 from reeltally.jobs.incremental import IncrementalSilver
 from reeltally.jobs.views import run_views_job
 from reeltally.operators.reports import FEATURED_GENRES
@@ -34,11 +34,17 @@ _FEED_STREAMS = {
 _CATALOGUE_STREAMS = {"silver": LiveSilver, "daily-genres": DailyGenreStats}
 
 
+def _etl_results(job: EtlResult, args: argparse.Namespace) -> Results:
+    tables = {"tables": job.inspect()} if args.inspect else {}
+    return tables | {f"{name} listing": rows for name, rows in job.listings.items()} | job.reports
+
+
 def _typed_etl(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Store typed silver from two CSV inputs and report the best movies."""
-    return run_typed_job(
+    job = run_typed_job(
         spark, args.movies, args.ratings, args.output, args.genres, multiLine=args.multiline
-    ).reports
+    )
+    return _etl_results(job, args)
 
 
 def _text_etl(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -46,7 +52,7 @@ def _text_etl(spark: SparkSession, args: argparse.Namespace) -> Results:
     job = run_text_job(
         spark, args.movies, args.ratings, args.output, args.genres, multiLine=args.multiline
     )
-    return {**{f"{name} listing": rows for name, rows in job.listings.items()}, **job.reports}
+    return _etl_results(job, args)
 
 
 def _sql_views(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -134,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     text = command("text-etl", _text_etl, "movies", "ratings", "output")
     views = command("sql-views", _sql_views, "movies", "ratings")
     views.add_argument("--sql", help="a statement to run against the views instead of the reports")
+    for sub in (typed, text):
+        sub.add_argument("--inspect", action="store_true", help="also show the inputs and silver")
     for sub in (typed, text, views):
         sub.add_argument("--genres", nargs="*", default=FEATURED_GENRES, help="genres to report")
         sub.add_argument("--multiline", action="store_true", help="cells may hold line breaks")

@@ -7,9 +7,11 @@ replaces it, also if the earlier run was stopped halfway. ``csv_options`` go to
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from reeltally.functions.cells import read_id, read_rating, read_text
 from reeltally.jobs.views import register_reports
+from reeltally.operators.inspection import columns_with_cells
 from reeltally.operators.reports import (
     FEATURED_GENRES,
     MEAN_ONLY,
@@ -17,6 +19,7 @@ from reeltally.operators.reports import (
     best_movie_reports,
     genre_listings,
     listing,
+    report_names,
 )
 from reeltally.operators.silver import text_silver, typed_silver
 from reeltally.sources.csv_files import read_export_csv
@@ -25,15 +28,27 @@ from reeltally.sources.tables import store
 TYPED_VIEW = "silver"
 TEXT_VIEW = "text_silver"
 
+_ROWS_SHOWN = {"movies": 5, "ratings": 5, "silver": 10}
+
 
 @dataclass(frozen=True)
 class EtlResult:
-    """The stored silver, and the sorted reports and listings over it by name."""
+    """The inputs as the job reads them, the stored silver, and its sorted reports and listings."""
 
+    movies: DataFrame
+    ratings: DataFrame
     silver: DataFrame
     reports: dict[str, DataFrame]
     listings: dict[str, DataFrame] = field(default_factory=dict)
 
+    def inspect(self) -> DataFrame:
+        """The columns and types of the inputs and of silver, each with a few of its cells."""
+        return columns_with_cells({name: getattr(self, name) for name in _ROWS_SHOWN}, _ROWS_SHOWN)
+
+
+def _as_read(table: DataFrame, **readers: Callable[[str], Column]) -> DataFrame:
+    return table.select(*(readers.get(name, read_text)(name).alias(name) for name in table.columns))
+
 
 def build_silver(
     spark: SparkSession,
@@ -60,10 +75,12 @@ def run_typed_job(
 
     SQL users find silver as the view ``silver`` and each report as ``silver_best_<report>``.
     """
-    silver = build_silver(spark, movies_path, ratings_path, output, typed_silver, **csv_options)
+    inputs = read_export_csv(spark, movies_path, ratings_path, **csv_options)
+    silver = store(typed_silver(*inputs), f"{output}/silver")
     silver.createOrReplaceTempView(TYPED_VIEW)
     register_reports(spark, TYPED_VIEW, MEAN_THEN_COUNT, genres)
-    return EtlResult(silver, best_movie_reports(silver, MEAN_THEN_COUNT, genres))
+    typed = (_as_read(table, movieid=read_id, rating=read_rating) for table in inputs)
+    return EtlResult(*typed, silver, best_movie_reports(silver, MEAN_THEN_COUNT, genres))
 
 
 def run_text_job(
@@ -75,9 +92,11 @@ def run_text_job(
     **csv_options,
 ) -> EtlResult:
     """Store text silver as the view ``text_silver``, rank by mean alone, and make the listings."""
-    silver = build_silver(spark, movies_path, ratings_path, output, text_silver, **csv_options)
+    inputs = read_export_csv(spark, movies_path, ratings_path, **csv_options)
+    silver = store(text_silver(*inputs), f"{output}/silver")
     silver.createOrReplaceTempView(TEXT_VIEW)
     listings = {key: listing(silver, key) for key in ("year", "genre")}
-    for genre in genres:
-        listings[genre.lower()] = genre_listings(silver, [genre]).drop("genre")
-    return EtlResult(silver, register_reports(spark, TEXT_VIEW, MEAN_ONLY, genres), listings)
+    for name, genre in report_names(genres).items():
+        listings[name] = genre_listings(silver, [genre]).drop("genre")
+    reports = register_reports(spark, TEXT_VIEW, MEAN_ONLY, genres)
+    return EtlResult(*map(_as_read, inputs), silver, reports, listings)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.reports import listing_order
 from reeltally.operators.running import sorted_with_position
+from reeltally.session import shuffle_partitions
 from reeltally.sources.schemas import SILVER
 from reeltally.sources.tables import store
 
@@ -18,9 +19,8 @@ def export_listing(silver: DataFrame, path: str, files: int | None = None) -> Da
     The files, taken in name order, give the rows in order. Spark chooses their number from the
     size of the data, unless ``files`` is given.
     """
-    at_most = files or int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if at_most > _MAX_ORDERED_FILES:
-        files = _MAX_ORDERED_FILES
+    if (files or shuffle_partitions(silver.sparkSession)) > _MAX_ORDERED_FILES:
+        raise ValueError(f"only {_MAX_ORDERED_FILES} files can be ordered by name; ask for fewer")
     rows = silver.select("year", "movie_name", "rating_avg", "movie_id")
     ordered = sorted_with_position(rows, listing_order("year"), files)
     return store(ordered.drop("movie_id"), path)

@@ -1,6 +1,5 @@
 """Silver and its reports as named views, for people who work in SQL. Nothing is stored."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +10,7 @@ from reeltally.functions.genres import genre_pieces_sql
 from reeltally.functions.sql_text import identifier, literal
 from reeltally.functions.titles import release_year_sql
 from reeltally.operators.inspection import describe
-from reeltally.operators.reports import FEATURED_GENRES, MEAN_THEN_COUNT, Ranking
+from reeltally.operators.reports import FEATURED_GENRES, MEAN_THEN_COUNT, Ranking, report_names
 from reeltally.sources.csv_files import read_export_csv
 
 RAW_MOVIES = "raw_movies"
@@ -86,10 +85,10 @@ def register_reports(
 ) -> dict[str, DataFrame]:
     """Define each report as the view ``<silver_view>_best_<report>``, and return them by name."""
     queries = {key: report_query(silver_view, key, None, ranking) for key in ("year", "genre")}
-    for genre in genres:
-        queries[genre.lower()] = report_query(silver_view, "year", genre, ranking)
+    for name, genre in report_names(genres).items():
+        queries[name] = report_query(silver_view, "year", genre, ranking)
     return {
-        name: _define_view(spark, re.sub(r"\W", "_", f"{silver_view}_best_{name}"), query)
+        name: _define_view(spark, f"{silver_view}_best_{name}", query)
         for name, query in queries.items()
     }
 

@@ -35,3 +35,12 @@ def preview(tables: Mapping[str, DataFrame], lengths: Mapping[str, int]) -> Data
         for name, table in tables.items()
     ]
     return reduce(DataFrame.unionByName, samples)
+
+
+def columns_with_cells(tables: Mapping[str, DataFrame], lengths: Mapping[str, int]) -> DataFrame:
+    """:func:`describe`, with each column's ``cells`` in the rows of :func:`preview`."""
+    rows = F.sort_array(F.collect_list("cells")).alias("rows")
+    shown = preview(tables, lengths).groupBy("table_name").agg(rows)
+    cells = F.expr("coalesce(transform(rows, row -> row[position - 1]), array())")
+    columns = describe(tables).join(shown, "table_name", "left")
+    return columns.withColumn("cells", cells).drop("rows")

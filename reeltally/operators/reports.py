@@ -4,6 +4,7 @@ A NaN mean ranks highest and a null mean lowest. There is no minimum number of r
 movies tie, the lowest id wins, so that a rerun gives the same report.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -61,14 +62,26 @@ def best_per_genre_and_year(silver: DataFrame, ranking: Ranking = MEAN_THEN_COUN
     return winners(silver, ["genre", "year"], ranking)
 
 
+def report_names(genres: Sequence[str]) -> dict[str, str]:
+    """The genres by the names of their reports, which SQL accepts; fail if two would be equal."""
+    names = {}
+    for genre in dict.fromkeys(genres):
+        name = re.sub(r"\W", "_", genre.lower())
+        if name in (*names, "year", "genre"):
+            raise ValueError(f"the report on {genre!r} would take another's name, {name!r}")
+        names[name] = genre
+    return names
+
+
 def best_movie_reports(
     silver: DataFrame, ranking: Ranking, genres: Sequence[str] = FEATURED_GENRES
 ) -> dict[str, DataFrame]:
     """The reports 'year' and 'genre', and one per year for each of ``genres``, by name."""
+    named = report_names(genres)
     return {
         "year": best_per_year(silver, ranking=ranking),
         "genre": best_per_genre(silver, ranking),
-        **{genre.lower(): best_per_year(silver, genre, ranking) for genre in genres},
+        **{name: best_per_year(silver, genre, ranking) for name, genre in named.items()},
     }
 
 

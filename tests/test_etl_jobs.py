@@ -129,3 +129,27 @@ def test_jobs_from_the_command_line(main, inputs, tmp_path, capsys):
         assert (tmp_path / command / "silver").is_dir()
     main(["sql-views", *paths, "--sql", "SELECT max(year) + 1000 FROM live_silver"])
     assert "2998" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("genres", [["Action", "action"], ["Sci-Fi", "Sci Fi"], ["Year"]])
+def test_reports_cannot_share_a_name(spark, inputs, genres):
+    with pytest.raises(ValueError, match="another's name"):
+        run_views_job(spark, *inputs, genres)
+
+
+@pytest.mark.parametrize(
+    ("run", "types"), [(run_typed_job, ("bigint", "float")), (run_text_job, ("string", "string"))]
+)
+def test_a_job_shows_its_tables(spark, inputs, tmp_path, run, types):
+    shown = sorted(run(spark, *inputs, str(tmp_path)).inspect().collect())
+    assert [len(row.cells) for row in shown] == [5] * 7 + [10] * 6
+    ratings = [row for row in shown if row.table_name == "ratings"]
+    assert [row.data_type for row in ratings] == ["string", *types, "string"]
+    assert all(",".join(cells) in RATINGS for cells in zip(*(row.cells for row in ratings)))
+
+
+def test_inspection_from_the_command_line(main, inputs, tmp_path, capsys):
+    files = ["--movies", inputs[0], "--ratings", inputs[1], "--output", str(tmp_path)]
+    main(["typed-etl", *files, "--inspect"])
+    printed = capsys.readouterr().out
+    assert "|float " in printed and "romance" in printed

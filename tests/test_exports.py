@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from reeltally.jobs.exports import export_listing, read_genre, store_by_genre
 from reeltally.operators.silver import text_silver
@@ -22,6 +23,8 @@ def test_files_in_name_order_give_the_rows_in_order(spark, awkward_dir, tmp_path
     positions = [value for file in files for value in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 3
     assert positions == list(range(1, silver.count() + 1))
+    with pytest.raises(ValueError, match="ask for fewer"):
+        export_listing(silver, str(tmp_path), files=100_001)
 
 
 def test_every_label_survives_and_is_read_alone(spark, tmp_path):
