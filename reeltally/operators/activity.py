@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reeltally.functions.cells import HALF_STARS
 from reeltally.functions.times import day_number, utc_year
 from reeltally.operators.ratings import rating_totals
-from reeltally.sources.workspace import materialize
+from reeltally.operators.running import with_earlier_sums
+from reeltally.sources.workspace import leaves_one_copy, materialize
 
 
 def yearly_totals(valid: DataFrame) -> DataFrame:
@@ -79,3 +80,19 @@ def rating_bursts(
         .agg(*count_and_mean("day", "distance = 0"), *count_and_mean("prior", "distance < 0"))
         .where(F.col("day_count") * prior_days >= F.col("prior_count") * factor)
     )
+
+
+@leaves_one_copy
+def with_prior_means(valid: DataFrame) -> DataFrame:
+    """Every rating with the count and mean that its movie and its user had before that second."""
+    rated = stored = materialize(valid)
+    for side in ("movie", "user"):
+        moment, count = [f"{side}_id", "rated_ts"], f"{side}_prior_count"
+        sums = {count: "rating_count", "stars": "rating_sum"}
+        history = with_earlier_sums(rating_totals(stored, *moment), sums, moment[:1], moment[1:])
+        mean = F.try_divide("stars", count).alias(f"{side}_prior_avg")
+        rated = rated.join(history.select(*moment, count, mean), moment)
+    priors = [name for name in rated.columns if name not in valid.columns]
+    return rated.selectExpr(
+        "user_id", "movie_id", "rating", "timestamp_seconds(rated_ts) AS rated_at", *priors
+    )

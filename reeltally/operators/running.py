@@ -5,7 +5,7 @@ even size by (group, order). Each slice is scanned on its own and then corrected
 earlier slices of the same group carry over.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,49 +18,61 @@ _ALL_EARLIER = (Window.unboundedPreceding, -1)
 
 def _with_earlier(
     rows: DataFrame,
-    name: str,
-    value: str | Column,
+    values: Mapping[str, str | Column],
     keys: Sequence[str],
     order: Order,
     aggregate: Callable[[str | Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    def each(column: Callable[[str], Column]) -> Column:
+        return F.struct(*(column(name).alias(name) for name in values))
+
     # The slices come from a sample, so they are written down before they are used twice.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     part = F.struct("_slice", *keys)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_ALL_EARLIER)
+    from_slices = each(lambda name: aggregate(F.col("_whole")[name]).over(earlier_slices))
     # Only the first group of a slice can have begun earlier: at most one row per slice.
     carried = (
         sliced.groupBy("_slice", *keys)
-        .agg(aggregate(value).alias("_whole"))
-        .select(part.alias("_part"), aggregate("_whole").over(earlier_slices).alias("_carried"))
-        .where("_carried IS NOT NULL")
+        .agg(each(lambda name: aggregate(values[name])).alias("_whole"))
+        .withColumns({"_carried": from_slices, "_earlier": F.count("*").over(earlier_slices)})
+        .where("_earlier > 0")
+        .select(part.alias("_part"), "_carried")
     )
     earlier_rows = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(*_ALL_EARLIER)
+    results = {name: combine(F.col("_within")[name], F.col("_carried")[name]) for name in values}
     return (
-        sliced.withColumn("_within", aggregate(value).over(earlier_rows))
+        sliced.withColumn("_within", each(lambda name: aggregate(values[name]).over(earlier_rows)))
         .join(F.broadcast(carried), part == F.col("_part"), "left")
-        .withColumn(name, combine(F.col("_within"), F.col("_carried")))
+        .withColumns(results)
         .drop("_slice", "_part", "_within", "_carried")
     )
 
 
-def with_earlier_sum(
-    rows: DataFrame, name: str, value: str | Column, keys: Sequence[str], order: Order
+def with_earlier_sums(
+    rows: DataFrame, values: Mapping[str, str | Column], keys: Sequence[str], order: Order
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of each row's group; 0 for the first."""
+    """Add, under each name, the sum of its value over the group's earlier rows; 0 for the first."""
     return _with_earlier(
-        rows, name, value, keys, order, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
+        rows, values, keys, order, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
     )
 
 
+def with_earlier_sum(
+    rows: DataFrame, name: str, value: str | Column, keys: Sequence[str], order: Order
+) -> DataFrame:
+    """:func:`with_earlier_sums` for a single value."""
+    return with_earlier_sums(rows, {name: value}, keys, order)
+
+
 def with_earlier_max(
     rows: DataFrame, name: str, value: str | Column, keys: Sequence[str], order: Order
 ) -> DataFrame:
     """Add the highest ``value`` among the earlier rows of each row's group, if there is one."""
-    return _with_earlier(rows, name, value, keys, order, F.max, F.greatest)
+    return _with_earlier(rows, {name: value}, keys, order, F.max, F.greatest)
 
 
 def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Order) -> DataFrame:

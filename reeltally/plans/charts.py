@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators import charts
+from reeltally.operators import chances, charts
 from reeltally.operators.activity import yearly_totals
 from reeltally.operators.ratings import valid_ratings
 from reeltally.operators.silver import rated_movies
@@ -87,3 +87,9 @@ MOVIE_STANDINGS_SQL = statement(f"""
            if(year IS NULL, NULL, rank() OVER (PARTITION BY genre, year ORDER BY {BEST_FIRST}))
                AS year_place
     FROM (SELECT DISTINCT * FROM typed_silver)""")
+
+
+def winner_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's chance of being the best of its release year, to tell merit from luck."""
+    tables = Tables(spark, data_dir)
+    return chances.winner_chances(tables.movies, valid_ratings(tables.ratings))

@@ -145,3 +145,18 @@ UNSEEN_PICKS_SQL = statement(f"""
     JOIN ({_FAVOURITES}) USING (genre)
     ANTI JOIN valid_ratings USING (user_id, movie_id)
     QUALIFY position <= 3""")
+
+
+def ratings_with_prior_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating beside the means that its movie and its user had just before it."""
+    return activity.with_prior_means(valid_ratings(Tables(spark, data_dir).ratings))
+
+
+_EARLIER_SECONDS = "ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+PRIOR_MEANS_SQL = statement(f"""
+    SELECT user_id, movie_id, stars AS rating, {moment("ts")} AS rated_at,
+           count(*) OVER of_movie AS movie_prior_count, avg(stars) OVER of_movie AS movie_prior_avg,
+           count(*) OVER of_user AS user_prior_count, avg(stars) OVER of_user AS user_prior_avg
+    FROM valid_ratings
+    WINDOW of_movie AS (PARTITION BY movie_id {_EARLIER_SECONDS}),
+           of_user AS (PARTITION BY user_id {_EARLIER_SECONDS})""")

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.jobs.archive import RatingArchive
 from reeltally.jobs.incremental import CurrentRatings, IncrementalSilver, StoredCatalogue
 from reeltally.operators import catalogue, charts
+from reeltally.operators.change_sets import silver_changes
 from reeltally.plans.definitions import BEST_FIRST, moment, silver, statement
 from reeltally.sources.batches import in_batches
-from reeltally.sources.tables import Tables
+from reeltally.sources.tables import Tables, store
 from reeltally.sources.workspace import scratch_path
 
 
@@ -65,7 +67,48 @@ def silver_incremental_refresh(
     return stored.read()
 
 
-REFRESHED_SILVER_SQL = statement(silver(f"({_CURRENT_CATALOGUE})", "all_values"))
+_REFRESHED_SILVER = silver(f"({_CURRENT_CATALOGUE})", "all_values")
+REFRESHED_SILVER_SQL = statement(_REFRESHED_SILVER)
+
+
+def silver_change_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the inserts, updates and deletes that the refresh makes to silver."""
+    tables = Tables(spark, data_dir)
+    found = silver_changes(tables.movies, tables.ratings, tables.rating_feed, tables.movie_changes)
+    return store(found, f"{output or scratch_path(spark)}/change_set")
+
+
+SILVER_CHANGES_SQL = statement(f"""
+    SELECT movie_id, genre,
+           if(was.n IS NULL, 'insert', if(now.n IS NULL, 'delete', 'update')) AS action,
+           coalesce(was.n, 0) AS old_copies, coalesce(now.n, 0) AS new_copies,
+           now.movie_name, now.year, now.rating_count, now.rating_avg
+    FROM (SELECT *, count(*) AS n FROM typed_silver GROUP BY ALL) was
+    FULL JOIN (SELECT *, count(*) AS n FROM ({_REFRESHED_SILVER}) GROUP BY ALL) now
+        USING (movie_id, genre)
+    WHERE (was.movie_name, was.rating_count, was.n)
+        IS DISTINCT FROM (now.movie_name, now.rating_count, now.n)""")
+
+
+def ratings_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
+    """What each month of the archive holds, once the feed was added and its files were merged."""
+    tables = Tables(spark, data_dir)
+    archive = RatingArchive(spark, f"{output or scratch_path(spark)}/archive")
+    archive.load(tables.ratings)
+    for name, feed in in_batches(tables.rating_feed, "event_id", batches):
+        archive.add(name, feed)
+    archive.merge_files()
+    return archive.monthly_report()
+
+
+ARCHIVED_MONTHS_SQL = statement(f"""
+    SELECT date_trunc('month', {moment("ts")})::DATE AS month_start,
+           count(*) - count(event_id) AS export_rows, count(event_id) AS feed_rows,
+           count(DISTINCT user_id) AS user_count, count(DISTINCT movie_id) AS movie_count,
+           count(stars32) AS rating_count, avg(stars32) AS rating_avg
+    FROM (SELECT * FROM rating_values UNION ALL BY NAME SELECT * FROM event_values) GROUP BY 1""")
 
 
 def winner_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,8 @@ STATED = {
     updates.catalogue_upsert: updates.CURRENT_CATALOGUE_SQL,
     updates.ratings_upsert: updates.CURRENT_RATINGS_SQL,
     updates.silver_incremental_refresh: updates.REFRESHED_SILVER_SQL,
+    updates.silver_change_set: updates.SILVER_CHANGES_SQL,
+    updates.ratings_archive: updates.ARCHIVED_MONTHS_SQL,
     updates.winner_changes: updates.WINNER_CHANGES_SQL,
     updates.catalogue_history: updates.CATALOGUE_HISTORY_SQL,
     updates.feed_catalogue_as_of: updates.FEED_CATALOGUE_AS_OF_SQL,
@@ -59,6 +61,7 @@ STATED = {
     insights.rater_profiles: insights.RATER_PROFILES_SQL,
     insights.rater_retention: insights.RATER_RETENTION_SQL,
     insights.unseen_picks: insights.UNSEEN_PICKS_SQL,
+    insights.ratings_with_prior_means: insights.PRIOR_MEANS_SQL,
     network.similar_movies: network.SIMILAR_MOVIES_SQL,
     network.movie_centrality: network.MOVIE_CENTRALITY_SQL,
 }
