@@ -57,30 +57,41 @@ def test_tied_rules_repeated_rows_and_empty_table(spark, no_reputation):
     assert judge_urls(pages.limit(0), no_reputation).collect() == []
 
 
+AGREEING_SIBLINGS = {
+    **{f"h{host}.d{domain}.test": (host, 40) for host in range(5) for domain in range(12)},
+    **{f"h{host}.spam.co.uk": (36, 40) for host in range(6)},
+    **{f"h{host}.shop{shop}.co.uk": (1, 40) for host in range(3) for shop in range(6)},
+    **{f"d{domain}.invalid": (38, 40) for domain in range(30)},
+}
+
+
 def test_evidence_is_shrunk_towards_the_domain_and_the_suffix(spark):
-    hosts = {f"h{host}.d{domain}.test": (host, 40) for host in range(5) for domain in range(12)}
-    hosts |= {f"h{host}.spam.co.uk": (36, 40) for host in range(6)}
-    hosts |= {f"h{host}.shop{shop}.co.uk": (1, 40) for host in range(3) for shop in range(6)}
-    hosts |= {f"d{domain}.invalid": (38, 40) for domain in range(30)}
-    hosts |= {"unlucky.d0.test": (1, 1), "rotten.d1.test": (2900, 3000)}
     expected = {
         "http://unlucky.d0.test/": "allow",
-        "http://user@ROTTEN.d1.test.:8080/": "block",
-        "http://rotten.d1.test/exempt/": "allow",
-        "http://sibling.d1.test/": "allow",
         "http://new.spam.co.uk/": "block",
         "http://new.other.co.uk/": "allow",
         "http://192.0.2.1/": "allow",
-        "http://new.invalid/": "allow",
+        "http://new.invalid/": "block",
         "http://new.test/": "allow",
     }
-    rules = [Rule("allow", "d1.test", "/exempt/")]
-    found = judged(spark, list(expected), reputation_from(spark, hosts), rules)
+    reputation = reputation_from(spark, AGREEING_SIBLINGS | {"unlucky.d0.test": (1, 1)})
+    found = judged(spark, list(expected), reputation)
     assert {url: row.verdict for url, row in found.items()} == expected
     assert found["http://new.invalid/"].bad_share > 0.8 > 0.2 > found["http://new.test/"].bad_share
     assert all(0 <= row.bad_share_bound < row.bad_share for row in found.values())
 
 
+def test_a_huge_bad_host_is_blocked_without_its_siblings(spark):
+    expected = {
+        "http://user@ROTTEN.d1.test.:8080/": "block",
+        "http://rotten.d1.test/exempt/": "allow",
+        "http://sibling.d1.test/": "allow",
+    }
+    reputation = reputation_from(spark, AGREEING_SIBLINGS | {"rotten.d1.test": (2900, 3000)})
+    found = judged(spark, list(expected), reputation, [Rule("allow", "d1.test", "/exempt/")])
+    assert {url: row.verdict for url, row in found.items()} == expected
+
+
 def test_prior_strength_is_recovered_and_the_bound_holds(spark):
     rng = random.Random(0)
     shares = {f"h{host}.one.test": rng.betavariate(3, 9) for host in range(600)}
