@@ -10,7 +10,13 @@ from reeltally.functions.genres import genre_pieces_sql
 from reeltally.functions.sql_text import identifier, literal
 from reeltally.functions.titles import release_year_sql
 from reeltally.operators.inspection import describe
-from reeltally.operators.reports import FEATURED_GENRES, MEAN_THEN_COUNT, Ranking, report_names
+from reeltally.operators.reports import (
+    FEATURED_GENRES,
+    MEAN_THEN_COUNT,
+    Ranking,
+    report_names,
+    view_name,
+)
 from reeltally.sources.csv_files import read_export_csv
 
 RAW_MOVIES = "raw_movies"
@@ -88,7 +94,7 @@ def register_reports(
     for name, genre in report_names(genres).items():
         queries[name] = report_query(silver_view, "year", genre, ranking)
     return {
-        name: _define_view(spark, f"{silver_view}_best_{name}", query)
+        name: _define_view(spark, view_name(f"{silver_view}_best_{name}"), query)
         for name, query in queries.items()
     }
 

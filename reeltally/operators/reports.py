@@ -62,15 +62,19 @@ def best_per_genre_and_year(silver: DataFrame, ranking: Ranking = MEAN_THEN_COUN
     return winners(silver, ["genre", "year"], ranking)
 
 
+def view_name(name: str) -> str:
+    """The name with all that SQL would have to quote replaced by underscores."""
+    return re.sub(r"\W", "_", name)
+
+
 def report_names(genres: Sequence[str]) -> dict[str, str]:
-    """The genres by the names of their reports, which SQL accepts; fail if two would be equal."""
-    names = {}
+    """The genres by the names of their reports; fail if two reports or views would share one."""
+    taken = {"year", "genre"}
     for genre in dict.fromkeys(genres):
-        name = re.sub(r"\W", "_", genre.lower())
-        if name in (*names, "year", "genre"):
+        if (name := view_name(genre.lower())) in taken:
             raise ValueError(f"the report on {genre!r} would take another's name, {name!r}")
-        names[name] = genre
-    return names
+        taken.add(name)
+    return {genre.lower(): genre for genre in genres}
 
 
 def best_movie_reports(
