@@ -6,11 +6,14 @@ empty texts have no language and go in the first stage, repeated rows in the thi
 give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm import queries, simhash
 from reeltally.llm.secret_scan import SecretLedger
+from reeltally.session import open_session
 from reeltally.sources.tables import Tables
 from reeltally.sources.workspace import replace
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = replace(stage(spark, docs, sf_dir), *spent)
         spent = [docs]
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline over a folder of Parquet tables and store the pieces of the sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents and their labels")
+    parser.add_argument("--output", required=True, help="new folder for the result")
+    args = parser.parse_args(argv)
+    run(open_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
