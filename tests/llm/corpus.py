@@ -40,7 +40,7 @@ ODD_TEXTS = [
 def odd_rows() -> list[tuple]:
     """(doc_id, text) with every odd text, a copy, a repeated row and extreme ids."""
     copied = prose(1, 40)
-    return [*enumerate(ODD_TEXTS), (-(2**63), copied), (2**63 - 1, copied), (50, "x y"), (50, "x y")]
+    return [*enumerate(ODD_TEXTS), (-(2**63), copied), (2**63 - 1, copied), *[(50, "x y")] * 2]
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

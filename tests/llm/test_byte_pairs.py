@@ -62,7 +62,8 @@ def test_any_spacing_is_split_as_the_library_does(encoders, texts):
 
 def test_very_long_pre_tokens(encoders):
     own, library = encoders
-    texts = ["a" * 100_001, "ab" * 20_000, " " * 9999, "=" * 30_000, prose(3, 9000).replace(" ", "")]
+    unspaced = prose(3, 9000).replace(" ", "")
+    texts = ["a" * 100_001, "ab" * 20_000, " " * 9999, "=" * 30_000, unspaced]
     assert own(texts) == [library(text) for text in texts]
 
 

@@ -54,7 +54,8 @@ def test_odd_rows(spark):
 
 def test_likeness_of_equal_unrelated_and_missing_fingerprints(spark):
     scheme = MinHash()
-    texts = spark.createDataFrame([(prose(1, 99), prose(2, 99), None)], "a string, b string, c array<long>")
+    rows = [(prose(1, 99), prose(2, 99), None)]
+    texts = spark.createDataFrame(rows, "a string, b string, c array<long>")
     a, b = scheme.fingerprint("a"), scheme.fingerprint("b")
     same, other, missing = texts.select(*(scheme.likeness(a, each) for each in (a, b, "c"))).first()
     assert (same, missing) == (1.0, None)

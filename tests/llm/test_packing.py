@@ -73,5 +73,6 @@ def test_query_checksums_and_plan(spark):
     pieces = in_stream_order(result.collect(), 2048)
     assert 4 * sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
+        rest = ids[piece.doc_id][4 * piece.start :]
+        assert piece.ids_crc32 == zlib.crc32(rest[: 4 * piece.length])
     assert "SortMergeJoin" not in final_plan(result)

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from reeltally.llm.secret_scan import MASK
+from reeltally.session import SETTINGS
 from reeltally.sources.tables import Tables
 from reeltally.sources.workspace import materialize
 from tests.llm.corpus import shared_rows
@@ -36,7 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted):
     for _, stage in filters:
         docs = materialize(stage(spark, docs, data_dir))
         assert docs.dtypes == given.dtypes
-        survivors.append(sorted(row.doc_id - 5000 for row in docs.where("doc_id >= 5000").collect()))
+        survivors.append(sorted(row.doc_id - 5000 for row in docs.collect() if row.doc_id >= 5000))
     assert survivors == [[0, 0, 1, 4, 5], [0, 0, 1, 5], [0, 5], [0, 5]]
     kept = {row.doc_id: row for row in docs.collect()}
     assert len(kept) > 0.75 * given.count()
@@ -46,8 +47,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted):
     assert {piece.doc_id for piece in pack(spark, docs, data_dir).collect()} == kept.keys()
 
 
-def test_run_over_empty_tables(spark, tmp_path):
+def test_command_line_over_empty_tables(spark, settings, tmp_path):
+    settings(SETTINGS)
     for table in ("documents", "labels"):
         given = Tables(spark, shared_tables("sf0.001")).read(table)
         given.limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/pieces"])
+    assert spark.read.parquet(f"{tmp_path}/pieces").collect() == []

@@ -34,10 +34,12 @@ def loads_of(placed, group, size):
     return loads
 
 
-@pytest.mark.parametrize(("seed", "shards", "fanout"), [(0, 24, 1024), (1, 7, 4), (2, 24, 9), (3, 1, 2)])
+@pytest.mark.parametrize(
+    ("seed", "shards", "fanout"), [(0, 24, 1024), (1, 7, 4), (2, 24, 9), (3, 1, 2)]
+)
 def test_largest_shard_is_as_small_as_possible(spark, seed, shards, fanout):
     rng = random.Random(seed)
-    rows = [(key, f"{rng.randrange(600):03}", int(rng.paretovariate(1.5) * 9)) for key in range(900)]
+    rows = [(n, f"{rng.randrange(600):03}", int(rng.paretovariate(1.5) * 9)) for n in range(900)]
     table = spark.createDataFrame(rows, SCHEMA)
     placed = assign_shards(table, "name", "weight", "id", shards, False, fanout).collect()
     sizes = Counter()

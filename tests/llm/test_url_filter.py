@@ -13,7 +13,11 @@ from tests.support import final_plan, shared_tables
 
 def reputation_from(spark, hosts):
     """From each host's numbers of bad and of all labelled pages."""
-    rows = [(f"http://{host}/", page < bad) for host, (bad, seen) in hosts.items() for page in range(seen)]
+    rows = [
+        (f"http://{host}/", page < bad)
+        for host, (bad, seen) in hosts.items()
+        for page in range(seen)
+    ]
     no_evidence = [(None, True), ("no scheme", True), ("http://unlabelled.test/", None)]
     return learn_reputation(spark.createDataFrame(rows + no_evidence, "url string, bad boolean"))
 
