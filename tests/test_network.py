@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from reeltally.operators import bipartite, co_occurrence, components, similarity
+from reeltally.operators import bipartite, co_occurrence, similarity
 from reeltally.operators.components import connected_components
 from reeltally.operators.network import rating_islands
 from reeltally.plans.network import MOVIE_CENTRALITY_SQL, movie_centrality, rating_graph_components
@@ -87,7 +87,12 @@ def _neighbours_by_hand(likes, length):
 
 @pytest.mark.parametrize(
     ("heavy", "basket_size", "groups_per_slice"),
-    [([], 32, 25), ([120] * 4, 999, 999), ([120, 120, 99, 70, 50, 45], 32, 25), ([60] * 70, 32, 40)],
+    [
+        ([], 32, 25),
+        ([120] * 4, 999, 999),
+        ([120, 120, 100, 70, 50, 45], 32, 25),
+        ([60] * 70, 32, 40),
+    ],
     ids=["none", "twins", "six", "seventy"],
 )
 def test_neighbours_with_heavy_users(spark, monkeypatch, heavy, basket_size, groups_per_slice):
