@@ -29,7 +29,7 @@ class _Span(NamedTuple):
     first_key: Any
 
 
-def _outline(line: DataFrame, part: Column) -> list[_Span]:
+def _spans(line: DataFrame, part: Column) -> list[_Span]:
     spans = line.groupBy(part.alias("part")).agg(
         F.min("start"),
         F.max("start"),
@@ -52,34 +52,65 @@ def _finer(line: DataFrame, spans: list[_Span], fanout: int) -> list[_Span]:
     start, end, width = (F.get(F.lit(values), "span") for values in (starts, ends, widths))
     located = line.withColumn("span", range_index(F.col("start"), starts) - 1)
     inside = located.where(F.col("start") < end)
-    return _outline(inside, F.col("start") - (F.col("start") - start) % width)
+    return _spans(inside, F.col("start") - (F.col("start") - start) % width)
 
 
-def _greedy_cuts(outline: list[_Span], capacity: int, shards: int) -> list[tuple[int, _Span]]:
-    """Where each full shard ends, and in which span; ``shards`` cuts mean that groups are left."""
-    cuts, position = [], 0
-    while len(cuts) < shards and (position := position + capacity) < outline[-1].end:
-        span = outline[bisect_right(outline, position, key=attrgetter("start")) - 1]
-        position = min(position, span.last_start)
-        cuts.append((position, span))
-    return cuts
+class _Outline:
+    """All spans in order. A cut may lie anywhere but inside a span's last group."""
+
+    def __init__(self, spans: list[_Span]):
+        self.spans = sorted(spans)
+        self.total = self.spans[-1].end
+
+    def span_at(self, position: int) -> _Span:
+        return self.spans[bisect_right(self.spans, position, key=attrgetter("start")) - 1]
+
+    def least_capacity(self, shards: int) -> int:
+        """The smallest capacity at which greedily filled shards hold everything."""
+
+        def suffices(capacity: int) -> bool:
+            position = 0
+            for _ in range(shards):
+                position = self._cut_before(position + capacity)
+            return position == self.total
+
+        return bisect_left(range(self.total), True, key=suffices)
+
+    def cuts(self, shards: int) -> list[int]:
+        """Cuts at the least capacity. Its slack is shared out, not all left to the last shard."""
+        capacity, earliest = self.least_capacity(shards), [self.total]
+        while len(earliest) < shards:
+            earliest.append(self._cut_after(max(earliest[-1] - capacity, 0)))
+        cuts = [0]
+        while (start := cuts[-1]) < self.total:
+            even = start + (self.total - start) // len(earliest)
+            before, after = self._cut_before(even), self._cut_after(even)
+            nearest = before if even - before <= after - even else after
+            lowest = max(earliest.pop(), self._cut_after(start + 1))
+            cuts.append(max(min(nearest, self._cut_before(start + capacity)), lowest))
+        return cuts[1:-1]
+
+    def _cut_before(self, position: int) -> int:
+        if position >= self.total:
+            return self.total
+        return min(position, self.span_at(position).last_start)
+
+    def _cut_after(self, position: int) -> int:
+        span = self.span_at(position)
+        return position if position <= span.last_start else span.end
 
 
 def _first_keys(line: DataFrame, shards: int, fanout: int) -> list:
     """The key that opens each shard but the first, for groups (key, start, size)."""
-    outline = _outline(line, F.lit("all"))
-    while outline:
-        capacity = bisect_left(
-            range(outline[-1].end + 1),
-            True,
-            key=lambda tried: len(_greedy_cuts(outline, tried, shards)) < shards,
-        )
-        cuts = _greedy_cuts(outline, capacity, shards)
-        severed = {span.start: span for position, span in cuts if position > span.start}
+    spans = _spans(line, F.lit("all"))
+    while spans:
+        outline = _Outline(spans)
+        cut_spans = {cut: outline.span_at(cut) for cut in outline.cuts(shards)}
+        severed = {span.start: span for cut, span in cut_spans.items() if cut > span.start}
         if not severed:
-            return [span.first_key for _, span in cuts]
-        whole = [span for span in outline if span.start not in severed]
-        outline = sorted(whole + _finer(line, list(severed.values()), fanout))
+            return [span.first_key for span in cut_spans.values()]
+        whole = [span for span in spans if span.start not in severed]
+        spans = whole + _finer(line, list(severed.values()), fanout)
     return []
 
 

@@ -52,6 +52,12 @@ def test_largest_shard_is_as_small_as_possible(spark, seed, shards, fanout):
     assert [row[:3] for row in by_place] == sorted(rows, key=lambda row: (row[1], row[0]))
 
 
+def test_slack_is_shared_among_the_shards(spark):
+    rows = spark.createDataFrame([(key, f"{key:02}", 10) for key in range(49)], SCHEMA)
+    loads = loads_of(assign_shards(rows, "name", "weight", "id", 24).collect(), "name", "weight")
+    assert sorted(loads.values()) == [20] * 23 + [30]
+
+
 @pytest.mark.parametrize("hot", ["300", None])
 def test_a_group_with_a_third_of_the_rows_leaves_the_others_even(spark, hot):
     rows = [(key, f"{key:03}x", 10) for key in range(700)] + [(key, hot, 10) for key in range(350)]
