@@ -8,6 +8,7 @@ from reeltally.operators.running import sorted_with_position
 from reeltally.session import shuffle_partitions
 from reeltally.sources.schemas import SILVER
 from reeltally.sources.tables import store
+from reeltally.sources.workspace import passing_copies
 
 # Spark numbers its files with five digits; beyond that, name order is no longer row order.
 _MAX_ORDERED_FILES = 100_000
@@ -22,8 +23,9 @@ def export_listing(silver: DataFrame, path: str, files: int | None = None) -> Da
     if (files or shuffle_partitions(silver.sparkSession)) > _MAX_ORDERED_FILES:
         raise ValueError(f"only {_MAX_ORDERED_FILES} files can be ordered by name; ask for fewer")
     rows = silver.select("year", "movie_name", "rating_avg", "movie_id")
-    ordered = sorted_with_position(rows, listing_order("year"), files)
-    return store(ordered.drop("movie_id"), path)
+    with passing_copies():
+        ordered = sorted_with_position(rows, listing_order("year"), files)
+        return store(ordered.drop("movie_id"), path)
 
 
 def _genre_folder(genre: Column) -> Column:

@@ -1,7 +1,8 @@
 """Intermediate results, kept where they outlive any executor: under ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from pathlib import Path
@@ -15,7 +16,7 @@ from reeltally.sources.files import create_temporary_folder, remove_folder
 from reeltally.sources.tables import store
 
 _copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_made_in_call: ContextVar[list[str]] = ContextVar("made_in_call")
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,6 +46,12 @@ def scratch_path(spark: SparkSession, label: str = "step") -> str:
     return f"{run_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def _remembered(copy: DataFrame, path: str) -> DataFrame:
+    _copies[copy] = path
+    _made_in_block.get([]).append(copy)
+    return copy
+
+
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy, read with ``schema`` if given.
 
@@ -53,10 +60,7 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     own, which is the shape in which adaptive execution can split a hot key over many tasks.
     """
     path = scratch_path(rows.sparkSession)
-    _made_in_call.get([]).append(path)
-    copy = store(rows, path, schema)
-    _copies[copy] = path
-    return copy
+    return _remembered(store(rows, path, schema), path)
 
 
 def release(*copies: DataFrame) -> None:
@@ -72,21 +76,27 @@ def replace(rows: DataFrame, *spent: DataFrame) -> DataFrame:
     return copy
 
 
+@contextmanager
+def passing_copies() -> Iterator[list[DataFrame]]:
+    """Release all copies that are made within the block when it ends, and list them till then."""
+    made: list[DataFrame] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield made
+    finally:
+        _made_in_block.reset(outer)
+        release(*(copy for copy in made if copy in _copies))
+
+
 def leaves_one_copy[**P](function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Materialize a function's result, and release every other copy that it made."""
 
     @wraps(function)
     def tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        made: list[str] = []
-        outer = _made_in_call.set(made)
-        try:
-            result = function(*args, **kwargs)
-        finally:
-            _made_in_call.reset(outer)
-        copy = materialize(result)
-        for path in made:
-            remove_folder(copy.sparkSession, path)
-        return copy
+        with passing_copies() as made:
+            materialize(function(*args, **kwargs))
+            result = made.pop()
+        return _remembered(result, _copies[result])
 
     return tidy
 
@@ -101,4 +111,5 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
-    return rows.checkpoint()
+    frozen = rows.checkpoint()
+    return _remembered(frozen, frozen._jdf.logicalPlan().rdd().getCheckpointFile().get())

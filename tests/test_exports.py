@@ -1,6 +1,7 @@
 """Silver as ordered files, split by genre, and under inspection."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +24,7 @@ def test_files_in_name_order_give_the_rows_in_order(spark, awkward_dir, tmp_path
     positions = [value for file in files for value in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 3
     assert positions == list(range(1, silver.count() + 1))
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
     with pytest.raises(ValueError, match="ask for fewer"):
         export_listing(silver, str(tmp_path), files=100_001)
 
