@@ -15,7 +15,7 @@ from reeltally.llm import queries, simhash
 from reeltally.llm.secret_scan import SecretLedger
 from reeltally.session import open_session
 from reeltally.sources.tables import Tables
-from reeltally.sources.workspace import replace
+from reeltally.sources.workspace import leaves_one_copy, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each result is written as Parquet and read again."""
     docs, spent = Tables(spark, sf_dir).read("documents"), []
     for _, stage in STAGES:
-        docs = replace(stage(spark, docs, sf_dir), *spent)
+        docs = leaves_one_copy(stage)(spark, docs, sf_dir)
+        release(*spent)
         spent = [docs]
     return docs
 
