@@ -1,11 +1,11 @@
 """Tokenizing each different word once, however often a task meets it."""
 
-import itertools
 import os
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reeltally.llm.kernels import binary_array, flat_bytes
 
@@ -61,17 +61,16 @@ class FragmentMemo:
         return binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        is_short = pc.binary_length(fragments).to_numpy() <= self._LONGEST_KEPT
         fragments = fragments.to_numpy(zero_copy_only=False)
         known = pa.array(list(map(self._known.get, fragments)), pa.binary())
         missing = np.flatnonzero(known.is_null())
         if not len(missing):
             return known
-        unseen = fragments[missing].tolist()
-        ids, offsets = self._encode(unseen)
+        ids, offsets = self._encode(fragments[missing].tolist())
         fresh = binary_array(ids.astype(TOKEN_ID), offsets * TOKEN_ID.itemsize)
-        entries = zip(unseen, fresh.to_numpy(zero_copy_only=False))
-        short = (entry for entry in entries if len(entry[0]) <= self._LONGEST_KEPT)
-        self._known.update(itertools.islice(short, self._capacity - len(self._known)))
+        kept = np.flatnonzero(is_short[missing])[: self._capacity - len(self._known)]
+        self._known.update(zip(fragments[missing[kept]], fresh.take(kept).to_numpy(False)))
         places = np.arange(len(known))
         places[missing] = len(known) + np.arange(len(missing))
         return pa.concat_arrays([known, fresh]).take(places)

@@ -7,7 +7,7 @@ documents at the multiples of the sequence length. No token is shuffled for it.
 
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -23,26 +23,37 @@ from reeltally.llm.fragments import TOKEN_ID, Encoder, FragmentMemo
 from reeltally.sources.workspace import materialize
 
 _TOKENIZED_AT_ONCE = 4 << 20
-_FRAGMENTS_AT_ONCE = 2000
+_WORDS_AT_ONCE = 256
+# A word ends between these two bytes, so no word contains them.
+_SEPARATOR = b"!\n"
 _ID_BYTES = TOKEN_ID.itemsize
 
 
-def _encoder(definition: str) -> Encoder:
+def _encoder(definition: str, by_word: bool) -> Encoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, offsets = [], [0]
-        for some in itertools.batched(map(bytes.decode, fragments), _FRAGMENTS_AT_ONCE):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                offsets.append(len(ids))
+        for text in texts:
+            ids += tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+            offsets.append(len(ids))
         return np.array(ids, TOKEN_ID), np.array(offsets)
 
-    return encode
+    def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs more than a word, so many share one, each followed by the separator."""
+        lines = (_SEPARATOR.join([*some, b""]) for some in itertools.batched(words, _WORDS_AT_ONCE))
+        ids, _ = encode(lines)
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR.decode()))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(words)))
+
+    if not by_word:
+        return encode
+    tokenizer.add_special_tokens([_SEPARATOR.decode()])
+    return encode_words
 
 
 def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool) -> DataFrame:
@@ -53,7 +64,7 @@ def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool)
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, total = None, 0
         for batch in batches:
-            memo, done = memo or FragmentMemo(_encoder(definition.value), by_word), 0
+            memo, done = memo or FragmentMemo(_encoder(definition.value, by_word), by_word), 0
             for texts in kernels.text_chunks(batch["text"], _TOKENIZED_AT_ONCE):
                 ids = pc.binary_join_element_wise(memo(texts), end, b"")
                 offsets = total + kernels.flat_bytes(ids)[1] // _ID_BYTES

@@ -32,6 +32,7 @@ ODD_TEXTS = [
     "\ufeffCafé ΟΔΟΣ İi e\u0301 \u0301x 漢字。かな 😀👍🏽 \u00a0 a\u3000 b\u0085\nc\u2028 d",
     "nul\x00byte \x1c\x1f <|endoftext|> a.b,c",
     "12345 67890 !!!",
+    "stop!\n!\n\n\u00a0!\n\u3000!\n\u2028!",
     "a" * 5001,
     prose(0, 30_000),
 ]
