@@ -26,7 +26,7 @@ from reeltally.llm.fragments import TOKEN_ID, FragmentMemo
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = -1
-_ENCODED_AT_ONCE = 6 << 20
+_ENCODED_AT_ONCE = 3 << 20
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -194,6 +194,14 @@ def _encoding_kernel(tables: dict, pattern: str) -> kernels.Kernel:
     return encode
 
 
+def _spelled(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of some lists of ids; the last of ``tokens`` stands for every unknown id."""
+    flat = ids.flatten().fill_null(_NONE).to_numpy().astype(np.uint64)
+    data, offsets = kernels.flat_bytes(tokens.take(np.minimum(flat, len(tokens) - 1)))
+    bounds = kernels.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    return kernels.binary_array(data, offsets[bounds])
+
+
 class BytePairCodec:
     """Column functions for one vocabulary, in which a token's id is its merge rank.
 
@@ -234,10 +242,22 @@ class BytePairCodec:
             tokens = pa.array(shared.value, pa.binary())
             for batch in batches:
                 for chunk in kernels.chunks(batch, batch.value_lengths(), _DECODED_AT_ONCE):
-                    flat = chunk.flatten().fill_null(_NONE).to_numpy().astype(np.uint64)
-                    spelled = tokens.take(np.minimum(flat, len(tokens) - 1))
-                    data, offsets = kernels.flat_bytes(spelled)
-                    bounds = kernels.offsets_of(chunk.value_lengths().fill_null(0).to_numpy())
-                    yield kernels.binary_array(data, offsets[bounds])
+                    yield _spelled(chunk, tokens)
 
         return spell(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """The struct (ids, decoded) of :meth:`encode` and then :meth:`decode`, in one worker."""
+        tables, pattern, shared = self._tables, self._pattern, self._tokens
+
+        def make_kernel() -> kernels.Kernel:
+            encode, tokens = _encoding_kernel(tables.value, pattern), pa.array(shared.value)
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                return pa.StructArray.from_arrays([ids, _spelled(ids, tokens)], ["ids", "decoded"])
+
+            return there_and_back
+
+        result = "struct<ids: array<int>, decoded: binary>"
+        return kernels.apply_to_texts(text, make_kernel, result, _ENCODED_AT_ONCE)

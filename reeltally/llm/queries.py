@@ -146,10 +146,10 @@ def detected_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests to audit the ids and the restored bytes."""
     codec = BytePairCodec.from_file(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
-    encoded = _documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    trips = _documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
