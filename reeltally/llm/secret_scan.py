@@ -137,6 +137,7 @@ class SecretLedger:
 
     Each row of the ledger is a complete fact, so a run that stops midway leaves it valid, and the
     next run scans what is still missing. Findings of retired rule versions stay but are not used.
+    The rows to scan are read more than once and must not change meanwhile.
     """
 
     def __init__(
