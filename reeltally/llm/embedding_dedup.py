@@ -5,26 +5,33 @@ transform, and each rotation names the signed axis that lies nearest. A few such
 vector's bucket in one table. It also probes the buckets that a near neighbour would most likely
 get instead. Vectors that meet in a bucket are candidates, and only their exact cosine links them.
 
+A crowd of near copies would need all its pairs compared. But vectors within half the linking angle
+of one centre are surely linked, so such a *clique* is only counted, and compared with outsiders.
+
 Andoni et al., "Practical and optimal LSH for angular distance", 2015.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm import kernels, tiles
 from reeltally.llm.groups import with_component_id
 from reeltally.operators.components import unite
 from reeltally.operators.skew import salted_lookup
-from reeltally.sources.workspace import materialize, replace
+from reeltally.sources.workspace import leaves_one_copy, materialize, replace
 
 _VALUES_AT_ONCE = 1 << 14
+_ROUNDING = 1e-9
+# From so many vectors on, a bucket is searched for a clique.
+_CROWD = 64
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -134,14 +141,15 @@ def _verify(
     """For each linked row: how many vectors it links to here, and the node that it joins."""
     whole = tiles.whole_tiles(batches)
     for rows, vectors in itertools.chain.from_iterable(map(_by_dimension, whole)):
-        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        nodes, copies, cliques = (rows[name].to_numpy() for name in ("node", "copies", "clique"))
         labels = rows["label"].dictionary_encode().indices.to_numpy()
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         meetings = _FirstMeetings(rows, vectors, index)
         root, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
         for stack in tiles.stacks(rows):
             a, b = stack.pairs(units[stack.left] @ units[stack.right].mT >= threshold)
-            a, b = meetings.only(*np.stack([a, b])[:, labels[a] == labels[b]])
+            new = (labels[a] == labels[b]) & (cliques[a] != cliques[b])
+            a, b = meetings.only(a[new], b[new])
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             root = unite(root, a, b)
@@ -162,6 +170,80 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+
+def _cliques(different: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """(node, clique, links) for the vectors close to the centre of their most crowded bucket.
+
+    A clique is named after one of its nodes, and ``links`` counts the rows of its other nodes.
+    """
+    homes = crowded.groupBy("node").agg(F.expr("max_by(cell, struct(members, cell)) AS home"))
+    placed = materialize(
+        different.join(homes, "node")
+        .withColumn("vector", F.col("vector").cast("array<double>"))
+        .select("node", "home", "copies", "vector", F.sqrt(_dot("vector", "vector")).alias("norm"))
+    )
+    centres = materialize(
+        placed.select("home", "norm", F.posexplode("vector"))
+        .groupBy("home", "pos")
+        .agg(F.sum(F.try_divide("col", "norm")).alias("total"), F.count("*").alias("size"))
+        .groupBy("home")
+        .agg(F.expr("sort_array(collect_list((pos, total))).total AS centre"), F.max("size"))
+    )
+    lengths = F.col("norm") * F.sqrt(_dot("centre", "centre"))
+    cosine = F.try_divide(_dot("vector", "centre"), lengths)
+    half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    close = materialize(
+        salted_lookup(placed, centres.toDF("home", "centre", "size"), "home", "size", "node")
+        .where(cosine.between(half_angle, 1 + _ROUNDING))
+        .select("node", "home", "copies")
+    )
+    totals = close.groupBy("home").agg(
+        F.min("node").alias("clique"), F.sum("copies").alias("rows"), F.count("*").alias("size")
+    )
+    members = salted_lookup(close, materialize(totals), "home", "size", "node")
+    return members.selectExpr("node", "clique", "rows - copies AS links")
+
+
+def _links(
+    different: DataFrame, threshold: float, index: CrossPolytope, slab_rows: int
+) -> DataFrame:
+    """(a, b, links): edges that connect what the links connect, and parts of the degree of a."""
+    # Buckets are formed of ids alone; a vector travels only to those in which it has work.
+    entries = materialize(
+        different.select("node", "scope", "vector").mapInArrow(
+            partial(_bucket_entries, index=index), "node bigint, cell bigint"
+        )
+    )
+    shared = materialize(tiles.cell_sizes(entries, least=2))
+    sized = salted_lookup(entries, shared, "cell", "members", "node")
+    entries = replace(sized.where("members IS NOT NULL"), entries, shared)
+    crowded = entries.where(F.col("members") >= _CROWD)
+    cliques = materialize(_cliques(different, crowded, threshold))
+    entries = entries.join(cliques, "node", "left").selectExpr(
+        "cell", "node", "coalesce(clique, node) AS clique"
+    )
+    cells = materialize(
+        entries.groupBy("cell", "clique")
+        .count()
+        .groupBy("cell")
+        .agg(F.expr("sum(count) AS members"), F.expr("max(struct(count, clique)) AS largest"))
+    )
+    candidates = (
+        salted_lookup(entries, cells, "cell", "members", "node")
+        .selectExpr("*", "largest.count AS settled", "clique = largest.clique AS is_settled")
+        .join(different, "node")
+        .drop("largest", "content", "first_id")
+    )
+    verified = tiles.into_tiles(candidates, "node", slab_rows).mapInArrow(
+        partial(_verify, index=index, threshold=threshold), "a bigint, b bigint, links bigint"
+    )
+    return verified.union(cliques)
+
+
+@leaves_one_copy
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -188,23 +270,7 @@ def near_duplicate_vectors(
         .withColumn("scope", F.xxhash64("label", F.size("vector")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    # Buckets are formed of ids alone; a vector travels only to those that it shares.
-    entries = materialize(
-        different.select("node", "scope", "vector").mapInArrow(
-            partial(_bucket_entries, index=index), "node bigint, cell bigint"
-        )
-    )
-    shared = materialize(tiles.slab_counts(entries, slab_rows, least=2))
-    candidates = (
-        salted_lookup(entries, shared, "cell", "members", "node")
-        .where("slabs IS NOT NULL")
-        .join(different, "node")
-        .select("cell", "slabs", "node", "scope", "label", "copies", "vector")
-    )
-    found = tiles.into_tiles(candidates, "node").mapInArrow(
-        partial(_verify, index=index, threshold=threshold), "a bigint, b bigint, links bigint"
-    )
-    found = replace(found, entries, shared)
+    found = materialize(_links(different, threshold, index, slab_rows))
     degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = (
         with_component_id(different, "node", found)
@@ -212,7 +278,7 @@ def near_duplicate_vectors(
         .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
         .select("content", "copies", "n_links", "component_id")
     )
-    linked = salted_lookup(usable, replace(groups, different, found), "content", "copies", "vec_id")
+    linked = salted_lookup(usable, materialize(groups), "content", "copies", "vec_id")
     alone = keyed.where("content IS NULL").selectExpr("vec_id", "0L", "vec_id")
     return (
         linked.select("vec_id", "n_links", "component_id")

@@ -117,9 +117,13 @@ def group_fingerprints(
         .withColumn("grid", F.explode(F.lit(grid_masks(max_distance, segment_bits))))
         .selectExpr("xxhash64(grid, point & grid) AS cell", "point", "fingerprint")
     )
-    crowded = materialize(tiles.slab_counts(entries, slab_rows, least=slab_rows + 1))
-    entries = entries.join(crowded.drop("members"), "cell", "left").fillna({"slabs": 1})
-    edges = tiles.into_tiles(entries, "fingerprint").mapInArrow(
+    crowded = materialize(tiles.cell_sizes(entries, least=slab_rows + 1))
+    entries = (
+        entries.join(crowded, "cell", "left")
+        .fillna({"members": slab_rows})
+        .withColumns({"settled": F.lit(0), "is_settled": F.lit(False)})
+    )
+    edges = tiles.into_tiles(entries, "fingerprint", slab_rows).mapInArrow(
         partial(_spanning_links, max_distance=max_distance), "a bigint, b bigint"
     )
     groups = replace(with_component_id(different, "fingerprint", edges), different, crowded)

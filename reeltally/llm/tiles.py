@@ -17,23 +17,32 @@ _BOTH, _LEFT, _RIGHT = range(3)
 _PAIRS_AT_ONCE = 1 << 19
 
 
-def slab_counts(entries: DataFrame, slab_rows: int, least: int) -> DataFrame:
-    """(cell, members, slabs) for the cells that have at least ``least`` entries."""
+def cell_sizes(entries: DataFrame, least: int) -> DataFrame:
+    """(cell, members) for the cells that have at least ``least`` entries."""
     sizes = entries.groupBy("cell").agg(F.count("*").alias("members"))
-    return sizes.where(F.col("members") >= least).withColumn(
-        "slabs", F.ceil(F.col("members") / slab_rows)
-    )
-
-
-def into_tiles(entries: DataFrame, member: str) -> DataFrame:
-    """Copy each entry (cell, slabs, ...) to the tiles of its slab, and sort the tiles' rows."""
-    own, other = F.pmod(F.xxhash64(member), "slabs"), F.col("other")
-    side = F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH)
+    return sizes.where(F.col("members") >= least)
+
+
+def into_tiles(entries: DataFrame, member: str, slab_rows: int) -> DataFrame:
+    """Copy each entry to the tiles of its slab, and sort the tiles' rows.
+
+    An entry tells its ``cell`` and how many ``members`` that has. Of those, ``settled`` need no
+    comparison with each other, and ``is_settled`` tells if it is one. They get slabs of their own,
+    which meet only the others.
+    """
+    open_slabs = F.ceil((F.col("members") - F.col("settled")) / slab_rows)
+    settled_slabs, draw = F.ceil(F.col("settled") / slab_rows), F.xxhash64(member)
+    slabs, is_settled = open_slabs + settled_slabs, F.col("is_settled")
+    slab = F.when(is_settled, open_slabs + F.pmod(draw, settled_slabs))
+    partners = F.when(is_settled, open_slabs).otherwise(slabs)
+    own, other = F.col("own"), F.col("other")
     return (
-        entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slabs") - 1)))
-        .withColumn("tile", F.least(own, other) * F.col("slabs") + F.greatest(own, other))
-        .withColumn("side", side)
-        .drop("slabs", "other")
+        entries.where(open_slabs > 0)
+        .withColumn("own", slab.otherwise(F.pmod(draw, open_slabs)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile", F.least(own, other) * slabs + F.greatest(own, other))
+        .withColumn("side", F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH))
+        .drop("members", "settled", "is_settled", "own", "other")
         .repartition("cell", "tile")
         .sortWithinPartitions("cell", "tile", "side")
     )

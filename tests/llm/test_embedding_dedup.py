@@ -50,7 +50,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 def test_links_of_crowds_copies_and_chains_count_once(spark):
     rng = np.random.default_rng(1)
     others = unit(rng.normal(size=(100, 50)))
-    crowd = at_cosine(rng, others[:1].repeat(200, axis=0), 0.99)
+    crowd = at_cosine(rng, others[:1].repeat(200, axis=0), rng.uniform(0.975, 0.999, (200, 1)))
     chain = [others[1:2]]
     for _ in range(30):
         chain.append(at_cosine(rng, chain[-1], 0.95))
@@ -60,6 +60,13 @@ def test_links_of_crowds_copies_and_chains_count_once(spark):
     assert (found == exact).all()
 
 
+def test_a_huge_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    noisy = "transform(sequence(1, 16), axis -> float(axis + hash(id, axis) / 3e9)) AS embedding"
+    crowd = spark.range(30_000).selectExpr("id AS vec_id", noisy, "0 AS label")
+    found = near_duplicate_vectors(crowd).groupBy("n_links", "component_id").count()
+    assert found.collect() == [(29_999, 0, 30_000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(key, vector, 0) for key, vector in enumerate(unusable * 2)]
