@@ -69,7 +69,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """One list for each run of values."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -56,7 +56,7 @@ def _count_grams(texts: pa.Array) -> learning.Counts:
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> _Vectors:
     counts = _count_grams(texts)
-    offsets = counts.text.searchsorted(np.arange(len(texts) + 1))
+    offsets = counts.offsets(len(texts))
     values = (1 + np.log(counts.count, dtype=np.float32)) * idf[counts.feature]
     norms = np.sqrt(np.add.reduceat(values * values, offsets[:-1]))
     return _Vectors(offsets, counts.feature.astype(np.int32), values / norms[counts.text])
@@ -164,14 +164,14 @@ def train_language_model(
         examples, _count_grams, _FEATURES, kernels.CHUNK_BYTES
     )
     idf = (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
-    sample = learning.training_sample(examples, sample_rows, sample_bytes)
+    sample = learning.training_sample(examples, sample_rows, sample_bytes).toArrow()
     if not len(sample):
         return LanguageModel([], idf, np.zeros((_FEATURES, 0), np.float32), 1.0)
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    texts = sample["text"].chunk(0)
+    texts, order = sample["text"].combine_chunks(), sample["turn"].to_numpy().argsort()
     batches = [
-        (_vectors(texts[start : start + _BATCH_ROWS], idf), labels[start : start + _BATCH_ROWS])
-        for start in range(0, len(texts), _BATCH_ROWS)
+        (_vectors(texts.take(rows), idf), labels[rows])
+        for rows in np.split(order, range(_BATCH_ROWS, len(order), _BATCH_ROWS))
     ]
     set_aside = int(len(batches) * _CALIBRATION_SHARE)
     calibration, training = batches[:set_aside], batches[set_aside:]
@@ -183,5 +183,5 @@ def train_language_model(
     weights, temperature = leader.weights(slice(None)), 1.0
     if calibration:
         logits = np.vstack([vectors.logits(weights) for vectors, _ in calibration])
-        temperature = best_temperature(logits, labels[: len(logits)])
+        temperature = best_temperature(logits, labels[order[: len(logits)]])
     return LanguageModel(languages.tolist(), idf, weights, temperature)

@@ -25,6 +25,10 @@ class Counts(NamedTuple):
     feature: np.ndarray
     count: np.ndarray
 
+    def offsets(self, texts: int) -> np.ndarray:
+        """Where each text's entries start, followed by where the last one's end."""
+        return self.text.searchsorted(np.arange(texts + 1))
+
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is in the quarter that is kept for evaluation; false for a null id."""
@@ -84,8 +88,8 @@ def document_frequencies(
     return sums[:features], int(sums[features])
 
 
-def training_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """A repeatable sample (label, text) of examples (doc_id, label, text), in random order.
+def training_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """A repeatable sample of examples (doc_id, label, text): label, text and a random ``turn``.
 
     It has at most ``max_rows`` different rows, and ends with the text that reaches ``max_bytes``.
     Labels get equal shares of it as far as their rows last. Texts stay whole.
@@ -107,4 +111,4 @@ def training_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
     fitting = kernels.offsets_of([row.bytes for row in first])[:-1].searchsorted(max_bytes)
     last = first[fitting - 1].ticket if fitting else -1.0
     sample = drawn.where(F.col("ticket") <= last).selectExpr("label", "text", "xxhash64(draw) turn")
-    return sample.distinct().toArrow().sort_by("turn").drop_columns("turn").combine_chunks()
+    return sample.distinct()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm import kernels, learning
-from reeltally.sources.workspace import materialize
+from reeltally.sources.workspace import materialize, release, replace
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _COUNTED_AT_ONCE = 1 << 20
@@ -55,29 +55,37 @@ def _count_terms(texts: pa.Array, vocabulary: np.ndarray) -> learning.Counts:
     return learning.tally(owners[known] * len(vocabulary) + places[known], len(vocabulary))
 
 
-def _shared_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that several of the texts contain, and how many do."""
-    once_per_text = []
-    for chunk in kernels.text_chunks(texts):
-        hashes, owners = _terms(chunk)
-        vocabulary, places = np.unique(hashes, return_inverse=True)
-        counts = learning.tally(owners * len(vocabulary) + places, len(vocabulary))
-        once_per_text.append(vocabulary[counts.feature])
-    terms, frequencies = np.unique(np.concatenate(once_per_text), return_counts=True)
-    return terms[frequencies > 1], frequencies[frequencies > 1]
+def _different_terms(texts: pa.Array) -> pa.Array:
+    hashes, owners = _terms(texts)
+    vocabulary, places = np.unique(hashes.view(np.int64), return_inverse=True)
+    counts = learning.tally(owners * len(vocabulary) + places, len(vocabulary))
+    return kernels.list_array(vocabulary[counts.feature], counts.offsets(len(texts)))
 
 
-def _telling_terms(toxic: pa.Array, docs: DataFrame) -> np.ndarray:
-    """The terms that are clearly more common in the toxic texts than in all documents."""
-    terms, observed = _shared_terms(toxic)
+def _telling_terms(toxic: DataFrame, docs: DataFrame) -> np.ndarray:
+    """The terms that several toxic texts contain, and clearly more often than all documents do."""
+    term = F.explode(kernels.apply_to_texts("text", lambda: _different_terms, "array<bigint>"))
+    shared = toxic.select(term.alias("term")).groupBy("term").count().where("count > 1")
+    terms, observed = (column.to_numpy() for column in shared.toArrow().sort_by("term"))
+    terms = terms.view(np.uint64)
     frequencies, total = learning.document_frequencies(
         docs, partial(_count_terms, vocabulary=terms), len(terms), _COUNTED_AT_ONCE
     )
-    expected = len(toxic) * (frequencies + 0.5) / (total + 1)
+    expected = toxic.count() * (frequencies + 0.5) / (total + 1)
     evidence = observed * np.log(observed / expected) - (observed - expected)
     return terms[(observed > 1.5 * expected) & (evidence >= _LEAST_EVIDENCE)]
 
 
+def _damped_counts(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
+    """For each text the list of its (term, value)."""
+    counts = _count_terms(texts, vocabulary)
+    # Between a count and a rate; it leaves the counts of a text of 2,000 bytes as they are.
+    damping = (3000 / (1000 + pc.binary_length(texts).to_numpy())) ** 0.7
+    entries = [counts.feature, counts.count * damping[counts.text]]
+    entries = pa.StructArray.from_arrays(entries, ["term", "value"])
+    return kernels.list_array(entries, counts.offsets(len(texts)))
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
@@ -85,17 +93,10 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 class _Features:
     """A sparse matrix of texts by terms, with a last column of ones."""
 
-    def __init__(self, texts: pa.Array, vocabulary: np.ndarray):
-        self.rows, self.columns = 0, len(vocabulary) + 1
-        entries = []
-        for chunk in kernels.text_chunks(texts):
-            counts = _count_terms(chunk, vocabulary)
-            # Between a count and a rate: 1 for a text of 2,000 bytes.
-            damping = (3000 / (1000 + pc.binary_length(chunk).to_numpy())) ** 0.7
-            values = counts.count * damping[counts.text]
-            entries.append((counts.text + self.rows, counts.feature, values))
-            self.rows += len(chunk)
-        self._row, self._column, self._value = map(np.concatenate, zip(*entries))
+    def __init__(self, damped_counts: pa.ListArray, terms: int):
+        self.rows, self.columns = len(damped_counts), terms + 1
+        self._row = damped_counts.value_parent_indices().to_numpy()
+        self._column, self._value = (each.to_numpy() for each in damped_counts.flatten().flatten())
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         margins = np.bincount(self._row, weights[self._column] * self._value, self.rows)
@@ -142,7 +143,8 @@ class ToxicityModel:
         return docs.where(self.score("text") < threshold)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_Features(texts, self.vocabulary).scores(self.weights))
+        features = _Features(_damped_counts(texts, self.vocabulary), len(self.vocabulary))
+        return pa.array(features.scores(self.weights))
 
 
 def train_toxicity_model(
@@ -161,19 +163,27 @@ def train_toxicity_model(
     empty, null ids confirm nothing, and other columns are ignored. Without a confirmed document,
     or with a prior of 0, every score is 0; otherwise, with a prior of 1, every score is 1.
     """
-    chosen = confirmed.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    docs = docs.select("doc_id", "text")
-    positives = docs.join(F.broadcast(materialize(chosen)), "doc_id", "left_semi")
+    docs, ids = docs.select("doc_id", "text"), confirmed.select("doc_id").distinct()
+    chosen = materialize(ids.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
+    positives = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
     examples = positives.withColumn("label", F.lit(True)).union(docs.select("*", F.lit(False)))
-    sample = learning.training_sample(examples, sample_rows, sample_bytes)
+    sample = replace(learning.training_sample(examples, sample_rows, sample_bytes), chosen)
+    has_both = sample.select("label").distinct().count() == 2
+    if not (has_both and 0 < prior < 1):
+        certain = np.inf if has_both and prior >= 1 else -np.inf
+        return ToxicityModel(np.zeros(0, np.uint64), np.array([certain]))
+    terms = _telling_terms(sample.where("label"), docs)
+    counts = kernels.apply_to_texts(
+        "text",
+        lambda: partial(_damped_counts, vocabulary=terms),
+        "array<struct<term: bigint, value: double>>",
+    )
+    rows = sample.select("label", "turn", counts.alias("counts")).toArrow().sort_by("turn")
+    release(sample)
     toxic, unlabelled = (
-        sample["text"].filter(pc.equal(sample["label"], label)).combine_chunks()
-        for label in (True, False)
+        _Features(rows["counts"].filter(wanted).combine_chunks(), len(terms))
+        for wanted in (rows["label"], pc.invert(rows["label"]))
     )
-    if not (len(toxic) and len(unlabelled) and 0 < prior < 1):
-        certain = np.inf if len(toxic) and prior >= 1 else -np.inf
-        return ToxicityModel(np.zeros(0, np.uint64), np.array([certain]))
-    terms = _telling_terms(toxic, docs)
-    weights = _fit(_Features(toxic, terms), _Features(unlabelled, terms), prior, l1)
+    weights = _fit(toxic, unlabelled, prior, l1)
     used = weights[:-1] > 0
     return ToxicityModel(terms[used], weights[np.append(used, True)])
