@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -56,15 +56,22 @@ def _encoder(definition: str, by_word: bool) -> Encoder:
     return encode_words
 
 
+def _workers_memo(definition: Broadcast, by_word: bool) -> FragmentMemo:
+    """The memo stays with the worker's copy of the broadcast, so it serves later tasks too."""
+    if not hasattr(definition, "memo"):
+        definition.memo = FragmentMemo(_encoder(definition.value, by_word), by_word)
+    return definition.memo
+
+
 def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool) -> DataFrame:
     """Each document's ids, its partition, and how many ids precede it in that partition."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     end = np.array([end_id], TOKEN_ID).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, total = None, 0
+        total = 0
         for batch in batches:
-            memo, done = memo or FragmentMemo(_encoder(definition.value, by_word), by_word), 0
+            memo, done = _workers_memo(definition, by_word), 0
             for texts in kernels.text_chunks(batch["text"], _TOKENIZED_AT_ONCE):
                 ids = pc.binary_join_element_wise(memo(texts), end, b"")
                 offsets = total + kernels.flat_bytes(ids)[1] // _ID_BYTES
