@@ -65,7 +65,7 @@ class _PartitionedTable:
 
     def read_near(self, probes: DataFrame) -> DataFrame:
         """The current rows of only those partitions in which the ``probes`` would lie."""
-        return self._visible(self._current(self._survey(probes)["parts"]))
+        return self._visible(self._current(self._extent(probes)["parts"]))
 
     def has(self, batch: str) -> bool:
         """Whether the batch is in the table."""
@@ -138,7 +138,7 @@ class _PartitionedTable:
         partition = self._layout.partition(self._summary()["buckets"])
         return rows.withColumns(typed).withColumn("_part", partition)
 
-    def _survey(self, rows: DataFrame, **more: Column) -> dict:
+    def _extent(self, rows: DataFrame, **more: Column) -> dict:
         return measure(self._located(rows), parts=F.collect_set("_part"), size=F.count("*"), **more)
 
     def _live_paths(self, parts: Collection[str] | None = None) -> list[list[str]]:
@@ -215,7 +215,7 @@ class EventTable(_PartitionedTable):
             different = events.distinct()
             if not self.version():
                 return different
-            found = self._survey(events, low=F.min("event_id"), high=F.max("event_id"))
+            found = self._extent(events, low=F.min("event_id"), high=F.max("event_id"))
             in_range = F.col("event_id").between(found["low"], found["high"])
             return different.join(self._current(found["parts"]).where(in_range), "event_id", "anti")
 
@@ -244,7 +244,7 @@ class KeyedTable(_PartitionedTable):
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys. If those are few enough, no other row is shuffled."""
         keys = keys.select(self._key).distinct()
-        found = self._survey(keys)
+        found = self._extent(keys)
         if found["size"] <= _MAX_BROADCAST_KEYS:
             keys = F.broadcast(keys)
         return self._visible(self._current(found["parts"], keys))
