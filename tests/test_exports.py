@@ -18,13 +18,15 @@ from tests.support import assert_same_rows, rows_of
 def test_files_in_name_order_give_the_rows_in_order(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     silver = text_silver(tables.movies, tables.ratings)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    checkpoints = set(shared.glob("*/rdd-*"))
     export_listing(silver, str(tmp_path), files=3)
     export_listing(silver, str(tmp_path), files=12)
     files = sorted(tmp_path.glob("*.parquet"))
     positions = [value for file in files for value in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 3
     assert positions == list(range(1, silver.count() + 1))
-    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+    assert set(shared.glob("*/rdd-*")) == checkpoints
     with pytest.raises(ValueError, match="ask for fewer"):
         export_listing(silver, str(tmp_path), files=100_001)
 
