@@ -170,3 +170,29 @@ def assign_shards(
     placed = with_row_number(stored.withColumn("shard", shard), "nth", ["shard"], ["key", "order"])
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("nth") - 1)
     return placed.select(row.alias("row")).select("row.*")
+
+
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> DataFrame:
+    """Write the rows of :func:`assign_shards` to ``path/rows/shard=N``, and return the manifest.
+
+    A file holds consecutive slots in order, and many tasks share the writing of a large shard. The
+    manifest has (shard, file, first_slot, rows) for every file, so a loader can resume at any slot.
+    It is written last, to ``path/manifest``, and is empty if there are no rows. Earlier output is
+    never replaced: that is an error.
+    """
+    rows_path, manifest_path = f"{path}/rows", f"{path}/manifest"
+    (
+        placed.repartitionByRange("shard", "slot")
+        .sortWithinPartitions("shard", "slot")
+        .write.option("maxRecordsPerFile", rows_per_file)
+        .parquet(rows_path, partitionBy="shard")
+    )
+    spark = placed.sparkSession
+    manifest = (
+        spark.read.schema("slot bigint, shard int")
+        .parquet(rows_path)
+        .groupBy("shard", F.col("_metadata.file_name").alias("file"))
+        .agg(F.min("slot").alias("first_slot"), F.count("*").alias("rows"))
+    )
+    manifest.write.parquet(manifest_path)
+    return spark.read.parquet(manifest_path)

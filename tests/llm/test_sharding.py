@@ -5,10 +5,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from reeltally.llm import queries
-from reeltally.llm.sharding import assign_shards
+from reeltally.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, odd_rows
 from tests.support import final_plan
 
@@ -74,6 +76,26 @@ def test_nulls_repeats_and_clashing_names(spark):
     assert assign_shards(table.limit(0), "name", "weight", "id", 3).collect() == []
 
 
+def test_the_manifest_leads_to_every_row_in_slot_order(spark, tmp_path):
+    rows = [(key, None if key % 3 else f"{key:03}", 10) for key in range(200)]
+    table = spark.createDataFrame(rows + rows[:5], SCHEMA).selectExpr("*", "1 file", "2 rows")
+    placed = assign_shards(table, "name", "weight", "id", 4)
+    read = []
+    for shard, file, first_slot, count in write_shards(placed, str(tmp_path), 30).collect():
+        stored = pq.ParquetFile(tmp_path / f"rows/shard={shard}" / file).read().to_pylist()
+        assert [row["slot"] for row in stored] == list(range(first_slot, first_slot + count))
+        assert count <= 30
+        read += [tuple({**row, "shard": shard}[name] for name in placed.columns) for row in stored]
+    assert Counter(read) == Counter(placed.collect())
+
+
+def test_no_rows_give_an_empty_manifest_and_output_is_never_replaced(spark, tmp_path):
+    placed = assign_shards(spark.createDataFrame([], SCHEMA), "name", "weight", "id", 4)
+    assert write_shards(placed, str(tmp_path)).collect() == []
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(placed, str(tmp_path))
+
+
 def test_query_on_odd_texts(spark, tmp_path):
     documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.balanced_shards(spark, str(tmp_path))
