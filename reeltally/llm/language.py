@@ -8,11 +8,11 @@ modern neural networks", 2017).
 
 import itertools
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm import kernels, learning
@@ -137,6 +137,25 @@ class LanguageModel:
         wanted = predicted.lang.isin(self.languages if languages is None else languages)
         return docs.where(wanted & (predicted.score >= min_score))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, to judge later deliveries alike without training."""
+        learning.save_arrays(
+            spark,
+            path,
+            languages=np.array(self.languages, str),
+            idf=self.idf,
+            weights=self.weights.reshape(-1),
+            temperature=np.array([self.temperature]),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that :meth:`save` stored."""
+        stored = learning.load_arrays(spark, path)
+        languages, idf = stored["languages"].tolist(), stored["idf"]
+        weights = stored["weights"].reshape(len(idf), len(languages))
+        return cls(languages, idf, weights, stored["temperature"].item())
+
     def _predictions(self, texts: pa.Array) -> pa.Array:
         logs = _log_softmax(_vectors(texts, self.idf).logits(self.weights) / self.temperature)
         best = pa.array(self.languages).take(logs.argmax(axis=1))

@@ -1,4 +1,4 @@
-"""What the text classifiers share: characters, corpus counts and bounded training samples."""
+"""What the text classifiers share: characters, corpus counts, bounded samples and storage."""
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm import kernels
@@ -112,3 +112,15 @@ def training_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataF
     last = first[fitting - 1].ticket if fitting else -1.0
     sample = drawn.where(F.col("ticket") <= last).selectExpr("label", "text", "xxhash64(draw) turn")
     return sample.distinct()
+
+
+def save_arrays(spark: SparkSession, path: str, **arrays: np.ndarray) -> None:
+    """Write a model's flat arrays as one row of a new Parquet table."""
+    row = pa.table({name: [values] for name, values in arrays.items()})
+    spark.createDataFrame(row).write.parquet(path)
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """The arrays that :func:`save_arrays` wrote, by name."""
+    row = spark.read.parquet(path).toArrow()
+    return {name: row[name][0].values.to_numpy(zero_copy_only=False) for name in row.column_names}

@@ -12,11 +12,12 @@ weight, so no choice of harmless words cancels an insult.
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm import kernels, learning
@@ -142,6 +143,17 @@ class ToxicityModel:
         """The rows, unchanged, whose ``text`` scores below ``threshold``."""
         return docs.where(self.score("text") < threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, to judge later deliveries alike without training."""
+        vocabulary = self.vocabulary.view(np.int64)
+        learning.save_arrays(spark, path, vocabulary=vocabulary, weights=self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that :meth:`save` stored."""
+        stored = learning.load_arrays(spark, path)
+        return cls(stored["vocabulary"].view(np.uint64), stored["weights"])
+
     def _scores(self, texts: pa.Array) -> pa.Array:
         features = _Features(_damped_counts(texts, self.vocabulary), len(self.vocabulary))
         return pa.array(features.scores(self.weights))
