@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm import kernels, tiles
+from reeltally.llm import kernels
 from reeltally.llm.groups import with_component_id
+from reeltally.llm.tiles import cell_sizes, into_tiles, settle_largest, stacks, whole_tiles
 from reeltally.operators.components import unite
 from reeltally.operators.skew import salted_lookup
 from reeltally.sources.workspace import leaves_one_copy, materialize, replace
@@ -139,14 +140,14 @@ def _verify(
     batches: Iterator[pa.RecordBatch], index: CrossPolytope, threshold: float
 ) -> Iterator[pa.RecordBatch]:
     """For each linked row: how many vectors it links to here, and the node that it joins."""
-    whole = tiles.whole_tiles(batches)
+    whole = whole_tiles(batches)
     for rows, vectors in itertools.chain.from_iterable(map(_by_dimension, whole)):
         nodes, copies, cliques = (rows[name].to_numpy() for name in ("node", "copies", "clique"))
         labels = rows["label"].dictionary_encode().indices.to_numpy()
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         meetings = _FirstMeetings(rows, vectors, index)
         root, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        for stack in tiles.stacks(rows):
+        for stack in stacks(rows):
             a, b = stack.pairs(units[stack.left] @ units[stack.right].mT >= threshold)
             new = (labels[a] == labels[b]) & (cliques[a] != cliques[b])
             a, b = meetings.only(a[new], b[new])
@@ -217,7 +218,7 @@ def _links(
             partial(_bucket_entries, index=index), "node bigint, cell bigint"
         )
     )
-    shared = materialize(tiles.cell_sizes(entries, least=2))
+    shared = materialize(cell_sizes(entries, least=2))
     sized = salted_lookup(entries, shared, "cell", "members", "node")
     entries = replace(sized.where("members IS NOT NULL"), entries, shared)
     crowded = entries.where(F.col("members") >= _CROWD)
@@ -225,19 +226,12 @@ def _links(
     entries = entries.join(cliques, "node", "left").selectExpr(
         "cell", "node", "coalesce(clique, node) AS clique"
     )
-    cells = materialize(
-        entries.groupBy("cell", "clique")
-        .count()
-        .groupBy("cell")
-        .agg(F.expr("sum(count) AS members"), F.expr("max(struct(count, clique)) AS largest"))
-    )
     candidates = (
-        salted_lookup(entries, cells, "cell", "members", "node")
-        .selectExpr("*", "largest.count AS settled", "clique = largest.clique AS is_settled")
+        settle_largest(entries, "node", "clique")
         .join(different, "node")
-        .drop("largest", "content", "first_id")
+        .drop("content", "first_id")
     )
-    verified = tiles.into_tiles(candidates, "node", slab_rows).mapInArrow(
+    verified = into_tiles(candidates, "node", slab_rows).mapInArrow(
         partial(_verify, index=index, threshold=threshold), "a bigint, b bigint, links bigint"
     )
     return verified.union(cliques)

@@ -4,6 +4,10 @@ Counting the set bits of each segment maps a fingerprint to a point. A differing
 one step, so the Manhattan distance of two points never exceeds the Hamming distance of their
 fingerprints. A range join on grids finds all points within the distance, and their fingerprints
 are then compared exactly. No link is missed.
+
+A crowd of near copies would need all its pairs compared. But a link between two texts that are
+already connected changes no group. So a crowded cell is first searched slab by slab, which connects
+most of a crowd in linear time, and then only the members left outside it are compared with all.
 """
 
 from collections.abc import Iterator
@@ -14,14 +18,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm import kernels, tiles
+from reeltally.llm import kernels
 from reeltally.llm.groups import with_component_id
 from reeltally.llm.shingles import shingle_hashes
-from reeltally.operators.components import unite
+from reeltally.llm.tiles import (
+    cell_sizes,
+    into_slabs,
+    into_tiles,
+    settle_largest,
+    stacks,
+    whole_tiles,
+)
+from reeltally.operators.components import connected_components, unite
 from reeltally.operators.skew import salted_lookup
-from reeltally.sources.workspace import materialize, replace
+from reeltally.sources.workspace import leaves_one_copy, materialize
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
+# A row is first compared with so many of the next, which connects a crowd before its tiles are due.
+_NEIGHBOURS = 8
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -79,23 +93,66 @@ def grid_masks(max_distance: int, segment_bits: int) -> list[int]:
     return np.array(sorted(masks), np.uint64).view(np.int64).tolist()
 
 
+class _Forest:
+    """Which fingerprints of some rows the links found so far connect."""
+
+    def __init__(self, rows: pa.RecordBatch, max_distance: int):
+        self._nodes, self._node_of = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True)
+        self._root, self._max_distance = np.arange(len(self._nodes)), max_distance
+
+    def tree_of(self, rows: np.ndarray) -> np.ndarray:
+        return self._root[self._node_of[rows]]
+
+    def verify(self, rows: np.ndarray, other_rows: np.ndarray) -> None:
+        """Connect those of the candidate pairs whose fingerprints are near enough."""
+        a, b, bits = self._node_of[rows], self._node_of[other_rows], self._nodes.view(np.uint64)
+        linked = np.bitwise_count(bits[a] ^ bits[b]) <= self._max_distance
+        self._root = unite(self._root, a[linked], b[linked])
+
+    def edges(self) -> pa.RecordBatch:
+        roots = self._nodes[self._root]
+        return pa.record_batch({"a": roots, "b": self._nodes}).filter(roots != self._nodes)
+
+
 def _spanning_links(
     batches: Iterator[pa.RecordBatch], max_distance: int
 ) -> Iterator[pa.RecordBatch]:
     """Edges that connect what the tiles' links connect; never more edges than rows."""
-    for rows in tiles.whole_tiles(batches):
-        points, bits = (rows[name].to_numpy().view(np.uint64) for name in ("point", "fingerprint"))
-        nodes, node_of = np.unique(bits.view(np.int64), return_inverse=True)
-        root = np.arange(len(nodes))
-        for stack in tiles.stacks(rows):
-            steps = points[stack.left][:, :, None] ^ points[stack.right][:, None, :]
-            a, b = stack.pairs(np.bitwise_count(steps) <= max_distance)
-            linked = np.bitwise_count(bits[a] ^ bits[b]) <= max_distance
-            root = unite(root, node_of[a[linked]], node_of[b[linked]])
-        joined = nodes[root] != nodes
-        yield pa.record_batch({"a": nodes[root[joined]], "b": nodes[joined]})
+    for rows in whole_tiles(batches):
+        forest, points = _Forest(rows, max_distance), rows["point"].to_numpy().view(np.uint64)
+        for gap in range(1, _NEIGHBOURS + 1):
+            near = np.flatnonzero(np.bitwise_count(points[:-gap] ^ points[gap:]) <= max_distance)
+            forest.verify(near, near + gap)
+        for stack in stacks(rows):
+            for part in stack.across(forest.tree_of(stack.left), forest.tree_of(stack.right)):
+                steps = points[part.left][:, :, None] ^ points[part.right][:, None, :]
+                forest.verify(*part.pairs(np.bitwise_count(steps) <= max_distance))
+        yield forest.edges()
+
+
+def _connecting_edges(entries: DataFrame, max_distance: int, slab_rows: int) -> DataFrame:
+    """Edges (a, b) between fingerprints that connect what all links within the cells connect."""
+
+    def search(tiled: DataFrame) -> DataFrame:
+        links = partial(_spanning_links, max_distance=max_distance)
+        return tiled.mapInArrow(links, "a bigint, b bigint")
+
+    crowded = materialize(cell_sizes(entries, least=slab_rows + 1))
+    sized = salted_lookup(entries, crowded, "cell", "members", "fingerprint")
+    within_slabs = search(into_slabs(sized, "fingerprint", slab_rows))
+    if crowded.isEmpty():
+        return within_slabs
+    known = materialize(connected_components(within_slabs).toDF("fingerprint", "component"))
+    crowds = materialize(
+        sized.where("members IS NOT NULL")
+        .join(known, "fingerprint", "left")
+        .selectExpr("cell", "point", "fingerprint", "coalesce(component, fingerprint) AS component")
+    )
+    marked = settle_largest(crowds, "fingerprint", "component").drop("component")
+    return search(into_tiles(marked, "fingerprint", slab_rows)).union(known)
 
 
+@leaves_one_copy
 def group_fingerprints(
     fingerprinted: DataFrame, max_distance: int = 4, segment_bits: int = 2, slab_rows: int = 2048
 ) -> DataFrame:
@@ -117,16 +174,8 @@ def group_fingerprints(
         .withColumn("grid", F.explode(F.lit(grid_masks(max_distance, segment_bits))))
         .selectExpr("xxhash64(grid, point & grid) AS cell", "point", "fingerprint")
     )
-    crowded = materialize(tiles.cell_sizes(entries, least=slab_rows + 1))
-    entries = (
-        entries.join(crowded, "cell", "left")
-        .fillna({"members": slab_rows})
-        .withColumns({"settled": F.lit(0), "is_settled": F.lit(False)})
-    )
-    edges = tiles.into_tiles(entries, "fingerprint", slab_rows).mapInArrow(
-        partial(_spanning_links, max_distance=max_distance), "a bigint, b bigint"
-    )
-    groups = replace(with_component_id(different, "fingerprint", edges), different, crowded)
+    edges = _connecting_edges(entries, max_distance, slab_rows)
+    groups = materialize(with_component_id(different, "fingerprint", edges))
     return salted_lookup(fingerprinted, groups, "fingerprint", "copies", "doc_id").select(
         "doc_id", "fingerprint", "component_id"
     )

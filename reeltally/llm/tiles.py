@@ -5,13 +5,16 @@ gets the whole cell and no comparison is lost. Pairs exist only as array indices
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.skew import salted_lookup
+from reeltally.sources.workspace import materialize
+
 # A row's part in its tile: the one slab that meets itself, or one of two different slabs.
 _BOTH, _LEFT, _RIGHT = range(3)
 _PAIRS_AT_ONCE = 1 << 19
@@ -23,12 +26,44 @@ def cell_sizes(entries: DataFrame, least: int) -> DataFrame:
     return sizes.where(F.col("members") >= least)
 
 
+def settle_largest(entries: DataFrame, member: str, family: str) -> DataFrame:
+    """Mark each cell's largest ``family``, whose members need no comparison with each other.
+
+    Adds how many ``members`` the entry's cell has, how many of those are ``settled``, and whether
+    the entry ``is_settled``.
+    """
+    cells = materialize(
+        entries.groupBy("cell", family)
+        .count()
+        .groupBy("cell")
+        .agg(F.sum("count").alias("members"), F.max(F.struct("count", family)).alias("largest"))
+    )
+    largest = F.col("largest")
+    return (
+        salted_lookup(entries, cells, "cell", "members", member)
+        .withColumns({"settled": largest["count"], "is_settled": F.col(family) == largest[family]})
+        .drop("largest")
+    )
+
+
+def _gathered(tiled: DataFrame) -> DataFrame:
+    return tiled.repartition("cell", "tile").sortWithinPartitions("cell", "tile", "side")
+
+
+def into_slabs(entries: DataFrame, member: str, slab_rows: int) -> DataFrame:
+    """Only the tiles in which a slab meets itself: all there are, unless the cell is crowded.
+
+    An entry tells its ``cell`` and how many ``members`` that has, or null if they fit in a slab.
+    """
+    slabs = F.coalesce(F.ceil(F.col("members") / slab_rows), F.lit(1))
+    place = {"tile": F.pmod(F.xxhash64(member, "cell"), slabs), "side": F.lit(_BOTH)}
+    return _gathered(entries.withColumns(place).drop("members"))
+
+
 def into_tiles(entries: DataFrame, member: str, slab_rows: int) -> DataFrame:
-    """Copy each entry to the tiles of its slab, and sort the tiles' rows.
+    """Copy each entry of :func:`settle_largest` to the tiles of its slab, and sort their rows.
 
-    An entry tells its ``cell`` and how many ``members`` that has. Of those, ``settled`` need no
-    comparison with each other, and ``is_settled`` tells if it is one. They get slabs of their own,
-    which meet only the others.
+    The settled members of a cell get slabs of their own, which meet only the others.
     """
     open_slabs = F.ceil((F.col("members") - F.col("settled")) / slab_rows)
     settled_slabs, draw = F.ceil(F.col("settled") / slab_rows), F.xxhash64(member)
@@ -36,15 +71,13 @@ def into_tiles(entries: DataFrame, member: str, slab_rows: int) -> DataFrame:
     slab = F.when(is_settled, open_slabs + F.pmod(draw, settled_slabs))
     partners = F.when(is_settled, open_slabs).otherwise(slabs)
     own, other = F.col("own"), F.col("other")
-    return (
+    return _gathered(
         entries.where(open_slabs > 0)
         .withColumn("own", slab.otherwise(F.pmod(draw, open_slabs)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", F.least(own, other) * slabs + F.greatest(own, other))
         .withColumn("side", F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH))
         .drop("members", "settled", "is_settled", "own", "other")
-        .repartition("cell", "tile")
-        .sortWithinPartitions("cell", "tile", "side")
     )
 
 
@@ -54,7 +87,7 @@ def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of :func:`into_tiles` in batches that end where a tile ends."""
+    """The sorted rows of tiles in batches that end where a tile ends."""
     held = []
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
@@ -76,6 +109,13 @@ class Stack(NamedTuple):
         tile, left, right = np.nonzero(chosen & (self.left[:, :, None] < self.right[:, None, :]))
         return self.left[tile, left], self.right[tile, right]
 
+    def across(self, left_family: np.ndarray, right_family: np.ndarray) -> Iterator[Self]:
+        """Parts that hold every pair of different families, and few pairs of a prevailing one."""
+        prevailing = np.sort(right_family)[:, [right_family.shape[1] // 2]]
+        rows, columns = ((each != prevailing).any(axis=0) for each in (left_family, right_family))
+        parts = (self.left[:, rows], self.right), (self.left[:, ~rows], self.right[:, columns])
+        return (self._make(part) for part in parts if part[0].size and part[1].size)
+
 
 def stacks(rows: pa.RecordBatch) -> Iterator[Stack]:
     """All comparisons that some whole tiles call for, a bounded number at a time."""

@@ -52,6 +52,31 @@ def test_groups_equal_those_of_all_pairs(spark, distance, segment_bits, slab_row
     assert sorted(found) == sorted(zip(ids, signed, all_pairs_groups(ids, values, distance)))
 
 
+def test_links_that_cross_slabs_are_found_by_the_second_search(spark):
+    rng = random.Random(6)
+    values = [value ^ flips for value in rng.sample(range(2**62), 30) for flips in (0, 0x55, 0xFF)]
+    ids = list(range(len(values)))
+    rows = spark.createDataFrame(list(zip(ids, values)), "doc_id bigint, fingerprint bigint")
+    found = simhash.group_fingerprints(rows, segment_bits=32, slab_rows=1).collect()
+    assert sorted(found) == sorted(zip(ids, values, all_pairs_groups(ids, values)))
+
+
+def test_a_crowd_of_near_copies_is_not_compared_across_its_slabs(spark, monkeypatch):
+    into_tiles, rows_sent = simhash.into_tiles, []
+
+    def counted(*args):
+        tiled = into_tiles(*args)
+        rows_sent.append(tiled.count())
+        return tiled
+
+    monkeypatch.setattr(simhash, "into_tiles", counted)
+    flips = " ^ ".join(f"shiftleft(1L, pmod(hash(id, {nth}), 64))" for nth in range(3))
+    crowd = spark.range(10_000).selectExpr("id AS doc_id", f"{flips} AS fingerprint")
+    found = simhash.group_fingerprints(crowd, slab_rows=64).groupBy("component_id").count()
+    assert found.collect() == [(0, 10_000)]
+    assert rows_sent == [0]
+
+
 def test_odd_rows(spark):
     ids, texts = zip(*odd_rows())
     bits = [plain_fingerprint(text) for text in texts]
