@@ -13,10 +13,12 @@ from reeltally.operators.raters import genre_counts, regular_users
 from reeltally.operators.ratings import rated_pairs
 from reeltally.operators.running import with_row_number
 from reeltally.session import side_by_side
-from reeltally.sources.workspace import materialize
+from reeltally.sources.workspace import materialize, release, replace
 
 # Names the chart of all movies. It cannot be a genre, since it separates them.
 _OVERALL = "|"
+# Each step down a chart is so many times longer than the last, up to a size that fits in a row.
+_STEP_GROWTH, _LONGEST_STEP = 8, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -69,11 +71,17 @@ class _Tastes:
         self._usual = materialize(totals.withColumn("usual", F.col("usual") / all_movies))
 
     def charts_to_draw_from(self) -> DataFrame:
-        """(user_id, genre, movie_count, max_seen): the overall chart and each favoured genre's."""
-        favoured = self._counts.join(self._usual, "genre").where(self._lift() > 1)
-        overall = self._users.select("user_id", F.lit(_OVERALL), "movie_count", "movie_count")
-        columns = "user_id", "genre", "movie_count", "genre_count AS max_seen"
-        return materialize(favoured.selectExpr(*columns).union(overall))
+        """(user_id, genre, movie_count, max_seen, lift): the overall chart and each favoured one.
+
+        The overall chart has a lift of 1, so every movie is in a chart whose lift is at least the
+        movie's mean lift: that of its best genre if this is favoured, and else the overall one.
+        """
+        lifts = self._counts.join(self._usual, "genre").withColumn("lift", self._lift())
+        overall = self._users.select(
+            "user_id", F.lit(_OVERALL), "movie_count", "movie_count", F.lit(1.0)
+        )
+        columns = "user_id", "genre", "movie_count", "genre_count AS max_seen", "lift"
+        return materialize(lifts.where("lift > 1").selectExpr(*columns).union(overall))
 
     def with_mean_lift(self, candidates: DataFrame) -> DataFrame:
         """Each (user_id, movie_id, raters) once, with the ``mean_lift`` of the movie's labels."""
@@ -91,6 +99,56 @@ class _Tastes:
         return F.expr("(zeroifnull(genre_count) + 1) / (movie_count * zeroifnull(usual) + 1)")
 
 
+def _best_unseen(
+    heads: DataFrame,
+    charts: DataFrame,
+    seen: DataFrame,
+    tastes: _Tastes,
+    length: int,
+    taste_weight: float,
+) -> DataFrame:
+    """Each user's ``length`` best-scoring movies of all that they have not seen.
+
+    ``heads`` holds the first unseen movies of the user's charts. Raters only fall along a chart, so
+    it is read on until its next movie would miss the list even with the chart's whole lift.
+    """
+    # Rounded, so that the order in which the lifts were added cannot break a tie.
+    score = F.round(F.col("raters") * F.pow("mean_lift", taste_weight), 6).alias("score")
+    # A negative weight rewards the lowest lift instead. The margin covers the error of a mean.
+    best_lift = F.col("lift") if taste_weight >= 0 else 1 / (F.col("movie_count") + 1)
+    ceiling = F.round(F.col("raters") * F.pow(best_lift, taste_weight) * (1 + 1e-12), 6)
+    wins_tie = (ceiling == F.col("last_score")) & (F.col("movie_id") < F.col("last_id"))
+    may_enter = (ceiling > F.col("last_score")) | wins_tie
+    place = ("user_id", "genre", "movie_count", "lift", "rank")
+
+    def scored(candidates: DataFrame) -> DataFrame:
+        return tastes.with_mean_lift(candidates).select("user_id", "movie_id", score)
+
+    def listed(scores: DataFrame) -> DataFrame:
+        return top_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], length)
+
+    def contenders(places: DataFrame, ranks: Column, lists: DataFrame) -> DataFrame:
+        last = lists.where(F.col("position") == length).selectExpr(
+            "user_id", "score AS last_score", "movie_id AS last_id"
+        )
+        wanted = places.select(*place).join(last, "user_id").withColumn("rank", ranks)
+        return wanted.join(charts, ["genre", "rank"]).where(may_enter)
+
+    rank, step = F.col("rank"), length
+    best = materialize(listed(scored(heads)))
+    unread = materialize(contenders(heads.where(F.col("position") == length), rank + 1, best))
+    while not unread.isEmpty():
+        step = min(step * _STEP_GROWTH, _LONGEST_STEP)
+        ranks = F.explode(F.sequence(rank, rank + step - 1))
+        found = contenders(unread, ranks, best).join(seen, ["user_id", "movie_id"], "anti")
+        scores = scored(found).unionByName(best.drop("position"))
+        once = scores.groupBy("user_id", "movie_id").agg(F.max("score").alias("score"))
+        best = replace(listed(once), best)
+        unread = replace(contenders(unread, rank + step, best), unread)
+    release(unread)
+    return best
+
+
 def recommend(
     movies: DataFrame,
     valid: DataFrame,
@@ -100,23 +158,20 @@ def recommend(
 ) -> Recommendations:
     """Lists of unrated catalogue movies for each user with at least ``min_movies`` movies.
 
-    Candidates are the most rated unseen movies overall and in every genre that the user rates more
-    often than others do. A candidate's score is its number of raters times the user's mean lift for
-    all its genres, raised to ``taste_weight``. A list is short only if the catalogue runs out.
+    A list holds the best of all the movies that the user has not rated, the lowest id among equals.
+    A movie's score is its number of raters times the user's mean lift for all its genres, raised to
+    ``taste_weight``. A list is short only if the catalogue runs out.
     """
     pairs = materialize(rated_pairs(valid))
     charts, tastes = side_by_side(
         valid.sparkSession,
-        lambda: _popularity_charts(movies, pairs),
+        lambda: materialize(_popularity_charts(movies, pairs)),
         lambda: _Tastes(movies, pairs, min_movies),
     )
     unseen = first_unseen(tastes.charts_to_draw_from(), charts, pairs, length)
-    candidates = materialize(unseen.drop("rank", "max_seen"))
-    # Rounded, so that the order in which the lifts were added cannot break a tie.
-    score = F.round(F.col("raters") * F.pow("mean_lift", taste_weight), 6)
-    scored = tastes.with_mean_lift(candidates)
+    heads = materialize(unseen.drop("max_seen"))
     columns = ("user_id", "position", "movie_id")
     return Recommendations(
-        top_per_group(scored, ["user_id"], [score.desc(), "movie_id"], length).select(*columns),
-        candidates.where(F.col("genre") == _OVERALL).select(*columns),
+        _best_unseen(heads, charts, pairs, tastes, length, taste_weight).select(*columns),
+        heads.where(F.col("genre") == _OVERALL).select(*columns),
     )

@@ -187,6 +187,49 @@ def test_every_favoured_genre_gives_picks_and_all_genres_of_a_pick_count(spark):
     assert {row.movie_id for row in picks.collect()} == {9, 19, 29, 39, 49, 201}
 
 
+def _lists_by_brute_force(catalogue, seen, taste_weight):
+    labels = {movie: set(genres.split("|")) if genres else set() for movie, _, genres in catalogue}
+    raters = Counter(movie for own in seen.values() for movie in own)
+    regulars = {user: own for user, own in seen.items() if len(own) >= 10}
+    usual = Counter(genre for own in regulars.values() for movie in own for genre in labels[movie])
+    total = sum(map(len, regulars.values()))
+    lists = []
+    for user, own in regulars.items():
+        counts = Counter(genre for movie in own for genre in labels[movie])
+        scores = []
+        for movie in labels.keys() - own:
+            lifts = [(counts[g] + 1) / (len(own) * usual[g] / total + 1) for g in labels[movie]]
+            scores.append((-round(raters[movie] * np.mean(lifts or 1) ** taste_weight, 6), movie))
+        lists += [(user, place, movie) for place, (_, movie) in enumerate(sorted(scores)[:10], 1)]
+    return lists
+
+
+def test_the_best_pick_may_lie_deep_in_every_chart(spark):
+    catalogue = [(movie, None, "A|Z" if movie < 200 else "A") for movie in range(211)]
+    seen = {0: set(range(201, 211)), 1: set(range(201)), 2: set(range(200)), 3: set(range(200))}
+    catalogue += [(movie, None, "Z") for movie in range(300, 600)]
+    seen[4] = set(range(300, 600))
+    valid = valid_rows(spark, [(user, movie) for user, own in seen.items() for movie in own])
+    personal = recommend(movie_rows(spark, catalogue), valid).personal
+    assert (0, 1, 200) in rows_of(personal)
+    assert_same_rows(personal, _lists_by_brute_force(catalogue, seen, 2.0))
+
+
+@pytest.mark.parametrize("taste_weight", [2.0, -1.0])
+def test_recommendations_equal_scoring_every_unseen_movie(spark, taste_weight):
+    rng = random.Random(5)
+    genres = ("|".join(rng.choices("ABCDEF", k=rng.randint(0, 4))) or None for _ in range(300))
+    catalogue = [(movie, None, labels) for movie, labels in enumerate(genres)]
+    seen = {98: set(range(45, 300)), 99: set(range(5, 300))}
+    for user in range(40):
+        liked = rng.choice("ABCDEF")
+        weights = [8 if liked in (labels or "") else 1 for _, _, labels in catalogue[40:]]
+        seen[user] = set(rng.choices(range(40, 300), weights, k=rng.randint(5, 80)))
+    valid = valid_rows(spark, [(user, movie) for user, own in seen.items() for movie in own])
+    lists = recommend(movie_rows(spark, catalogue), valid, taste_weight=taste_weight)
+    assert_same_rows(lists.personal, _lists_by_brute_force(catalogue, seen, taste_weight))
+
+
 def test_recommendations_keep_up_with_popularity_and_vary_more(spark, tmp_path):
     data_dir = shared_tables("sf0.01")
     by_raters = """
