@@ -10,6 +10,7 @@ Features are the counts of words and word stems, damped by the text's length. No
 weight, so no choice of harmless words cancels an insult.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -56,25 +57,37 @@ def _count_terms(texts: pa.Array, vocabulary: np.ndarray) -> learning.Counts:
     return learning.tally(owners[known] * len(vocabulary) + places[known], len(vocabulary))
 
 
-def _different_terms(texts: pa.Array) -> pa.Array:
-    hashes, owners = _terms(texts)
-    vocabulary, places = np.unique(hashes.view(np.int64), return_inverse=True)
-    counts = learning.tally(owners * len(vocabulary) + places, len(vocabulary))
-    return kernels.list_array(vocabulary[counts.feature], counts.offsets(len(texts)))
+def _frequencies(docs: DataFrame, name: str) -> DataFrame:
+    """Every ``term`` and, under ``name``, the number of texts in which it occurs."""
+
+    def per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in kernels.text_chunks(batch[0], _COUNTED_AT_ONCE):
+                hashes, owners = _terms(texts)
+                encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
+                terms, places = encoded.dictionary, encoded.indices.to_numpy()
+                counts = learning.tally(owners * len(terms) + places, len(terms))
+                yield pa.record_batch({"term": terms, "texts": np.bincount(counts.feature)})
+
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
+    partial_sums = texts.mapInArrow(per_chunk, "term bigint, texts bigint")
+    return partial_sums.groupBy("term").agg(F.sum("texts").alias(name))
 
 
 def _telling_terms(toxic: DataFrame, docs: DataFrame) -> np.ndarray:
     """The terms that several toxic texts contain, and clearly more often than all documents do."""
-    term = F.explode(kernels.apply_to_texts("text", lambda: _different_terms, "array<bigint>"))
-    shared = toxic.select(term.alias("term")).groupBy("term").count().where("count > 1")
-    terms, observed = (column.to_numpy() for column in shared.toArrow().sort_by("term"))
-    terms = terms.view(np.uint64)
-    frequencies, total = learning.document_frequencies(
-        docs, partial(_count_terms, vocabulary=terms), len(terms), _COUNTED_AT_ONCE
+    observed = F.col("observed")
+    expected = toxic.count() * (F.col("frequency") + 0.5) / (docs.count() + 1)
+    evidence = observed * F.log(observed / expected) - (observed - expected)
+    telling = (
+        _frequencies(toxic, "observed")
+        .where(observed > 1)
+        .join(_frequencies(docs, "frequency"), "term")
+        .where((observed > 1.5 * expected) & (evidence >= _LEAST_EVIDENCE))
+        .select("term")
+        .toArrow()
     )
-    expected = toxic.count() * (frequencies + 0.5) / (total + 1)
-    evidence = observed * np.log(observed / expected) - (observed - expected)
-    return terms[(observed > 1.5 * expected) & (evidence >= _LEAST_EVIDENCE)]
+    return np.sort(telling["term"].to_numpy()).view(np.uint64)
 
 
 def _damped_counts(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
@@ -170,21 +183,25 @@ def train_toxicity_model(
     """Learn from documents (doc_id, text), of which those in ``confirmed`` (doc_id) are toxic.
 
     ``prior`` is the share of all documents that is toxic, confirmed or not. Terms are counted over
-    all documents. Weights are fitted on a sample of confirmed and unlabelled ones that is bounded
-    by ``sample_rows`` and ``sample_bytes``, and in which a repeated row counts once. Null texts are
-    empty, null ids confirm nothing, and other columns are ignored. Without a confirmed document,
-    or with a prior of 0, every score is 0; otherwise, with a prior of 1, every score is 1.
+    all documents and chosen from all different confirmed ones. Only the weights are fitted on a
+    sample of confirmed and unlabelled ones that is bounded by ``sample_rows`` and ``sample_bytes``,
+    and in which a repeated row counts once; a term that the sample lacks gets no weight. Null texts
+    are empty, null ids confirm nothing, and other columns are ignored. Without a confirmed
+    document, or with a prior of 0, every score is 0; otherwise, with a prior of 1, it is 1.
     """
-    docs, ids = docs.select("doc_id", "text"), confirmed.select("doc_id").distinct()
+    docs, ids = docs.select("doc_id", "text"), materialize(confirmed.select("doc_id").distinct())
     chosen = materialize(ids.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
     positives = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
     examples = positives.withColumn("label", F.lit(True)).union(docs.select("*", F.lit(False)))
     sample = replace(learning.training_sample(examples, sample_rows, sample_bytes), chosen)
     has_both = sample.select("label").distinct().count() == 2
     if not (has_both and 0 < prior < 1):
+        release(ids, sample)
         certain = np.inf if has_both and prior >= 1 else -np.inf
         return ToxicityModel(np.zeros(0, np.uint64), np.array([certain]))
-    terms = _telling_terms(sample.where("label"), docs)
+    all_toxic = replace(docs.join(ids, "doc_id", "left_semi").distinct(), ids)
+    terms = _telling_terms(all_toxic, docs)
+    release(all_toxic)
     counts = kernels.apply_to_texts(
         "text",
         lambda: partial(_damped_counts, vocabulary=terms),
