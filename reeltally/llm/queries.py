@@ -8,7 +8,7 @@ from reeltally.llm.byte_pairs import BytePairCodec
 from reeltally.llm.fragments import vocabulary_path
 from reeltally.llm.language import LanguageModel, train_language_model
 from reeltally.llm.learning import is_held_out
-from reeltally.llm.secret_scan import BASE_RULES, SecretLedger
+from reeltally.llm.secret_scan import BASE_RULES, REPORT_RULES, SecretLedger
 from reeltally.llm.toxicity import ToxicityModel, train_toxicity_model
 from reeltally.llm.url_filter import Rule
 from reeltally.sources.tables import Tables
@@ -101,7 +101,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = [rule.kind for rule in BASE_RULES]
     return (
-        SecretLedger(spark)
+        SecretLedger(spark, rules=REPORT_RULES)
         .scan(_documents(spark, data_dir))
         .select(
             "doc_id",

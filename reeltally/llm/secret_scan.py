@@ -27,13 +27,15 @@ class SecretRule(NamedTuple):
     """A kind of secret: ``group`` of the leftmost, non-overlapping matches of a Java pattern.
 
     The group must end where the match ends, and no match may be empty. A match whose group has
-    fewer than ``min_length`` characters is passed over.
+    fewer than ``min_length`` characters is passed over. With ``whole_match``, the span begins where
+    the match does, and so includes what leads up to the group.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -64,6 +66,8 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=3),
 )
 ALL_RULES = BASE_RULES + FORMAT_RULES
+# A mask hides only the value of an assignment, while a report points at all of it.
+REPORT_RULES = (*(rule._replace(whole_match=rule.group > 0) for rule in BASE_RULES), *FORMAT_RULES)
 
 
 def _blob(text: str) -> Column:
@@ -71,19 +75,20 @@ def _blob(text: str) -> Column:
 
 
 def _match_lengths(rule: SecretRule) -> Column:
-    """For each match in ``text``: the characters since the last match's end, and the secret's."""
+    """For each match in ``text``: the characters since the last match's end, and the span's."""
     pattern = F.lit(rule.pattern)
-    strides = F.zip_with(
+    steps = F.zip_with(
         F.split("text", pattern, F.lit(-1)),
         F.regexp_extract_all("text", pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("match")),
     )
 
-    def described(stride: Column, secret: Column) -> Column:
-        length = F.when(F.length(secret) >= rule.min_length, F.length(secret))
-        return F.struct(stride.alias("stride"), length.alias("length"))
+    def described(step: Column, secret: Column) -> Column:
+        span = step["match"] if rule.whole_match else F.length(secret)
+        length = F.when(F.length(secret) >= rule.min_length, span)
+        return F.struct((step["gap"] + step["match"]).alias("stride"), length.alias("length"))
 
-    matches = F.zip_with(strides, F.regexp_extract_all("text", pattern, rule.group), described)
+    matches = F.zip_with(steps, F.regexp_extract_all("text", pattern, rule.group), described)
     return F.when(F.array_contains("unseen", rule.version) & F.rlike("text", pattern), matches)
 
 
