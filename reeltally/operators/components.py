@@ -85,4 +85,5 @@ def link_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
     """Edges (a, b) that connect all nodes with the same key: one per member, not one per pair."""
     hubs = members.groupBy(key).agg(F.min(node).alias("a"), F.max(node).alias("last"))
     shared = materialize(hubs.where("a <> last").drop("last"))
-    return members.join(shared, key).select("a", F.col(node).alias("b"))
+    # Members are often exploded rows, which Spark underestimates and must not broadcast.
+    return members.join(shared.hint("merge"), key).select("a", F.col(node).alias("b"))

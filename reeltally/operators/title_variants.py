@@ -15,11 +15,11 @@ from reeltally.functions.titles import YEAR_PATTERN
 from reeltally.operators.catalogue import typed_catalogue
 from reeltally.operators.components import connected_components, link_by_shared_key
 from reeltally.operators.ratings import rating_totals
-from reeltally.session import task_count
+from reeltally.session import ROWS_PER_TASK, bounded_tasks, task_count
 from reeltally.sources.workspace import leaves_one_copy, materialize
 
-# Titles take far more work than their bytes suggest, so tasks are sized by their number.
-_TITLES_PER_TASK = 250_000
+# Titles take far more work than their bytes suggest: a row per letter, about so many each.
+_ROWS_PER_TITLE = 25
 
 # English, French, German, Italian and Spanish articles.
 _ARTICLES = "the|an?|l[aeo]|l[aeo]s|un[ae]?|der|die|das|eine?|il|gli|el"
@@ -104,7 +104,7 @@ def _typo_links(entries: DataFrame) -> DataFrame:
 
     has_genres, named = F.size("genres") > 0, entries.where("name <> ''")
     offered = F.when(has_genres, F.col("genres")).otherwise(F.lit([_NO_GENRE]))
-    whole = (
+    whole = materialize(
         named.withColumn("genre", F.explode(F.array_append(offered, _ANY_GENRE)))
         .groupBy(F.xxhash64("edition", "name").alias("key"), "genre")
         .agg(F.min("movie_id").alias("a"))
@@ -113,10 +113,11 @@ def _typo_links(entries: DataFrame) -> DataFrame:
         "key", F.expr("xxhash64(edition, overlay(name, '', at, 1))")
     )
     sought = F.when(has_genres, F.array_append("genres", _NO_GENRE)).otherwise(F.lit([_ANY_GENRE]))
+    # Spark takes exploded rows for no larger than their source, and would broadcast them.
     dropped = (
         shortened.withColumn("genre", F.explode(sought))
         .where(is_evident(F.array_contains("genres", F.col("genre")).cast("int")))
-        .join(materialize(whole), ["key", "genre"])
+        .join(whole.hint("merge"), ["key", "genre"])
         .selectExpr("a", "movie_id AS b")
     )
     alike = shortened.where(is_evident(F.size("genres"))).selectExpr(
@@ -132,16 +133,18 @@ def title_variants(movies: DataFrame, valid: DataFrame) -> DataFrame:
     The canonical entry is the group's most rated, then its lowest id. A name of any length may
     have a typo, but the shorter it is, the more must its year and genres vouch for the match.
     """
-    tasks = task_count(movies.sparkSession, movies.count(), _TITLES_PER_TASK)
-    entries = materialize(_dissected(movies.repartition(tasks)))
-    spellings = entries.select("movie_id", F.struct("edition", "name").alias("spelling"))
-    links = link_by_shared_key(spellings, "movie_id", "spelling")
-    members = materialize(
-        connected_components(links.unionByName(_typo_links(entries)))
-        .toDF("movie_id", "component")
-        .join(entries.select("movie_id", "title"), "movie_id")
-        .join(rating_totals(valid, "movie_id"), "movie_id", "left")
-    )
+    spark, rows = movies.sparkSession, movies.count() * _ROWS_PER_TITLE
+    with bounded_tasks(spark, rows):
+        tasks = task_count(spark, rows, ROWS_PER_TASK)
+        entries = materialize(_dissected(movies.repartition(tasks)))
+        spellings = entries.select("movie_id", F.struct("edition", "name").alias("spelling"))
+        links = link_by_shared_key(spellings, "movie_id", "spelling")
+        members = materialize(
+            connected_components(links.unionByName(_typo_links(entries)))
+            .toDF("movie_id", "component")
+            .join(entries.select("movie_id", "title").hint("merge"), "movie_id")
+            .join(rating_totals(valid, "movie_id"), "movie_id", "left")
+        )
     groups = members.groupBy("component").agg(
         F.expr("max_by(struct(movie_id, title), struct(rating_count, ~movie_id)) AS canonical"),
         F.expr("count(*) AS group_size"),

@@ -1,7 +1,9 @@
 """The Spark session: settings the jobs are designed for, and running steps side by side."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,18 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Ids compress so well that a task's sorts and hash tables take some forty times the bytes it reads.
+ROWS_PER_TASK, BYTES_PER_TASK = 250_000, 8 << 20
+
+_PART_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+_PART_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def open_session(name: str = "reeltally") -> SparkSession:
     """A session with :data:`SETTINGS`, except where the deployment sets its own values."""
@@ -42,6 +56,35 @@ def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, work // work_per_task)
 
 
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, a job over more ``rows`` gets more tasks instead of larger ones.
+
+    Settings that already give smaller tasks stay, and all are put back afterwards. They belong to
+    the session, so jobs that run at the same time should each use ``spark.newSession()``.
+    """
+    before = {key: spark.conf.get(key, None) for key in _PART_COUNTS + _PART_SIZES}
+    parts = max(shuffle_partitions(spark), rows // ROWS_PER_TASK)
+    try:
+        for key in _PART_COUNTS:
+            spark.conf.set(key, max(parts, int(before[key] or 0)))
+        for key in _PART_SIZES:
+            if before[key] is None or _bytes(before[key]) > BYTES_PER_TASK:
+                spark.conf.set(key, BYTES_PER_TASK)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at the same time, wait for all, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -3,9 +3,17 @@
 from collections import defaultdict
 from difflib import SequenceMatcher
 
-from reeltally.operators.title_variants import title_variants
+from reeltally.operators.title_variants import _dissected, _typo_links, title_variants
 from reeltally.plans.quality import match_variant_titles
-from tests.support import assert_same_rows, exact_rows, movie_rows, shared_tables, valid_rows
+from reeltally.sources.workspace import materialize
+from tests.support import (
+    assert_same_rows,
+    exact_rows,
+    final_plan,
+    movie_rows,
+    shared_tables,
+    valid_rows,
+)
 
 LONG = "Voyage " + "beyond the silver marsh " * 120
 GROUPS = [
@@ -100,3 +108,10 @@ def test_variants_in_the_shared_tables(spark):
         pooled = [value for member in members for value in stars.get(member, [])]
         assert row[4:] == (len(members), len(pooled), sum(pooled) / len(pooled) if pooled else None)
         assert SequenceMatcher(None, row.title.lower(), row.canonical_title.lower()).ratio() > 0.7
+
+
+def test_the_rows_per_letter_are_not_broadcast(spark):
+    movies = movie_rows(spark, [(1, f"{LONG}at dawn", "Drama"), (2, f"{LONG}at dwn", "Drama")])
+    links = _typo_links(materialize(_dissected(movies)))
+    assert "Broadcast" not in final_plan(links)
+    assert_same_rows(links, [(2, 1)])
