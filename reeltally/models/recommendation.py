@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.genres import genre_set
+from reeltally.models.shelves import SCORE_DIGITS, best_in_front
 from reeltally.operators.catalogue import typed_catalogue
 from reeltally.operators.picks import first_unseen
 from reeltally.operators.ranking import top_per_group
@@ -13,12 +14,12 @@ from reeltally.operators.raters import genre_counts, regular_users
 from reeltally.operators.ratings import rated_pairs
 from reeltally.operators.running import with_row_number
 from reeltally.session import side_by_side
-from reeltally.sources.workspace import materialize, release, replace
+from reeltally.sources.workspace import materialize
 
-# Names the chart of all movies. It cannot be a genre, since it separates them.
+# Names the chart of all movies. The name of a shelf begins with its number of genres.
 _OVERALL = "|"
-# Each step down a chart is so many times longer than the last, up to a size that fits in a row.
-_STEP_GROWTH, _LONGEST_STEP = 8, 1 << 16
+# The front of a shelf is as long as so many lists.
+_LISTS_PER_FRONT = 4
 
 
 @dataclass(frozen=True)
@@ -44,17 +45,20 @@ class Recommendations:
 
 
 def _popularity_charts(movies: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The whole catalogue ranked by its number of raters, overall and within each genre."""
-    labels = F.coalesce(genre_set("genres"), F.array())
-    entries = (
+    """The whole catalogue ranked by its number of raters, overall and on each shelf."""
+    labels = F.sort_array(F.array_distinct(F.flatten(F.collect_list(genre_set("genres")))))
+    shelf = F.concat_ws("|", F.size("labels"), "labels")
+    entries = materialize(
         typed_catalogue(movies)
         .where("movie_id IS NOT NULL")
+        .groupBy("movie_id")
+        .agg(labels.alias("labels"))
         .join(pairs.groupBy("movie_id").count(), "movie_id", "left")
         .select(
-            F.explode(F.array_append(labels, _OVERALL)).alias("genre"),
+            F.explode(F.array(shelf, F.lit(_OVERALL))).alias("genre"),
             "movie_id",
             F.zeroifnull("count").alias("raters"),
-            labels.alias("labels"),
+            "labels",
         )
     )
     return with_row_number(entries, "rank", ["genre"], [F.desc("raters"), "movie_id"])
@@ -70,18 +74,38 @@ class _Tastes:
         totals = self._counts.groupBy("genre").agg(F.sum("genre_count").alias("usual"))
         self._usual = materialize(totals.withColumn("usual", F.col("usual") / all_movies))
 
-    def charts_to_draw_from(self) -> DataFrame:
-        """(user_id, genre, movie_count, max_seen, lift): the overall chart and each favoured one.
-
-        The overall chart has a lift of 1, so every movie is in a chart whose lift is at least the
-        movie's mean lift: that of its best genre if this is favoured, and else the overall one.
-        """
-        lifts = self._counts.join(self._usual, "genre").withColumn("lift", self._lift())
-        overall = self._users.select(
-            "user_id", F.lit(_OVERALL), "movie_count", "movie_count", F.lit(1.0)
+    def requests(self, wanted: DataFrame | None = None) -> DataFrame:
+        """For :func:`first_unseen`: each (user_id, genre) wanted, or everyone's overall chart."""
+        users = self._users.withColumn("max_seen", F.col("movie_count"))
+        if wanted is None:
+            return users.withColumn("genre", F.lit(_OVERALL))
+        return materialize(wanted.select("user_id", "genre").join(users, "user_id"))
+
+    def facts(self) -> DataFrame:
+        """A row with each user's ``movie_count``, and one for each ``genre_count`` of theirs."""
+        return self._users.unionByName(self._counts.drop("movie_count"), allowMissingColumns=True)
+
+    def fronts(self, shelves: DataFrame, depth: int) -> DataFrame:
+        """One row per shelf, with its first ``depth`` movies, as :func:`best_in_front` takes it."""
+        movie = F.when(F.col("rank") <= depth, F.struct("rank", "movie_id", "raters"))
+        movies = (
+            shelves.where(F.col("rank") <= depth + 1)
+            .groupBy(F.col("genre").alias("shelf"))
+            .agg(
+                F.sort_array(F.collect_list(movie)).alias("front"),
+                (F.max("rank") > depth).alias("goes_on"),
+            )
+        )
+        # A shelf without genres gets a label that nobody has rated, and so a lift of 1.
+        label = F.expr("struct(coalesce(genre, '|') AS genre, zeroifnull(usual) AS usual)")
+        labels = (
+            shelves.where("rank = 1")
+            .selectExpr("genre AS shelf", "explode_outer(labels) AS genre")
+            .join(self._usual, "genre", "left")
+            .groupBy("shelf")
+            .agg(F.sort_array(F.collect_list(label)).alias("labels"))
         )
-        columns = "user_id", "genre", "movie_count", "genre_count AS max_seen", "lift"
-        return materialize(lifts.where("lift > 1").selectExpr(*columns).union(overall))
+        return materialize(movies.join(labels, "shelf").drop("shelf"))
 
     def with_mean_lift(self, candidates: DataFrame) -> DataFrame:
         """Each (user_id, movie_id, raters) once, with the ``mean_lift`` of the movie's labels."""
@@ -100,53 +124,25 @@ class _Tastes:
 
 
 def _best_unseen(
-    heads: DataFrame,
-    charts: DataFrame,
-    seen: DataFrame,
-    tastes: _Tastes,
-    length: int,
-    taste_weight: float,
+    shelves: DataFrame, seen: DataFrame, tastes: _Tastes, length: int, taste_weight: float
 ) -> DataFrame:
     """Each user's ``length`` best-scoring movies of all that they have not seen.
 
-    ``heads`` holds the first unseen movies of the user's charts. Raters only fall along a chart, so
-    it is read on until its next movie would miss the list even with the chart's whole lift.
+    The fronts of the shelves settle nearly every list. A user who has seen most of a front that
+    matters to them also gets the first unseen movies behind it, however deep those lie.
     """
-    # Rounded, so that the order in which the lifts were added cannot break a tie.
-    score = F.round(F.col("raters") * F.pow("mean_lift", taste_weight), 6).alias("score")
-    # A negative weight rewards the lowest lift instead. The margin covers the error of a mean.
-    best_lift = F.col("lift") if taste_weight >= 0 else 1 / (F.col("movie_count") + 1)
-    ceiling = F.round(F.col("raters") * F.pow(best_lift, taste_weight) * (1 + 1e-12), 6)
-    wins_tie = (ceiling == F.col("last_score")) & (F.col("movie_id") < F.col("last_id"))
-    may_enter = (ceiling > F.col("last_score")) | wins_tie
-    place = ("user_id", "genre", "movie_count", "lift", "rank")
-
-    def scored(candidates: DataFrame) -> DataFrame:
-        return tastes.with_mean_lift(candidates).select("user_id", "movie_id", score)
-
-    def listed(scores: DataFrame) -> DataFrame:
-        return top_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], length)
-
-    def contenders(places: DataFrame, ranks: Column, lists: DataFrame) -> DataFrame:
-        last = lists.where(F.col("position") == length).selectExpr(
-            "user_id", "score AS last_score", "movie_id AS last_id"
-        )
-        wanted = places.select(*place).join(last, "user_id").withColumn("rank", ranks)
-        return wanted.join(charts, ["genre", "rank"]).where(may_enter)
-
-    rank, step = F.col("rank"), length
-    best = materialize(listed(scored(heads)))
-    unread = materialize(contenders(heads.where(F.col("position") == length), rank + 1, best))
-    while not unread.isEmpty():
-        step = min(step * _STEP_GROWTH, _LONGEST_STEP)
-        ranks = F.explode(F.sequence(rank, rank + step - 1))
-        found = contenders(unread, ranks, best).join(seen, ["user_id", "movie_id"], "anti")
-        scores = scored(found).unionByName(best.drop("position"))
-        once = scores.groupBy("user_id", "movie_id").agg(F.max("score").alias("score"))
-        best = replace(listed(once), best)
-        unread = replace(contenders(unread, rank + step, best), unread)
-    release(unread)
-    return best
+    depth = _LISTS_PER_FRONT * length
+    fronts = tastes.fronts(shelves, depth)
+    found = materialize(best_in_front(tastes.facts(), fronts, seen, length, taste_weight))
+    scores, used_up = found.where("score IS NOT NULL"), found.where("score IS NULL")
+    if not used_up.isEmpty():
+        requests = tastes.requests(used_up.join(shelves, "movie_id"))
+        unseen = first_unseen(requests, shelves, seen.join(requests, "user_id", "semi"), length)
+        behind = tastes.with_mean_lift(unseen.where(F.col("rank") > depth))
+        score = F.col("raters") * F.pow("mean_lift", taste_weight)
+        scores = scores.union(behind.select("user_id", "movie_id", score))
+    rounded = scores.withColumn("score", F.round("score", SCORE_DIGITS))
+    return top_per_group(rounded, ["user_id"], [F.desc("score"), "movie_id"], length)
 
 
 def recommend(
@@ -168,10 +164,14 @@ def recommend(
         lambda: materialize(_popularity_charts(movies, pairs)),
         lambda: _Tastes(movies, pairs, min_movies),
     )
-    unseen = first_unseen(tastes.charts_to_draw_from(), charts, pairs, length)
-    heads = materialize(unseen.drop("max_seen"))
-    columns = ("user_id", "position", "movie_id")
-    return Recommendations(
-        _best_unseen(heads, charts, pairs, tastes, length, taste_weight).select(*columns),
-        heads.where(F.col("genre") == _OVERALL).select(*columns),
+    shelves, overall = (charts.where(f"genre {sign} '{_OVERALL}'") for sign in ("<>", "="))
+
+    def stored(lists: DataFrame) -> DataFrame:
+        return materialize(lists.select("user_id", "position", "movie_id"))
+
+    personal, baseline = side_by_side(
+        valid.sparkSession,
+        lambda: stored(_best_unseen(shelves, pairs, tastes, length, taste_weight)),
+        lambda: stored(first_unseen(tastes.requests(), overall, pairs, length)),
     )
+    return Recommendations(personal, baseline)

@@ -1,11 +1,14 @@
 """Fixtures shared by all tests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from reeltally import cli
 from reeltally.session import SETTINGS
-from reeltally.sources import batches
+from reeltally.sources import batches, workspace
 from tests.awkward import awkward_rows, write_tables
 from tests.support import Stopped
 
@@ -77,6 +80,20 @@ def stop_before(monkeypatch):
     return armed.append
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """For each intermediate result from now on, the number of rows that each task wrote."""
+    store, results = workspace.store, []
+
+    def counting(rows, path, schema=None):
+        copy = store(rows, path, schema)
+        results.append([pq.read_metadata(file).num_rows for file in Path(path).glob("*.parquet")])
+        return copy
+
+    monkeypatch.setattr(workspace, "store", counting)
+    return results
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())

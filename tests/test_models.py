@@ -204,6 +204,28 @@ def _lists_by_brute_force(catalogue, seen, taste_weight):
     return lists
 
 
+def test_only_the_best_candidates_of_a_user_are_written(spark, written):
+    rng = random.Random(13)
+    catalogue = [(movie, None, "ABCDEFGH"[movie % 8]) for movie in range(160)]
+    seen = {user: set(rng.sample(range(160), 10)) for user in range(60)}
+    valid = valid_rows(spark, [(user, movie) for user, own in seen.items() for movie in own])
+    personal = recommend(movie_rows(spark, catalogue), valid).personal
+    assert_same_rows(personal, _lists_by_brute_force(catalogue, seen, 2.0))
+    assert max(map(sum, written)) == 10 * len(seen)
+
+
+def test_picks_come_from_all_stripes_and_from_behind_the_fronts(spark, monkeypatch):
+    monkeypatch.setattr("reeltally.models.shelves.SHELVES_PER_STRIPE", 12)
+    rng = random.Random(14)
+    catalogue = [(movie, None, "A" if movie < 90 else None) for movie in range(150)]
+    catalogue += [(movie, None, "|".join(rng.sample("ABCDEFG", 3))) for movie in range(150, 300)]
+    seen = {user: set(rng.sample(range(300), rng.randint(8, 40))) for user in range(30)}
+    seen |= {100 + size: set(range(size)) for size in (30, 31, 35, 40, 60, 85, 145, 296)}
+    valid = valid_rows(spark, [(user, movie) for user, own in seen.items() for movie in own])
+    personal = recommend(movie_rows(spark, catalogue), valid).personal
+    assert_same_rows(personal, _lists_by_brute_force(catalogue, seen, 2.0))
+
+
 def test_the_best_pick_may_lie_deep_in_every_chart(spark):
     catalogue = [(movie, None, "A|Z" if movie < 200 else "A") for movie in range(211)]
     seen = {0: set(range(201, 211)), 1: set(range(201)), 2: set(range(200)), 3: set(range(200))}
