@@ -3,8 +3,38 @@
 import pytest
 
 from reeltally import session
+from reeltally.plans import insights
 from tests.support import Stopped
 
+USERS, RATINGS = 1_000, 12_000
+
+
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("sized")
+    spark.range(100).selectExpr(
+        "string(id) AS movieid", "'' AS title", "string(id % 3) AS genres"
+    ).write.parquet(f"{folder}/movies.parquet")
+    ratings = spark.range(0, RATINGS, numPartitions=16).selectExpr(
+        "id AS event_id",
+        f"string(id % {USERS}) AS userid",
+        "string(pmod(xxhash64(id), 100)) AS movieid",
+        "string(id % 7 % 5 + 1) AS rating",
+        "string(id + 1) AS rated_ts",
+    )
+    ratings.drop("event_id").write.parquet(f"{folder}/ratings.parquet")
+    ratings.limit(10).write.parquet(f"{folder}/rating_feed.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch, settings):
+    """A sixteenth of the ratings fills a task, but the session would give one task everything."""
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    monkeypatch.setattr(session, "ROWS_PER_TASK", RATINGS // 16)
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 8_192)
+
 
 def test_bounded_tasks_keep_finer_settings_and_put_all_back(spark, settings):
     split = "spark.sql.files.maxPartitionBytes"
@@ -17,3 +47,8 @@ def test_bounded_tasks_keep_finer_settings_and_put_all_back(spark, settings):
         assert spark.conf.get(merged) == str(session.BYTES_PER_TASK)
         raise Stopped
     assert spark.conf.getAll == before
+
+
+def test_picks_are_spread_over_tasks(spark, data_dir, small_tasks, written):
+    assert insights.unseen_picks(spark, data_dir).count() == 3 * USERS
+    assert max(map(max, written)) <= RATINGS / 6
