@@ -8,6 +8,10 @@ from reeltally.functions.times import utc_year
 from reeltally.operators.catalogue import per_genre, typed_catalogue
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import rating_totals, summed_totals, with_mean
+from reeltally.session import ROWS_PER_TASK, task_count
+
+# A user's movies are dealt into so many slices, so that a very active user fills no task.
+_SLICES = 32
 
 
 def regular_users(pairs: DataFrame, min_movies: int) -> DataFrame:
@@ -33,22 +37,34 @@ def favourite_genres(valid: DataFrame, movies: DataFrame) -> DataFrame:
     return top_per_group(counts, ["user_id"], [F.desc("rating_count"), "genre"]).drop("position")
 
 
-def rater_profiles(movies: DataFrame, valid: DataFrame) -> DataFrame:
+def rater_profiles(movies: DataFrame, valid: DataFrame, size: int | None = None) -> DataFrame:
     """Every user's activity, mean rating, active period and favourite genre.
 
-    Ratings are read once and summed per user and movie. Each sum then counts under the movie's
-    genres and once more under a null genre, which gives the user's totals.
+    Ratings are summed per user and movie. Each sum then counts under the movie's genres and once
+    more under a null genre, which gives the user's totals. There are nearly as many sums as
+    ratings, so rows are dealt to small tasks before they are summed. ``size`` is about the number
+    of ratings; given that, they need no counting and are read only once.
     """
+    tasks = task_count(valid.sparkSession, valid.count() if size is None else size, ROWS_PER_TASK)
     period = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-    labels = typed_catalogue(movies).select("movie_id", genre_set("genres").alias("labels"))
+    # A hash join holds a part of the catalogue and lets the ratings stream past it unsorted.
+    lists = typed_catalogue(movies).select("movie_id", "genres").hint("shuffle_hash")
+    labels = F.array_append(F.coalesce(genre_set("genres"), F.array()), F.lit(None))
     return (
-        valid.selectExpr("*", "rated_ts AS first_ts", "rated_ts AS last_ts")
+        valid.selectExpr("user_id", "movie_id", "rating", "rated_ts")
+        .repartition(tasks, "user_id", "movie_id")
+        .selectExpr("*", "rated_ts AS first_ts", "rated_ts AS last_ts")
         .groupBy("user_id", "movie_id")
         .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"), *period)
-        .join(labels, "movie_id", "left")
-        .withColumn("genre", F.expr("explode(coalesce(labels, array()) || array(NULL))"))
-        .groupBy("user_id", "genre")
+        .join(lists, "movie_id", "left")
+        .withColumn("slice", F.pmod(F.xxhash64("movie_id"), _SLICES))
+        .repartition(tasks, "user_id", "slice")
+        .withColumn("genre", F.explode(labels))
+        .groupBy("user_id", "slice", "genre")
         .agg(F.count("*").alias("movie_count"), *summed_totals(), *period)
+        .repartition(tasks, "user_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("movie_count").alias("movie_count"), *summed_totals(), *period)
         .groupBy("user_id")
         .agg(
             F.expr("max(rating_count) AS rating_count"),

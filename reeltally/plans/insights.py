@@ -102,7 +102,8 @@ _FAVOURITES = """
 def rater_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's activity, mean rating, active period and favourite genre."""
     tables = Tables(spark, data_dir)
-    return raters.rater_profiles(tables.movies, valid_ratings(tables.ratings))
+    ratings = tables.ratings
+    return raters.rater_profiles(tables.movies, valid_ratings(ratings), ratings.count())
 
 
 RATER_PROFILES_SQL = statement(f"""

@@ -4,6 +4,7 @@ import pytest
 
 from reeltally import session
 from reeltally.plans import insights
+from reeltally.sources.workspace import materialize
 from tests.support import Stopped
 
 USERS, RATINGS = 1_000, 12_000
@@ -52,3 +53,10 @@ def test_bounded_tasks_keep_finer_settings_and_put_all_back(spark, settings):
 def test_picks_are_spread_over_tasks(spark, data_dir, small_tasks, written):
     assert insights.unseen_picks(spark, data_dir).count() == 3 * USERS
     assert max(map(max, written)) <= RATINGS / 6
+
+
+def test_profiles_are_spread_over_tasks(spark, data_dir, small_tasks, written, monkeypatch):
+    monkeypatch.setattr("reeltally.operators.raters.ROWS_PER_TASK", session.ROWS_PER_TASK)
+    profiles = materialize(insights.rater_profiles(spark, data_dir)).collect()
+    assert [row.rating_count for row in profiles] == [RATINGS / USERS] * USERS
+    assert max(map(max, written)) <= USERS / 6
