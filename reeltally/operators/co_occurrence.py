@@ -3,6 +3,7 @@
 This is a sparse matrix product in tiles. The movies are dealt into blocks, their possible partners
 into stripes, and a tile gets each group's movies in its stripe once, however many of the block's
 movies are in that group. Counting happens inside the task, and only pairs that matter leave it.
+Those copies of a group are most of what is moved, so they travel packed.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.session import task_count
+from reeltally.functions.baskets import packed, unpack
+from reeltally.session import ROWS_PER_TASK, task_count
 from reeltally.sources.workspace import materialize, measure
 
 # A movie in more groups than this is counted in several slices, which are then added up.
@@ -48,12 +50,10 @@ Sieve = Callable[[Pairs], np.ndarray]
 class _Side:
     """The memberships on one side of a tile, with its groups and its movies numbered from 0."""
 
-    def __init__(self, baskets: pa.ListArray):
-        ids, weights, counts = (field.to_numpy() for field in baskets.flatten().flatten())
-        self.ids, first, self.movie = np.unique(ids, return_index=True, return_inverse=True)
-        self.weights, self.is_sliced = weights[first], counts[first] > 1
-        self.sizes = baskets.value_lengths().to_numpy().astype(np.int64)
-        self.group = np.repeat(np.arange(len(baskets)), self.sizes)
+    def __init__(self, sizes: np.ndarray, ids: np.ndarray, weights: np.ndarray):
+        self.ids, self.first, self.movie = np.unique(ids, return_index=True, return_inverse=True)
+        self.weights, self.sizes = weights[self.first], sizes.astype(np.int64)
+        self.group = np.repeat(np.arange(len(sizes)), self.sizes)
         self._ends = self.sizes.cumsum()
 
     def movies_of(self, groups: np.ndarray) -> np.ndarray:
@@ -69,13 +69,16 @@ def _count_tile(tile: pa.Table, min_shared: int, sieve: Sieve) -> Iterator[Pairs
     A pair with enough shared groups shares one besides the movie's ``min_shared - 1`` largest. So
     only its smaller groups are read through, and the partners met there are looked up in the rest.
     """
-    own, others = (_Side(tile[name].combine_chunks()) for name in ("own", "others"))
-    width = len(others.ids)
+    baskets = tile["own"].combine_chunks()
+    ids, weights, slices = (field.to_numpy() for field in baskets.flatten().flatten())
+    own = _Side(baskets.value_lengths().to_numpy(), ids, weights)
+    others = _Side(*unpack(tile["others"].to_pylist()))
+    is_sliced, width = slices[own.first] > 1, len(others.ids)
     memberships = np.sort(others.group * width + others.movie)
     order = np.lexsort((-others.sizes[own.group], own.movie))
     movie, group = own.movie[order], own.group[order]
     rank = np.arange(len(movie)) - movie.searchsorted(movie)
-    is_spared = (rank < min_shared - 1) & ~own.is_sliced[movie]
+    is_spared = (rank < min_shared - 1) & ~is_sliced[movie]
     spared = np.full((min_shared - 1, len(own.ids)), -1)
     spared[rank[is_spared], movie[is_spared]] = group[is_spared]
     movie, group = movie[~is_spared], group[~is_spared]
@@ -91,8 +94,8 @@ def _count_tile(tile: pa.Table, min_shared: int, sieve: Sieve) -> Iterator[Pairs
             together += memberships.take(memberships.searchsorted(wanted), mode="clip") == wanted
         pairs = Pairs(own.ids[a], others.ids[b], own.weights[a], others.weights[b], together)
         differ = pairs.movie_id != pairs.other_movie_id
-        yield pairs.take(differ & own.is_sliced[a])
-        complete = pairs.take(differ & ~own.is_sliced[a] & (together >= min_shared))
+        yield pairs.take(differ & is_sliced[a])
+        complete = pairs.take(differ & ~is_sliced[a] & (together >= min_shared))
         yield complete.take(sieve(complete))
 
 
@@ -105,6 +108,28 @@ def _grid(sizes: DataFrame, spared: int) -> tuple[int, int]:
     return max(task_count(sizes.sparkSession, work, _ENTRIES_PER_TILE) // stripes, stripes), stripes
 
 
+def _deliveries(members: DataFrame, blocks: int, stripes: int) -> DataFrame:
+    """(block, stripe, own, others): a group's movies on both sides of each tile that it reaches."""
+    if stripes == 1:
+        # Every group fits in a task, so one shuffle serves both sides and their join.
+        tasks = task_count(members.sparkSession, members.count(), ROWS_PER_TASK)
+        members = members.repartition(tasks, "group_id")
+    block = F.pmod(F.xxhash64("movie_id", F.pmod(F.xxhash64("group_id"), "slices")), blocks)
+    stripe = F.pmod(F.xxhash64("movie_id"), stripes)
+    basket = F.collect_list(F.struct("movie_id", "weight", "slices"))
+    own = members.groupBy("group_id", block.alias("block")).agg(basket.alias("own"))
+    others = members.groupBy("group_id", stripe.alias("stripe")).agg(basket.alias("others"))
+    small = packed(F.arrays_zip("others.movie_id", "others.weight"))
+    if stripes == 1:
+        others = others.where("size(others) > 1").withColumn("others", small)
+        return own.join(others.hint("merge"), "group_id").drop("group_id")
+    # Baskets meet through the list of a group's tiles, so that no task copies a whole large group.
+    own, others = materialize(own), materialize(others.withColumn("others", small))
+    tiles = own.drop("own").join(others.drop("others"), "group_id")
+    met = tiles.join(own, ["group_id", "block"]).join(others, ["group_id", "stripe"])
+    return met.drop("group_id")
+
+
 def co_occurrences(members: DataFrame, min_shared: int, sieve: Sieve) -> DataFrame:
     """The :class:`Pairs` of different movies that share at least ``min_shared`` groups.
 
@@ -116,16 +141,7 @@ def co_occurrences(members: DataFrame, min_shared: int, sieve: Sieve) -> DataFra
     members = materialize(members.select("group_id", "movie_id", "weight", slices))
     sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("size")))
     blocks, stripes = _grid(sizes, min_shared - 1)
-
-    basket = F.collect_list(F.struct("movie_id", "weight", "slices"))
-    block = F.pmod(F.xxhash64("movie_id", F.pmod(F.xxhash64("group_id"), "slices")), blocks)
-    stripe = F.pmod(F.xxhash64("movie_id"), stripes)
-    own = members.groupBy("group_id", block.alias("block")).agg(basket.alias("own"))
-    others = members.groupBy("group_id", stripe.alias("stripe")).agg(basket.alias("others"))
-    # Baskets meet through the list of a group's tiles, so that no task copies a whole large group.
-    own, others = materialize(own), materialize(others)
-    tiles = own.drop("own").join(others.drop("others"), "group_id")
-    deliveries = tiles.join(own, ["group_id", "block"]).join(others, ["group_id", "stripe"])
+    deliveries = _deliveries(members, blocks, stripes)
 
     def count(tile: pa.Table) -> pa.Table:
         nothing = np.zeros((len(Pairs._fields), 0), np.int64)

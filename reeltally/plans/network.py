@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.operators import network, similarity
 from reeltally.operators.ratings import valid_ratings
 from reeltally.plans.definitions import statement
+from reeltally.session import bounded_tasks
 from reeltally.sources.tables import Tables
 
 _LIKES = """
@@ -17,7 +18,9 @@ _LIKES = """
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the ten movies most liked by the same people."""
-    return similarity.similar_movies(valid_ratings(Tables(spark, data_dir).ratings))
+    ratings = Tables(spark, data_dir).ratings
+    with bounded_tasks(spark, ratings.count()):
+        return similarity.similar_movies(valid_ratings(ratings))
 
 
 SIMILAR_MOVIES_SQL = statement(f"""

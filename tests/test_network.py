@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from reeltally.functions.baskets import packed, unpack
 from reeltally.operators import bipartite, co_occurrence, similarity
 from reeltally.operators.components import connected_components
 from reeltally.operators.network import rating_islands
@@ -108,6 +109,25 @@ def test_neighbours_with_heavy_users(spark, monkeypatch, heavy, basket_size, gro
     assert_same_rows(actual, list(_neighbours_by_hand(likes, 4)))
 
 
+def test_packed_lists_keep_any_ids_and_weights(spark):
+    edges = [0, -1, -(2**63), 2**63 - 1, *(2**bits - less for bits in (7, 56) for less in (0, 1))]
+    lists = [[(5, 0)], sorted(zip(edges, reversed(edges))), [(-(2**63), 1), (2**63 - 1, 2)]]
+    table = spark.createDataFrame(zip(lists), "basket array<struct<id: bigint, weight: bigint>>")
+    sizes, ids, weights = unpack([row[0] for row in table.select(packed("basket")).collect()])
+    assert list(sizes) == [1, 8, 2]
+    assert list(zip(ids, weights)) == [entry for entries in lists for entry in entries]
+
+
+@pytest.mark.parametrize("stripes", [1, 2])
+def test_the_copies_of_a_group_take_few_bytes_a_movie(spark, stripes):
+    members = spark.range(600).selectExpr(
+        "id % 2 AS group_id", "id * 999 AS movie_id", "id AS weight", "1L AS slices"
+    )
+    copies = [row.others for row in co_occurrence._deliveries(members, 5, stripes).collect()]
+    assert unpack(copies)[0].sum() == 5 * 600
+    assert sum(map(len, copies)) <= 5 * 600 * 4
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 1_000])
 def test_centrality_with_sliced_users_and_movies(spark, awkward_dir, monkeypatch, max_broadcast):
     monkeypatch.setattr(bipartite, "SLICE_SIZE", 5)
