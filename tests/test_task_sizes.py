@@ -3,7 +3,7 @@
 import pytest
 
 from reeltally import session
-from reeltally.plans import insights
+from reeltally.plans import insights, learning
 from reeltally.sources.workspace import materialize
 from tests.support import Stopped
 
@@ -60,3 +60,8 @@ def test_profiles_are_spread_over_tasks(spark, data_dir, small_tasks, written, m
     profiles = materialize(insights.rater_profiles(spark, data_dir)).collect()
     assert [row.rating_count for row in profiles] == [RATINGS / USERS] * USERS
     assert max(map(max, written)) <= USERS / 6
+
+
+def test_segments_are_spread_over_tasks(spark, data_dir, small_tasks, written):
+    assert learning.taste_segments(spark, data_dir).count() > 0.9 * USERS
+    assert max(map(max, written)) <= RATINGS / 6
