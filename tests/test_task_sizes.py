@@ -65,3 +65,8 @@ def test_profiles_are_spread_over_tasks(spark, data_dir, small_tasks, written, m
 def test_segments_are_spread_over_tasks(spark, data_dir, small_tasks, written):
     assert learning.taste_segments(spark, data_dir).count() > 0.9 * USERS
     assert max(map(max, written)) <= RATINGS / 6
+
+
+def test_the_rating_model_is_spread_over_tasks(spark, data_dir, small_tasks, written):
+    assert learning.predict_ratings(spark, data_dir).count() == 10
+    assert max(map(max, written)) <= RATINGS / 6
