@@ -1,13 +1,19 @@
 """How a movie's valid ratings spread over the scale and over time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.cells import HALF_STARS
+from reeltally.functions.ranges import range_index
 from reeltally.functions.times import day_number, utc_year
 from reeltally.operators.ratings import rating_totals
-from reeltally.operators.running import with_earlier_sums
-from reeltally.sources.workspace import leaves_one_copy, materialize
+from reeltally.session import task_count
+from reeltally.sources.workspace import leaves_one_copy, materialize, measure
+
+# A movie or user with more ratings than this is busy, and its history is cut into periods.
+RATINGS_PER_PERIOD = 250_000
+
+_RATINGS_PER_TASK = 1_000_000
 
 
 def yearly_totals(valid: DataFrame) -> DataFrame:
@@ -82,17 +88,67 @@ def rating_bursts(
     )
 
 
+def _cutting_seconds(ratings: DataFrame, count: int) -> list[int]:
+    """Seconds with about :data:`RATINGS_PER_PERIOD` of the ``count`` ratings between them."""
+    periods = count // RATINGS_PER_PERIOD + 1
+    if periods == 1:
+        return []
+    shares = [number / periods for number in range(1, periods)]
+    return measure(ratings, cuts=F.percentile_approx("rated_ts", shares, 10 * periods))["cuts"]
+
+
+def _with_prior_totals(rows: DataFrame, ratings: DataFrame, side: str) -> DataFrame:
+    """The rows, one per rating, with the count and sum of their side's ratings of earlier seconds.
+
+    The rows are moved once. A busy history is summed period by period, and each period is then
+    corrected by the totals of those before it. A cutting second is a period of its own, whose
+    ratings do not count for each other, so even a flood within one second is spread over tasks.
+    """
+    key, count, stars = f"{side}_id", f"{side}_prior_count", f"{side}_prior_sum"
+    tasks = task_count(ratings.sparkSession, ratings.count(), _RATINGS_PER_TASK)
+    busy = materialize(ratings.groupBy(key).count().where(F.col("count") > RATINGS_PER_PERIOD))
+    of_busy, is_busy = ratings.join(F.broadcast(busy), key), F.isnotnull("count")
+    cuts = _cutting_seconds(of_busy, measure(busy, total=F.sum("count"))["total"] or 0)
+    period = range_index(F.col("rated_ts"), sorted({*cuts, *(cut + 1 for cut in cuts)}))
+    lane = F.when(F.col("rated_ts").isin(cuts), F.xxhash64("user_id", "movie_id"))
+
+    earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rating_totals(of_busy.withColumn("period", period), key, "period").select(
+        key,
+        "period",
+        F.sum("rating_count").over(earlier).alias("carried_count"),
+        F.sum("rating_sum").over(earlier).alias("carried_sum"),
+    )
+    part = key, "period", "lane"
+    in_order = Window.partitionBy(*part).orderBy("rated_ts")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.join(F.broadcast(busy), key, "left")
+        .withColumns({"period": F.when(is_busy, period), "lane": F.when(is_busy, lane)})
+        .repartition(tasks, *part)
+        .withColumns({count: F.count("rating").over(before), stars: F.sum("rating").over(before)})
+        .join(materialize(carried), [key, "period"], "left")
+        .select(
+            *rows.columns,
+            (F.col(count) + F.zeroifnull("carried_count")).alias(count),
+            (F.zeroifnull(stars) + F.zeroifnull("carried_sum")).alias(stars),
+        )
+    )
+
+
 @leaves_one_copy
 def with_prior_means(valid: DataFrame) -> DataFrame:
     """Every rating with the count and mean that its movie and its user had before that second."""
-    rated = stored = materialize(valid)
-    for side in ("movie", "user"):
-        moment, count = [f"{side}_id", "rated_ts"], f"{side}_prior_count"
-        sums = {count: "rating_count", "stars": "rating_sum"}
-        history = with_earlier_sums(rating_totals(stored, *moment), sums, moment[:1], moment[1:])
-        mean = F.try_divide("stars", count).alias(f"{side}_prior_avg")
-        rated = rated.join(history.select(*moment, count, mean), moment)
-    priors = [name for name in rated.columns if name not in valid.columns]
+    rated = stored = materialize(valid.select("user_id", "movie_id", "rating", "rated_ts"))
+    for side in ("user", "movie"):
+        rated = _with_prior_totals(rated, stored, side)
     return rated.selectExpr(
-        "user_id", "movie_id", "rating", "timestamp_seconds(rated_ts) AS rated_at", *priors
+        "user_id",
+        "movie_id",
+        "rating",
+        "timestamp_seconds(rated_ts) AS rated_at",
+        "movie_prior_count",
+        "try_divide(movie_prior_sum, movie_prior_count) AS movie_prior_avg",
+        "user_prior_count",
+        "try_divide(user_prior_sum, user_prior_count) AS user_prior_avg",
     )
