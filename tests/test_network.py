@@ -6,6 +6,7 @@ from collections import defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.functions.baskets import packed, unpack
 from reeltally.operators import bipartite, co_occurrence, similarity
@@ -133,3 +134,12 @@ def test_centrality_with_sliced_users_and_movies(spark, awkward_dir, monkeypatch
     monkeypatch.setattr(bipartite, "SLICE_SIZE", 5)
     monkeypatch.setattr(bipartite, "MAX_BROADCAST_MOVIES", max_broadcast)
     assert_matches_sql(movie_centrality(spark, awkward_dir), MOVIE_CENTRALITY_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("surplus", [0, 1])
+def test_the_values_of_many_movies_do_not_pass_through_the_driver(spark, capsys, surplus):
+    edges = spark.range(9).selectExpr("id % 2 AS user_id", "id AS movie_id", "1 AS weight")
+    movies = spark.range(9).selectExpr("id AS movie_id", "1 AS degree")
+    with bipartite.RatingGraph(edges, bipartite.MAX_BROADCAST_MOVIES + surplus) as graph:
+        graph.echo(movies, F.col("degree"), F.col("received")).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (surplus == 0)
