rater_profiles: slice only users who would fill a task

Symptom: rater_profiles shuffled 732 MB to profile 6 million ratings (0.06 GB of input).
Evidence: Every user was cut into 32 slices, so partial sums barely shrank the data; four shuffles wrote 94, 138, 199 and 297 MB, the last with 13.6 million rows.
Fix: Join the genres first and sum each user in one task. The sizing pass now parses the ratings to find very active users, who are still sliced; it replaces the operator's size argument.
Effect: at 1 GB of input CPU 1663 -> 1507 s, shuffle 7.48 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.04 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 7547 -> 6289 s, shuffle 45.92 -> 16.74 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 6.25 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1323 -> 1130 s, shuffle 5.78 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.06 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 470 -> 1242 MB.

@@ -1,6 +1,6 @@
 """What the valid ratings say about each user."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.genres import genre_set
@@ -10,8 +10,8 @@ from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import rating_totals, summed_totals, with_mean
 from reeltally.session import ROWS_PER_TASK, task_count
 
-# A user's movies are dealt into so many slices, so that a very active user fills no task.
-_SLICES = 32
+# Users are counted in so many hash buckets, so that the counts stay small at any number of users.
+_USER_BUCKETS = 1 << 14
 
 
 def regular_users(pairs: DataFrame, min_movies: int) -> DataFrame:
@@ -37,45 +37,86 @@ def favourite_genres(valid: DataFrame, movies: DataFrame) -> DataFrame:
     return top_per_group(counts, ["user_id"], [F.desc("rating_count"), "genre"]).drop("position")
 
 
-def rater_profiles(movies: DataFrame, valid: DataFrame, size: int | None = None) -> DataFrame:
-    """Every user's activity, mean rating, active period and favourite genre.
+def _with_genre_lists(valid: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each rating once per catalogue row of its movie, or once with null ``genres`` without one.
 
-    Ratings are summed per user and movie. Each sum then counts under the movie's genres and once
-    more under a null genre, which gives the user's totals. There are nearly as many sums as
-    ratings, so rows are dealt to small tasks before they are summed. ``size`` is about the number
-    of ratings; given that, they need no counting and are read only once.
+    ``listing`` tells apart catalogue rows that have the same id and the same genres.
     """
-    tasks = task_count(valid.sparkSession, valid.count() if size is None else size, ROWS_PER_TASK)
-    period = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    # Dealt by the whole row, so that the join has a shuffle of its own and can split a hot movie.
+    alike = Window.partitionBy(F.struct("movie_id", "genres")).orderBy("movie_id")
+    listing = F.row_number().over(alike).alias("listing")
+    lists = typed_catalogue(movies).select("movie_id", listing, "genres")
+    ratings = valid.select("user_id", "movie_id", "rating", "rated_ts")
     # A hash join holds a part of the catalogue and lets the ratings stream past it unsorted.
-    lists = typed_catalogue(movies).select("movie_id", "genres").hint("shuffle_hash")
+    return ratings.join(lists.hint("shuffle_hash"), "movie_id", "left")
+
+
+def _totals_and_period() -> list[Column]:
+    period = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    return [*summed_totals(), *period]
+
+
+def _genre_totals(rated: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """The ``rating_count`` per key and ``genre``, in one shuffle.
+
+    Every rating counts once more under a null genre, whose row alone has the key's other totals.
+    """
+    by_movie = Window.partitionBy(*keys).orderBy("movie_id", "listing", "genres")
     labels = F.array_append(F.coalesce(genre_set("genres"), F.array()), F.lit(None))
     return (
-        valid.selectExpr("user_id", "movie_id", "rating", "rated_ts")
-        .repartition(tasks, "user_id", "movie_id")
-        .selectExpr("*", "rated_ts AS first_ts", "rated_ts AS last_ts")
-        .groupBy("user_id", "movie_id")
-        .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"), *period)
-        .join(lists, "movie_id", "left")
-        .withColumn("slice", F.pmod(F.xxhash64("movie_id"), _SLICES))
-        .repartition(tasks, "user_id", "slice")
+        rated.repartition(tasks, *keys)
+        .withColumn("movie_no", F.dense_rank().over(by_movie).cast("bigint"))
         .withColumn("genre", F.explode(labels))
-        .groupBy("user_id", "slice", "genre")
-        .agg(F.count("*").alias("movie_count"), *summed_totals(), *period)
-        .repartition(tasks, "user_id")
-        .groupBy("user_id", "genre")
-        .agg(F.sum("movie_count").alias("movie_count"), *summed_totals(), *period)
-        .groupBy("user_id")
-        .agg(
-            F.expr("max(rating_count) AS rating_count"),
-            F.expr("max(movie_count) AS movie_count"),
-            F.expr("max(rating_sum) / max(rating_count) AS rating_avg"),
-            F.expr("timestamp_seconds(min(first_ts)) AS first_rated_at"),
-            F.expr("timestamp_seconds(max(last_ts)) AS last_rated_at"),
-            F.expr(
-                "min_by(genre, struct(-rating_count, genre)) FILTER (WHERE genre IS NOT NULL)"
-            ).alias("favourite_genre"),
+        .selectExpr(
+            *keys,
+            "genre",
+            "1 AS rating_count",
+            "if(genre IS NULL, movie_no, NULL) AS movie_no",
+            "if(genre IS NULL, rating, NULL) AS rating_sum",
+            "if(genre IS NULL, rated_ts, NULL) AS first_ts",
+            "if(genre IS NULL, rated_ts, NULL) AS last_ts",
+        )
+        .groupBy(*keys, "genre")
+        .agg(F.max("movie_no").alias("movie_count"), *_totals_and_period())
+    )
+
+
+def rater_profiles(movies: DataFrame, valid: DataFrame) -> DataFrame:
+    """Every user's activity, mean rating, active period and favourite genre.
+
+    A rating moves twice: to its movie's genres, and to its user. A pass before that counts the
+    ratings, to size the tasks and to find the users who would fill one. The movies of such users
+    are dealt into slices, whose totals are then added up.
+    """
+    # A task holds its sorted ratings and their totals at the same time.
+    per_task = ROWS_PER_TASK // 2
+    bucket = F.pmod(F.xxhash64("user_id"), _USER_BUCKETS)
+    counts = dict(valid.groupBy(bucket).count().collect())
+    size = sum(counts.values())
+    tasks = task_count(valid.sparkSession, size, per_task)
+    # What a bucket holds beyond an even share may all belong to one user.
+    busy = [number for number, count in counts.items() if count - size / _USER_BUCKETS > per_task]
+
+    rated = _with_genre_lists(valid, movies)
+    if busy:
+        slice_no = F.when(bucket.isin(busy), F.pmod(F.xxhash64("movie_id"), tasks))
+        totals = (
+            _genre_totals(rated.withColumn("slice", slice_no), tasks, "user_id", "slice")
+            .repartition(tasks, "user_id")
+            .groupBy("user_id", "genre")
+            .agg(F.sum("movie_count").alias("movie_count"), *_totals_and_period())
         )
+    else:
+        totals = _genre_totals(rated, tasks, "user_id")
+    return totals.groupBy("user_id").agg(
+        F.expr("max(rating_count) AS rating_count"),
+        F.expr("max(movie_count) AS movie_count"),
+        F.expr("max(rating_sum) / max(rating_count) AS rating_avg"),
+        F.expr("timestamp_seconds(min(first_ts)) AS first_rated_at"),
+        F.expr("timestamp_seconds(max(last_ts)) AS last_rated_at"),
+        F.expr(
+            "min_by(genre, struct(-rating_count, genre)) FILTER (WHERE genre IS NOT NULL)"
+        ).alias("favourite_genre"),
     )
 
 

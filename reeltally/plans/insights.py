@@ -103,7 +103,7 @@ def rater_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's activity, mean rating, active period and favourite genre."""
     tables = Tables(spark, data_dir)
     ratings = tables.ratings
-    return raters.rater_profiles(tables.movies, valid_ratings(ratings), ratings.count())
+    return raters.rater_profiles(tables.movies, valid_ratings(ratings))
 
 
 RATER_PROFILES_SQL = statement(f"""
