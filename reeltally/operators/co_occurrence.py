@@ -3,7 +3,8 @@
 This is a sparse matrix product in tiles. The movies are dealt into blocks, their possible partners
 into stripes, and a tile gets each group's movies in its stripe once, however many of the block's
 movies are in that group. Counting happens inside the task, and only pairs that matter leave it.
-Those copies of a group are most of what is moved, so they travel packed.
+Those copies of a group are most of what is moved, so they travel packed, and a tile finds its
+block's movies in them instead of getting those a second time.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +13,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.baskets import packed, unpack
@@ -63,17 +64,29 @@ class _Side:
         return self.movie[np.arange(len(shifts)) + shifts]
 
 
+def _own_side(tile: pa.Table, others: _Side) -> tuple[_Side, np.ndarray]:
+    """The memberships of the block's movies, and which of those movies are sliced."""
+    movies = tile["movie"].drop_null().combine_chunks().sort(by="movie_id")
+    ids, weights, slices = (field.to_numpy() for field in movies.flatten())
+    named = tile["own"].drop_null().combine_chunks()
+    found = np.isin(others.ids, ids[slices == 1])[others.movie]
+    group = np.append(named.value_parent_indices(), others.group[found])
+    movie_id = np.append(named.flatten(), others.ids[others.movie[found]])[group.argsort()]
+    own = _Side(np.bincount(group), movie_id, weights[ids.searchsorted(movie_id)])
+    return own, np.isin(own.ids, ids[slices > 1])
+
+
 def _count_tile(tile: pa.Table, min_shared: int, sieve: Sieve) -> Iterator[Pairs]:
-    """The pairs of a tile with one row (own, others) per group.
+    """The pairs of a tile, given its :func:`_tile_rows`.
 
     A pair with enough shared groups shares one besides the movie's ``min_shared - 1`` largest. So
     only its smaller groups are read through, and the partners met there are looked up in the rest.
     """
-    baskets = tile["own"].combine_chunks()
-    ids, weights, slices = (field.to_numpy() for field in baskets.flatten().flatten())
-    own = _Side(baskets.value_lengths().to_numpy(), ids, weights)
-    others = _Side(*unpack(tile["others"].to_pylist()))
-    is_sliced, width = slices[own.first] > 1, len(others.ids)
+    if tile["others"].null_count == len(tile):
+        return
+    others = _Side(*unpack(tile["others"].drop_null().to_pylist()))
+    own, is_sliced = _own_side(tile, others)
+    width = len(others.ids)
     memberships = np.sort(others.group * width + others.movie)
     order = np.lexsort((-others.sizes[own.group], own.movie))
     movie, group = own.movie[order], own.group[order]
@@ -108,28 +121,82 @@ def _grid(sizes: DataFrame, spared: int) -> tuple[int, int]:
     return max(task_count(sizes.sparkSession, work, _ENTRIES_PER_TILE) // stripes, stripes), stripes
 
 
-def _deliveries(members: DataFrame, blocks: int, stripes: int) -> DataFrame:
-    """(block, stripe, own, others): a group's movies on both sides of each tile that it reaches."""
-    if stripes == 1:
-        # Every group fits in a task, so one shuffle serves both sides and their join.
-        tasks = task_count(members.sparkSession, members.count(), ROWS_PER_TASK)
-        members = members.repartition(tasks, "group_id")
-    block = F.pmod(F.xxhash64("movie_id", F.pmod(F.xxhash64("group_id"), "slices")), blocks)
-    stripe = F.pmod(F.xxhash64("movie_id"), stripes)
+def _block(blocks: int) -> Column:
+    slice_no = F.pmod(F.xxhash64("group_id"), "slices")
+    return F.pmod(F.xxhash64("movie_id", slice_no), blocks).alias("block")
+
+
+def _stripe(movie_id: Column | str, stripes: int) -> Column:
+    return F.pmod(F.xxhash64(movie_id), stripes)
+
+
+def _baskets(members: DataFrame, part: Column, name: str) -> DataFrame:
     basket = F.collect_list(F.struct("movie_id", "weight", "slices"))
-    own = members.groupBy("group_id", block.alias("block")).agg(basket.alias("own"))
-    others = members.groupBy("group_id", stripe.alias("stripe")).agg(basket.alias("others"))
-    small = packed(F.arrays_zip("others.movie_id", "others.weight"))
-    if stripes == 1:
-        others = others.where("size(others) > 1").withColumn("others", small)
-        return own.join(others.hint("merge"), "group_id").drop("group_id")
+    return members.groupBy("group_id", part).agg(basket.alias(name))
+
+
+def _packed_others() -> Column:
+    return packed(F.arrays_zip("others.movie_id", "others.weight")).alias("others")
+
+
+def _deliveries(members: DataFrame, blocks: int, stripes: int) -> DataFrame:
+    """(block, stripe, own, others): a group's movies on both sides of each tile that it reaches.
+
+    Every group must fit in a task. One shuffle gathers it, and both sides are cut from its row.
+    """
+    tasks = task_count(members.sparkSession, members.count(), ROWS_PER_TASK)
+    own = _baskets(members.repartition(tasks, "group_id"), _block(blocks), "own")
+    reached = F.array_distinct(F.transform("movies", lambda m: _stripe(m.movie_id, stripes)))
+    in_stripe = F.filter("movies", lambda m: _stripe(m.movie_id, stripes) == F.col("stripe"))
+    return (
+        own.groupBy("group_id")
+        .agg(F.collect_list(F.struct("block", "own")).alias("baskets"))
+        .withColumn("movies", F.flatten("baskets.own"))
+        .where("size(movies) > 1")
+        .withColumn("stripe", F.explode(reached))
+        .withColumn("others", in_stripe)
+        .select("baskets", "stripe", _packed_others())
+        .select(F.inline("baskets"), "stripe", "others")
+    )
+
+
+def _large_deliveries(members: DataFrame, blocks: int, stripes: int) -> DataFrame:
+    """Like :func:`_deliveries`, for groups that no single task may hold or copy."""
+    own = materialize(_baskets(members, _block(blocks), "own"))
+    others = _baskets(members, _stripe("movie_id", stripes).alias("stripe"), "others")
+    others = materialize(others.withColumn("others", _packed_others()))
     # Baskets meet through the list of a group's tiles, so that no task copies a whole large group.
-    own, others = materialize(own), materialize(others.withColumn("others", small))
     tiles = own.drop("own").join(others.drop("others"), "group_id")
     met = tiles.join(own, ["group_id", "block"]).join(others, ["group_id", "stripe"])
     return met.drop("group_id")
 
 
+def _tile_rows(members: DataFrame, sizes: DataFrame, blocks: int, stripes: int) -> DataFrame:
+    """Per block and stripe: a row (own, others) for each group, and one for each own ``movie``.
+
+    ``own`` names only the movies that ``others`` does not reveal as the block's: those of another
+    stripe, and sliced ones, whose block depends on the group.
+    """
+    if stripes == 1:
+        deliveries = _deliveries(members, blocks, stripes)
+    else:
+        large = materialize(sizes.where(F.col("size") >= BASKET_SIZE))
+        of_small = _deliveries(members.join(large, "group_id", "anti"), blocks, stripes)
+        of_large = _large_deliveries(members.join(large, "group_id", "semi"), blocks, stripes)
+        deliveries = of_small.unionByName(of_large)
+    named = F.filter(
+        "own", lambda m: (m.slices > 1) | (_stripe(m.movie_id, stripes) != F.col("stripe"))
+    )
+    movies = (
+        members.select(_block(blocks), "movie_id", "weight", "slices")
+        .distinct()
+        .select("block", F.struct("movie_id", "weight", "slices").alias("movie"))
+        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
+    )
+    groups = deliveries.withColumn("own", named.movie_id)
+    return groups.unionByName(movies, allowMissingColumns=True)
+
+
 def co_occurrences(members: DataFrame, min_shared: int, sieve: Sieve) -> DataFrame:
     """The :class:`Pairs` of different movies that share at least ``min_shared`` groups.
 
@@ -141,7 +208,6 @@ def co_occurrences(members: DataFrame, min_shared: int, sieve: Sieve) -> DataFra
     members = materialize(members.select("group_id", "movie_id", "weight", slices))
     sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("size")))
     blocks, stripes = _grid(sizes, min_shared - 1)
-    deliveries = _deliveries(members, blocks, stripes)
 
     def count(tile: pa.Table) -> pa.Table:
         nothing = np.zeros((len(Pairs._fields), 0), np.int64)
@@ -149,7 +215,8 @@ def co_occurrences(members: DataFrame, min_shared: int, sieve: Sieve) -> DataFra
         return pa.table(list(columns), names=Pairs._fields)
 
     return (
-        deliveries.repartition(blocks * stripes, "block", "stripe")
+        _tile_rows(members, sizes, blocks, stripes)
+        .repartition(blocks * stripes, "block", "stripe")
         .groupBy("block", "stripe")
         .applyInArrow(count, ", ".join(f"{name} bigint" for name in Pairs._fields))
         .groupBy(*Pairs._fields[:-1])

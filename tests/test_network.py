@@ -12,11 +12,14 @@ from reeltally.functions.baskets import packed, unpack
 from reeltally.operators import bipartite, co_occurrence, similarity
 from reeltally.operators.components import connected_components
 from reeltally.operators.network import rating_islands
+from reeltally.operators.ratings import valid_ratings
 from reeltally.plans.network import MOVIE_CENTRALITY_SQL, movie_centrality, rating_graph_components
+from reeltally.sources.schemas import RATINGS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     exact_rows,
+    final_plan,
     shared_tables,
     valid_rows,
 )
@@ -110,6 +113,16 @@ def test_neighbours_with_heavy_users(spark, monkeypatch, heavy, basket_size, gro
     assert_same_rows(actual, list(_neighbours_by_hand(likes, 4)))
 
 
+def test_neighbours_ignore_repeated_and_damaged_ratings(spark):
+    likes = [(user, movie) for user in range(5) for movie in (-(2**63), 0, user % 2 + 1, 2**63 - 1)]
+    ratings = [(str(user), str(movie), "4.0", "1") for user, movie in likes] * 2
+    # These damaged rows are made up for the test.
+    ratings += [(None, "2", "5.0", "1"), ("0", None, "5.0", "1"), ("0", "", "5.0", "1")]
+    ratings += [("0", "2", None, "1"), ("2", "2", "5.0", None)]
+    actual = similarity.similar_movies(valid_ratings(spark.createDataFrame(ratings, RATINGS)))
+    assert_same_rows(actual, list(_neighbours_by_hand(likes, 10)))
+
+
 def test_packed_lists_keep_any_ids_and_weights(spark):
     edges = [0, -1, -(2**63), 2**63 - 1, *(2**bits - less for bits in (7, 56) for less in (0, 1))]
     lists = [[(5, 0)], sorted(zip(edges, reversed(edges))), [(-(2**63), 1), (2**63 - 1, 2)]]
@@ -129,6 +142,31 @@ def test_the_copies_of_a_group_take_few_bytes_a_movie(spark, stripes):
     assert sum(map(len, copies)) <= 5 * 600 * 4
 
 
+def _members(spark, groups):
+    rows = [(group, movie, 7, 1) for group, movies in enumerate(groups) for movie in movies]
+    members = spark.createDataFrame(rows, ["group_id", "movie_id", "weight", "slices"])
+    return members, members.groupBy("group_id").agg(F.count("*").alias("size"))
+
+
+@pytest.mark.parametrize("stripes", [1, 2])
+def test_groups_are_gathered_in_one_shuffle(spark, stripes):
+    members, _ = _members(spark, [range(20)] * 9)
+    plan = final_plan(co_occurrence._deliveries(members, 5, stripes))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_a_tile_is_told_of_its_own_movies_only_once(spark):
+    rows = co_occurrence._tile_rows(*_members(spark, [range(20)] * 9), 5, 1).collect()
+    assert sorted(row.movie.movie_id for row in rows if row.movie) == list(range(20))
+    assert not any(row.own for row in rows)
+
+
+def test_only_the_baskets_of_large_groups_are_stored(spark, monkeypatch, written):
+    monkeypatch.setattr(co_occurrence, "BASKET_SIZE", 30)
+    co_occurrence._tile_rows(*_members(spark, [range(40), *[range(9)] * 50]), 5, 2).collect()
+    assert max(map(sum, written)) <= 5
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 1_000])
 def test_centrality_with_sliced_users_and_movies(spark, awkward_dir, monkeypatch, max_broadcast):
     monkeypatch.setattr(bipartite, "SLICE_SIZE", 5)
