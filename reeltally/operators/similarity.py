@@ -22,6 +22,17 @@ def _closest(pairs: Pairs, length: int) -> np.ndarray:
     return order[np.arange(len(order)) - pairs.movie_id.searchsorted(pairs.movie_id) < length]
 
 
+def _with_twins(close: DataFrame, twinned: DataFrame, length: int) -> DataFrame:
+    """Ranked neighbours, each with those of its twins that can be among the first ``length``."""
+    in_reach = F.slice("twins", 1, length + 1 - F.col("position"))
+    twins = twinned.selectExpr("movie_id AS other_movie_id", "twins")
+    return (
+        close.join(twins, "other_movie_id", "left")
+        .withColumn("other_movie_id", F.explode(F.coalesce(in_reach, F.array("other_movie_id"))))
+        .drop("twins", "position")
+    )
+
+
 @leaves_one_copy
 def similar_movies(valid: DataFrame, length: int = 10, min_shared: int = 3) -> DataFrame:
     """Each movie's ``length`` closest others by the cosine of their sets of fans.
@@ -37,10 +48,15 @@ def similar_movies(valid: DataFrame, length: int = 10, min_shared: int = 3) -> D
         .where(F.col("fans") >= min_shared)
     )
     # Later twins lose every tie. There is one spare, since a movie cannot list itself.
-    listable = materialize(top_per_group(movies, ["fan_set"], ["movie_id"], length + 1))
-    searched = listable.where("position = 1").drop("position")
+    listable = top_per_group(movies, ["fan_set"], ["movie_id"], length + 1)
+    searched = materialize(
+        listable.groupBy("fan_set", "fans")
+        .agg(F.sort_array(F.collect_list("movie_id")).alias("twins"))
+        .withColumn("movie_id", F.array_min("twins"))
+    )
+    twinned = materialize(searched.where("size(twins) > 1"))
     members = (
-        salted_lookup(likes, searched.drop("fan_set"), "movie_id", "fans", "user_id")
+        salted_lookup(likes, searched.select("movie_id", "fans"), "movie_id", "fans", "user_id")
         .where("fans IS NOT NULL")
         .selectExpr("user_id AS group_id", "movie_id", "fans AS group_count", "fans AS weight")
     )
@@ -49,25 +65,20 @@ def similar_movies(valid: DataFrame, length: int = 10, min_shared: int = 3) -> D
     # For one movie this orders like the similarity. It is a single division of whole numbers, so
     # mathematically equal similarities come out exactly equal.
     closest_first = [F.expr("pow(together, 2) / other_weight").desc(), F.col("other_movie_id")]
-    itself = searched.select("movie_id", "movie_id", "fans", "fans", "fans")
-    close = materialize(
-        top_per_group(pairs, ["movie_id"], closest_first, length).drop("position").union(itself)
-    )
-    twins = listable.groupBy("fan_set").agg(
-        F.min("movie_id").alias("other_movie_id"), F.collect_list("movie_id").alias("twins")
-    )
-    candidates = (
-        close.join(twins.drop("fan_set"), "other_movie_id")
-        .withColumn("other_movie_id", F.explode("twins"))
-        .join(searched, "movie_id")
-    )
-    lists = top_per_group(candidates, ["fan_set"], closest_first, length + 1)
-    lists = materialize(lists.select("fan_set", "other_movie_id", "other_weight", "together"))
-    others = movies.join(lists, "fan_set").where("movie_id <> other_movie_id")
-    return top_per_group(others, ["movie_id"], closest_first, length).selectExpr(
+    itself = twinned.select("movie_id", "movie_id", "fans", "fans", "fans")
+    close = top_per_group(pairs.union(itself), ["movie_id"], closest_first, length + 1)
+    candidates = _with_twins(close, twinned, length + 1)
+    lists = top_per_group(candidates, ["movie_id"], closest_first, length + 1)
+    lists = materialize(lists.join(twinned.select("movie_id", "fan_set"), "movie_id", "left"))
+    # The list of a movie without twins is final. Twins share one, and each leaves itself out.
+    single = lists.where(F.isnull("fan_set") & (F.col("position") <= length))
+    shared = movies.drop("fans").join(lists.drop("movie_id"), "fan_set")
+    others = shared.where("movie_id <> other_movie_id")
+    of_twins = top_per_group(others, ["movie_id"], closest_first, length)
+    return single.unionByName(of_twins).selectExpr(
         "movie_id",
         "position",
         "other_movie_id",
         "together AS shared_fans",
-        "together / sqrt(double(fans) * other_weight) AS similarity",
+        "together / sqrt(double(weight) * other_weight) AS similarity",
     )

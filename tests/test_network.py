@@ -14,6 +14,7 @@ from reeltally.operators.components import connected_components
 from reeltally.operators.network import rating_islands
 from reeltally.operators.ratings import valid_ratings
 from reeltally.plans.network import MOVIE_CENTRALITY_SQL, movie_centrality, rating_graph_components
+from reeltally.sources import workspace
 from reeltally.sources.schemas import RATINGS
 from tests.support import (
     assert_matches_sql,
@@ -123,6 +124,39 @@ def test_neighbours_ignore_repeated_and_damaged_ratings(spark):
     assert_same_rows(actual, list(_neighbours_by_hand(likes, 10)))
 
 
+def _likes_with_twins():
+    """Sets of fans that one to seven movies share, with many equal similarities between them."""
+    rng = random.Random(9)
+    fan_sets = [rng.sample(range(7), rng.randint(3, 6)) for _ in range(20)]
+    movies = [fans for fans in fan_sets for _ in range(rng.choice([1, 1, 2, 7]))]
+    rng.shuffle(movies)
+    return [(user, movie) for movie, fans in enumerate(movies) for user in fans]
+
+
+@pytest.mark.parametrize("length", [1, 4])
+def test_neighbours_with_too_many_twins_to_broadcast(spark, settings, length):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    likes = _likes_with_twins()
+    actual = similarity.similar_movies(valid_rows(spark, likes), length)
+    assert_same_rows(actual, list(_neighbours_by_hand(likes, length)))
+
+
+def test_counted_pairs_are_shuffled_once_and_those_of_twins_once_more(spark, monkeypatch):
+    store, plans = workspace.store, []
+
+    def explaining(rows, path, schema=None):
+        if "other_movie_id" in rows.columns:
+            plans.append(final_plan(rows))
+        return store(rows, path, schema)
+
+    monkeypatch.setattr(workspace, "store", explaining)
+    likes = _likes_with_twins()
+    actual = similarity.similar_movies(valid_rows(spark, likes))
+    assert_same_rows(actual, list(_neighbours_by_hand(likes, 10)))
+    ranking = "".join(plan for plan in plans if "FlatMapGroupsInArrow" not in plan)
+    assert ranking.count("Exchange hashpartitioning") == 2
+
+
 def test_packed_lists_keep_any_ids_and_weights(spark):
     edges = [0, -1, -(2**63), 2**63 - 1, *(2**bits - less for bits in (7, 56) for less in (0, 1))]
     lists = [[(5, 0)], sorted(zip(edges, reversed(edges))), [(-(2**63), 1), (2**63 - 1, 2)]]
