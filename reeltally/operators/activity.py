@@ -1,19 +1,20 @@
 """How a movie's valid ratings spread over the scale and over time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.cells import HALF_STARS
 from reeltally.functions.ranges import range_index
 from reeltally.functions.times import day_number, utc_year
 from reeltally.operators.ratings import rating_totals
-from reeltally.session import task_count
+from reeltally.session import bounded_tasks, task_count
 from reeltally.sources.workspace import leaves_one_copy, materialize, measure
 
 # A movie or user with more ratings than this is busy, and its history is cut into periods.
 RATINGS_PER_PERIOD = 250_000
 
 _RATINGS_PER_TASK = 1_000_000
+_SIDES = ("user", "movie")
 
 
 def yearly_totals(valid: DataFrame) -> DataFrame:
@@ -88,16 +89,64 @@ def rating_bursts(
     )
 
 
-def _cutting_seconds(ratings: DataFrame, count: int) -> list[int]:
-    """Seconds with about :data:`RATINGS_PER_PERIOD` of the ``count`` ratings between them."""
-    periods = count // RATINGS_PER_PERIOD + 1
-    if periods == 1:
-        return []
-    shares = [number / periods for number in range(1, periods)]
-    return measure(ratings, cuts=F.percentile_approx("rated_ts", shares, 10 * periods))["cuts"]
+def _histories(ratings: DataFrame) -> DataFrame:
+    """Each rating under the ``id`` of each ``side``, so that one scan serves users and movies."""
+    ids = F.array(*(f"{side}_id" for side in _SIDES))
+    return ratings.select(F.posexplode(ids).alias("side", "id"), "rating", "rated_ts")
 
 
-def _with_prior_totals(rows: DataFrame, ratings: DataFrame, side: str) -> DataFrame:
+def _is_side(side: str) -> Column:
+    return F.col("side") == _SIDES.index(side)
+
+
+def _of_side(table: DataFrame, side: str) -> DataFrame:
+    return table.where(_is_side(side)).drop("side").withColumnRenamed("id", f"{side}_id")
+
+
+def _busy_histories(ratings: DataFrame, busy: DataFrame) -> DataFrame:
+    """The :func:`_histories` of the busy ids; other ratings drop out before they are doubled."""
+    for side in _SIDES:
+        key, ids = f"{side}_id", busy.where(_is_side(side)).select("id")
+        matched = ratings.join(F.broadcast(ids), F.col(key) == F.col("id"), "left")
+        ratings = matched.drop(key).withColumnRenamed("id", key)
+    involved = ratings.where("user_id IS NOT NULL OR movie_id IS NOT NULL")
+    return _histories(involved).where("id IS NOT NULL")
+
+
+def _cutting_seconds(of_busy: DataFrame, busy: DataFrame) -> dict[str, list[int]]:
+    """For each side with busy histories, seconds about :data:`RATINGS_PER_PERIOD` ratings apart."""
+    counts = {side: F.sum(F.when(_is_side(side), F.col("count"))) for side in _SIDES}
+    cuts = {}
+    for side, count in measure(busy, **counts).items():
+        if count:
+            periods = count // RATINGS_PER_PERIOD + 1
+            shares = [number / periods for number in range(1, periods)]
+            seconds = F.when(_is_side(side), F.col("rated_ts"))
+            cuts[side] = F.percentile_approx(seconds, shares, 10 * periods)
+    return measure(of_busy, **cuts) if cuts else {}
+
+
+def _period(cuts: list[int]) -> Column:
+    return range_index(F.col("rated_ts"), sorted({*cuts, *(cut + 1 for cut in cuts)}))
+
+
+def _carried_totals(of_busy: DataFrame, cuts: dict[str, list[int]]) -> DataFrame:
+    """For each period of a busy history, the count and sum of the periods before it."""
+    period = F.coalesce(*(F.when(_is_side(side), _period(cuts.get(side, []))) for side in _SIDES))
+    in_order = Window.partitionBy("side", "id").orderBy("period")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return rating_totals(of_busy.withColumn("period", period), "side", "id", "period").select(
+        "side",
+        "id",
+        "period",
+        F.sum("rating_count").over(earlier).alias("carried_count"),
+        F.sum("rating_sum").over(earlier).alias("carried_sum"),
+    )
+
+
+def _with_prior_totals(
+    rows: DataFrame, side: str, busy: DataFrame, cuts: list[int], carried: DataFrame, tasks: int
+) -> DataFrame:
     """The rows, one per rating, with the count and sum of their side's ratings of earlier seconds.
 
     The rows are moved once. A busy history is summed period by period, and each period is then
@@ -105,29 +154,17 @@ def _with_prior_totals(rows: DataFrame, ratings: DataFrame, side: str) -> DataFr
     ratings do not count for each other, so even a flood within one second is spread over tasks.
     """
     key, count, stars = f"{side}_id", f"{side}_prior_count", f"{side}_prior_sum"
-    tasks = task_count(ratings.sparkSession, ratings.count(), _RATINGS_PER_TASK)
-    busy = materialize(ratings.groupBy(key).count().where(F.col("count") > RATINGS_PER_PERIOD))
-    of_busy, is_busy = ratings.join(F.broadcast(busy), key), F.isnotnull("count")
-    cuts = _cutting_seconds(of_busy, measure(busy, total=F.sum("count"))["total"] or 0)
-    period = range_index(F.col("rated_ts"), sorted({*cuts, *(cut + 1 for cut in cuts)}))
+    period, is_busy = _period(cuts), F.isnotnull("count")
     lane = F.when(F.col("rated_ts").isin(cuts), F.xxhash64("user_id", "movie_id"))
-
-    earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    carried = rating_totals(of_busy.withColumn("period", period), key, "period").select(
-        key,
-        "period",
-        F.sum("rating_count").over(earlier).alias("carried_count"),
-        F.sum("rating_sum").over(earlier).alias("carried_sum"),
-    )
     part = key, "period", "lane"
     in_order = Window.partitionBy(*part).orderBy("rated_ts")
     before = in_order.rangeBetween(Window.unboundedPreceding, -1)
     return (
-        rows.join(F.broadcast(busy), key, "left")
+        rows.join(F.broadcast(_of_side(busy, side)), key, "left")
         .withColumns({"period": F.when(is_busy, period), "lane": F.when(is_busy, lane)})
         .repartition(tasks, *part)
         .withColumns({count: F.count("rating").over(before), stars: F.sum("rating").over(before)})
-        .join(materialize(carried), [key, "period"], "left")
+        .join(_of_side(carried, side), [key, "period"], "left")
         .select(
             *rows.columns,
             (F.col(count) + F.zeroifnull("carried_count")).alias(count),
@@ -139,9 +176,20 @@ def _with_prior_totals(rows: DataFrame, ratings: DataFrame, side: str) -> DataFr
 @leaves_one_copy
 def with_prior_means(valid: DataFrame) -> DataFrame:
     """Every rating with the count and mean that its movie and its user had before that second."""
-    rated = stored = materialize(valid.select("user_id", "movie_id", "rating", "rated_ts"))
-    for side in ("user", "movie"):
-        rated = _with_prior_totals(rated, stored, side)
+    spark, stored = valid.sparkSession, Observation()
+    ratings = valid.select("user_id", "movie_id", "rating", "rated_ts")
+    rated = materialize(ratings.observe(stored, F.count("*").alias("size")))
+    size = stored.get["size"]
+    with bounded_tasks(spark, size):
+        counts = _histories(rated).groupBy("side", "id").count()
+        busy = materialize(counts.where(F.col("count") > RATINGS_PER_PERIOD))
+    of_busy = _busy_histories(rated, busy)
+    cuts = _cutting_seconds(of_busy, busy)
+    # Without a busy history there is nothing to carry, and no need to scan for it.
+    carried = materialize(_carried_totals(of_busy if cuts else of_busy.limit(0), cuts))
+    tasks = task_count(spark, size, _RATINGS_PER_TASK)
+    for side in _SIDES:
+        rated = _with_prior_totals(rated, side, busy, cuts.get(side, []), carried, tasks)
     return rated.selectExpr(
         "user_id",
         "movie_id",

@@ -1,11 +1,15 @@
 """Prior counts and means against brute force."""
 
 import random
+import re
 
 import pytest
 
 from reeltally.operators import activity
-from tests.support import assert_same_rows, valid_rows
+from reeltally.operators.ratings import valid_ratings
+from reeltally.sources import workspace
+from reeltally.sources.schemas import RATINGS
+from tests.support import assert_same_rows, final_plan, valid_rows
 
 
 def _prior(ratings, rating, side):
@@ -29,3 +33,53 @@ def test_only_the_ratings_and_the_result_are_written_whole(spark, monkeypatch, w
     found = activity.with_prior_means(valid_rows(spark, ratings))
     assert_same_rows(found.withColumn("rated_at", found.rated_at.cast("bigint")), expected)
     assert [rows for rows in map(sum, written) if rows > 30] == [len(ratings)] * 2
+
+
+def _assert_priors(found, ratings):
+    expected = [(*row, *_prior(ratings, row, 1), *_prior(ratings, row, 0)) for row in ratings]
+    assert_same_rows(found.withColumn("rated_at", found.rated_at.cast("bigint")), expected)
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of everything that is stored, measured or counted from now on."""
+    frame, seen = type(spark.range(0)), []
+
+    def record(owner, name):
+        action = getattr(owner, name)
+
+        def explaining(rows, *arguments):
+            seen.append(final_plan(rows))
+            return action(rows, *arguments)
+
+        monkeypatch.setattr(owner, name, explaining)
+
+    record(workspace, "store")
+    record(frame, "first")
+    record(frame, "count")
+    return seen
+
+
+@pytest.mark.parametrize(("per_period", "scans"), [(20, 4), (9_999, 2)])
+def test_users_and_movies_share_their_scans(spark, monkeypatch, plans, per_period, scans):
+    monkeypatch.setattr(activity, "RATINGS_PER_PERIOD", per_period)
+    ratings = [(second % 2, second % 3, 4.0, second + 1) for second in range(90)]
+    _assert_priors(activity.with_prior_means(valid_rows(spark, ratings)), ratings)
+    of_ratings = r"ReadSchema: struct<(?:(?:user_id|movie_id|rating|rated_ts):\w+,?)+>"
+    assert len(re.findall(of_ratings, "".join(plans))) == scans
+
+
+@pytest.mark.parametrize("busy_side", ["user", "movie"])
+def test_an_id_that_is_busy_on_one_side_among_odd_rows(spark, monkeypatch, busy_side):
+    monkeypatch.setattr(activity, "RATINGS_PER_PERIOD", 10)
+    pairs = [(1, other) if busy_side == "user" else (other, 1) for other in range(15)]
+    ratings = [(*pair, sum(pair) % 5 + 0.5, sum(pair) % 7 + 1) for pair in pairs] * 2
+    # These damaged rows are made up for the test.
+    damaged = [(None, "1", "4", "1"), ("1", "", "4", "1"), ("1", "1", None, "1")]
+    damaged += [("1", "1", "4.2", "1"), ("1", "1", "4", None)]
+    raw = spark.createDataFrame([tuple(map(str, row)) for row in ratings] + damaged, RATINGS)
+    _assert_priors(activity.with_prior_means(valid_ratings(raw)), ratings)
+
+
+def test_an_input_that_is_known_to_be_empty(spark):
+    assert activity.with_prior_means(valid_rows(spark, [(1, 1)]).limit(0)).collect() == []
